@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from touchcredit.tables import FEED_TARGETS, RESPONSES, STORED_TABLES
+from tests.builders import ALL_TABLES
+from touchcredit.queries.catalog import with_shared_views
 
-ALL_TABLES = (*STORED_TABLES, RESPONSES, *FEED_TARGETS)
+Rows = DataFrame | Iterable[Sequence]
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -35,7 +38,15 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:
-    return connect(folder).sql(statement).fetchall()
+    """The rows of a statement, which may use the shared views, as named tuples."""
+    result = connect(folder).sql(with_shared_views(statement))
+    return list(map(namedtuple("Row", result.columns, rename=True)._make, result.fetchall()))
+
+
+def journeys_of(folder: str) -> dict[str, list[tuple]]:
+    """Each conversion's touches in journey order, for brute-force checks in plain Python."""
+    touches = sql_rows(folder, "-- uses: touches\nSELECT * FROM touches ORDER BY conv_id, position")
+    return {conv_id: list(journey) for conv_id, journey in groupby(touches, key=lambda touch: touch.conv_id)}
 
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
@@ -45,7 +56,7 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with floating-point values equal to within `tolerance`."""
     actual, expected = _sorted(actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
@@ -54,7 +65,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected)
 
 
-def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted(rows: Rows) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sum_or_zero
 from touchcredit.operators.ordered import following
+from touchcredit.operators.skew import MAX_DENSE_CHANNELS
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import checkpoint
 
-# Up to this many channels the chain is a matrix of a few megabytes, which is inverted in place.
-MAX_DENSE_CHANNELS = 500
 NEGLIGIBLE_CHANCE = 1e-15
 
 

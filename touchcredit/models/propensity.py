@@ -23,8 +23,9 @@ HISTORY = {
     "last_closer": previous("IF(closer_engagement <> 0, moment, NULL)"),
     "last_order": previous("IF(is_order, moment, NULL)"),
 }
-# All features are categories. Counts and waiting times fall into bands that double in width.
-BAND = "coalesce(floor(log2(1 + {})), -1)".format
+# All features are categories. Counts and waiting times fall into bands that double in width. The top
+# band is open, because both keep growing after the training period.
+BAND = "least(coalesce(floor(log2(1 + {})), -1), 9)".format
 FEATURES = {
     "channel": "channel_name",
     "engagement": " || ".join(f"IF({flag} <> 0, 'y', 'n')" for flag in FLAGS),

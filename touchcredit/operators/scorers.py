@@ -38,6 +38,10 @@ class HttpScorer:
     url: str
     timeout: float = 30
 
+    def __post_init__(self) -> None:
+        if urllib.parse.urlsplit(self.url).scheme not in ("http", "https"):
+            raise ValueError("the scorer's URL must start with https:// or http://")
+
     def __call__(self, request: ScoringRequest) -> str:
         query = urllib.parse.urlencode({"conv_type_id": request.conv_type_id})
         post = urllib.request.Request(

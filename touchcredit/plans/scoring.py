@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from touchcredit.operators.requests import assign_batches, encode_requests, scoring_records
 from touchcredit.operators.responses import USABLE, credit_elements, decode_responses, newest_per_pair
@@ -23,20 +22,14 @@ def score_touches(flagged_touches: DataFrame, service: ScoringService, archive:
     answers are written to it; without any answer it is not created.
     """
     batched = assign_batches(scoring_records(flagged_touches), service.batch_size)
-    tally = Observation()
-    outcomes = service.send(encode_requests(batched, service.rules)).observe(
-        tally,
-        F.expr("count(body) AS answered"),
-        F.expr("count(error) AS given_up"),
-        F.expr("min(concat('batch ', batch_id, ': ', error)) AS example"),
-    )
-    outcomes = checkpoint(outcomes)
-
-    counts = tally.get
-    log.info("%d batches were answered", counts["answered"])
-    if counts["given_up"]:
-        log.warning("%d batches were given up, such as %s", counts["given_up"], counts["example"])
-    if archive and counts["answered"]:
+    outcomes = checkpoint(service.send(encode_requests(batched, service.rules)))
+
+    tallies = ("count(body)", "count(error)", "min(concat('batch ', batch_id, ': ', error))")
+    answered, given_up, example = outcomes.selectExpr(*tallies).first()
+    log.info("%d batches were answered", answered)
+    if given_up:
+        log.warning("%d batches were given up, such as %s", given_up, example)
+    if archive and answered:
         write_answer_lines(outcomes.where("body IS NOT NULL"), archive)
     return outcomes
 
@@ -44,9 +37,7 @@ def score_touches(flagged_touches: DataFrame, service: ScoringService, archive:
 def credit_from_answers(answers: DataFrame) -> DataFrame:
     """The credit rows in one run's answers, each pair once. Unusable answers are reported and skipped."""
     answered = answers.where("body IS NOT NULL").selectExpr("batch_id AS response_id", "body")
-    tally = Observation()
-    decoded = decode_responses(answered).drop("body")
-    decoded = checkpoint(decoded.observe(tally, F.expr(f"count_if(NOT {USABLE}) AS unusable")))
-    if unusable := tally.get["unusable"]:
+    decoded = checkpoint(decode_responses(answered).drop("body"))
+    if unusable := decoded.where(f"NOT {USABLE}").count():
         log.warning("%d batches got an answer that cannot be used", unusable)
     return newest_per_pair(credit_elements(decoded))

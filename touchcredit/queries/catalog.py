@@ -21,6 +21,7 @@ QUERIES: dict[str, Query] = {
 }
 
 SQL_FOLDER = files("touchcredit.queries") / "sql"
+USES_LINE = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 def sql_statement(name: str) -> str | None:
@@ -34,11 +35,11 @@ def with_shared_views(statement: str) -> str:
     views: dict[str, str] = {}
 
     def include(text: str) -> None:
-        for name in " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE)).split():
+        for name in " ".join(USES_LINE.findall(text)).split():
             view = (SQL_FOLDER / "shared" / f"{name}.sql").read_text()
             include(view)
             views.setdefault(name, f"{name} AS (\n{view})")
 
     include(statement)
     definitions = ",\n".join(views.values())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if views else statement
+    return USES_LINE.sub("", f"WITH {definitions}\nSELECT * FROM (\n{statement})") if views else statement

@@ -68,12 +68,13 @@ def write_databases(rows: DataFrame, table: Table, folder: str, rows_per_file: i
     files = FileSystem(rows.sparkSession, folder)
     if any(name.startswith(f"{table.name}-") for name in files.names(folder)):
         raise FileExistsError(f"{folder} already holds files of {table.name}")
-    write = partial(_write_partition, table, quote(files.absolute(folder), safe=":/@"), rows_per_file)
+    write = partial(_write_partition, table, files.absolute(folder), rows_per_file)
     return rows.select(*table.columns).mapInArrow(write, "name string").count()
 
 
-def _connect(uri: str) -> sqlite3.Connection:
-    filesystem, path = fs.FileSystem.from_uri(uri)
+def connect(location: str) -> sqlite3.Connection:
+    """Open a database file in a way that cannot change it."""
+    filesystem, path = _resolve(location)
     if isinstance(filesystem, fs.LocalFileSystem):
         return sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
     database = sqlite3.connect(":memory:")
@@ -82,10 +83,15 @@ def _connect(uri: str) -> sqlite3.Connection:
     return database
 
 
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop writes its paths like URIs, but without escapes."""
+    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+
+
 def _inspect(names: list[str], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The columns and the range of row ids of each wanted table in each file."""
     for file in (file for chunk in chunks for file in chunk.to_pylist()):
-        with closing(_connect(file["path"])) as database:
+        with closing(connect(file["path"])) as database:
             for name in names:
                 described = database.execute("SELECT lower(name) FROM pragma_table_info(?)", [name])
                 if columns := [column for (column,) in described]:
@@ -111,17 +117,17 @@ def _read_parts(table: Table, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             span = part["high"] - part["low"] + 1
             start, stop = (part["low"] + span * edge // part["parts"] for edge in (part["part"], part["part"] + 1))
             query += f" WHERE rowid BETWEEN {start} AND {stop - 1}"
-        with closing(_connect(part["path"])) as database:
+        with closing(connect(part["path"])) as database:
             cursor = database.execute(query)
             while rows := cursor.fetchmany(ROWS_PER_FETCH):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
 def _write_partition(
-    table: Table, folder_uri: str, rows_per_file: int, chunks: Iterator[pa.RecordBatch]
+    table: Table, location: str, rows_per_file: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Files are named after their partition, so a task that is run again replaces its own."""
-    filesystem, folder = fs.FileSystem.from_uri(folder_uri)
+    filesystem, folder = _resolve(location)
     filesystem.create_dir(folder)
     for number, content in enumerate(_fill_databases(table, rows_per_file, chunks)):
         name = f"{table.name}-{TaskContext.get().partitionId():05d}-{number:03d}.db"

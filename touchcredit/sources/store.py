@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.sources.files import FileSystem
@@ -29,10 +29,6 @@ from touchcredit.tables import SchemaError, Table, ddl, require_columns
 LAYER = "_layer"
 
 
-class ConstraintError(ValueError):
-    """Rows break a NOT NULL or primary key rule of their table."""
-
-
 @dataclass(frozen=True)
 class Layer:
     """One folder of a table. Its rows hide those of earlier layers that equal them in `hides_by`."""
@@ -50,8 +46,9 @@ class Snapshot:
     spark: SparkSession
     root: str
     number: int
-    layers: dict[str, list[Layer]]
-    notes: dict[str, str]
+    tables: dict[str, Table] = field(default_factory=dict)
+    layers: dict[str, list[Layer]] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         return table.name in self.layers
@@ -97,14 +94,15 @@ class Commit(Snapshot):
     """
 
     def __init__(self, before: Snapshot):
-        super().__init__(before.spark, before.root, before.number + 1, {**before.layers}, {**before.notes})
+        copies = map(dict, (before.tables, before.layers, before.notes))
+        super().__init__(before.spark, before.root, before.number + 1, *copies)
         self.before = before
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
         path = FileSystem(self.spark, path).absolute(path)
         read_files(self.spark, path, table)
-        self.layers[table.name] = [Layer(path, attached=True)]
+        self._start_over(table, Layer(path, attached=True))
 
     def create(self, *tables: Table) -> list[Table]:
         """Create, empty, those of the tables that are absent, and return them."""
@@ -116,10 +114,12 @@ class Commit(Snapshot):
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        folder, count = self._write(table, rows, table.columns, place=0)
-        if count or self.may_have_rows(table) or not self.has(table):
-            self.layers[table.name] = [Layer(folder, holds_rows=count > 0)]
-        return self._read_back(table, folder, rows)
+        require_columns(rows.columns, table.columns, f"a write to {table.name}")
+        folder, written = self._write(table, rows, place=0)
+        holds_rows = not written.isEmpty()
+        if holds_rows or self.may_have_rows(table) or not self.has(table):
+            self._start_over(table, Layer(folder, holds_rows))
+        return written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
@@ -156,39 +156,40 @@ class Commit(Snapshot):
         self.create(table)
         return self._hide(table, keys, place=len(self.layers[table.name]))
 
-    def _hide(self, table: Table, keys: DataFrame, place: int) -> DataFrame:
-        folder, count = self._write(table, keys.distinct(), keys.columns, place)
-        if count:
-            layer = Layer(folder, holds_rows=False, hides_by=keys.columns)
-            self.layers[table.name] = [*self.layers[table.name], layer]
-        return self._read_back(table, folder, keys)
+    def _start_over(self, table: Table, layer: Layer) -> None:
+        self.tables[table.name], self.layers[table.name] = table, [layer]
 
     def _add(self, table: Table, rows: DataFrame, hides_by: list[str]) -> DataFrame:
         if not self.may_have_rows(table):
             return self.overwrite(table, rows)
-        layers = self.layers[table.name]
-        folder, count = self._write(table, rows, table.columns, place=len(layers))
-        if count:
-            self.layers[table.name] = [*layers, Layer(folder, hides_by=hides_by)]
-        return self._read_back(table, folder, rows)
-
-    def _write(self, table: Table, rows: DataFrame, needed: list[str], place: int) -> tuple[str, int]:
-        """Write a new folder, counting its rows and nulls in the same pass."""
-        require_columns(rows.columns, needed, f"a write to {table.name}")
-        filled = [name for name in table.required if name in needed]
-        counts = Observation()
-        rows = rows.selectExpr(*_stored_columns(table, rows), *([f"{place} AS {LAYER}"] if place else []))
-        rows = rows.observe(counts, *(F.expr(f"count({name}) AS `{name}`") for name in ("*", *filled)))
+        require_columns(rows.columns, table.columns, f"a write to {table.name}")
+        folder, written = self._write(table, rows, place=len(self.layers[table.name]))
+        return self._stack(table, Layer(folder, hides_by=hides_by), written)
+
+    def _hide(self, table: Table, keys: DataFrame, place: int) -> DataFrame:
+        folder, written = self._write(table, keys.distinct(), place)
+        return self._stack(table, Layer(folder, holds_rows=False, hides_by=keys.columns), written)
+
+    def _stack(self, table: Table, layer: Layer, written: DataFrame) -> DataFrame:
+        if not written.isEmpty():
+            self.layers[table.name] = [*self.layers[table.name], layer]
+        return written
+
+    def _write(self, table: Table, rows: DataFrame, place: int) -> tuple[str, DataFrame]:
+        """Write the table's columns that `rows` have to a new folder, and read them back."""
+        given = set(rows.columns)
+        types = {name: sql_type for name, sql_type in {**table.types, **table.provenance}.items() if name in given}
+        columns = [f"CAST({_checked(table, name)} AS {sql_type}) AS `{name}`" for name, sql_type in types.items()]
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.selectExpr(*columns, *([f"{place} AS {LAYER}"] if place else [])).write.parquet(f"{self.root}/{folder}")
+        return folder, self.spark.read.schema(ddl(types)).parquet(f"{self.root}/{folder}")
 
-        counted = counts.get
-        if broken := [name for name in filled if counted[name] < counted["*"]]:
-            raise ConstraintError(f"{table.name} allows no null in: {', '.join(broken)}")
-        return folder, counted["*"]
 
-    def _read_back(self, table: Table, folder: str, rows: DataFrame) -> DataFrame:
-        return self._scan(table, [Layer(folder)]).selectExpr(*_stored_columns(table, rows))
+def _checked(table: Table, name: str) -> str:
+    """SQL for a column's value that fails the write on a forbidden null."""
+    if name not in table.required:
+        return f"`{name}`"
+    return f"coalesce(`{name}`, raise_error('{table.name} allows no null in {name}'))"
 
 
 def _unmatched(own: DataFrame, other: DataFrame, columns: Sequence[str], condition: str) -> DataFrame:
@@ -197,11 +198,6 @@ def _unmatched(own: DataFrame, other: DataFrame, columns: Sequence[str], conditi
     return own.alias("own").join(other.alias("other"), F.expr(match), "left_anti")
 
 
-def _stored_columns(table: Table, rows: DataFrame) -> list[str]:
-    given = set(rows.columns)
-    return [name for name in (*table.types, *table.provenance) if name in given]
-
-
 class Store:
     """The tables below `root`, on any file system that Spark can write to."""
 
@@ -214,10 +210,11 @@ class Store:
         """The tables as the latest commit left them."""
         names = [name for name in self._files.names(f"{self.root}/_commits") if name.endswith(".json")]
         if not names:
-            return Snapshot(self.spark, self.root, 0, {}, {})
+            return Snapshot(self.spark, self.root, number=0)
         manifest = json.loads(self._files.read_text(f"{self.root}/_commits/{names[-1]}"))
-        layers = {name: [Layer(**layer) for layer in listed] for name, listed in manifest["tables"].items()}
-        return Snapshot(self.spark, self.root, manifest["number"], layers, manifest["notes"])
+        tables = {name: Table(**declared) for name, declared in manifest["tables"].items()}
+        layers = {name: [Layer(**layer) for layer in listed] for name, listed in manifest["layers"].items()}
+        return Snapshot(self.spark, self.root, manifest["number"], tables, layers, manifest["notes"])
 
     def read(self, table: Table, *, provenance: bool = False) -> DataFrame:
         return self.snapshot().read(table, provenance=provenance)
@@ -232,15 +229,15 @@ class Store:
         yield commit
         if (commit.layers, commit.notes) == (commit.before.layers, commit.before.notes):
             return
-        tables = {name: [asdict(layer) for layer in layers] for name, layers in commit.layers.items()}
-        manifest = json.dumps({"number": commit.number, "tables": tables, "notes": commit.notes}, indent=2)
-        self._files.publish_text(f"{self.root}/_commits/{commit.number:08d}.json", manifest)
+        manifest = {"number": commit.number, "tables": commit.tables, "layers": commit.layers, "notes": commit.notes}
+        path = f"{self.root}/_commits/{commit.number:08d}.json"
+        self._files.publish_text(path, json.dumps(manifest, default=asdict, indent=2))
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite tables of several layers as one plain Parquet folder each, which reads fastest."""
+    def compact(self) -> None:
+        """Rewrite each table of several layers as one plain Parquet folder, which reads fastest."""
         with self.commit() as commit:
-            for table in tables:
-                if len(commit.layers.get(table.name, ())) > 1:
+            for name, table in commit.before.tables.items():
+                if len(commit.layers[name]) > 1:
                     commit.overwrite(table, commit.read(table, provenance=True))
 
     def unused_folders(self) -> list[str]:

@@ -109,8 +109,11 @@ class RecentTouches(StreamJob):
         orders = self._on_time(CONVERSION_FEED, "conv_id")
         sessions = sessions.withColumn("salt", F.expr(f"pmod(hash(delivery_id), {self.salts})"))
         orders = orders.withColumn("salt", F.expr(f"explode(sequence(0, {self.salts - 1}))"))
+        # The bounds on `instant` only let Spark drop old state. They leave room for a change of the
+        # clocks, which Spark applies when it subtracts whole days from a zoned timestamp.
         match = f"""s.user_id = o.user_id AND s.salt = o.salt
-            AND s.instant >= o.instant - INTERVAL {self.lookback_hours} HOURS AND s.instant <= o.instant"""
+            AND s.instant >= o.instant - INTERVAL {self.lookback_hours + 2} HOURS AND s.instant <= o.instant
+            AND o.moment - s.moment <= INTERVAL {self.lookback_hours} HOURS"""
         pairs = orders.alias("o").join(sessions.alias("s"), F.expr(match))
         touches = pairs.withColumns(
             {
@@ -129,7 +132,7 @@ class RecentTouches(StreamJob):
         return f"{self.store.root}/{RECENT_TOUCHES.name}"
 
     def _on_time(self, feed: Table, *columns: str) -> DataFrame:
-        # A watermark needs a zoned timestamp. Counting seconds keeps daylight saving out of it.
+        """The feed's on-time deliveries, each once. `instant` is `moment` in the form a watermark needs."""
         return (
             accepted(self.stream(feed), feed, Standard.ON_TIME)
             .select("delivery_id", "user_id", *columns, valid_moment(*CLOCKS[FEED_TARGETS[feed]]).alias("moment"))

@@ -74,9 +74,9 @@ class TableStreamJob(StreamJob):
         # One query over all logs, so that the tables have a single writer.
         streams = [self.stream(log).withColumn("log", F.lit(log.name)) for log in self.logs]
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-        return merged.writeStream.foreachBatch(self._commit_batch)
+        return merged.writeStream.foreachBatch(self.commit_batch)
 
-    def _commit_batch(self, batch: DataFrame, _batch_id: int) -> None:
+    def commit_batch(self, batch: DataFrame, _batch_id: int) -> None:
         deliveries = {log: batch.where(F.col("log") == log.name).select(*log.columns) for log in self.logs}
         with self.store.commit() as commit:
             self.apply(commit, deliveries)

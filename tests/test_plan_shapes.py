@@ -54,4 +54,4 @@ def test_the_report_shuffles_each_input_once(spark, small, plan_of):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_hot_users_are_salted_in_the_journey_join(spark, awkward, plan_of):
     plan = plan_of(touches(*read_tables(spark, awkward, SESSIONS, CONVERSIONS)))
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id\S+ _visit_salt\S+ _order_salt", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id\S+ _session_id_salt\S+ _conv_id_salt", plan)) == 2

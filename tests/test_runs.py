@@ -15,7 +15,7 @@ from touchcredit.plans.attribution import backfill_credit, run_attribution
 from touchcredit.plans.daily import DailyRun
 from touchcredit.plans.reporting import update_report
 from touchcredit.sources.store import Store
-from touchcredit.tables import CONVERSIONS, COSTS, CREDIT, INPUT_TABLES, REPORT, SESSIONS
+from touchcredit.tables import CONVERSIONS, COSTS, CREDIT, FAILED_BATCHES, INPUT_TABLES, REPORT, SESSIONS
 
 LAST_TOUCH_CREDIT = [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s3", 1.0)]
 LAST_TOUCH_REPORT = [
@@ -74,13 +74,14 @@ def test_a_run_replaces_whole_journeys_and_clears_those_that_are_gone(store, out
 def test_credit_outside_the_range_or_of_failed_batches_stays(store, output):
     def scorer(request):
         if request.batch_id == 1:
-            raise ConnectionError
+            raise ConnectionError("refused")
         return last_touch_scorer(request)
 
     stored = [("c1", "s1", 0.5), ("c1", "s2", 0.5), ("later", "s1", 1.0)]
     fill(store, {**SHOP, CONVERSIONS: [*SHOP[CONVERSIONS], order("later", day="2024-02-01")], CREDIT: stored})
     run_attribution(store, ScoringService(scorer, batch_size=2, retry_delay=0), output, DAY, DAY)
     assert_same_rows(store.read(CREDIT), [*stored, ("c2", "s3", 1.0)])
+    assert store.read(FAILED_BATCHES).collect() == [(1, 2, 3, "ConnectionError: refused")]
 
 
 def test_bad_bounds_are_refused_before_anything_is_written(store, output, tmp_path):
@@ -122,13 +123,13 @@ def test_a_daily_run_resumes_after_every_stage_without_scoring_twice(spark, stor
 def test_a_failed_stage_is_tried_once_more_and_holds_back_the_rest(store, output, metered, monkeypatch, failures):
     attempts = []
 
-    def unreliable(touches):
-        attempts.append(touches)
+    def unreliable(*inputs):
+        attempts.append(inputs)
         if len(attempts) <= failures:
             raise OSError("storage is unavailable")
 
     service, records = metered
-    monkeypatch.setattr(daily, "report_nulls", unreliable)
+    monkeypatch.setattr(daily, "validate_journeys", unreliable)
     run = DailyRun(fill(store, SHOP), service, output, "monday", retry_delay=0)
     if failures == 1:
         run.run(until="scoring")

@@ -10,11 +10,11 @@ import pytest
 
 from tests.builders import SHOP, answer, frame, response
 from tests.comparison import assert_same_rows, sql_rows
+from touchcredit.operators.journeys import touches
 from touchcredit.operators.phases import DEFAULT_RULES, Direction, Rule
 from touchcredit.operators.requests import decode_rules, encode_rules
 from touchcredit.operators.responses import decode_responses
 from touchcredit.operators.scorers import HttpScorer, ScoringRequest, ScoringService, last_touch_scorer
-from touchcredit.plans.journeys import touches_to_score
 from touchcredit.plans.scoring import credit_from_answers, score_touches
 from touchcredit.queries.catalog import sql_statement
 from touchcredit.queries.scoring import encode_requests
@@ -28,7 +28,7 @@ URL = "https://scorer.invalid/score"
 
 @pytest.fixture(scope="module")
 def shop_touches(spark):
-    return touches_to_score(*(frame(spark, table, SHOP[table]) for table in (SESSIONS, CONVERSIONS)))
+    return touches(*(frame(spark, table, SHOP[table]) for table in (SESSIONS, CONVERSIONS)))
 
 
 @pytest.mark.usefixtures("tiny_tasks")

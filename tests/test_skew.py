@@ -34,7 +34,8 @@ def test_hot_keys_get_tasks_by_their_size(spark):
     hot = HotKeys.find(rows, "key")
     assert list(hot.tasks.values()) == [10, 8, 3]
     assert {row.key for row in rows.where(hot.is_hot).collect()} == {"hot", "sparse", None}
-    assert hot.scatter(rows, "place", "salt").groupBy("key", "salt").count().agg(F.max("count")).first()[0] <= 30
+    scattered, _, salt = hot.salt(rows, rows, by="place")
+    assert scattered.groupBy("key", *salt).count().agg(F.max("count")).first()[0] <= 30
 
 
 def test_a_sample_finds_a_key_with_a_third_of_the_rows(spark, configure):

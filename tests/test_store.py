@@ -23,7 +23,8 @@ def test_layers_of_every_kind_add_up_and_compact_to_the_same_rows(spark, store):
         again = frame(spark, CREDIT, [("b", "s1", 9.9), ("d", "s1", 3.5)]).selectExpr("*", "7 AS response_id")
         commit.insert_new(CREDIT, again)
 
-    expected = [("a", "s3", 2.0, None, None), ("b", "s1", 1.3, None, None), ("d", "s1", 3.5, 7, None)]
+    expected = [("a", "s3", 2.0, None), ("b", "s1", 1.3, None), ("d", "s1", 3.5, 7)]
+    expected = [(*row, None, None, None) for row in expected]
     layered = store.read(CREDIT, provenance=True)
     assert store.unused_folders() == []
     store.compact()

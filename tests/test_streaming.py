@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import DAY, SHOP, awkward_tables, delivery, fill, order, session, write_rows, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
-from touchcredit.operators.report import CostMode
+from touchcredit.operators.report import CostMode, channel_report
 from touchcredit.plans.setup import load_files
 from touchcredit.queries.catalog import sql_statement
 from touchcredit.queries.streams import stream_incremental_attribution
@@ -71,6 +71,20 @@ def test_the_report_follows_responses_in_any_order(store, inbox, land, awkward):
     assert_matches_sql(report, awkward, sql_statement("stream_report_refresh"))
 
 
+@pytest.mark.parametrize("cost_mode", CostMode)
+def test_a_refreshed_report_starts_from_the_stored_credit(store, inbox, land, awkward, cost_mode):
+    load_files(store, awkward, *INPUT_TABLES, CREDIT)
+    job = land(ReportRefresh(store, inbox, cost_mode=cost_mode), awkward_tables(seed=7))
+    job.catch_up()
+    assert_same_rows(job.result(), channel_report(*map(store.read, (*INPUT_TABLES, CREDIT)), cost_mode))
+
+
+def test_two_jobs_cannot_keep_the_same_report(store, inbox, land):
+    land(ReportRefresh(store, inbox), {}).writer()
+    with pytest.raises(RuntimeError, match="another streaming job"):
+        land(IncrementalAttribution(store, inbox), {}).writer()
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_incremental_attribution_ends_equal_to_a_full_run_in_any_order(store, inbox, land, awkward, tmp_path):
     load_files(store, awkward, *INPUT_TABLES)
@@ -131,9 +145,8 @@ def test_deliveries_that_are_not_on_time_are_kept_with_their_reason(store, inbox
     assert_same_rows(store.read(QUARANTINE).select("delivery_id", "reason"), [(1, "late"), (2, "future_dated")])
 
 
-def test_recent_touches_wait_for_a_late_session_and_drop_old_state(store, inbox, land, configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    job = RecentTouches(store, inbox, salts=2)
+def test_recent_touches_wait_for_a_late_session_and_drop_old_state(store, inbox, land):
+    job = RecentTouches(store, inbox, salts=2, state_partitions=2)
     land(job, {CONVERSION_FEED: [delivery(1, order("c1"))]}).catch_up()
     next_month = datetime(2024, 2, 1, 13)
     second = {

@@ -8,14 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.functions.columns import keep_valid
 from touchcredit.functions.labels import normal_form, normal_form_of
 from touchcredit.functions.metrics import credited_revenue, sum_or_zero, sums
-from touchcredit.functions.times import keep_valid, seconds_between, valid_moment
-from touchcredit.operators.journeys import timed_conversions, timed_sessions, with_cost
+from touchcredit.functions.times import seconds_between, valid_moment
+from touchcredit.operators.journeys import timed_conversions, with_cost, with_has_journey
 from touchcredit.operators.ordered import OrderedGroups, previous, top_ranked
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.report import with_session, with_session_and_conversion
-from touchcredit.operators.skew import HotKeys, broadcast_if_small, salted_join
+from touchcredit.operators.skew import HotKeys, broadcast_if_small
 from touchcredit.operators.timeline import journey_lengths
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.tables import CLOCKS, CONVERSIONS, FEED_TARGETS, SESSIONS, Table
@@ -87,11 +88,8 @@ def revenue_reconciliation(sessions: DataFrame, conversions: DataFrame, credit:
         .groupBy("conv_id")
         .agg(sum_or_zero("ihc", "known").alias("reported"), sum_or_zero("ihc", "known IS NULL").alias("lost"))
     )
-    arrivals = timed_sessions(sessions).groupBy("user_id").agg(F.min("session_datetime").alias("first_visit"))
-    has_journey = F.coalesce(F.col("first_visit") <= valid_moment(*CLOCKS[CONVERSIONS]), F.lit(False))
     return (
-        salted_join(conversions, arrivals, "user_id", "left", by="conv_id")
-        .select("conv_id", "conv_date", "revenue", has_journey.alias("has_journey"))
+        with_has_journey(conversions, sessions)
         .join(scored, "conv_id", "left")
         .groupBy("conv_date")
         .agg(

@@ -17,10 +17,10 @@ from touchcredit.operators.scorers import HttpScorer, ScoringService, last_touch
 from touchcredit.plans import credit
 from touchcredit.plans.attribution import backfill_credit, run_attribution
 from touchcredit.plans.daily import STAGES, DailyRun
-from touchcredit.plans.journeys import log_journey_stats, touches_to_score, validated_journeys
+from touchcredit.plans.journeys import log_journey_stats, validated_journeys
 from touchcredit.plans.merges import merge_feeds
 from touchcredit.plans.reporting import export_report, update_report
-from touchcredit.plans.scoring import score_touches
+from touchcredit.plans.scoring import score_journeys
 from touchcredit.plans.setup import load_databases, load_files, set_up
 from touchcredit.queries.catalog import QUERIES
 from touchcredit.session import get_session
@@ -79,7 +79,7 @@ def journeys(spark: SparkSession, options: Namespace) -> None:
 def score(spark: SparkSession, options: Namespace) -> None:
     """Send all journeys to a scorer and archive its answers, without storing credit."""
     tables = Store(spark, options.store).snapshot()
-    score_touches(touches_to_score(tables.read(SESSIONS), tables.read(CONVERSIONS)), _service(options), options.output)
+    score_journeys(tables.read(SESSIONS), tables.read(CONVERSIONS), _service(options), options.output)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -123,8 +123,10 @@ def dump(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over the files that land in an inbox."""
     job = STREAM_JOBS[options.job]
+    if options.cost_mode is not CostMode.ONCE and job is not ReportRefresh:
+        raise SystemExit(f"{job.name} always counts each cost once")
     settings = {
-        IncrementalAttribution: {"model": _model(options), "cost_mode": options.cost_mode},
+        IncrementalAttribution: {"model": _model(options)},
         ReportRefresh: {"cost_mode": options.cost_mode},
     }.get(job, {})
     job(Store(spark, options.store), options.source, options.max_files, **settings).start(options.every).awaitTermination()

@@ -32,13 +32,6 @@ def valid_moment(day: str, time: str) -> Column:
     return F.when(text.rlike(rf"\A{DAY_SHAPE} {TIME_SHAPE}\z"), text.try_cast("timestamp_ntz"))
 
 
-def keep_valid(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add `parsed` as column `name` and keep the rows for which it is not null."""
-    # A filter cannot be pushed below `explode`. With a plain projection it would be, and every
-    # row would be parsed once for the filter and once more for the column.
-    return rows.withColumn(name, F.explode(F.array(parsed))).where(f"`{name}` IS NOT NULL")
-
-
 def seconds_between(earlier: str, later: str) -> Column:
     return F.expr(f"CAST({later} - {earlier} AS BIGINT)")
 

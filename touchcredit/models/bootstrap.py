@@ -3,43 +3,50 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import ratio, sums
 from touchcredit.operators.report import session_amounts
 
-MAX_COPIES = 12
+# The increment and the two mixing steps of the SplitMix64 random number generator.
+SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
+SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
+SUBTOTAL_SCHEMA = "channel_name string, resample bigint, payers bigint, cost double, ihc_revenue double"
 
 
 def bootstrap_roas_intervals(
-    sessions: DataFrame, conversions: DataFrame, costs: DataFrame, credit: DataFrame, resamples: int = 200, seed: int = 0
+    sessions: DataFrame,
+    conversions: DataFrame,
+    costs: DataFrame,
+    credit: DataFrame,
+    resamples: int = 200,
+    seed: int = 0,
 ) -> DataFrame:
     """Per paid channel, the exact `roas` with its 95% bootstrap range and standard error.
 
-    In each resample a user counts a Poisson number of times, drawn from a hash of the user and the
-    resample. So all resamples take one pass, and a rerun or a repeated task draws the same ones.
+    In each resample a user counts a Poisson number of times, which depends only on the user's id.
+    So all resamples take one pass, and a rerun or a repeated task draws the same ones.
     """
     users = (
         session_amounts(sessions, conversions, costs, credit)
         .where("cost <> 0 OR ihc_revenue <> 0")
         .groupBy("channel_name", "user_id")
         .agg(*sums("cost", "ihc_revenue"))
-        .withColumn("user_seed", F.xxhash64(F.lit(seed), "user_id"))
+        .select("channel_name", F.xxhash64(F.lit(seed), "user_id").alias("user_seed"), "cost", "ihc_revenue")
     )
-    # Resample 0 is the data as it is.
-    totals = (
-        users.withColumn("resample", F.expr(f"explode(sequence(0, {resamples}))"))
-        .withColumn("draw", F.xxhash64("user_seed", "resample"))
-        .withColumn("copies", F.when(F.col("resample") == 0, 1).otherwise(_poisson("draw")))
+    return (
+        users.mapInArrow(partial(_subtotals, resamples), SUBTOTAL_SCHEMA)
         .groupBy("channel_name", "resample")
-        .agg(F.expr("count_if(cost > 0) AS payers"), ratio("sum(copies * ihc_revenue)", "sum(copies * cost)").alias("value"))
+        .agg(*sums("payers"), ratio("sum(ihc_revenue)", "sum(cost)").alias("value"))
         .withColumn("resampled", F.expr("IF(resample > 0, value, NULL)"))
-    )
-    return (
-        totals.groupBy("channel_name")
+        .groupBy("channel_name")
         .agg(
             F.expr("max(payers) AS paid_users"),
             F.expr("max(IF(resample = 0, value, NULL)) AS roas"),
@@ -51,8 +58,35 @@ def bootstrap_roas_intervals(
     )
 
 
-def _poisson(draw: str) -> Column:
-    """Turn a uniform 64-bit integer into a Poisson count with mean 1."""
-    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_COPIES))
-    cases = [f"WHEN {draw} < {int((chance - 0.5) * 2**64)} THEN {count}" for count, chance in enumerate(cumulative)]
-    return F.expr(f"CASE {' '.join(cases)} ELSE {MAX_COPIES} END")
+def _subtotals(resamples: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's sums per channel and resample. Resample 0 is the data as it is."""
+    for chunk in chunks:
+        channels = chunk["channel_name"].dictionary_encode()
+        amounts = np.stack([chunk["cost"].to_numpy(), chunk["ihc_revenue"].to_numpy()])
+        copies = poisson_counts(chunk["user_seed"].to_numpy(), 1 + resamples)
+        copies[:, 0] = 1
+        for code, channel in enumerate(channels.dictionary):
+            members = channels.indices.to_numpy() == code
+            cost, revenue = np.einsum("au,ur->ar", amounts[:, members], copies[members])
+            yield pa.record_batch(
+                {
+                    "channel_name": pa.repeat(channel, len(cost)),
+                    "resample": np.arange(len(cost)),
+                    "payers": np.full(len(cost), np.sum(amounts[0, members] > 0)),
+                    "cost": cost,
+                    "ihc_revenue": revenue,
+                }
+            )
+
+
+def poisson_counts(seeds: np.ndarray, draws: int) -> np.ndarray:
+    """For each 64-bit seed, a row of Poisson counts with mean 1. Each count uses 16 random bits."""
+    steps = np.arange(1, math.ceil(draws / 4) + 1, dtype=np.uint64)
+    bits = seeds.view(np.uint64)[:, None] + steps * SPLITMIX_INCREMENT
+    for shift, multiplier in SPLITMIX_STEPS:
+        bits = (bits ^ (bits >> shift)) * multiplier
+    bits ^= bits >> 31
+
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    count_of = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    return count_of[bits.view(np.uint16)[:, :draws]]

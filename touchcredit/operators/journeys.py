@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.times import hours_between, keep_valid, valid_moment
+from touchcredit.functions.columns import keep_valid
+from touchcredit.functions.times import hours_between, valid_moment
 from touchcredit.operators.ordered import OrderedGroups, running_total, total
 from touchcredit.operators.skew import HotKeys, salted_join
-from touchcredit.tables import CONVERSIONS, FLAGS, SESSIONS, Table
+from touchcredit.tables import CONVERSIONS, FLAGS, SESSIONS
 
 # The user is part of the key so that work on journeys reuses the shuffle of the join.
 JOURNEY_KEY = ("user_id", "conv_id")
@@ -22,22 +23,12 @@ NUMBERING = {"position": running_total("1"), "length": total("1")}
 # Only for rows that are already reduced to one per journey and channel. Touches need `journeys`.
 OVER_JOURNEY = f"OVER (PARTITION BY {', '.join(JOURNEY_KEY)})"
 
-JOURNEYS = Table(
-    "customer_journeys",
-    {
-        **CONVERSIONS.types,
-        "session_id": "string",
-        "channel_name": "string",
-        **SESSIONS.types,
-        "cost": "double",
-        "session_datetime": "timestamp_ntz",
-        "conv_datetime": "timestamp_ntz",
-        "time_to_conv": "double",
-        "position": "bigint",
-    },
-    key=("conv_id", "session_id"),
-    nullable=("conv_id", "revenue", "session_id", "channel_name", *FLAGS, "cost"),
+JOURNEY_COLUMNS = (
+    *CONVERSIONS.columns,
+    *("session_id", "channel_name", "event_date", "event_time", *FLAGS, "cost"),
+    *("session_datetime", "conv_datetime", "time_to_conv", "position"),
 )
+NO_HOT_USERS = HotKeys(("user_id",), {})
 
 
 def timed_sessions(sessions: DataFrame) -> DataFrame:
@@ -61,6 +52,14 @@ def with_last_order(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     return salted_join(sessions, latest, "user_id", "left", by="session_id")
 
 
+def with_has_journey(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add `has_journey`, which takes only each user's first visit to decide."""
+    arrivals = timed_sessions(sessions).groupBy("user_id").agg(F.min("session_datetime").alias("first_visit"))
+    has_journey = F.coalesce(F.col("first_visit") <= valid_moment("conv_date", "conv_time"), F.lit(False))
+    joined = salted_join(conversions, arrivals, "user_id", "left", by="conv_id")
+    return joined.withColumn("has_journey", has_journey).drop("first_visit")
+
+
 def touches(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per touch, with all columns of its session and its conversion."""
     return _join(sessions, conversions, HotKeys.find(sessions, "user_id"), HotKeys.find(conversions, "user_id"))
@@ -75,7 +74,7 @@ def journeys(sessions: DataFrame, conversions: DataFrame, *columns: str) -> Orde
         oversized = _join(sessions.where(hot.is_hot), conversions.where(hot.is_hot), visitors, buyers)
         oversized = oversized.select(*kept)
         sessions, conversions = sessions.where(~hot.is_hot), conversions.where(~hot.is_hot)
-    ordinary = _join(sessions, conversions).select(*kept)
+    ordinary = _join(sessions, conversions, NO_HOT_USERS, NO_HOT_USERS).select(*kept)
     return OrderedGroups.from_parts(JOURNEY_KEY, JOURNEY_ORDER, ordinary, oversized)
 
 
@@ -85,7 +84,7 @@ def build_journeys(sessions: DataFrame, conversions: DataFrame, costs: DataFrame
     return (
         with_cost(ordered.measure(position=running_total("1")).rows(), costs)
         .withColumn("time_to_conv", hours_between("session_datetime", "conv_datetime"))
-        .select(*JOURNEYS.columns)
+        .select(*JOURNEY_COLUMNS)
     )
 
 
@@ -129,18 +128,9 @@ def channel_sets(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _join(
-    sessions: DataFrame, conversions: DataFrame, visitors: HotKeys | None = None, buyers: HotKeys | None = None
-) -> DataFrame:
+def _join(sessions: DataFrame, conversions: DataFrame, visitors: HotKeys, buyers: HotKeys) -> DataFrame:
     """Pair sessions with conversions, salting the users who have very many of either."""
-    sessions, conversions, salts = timed_sessions(sessions), timed_conversions(conversions), []
-    if visitors:
-        sessions = visitors.scatter(sessions, "session_id", "_visit_salt")
-        conversions = visitors.replicate(conversions, "_visit_salt")
-        salts.append("_visit_salt")
-    if buyers:
-        conversions = buyers.scatter(conversions, "conv_id", "_order_salt")
-        sessions = buyers.replicate(sessions, "_order_salt")
-        salts.append("_order_salt")
-    pairs = conversions.join(sessions, ["user_id", *salts])
-    return pairs.where("session_datetime <= conv_datetime").drop(*salts)
+    visits, orders, visit_salt = visitors.salt(timed_sessions(sessions), timed_conversions(conversions), "session_id")
+    orders, visits, order_salt = buyers.salt(orders, visits, "conv_id")
+    pairs = orders.join(visits, ["user_id", *visit_salt, *order_salt])
+    return pairs.where("session_datetime <= conv_datetime").drop(*visit_salt, *order_salt)

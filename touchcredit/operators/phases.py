@@ -8,7 +8,7 @@ credit, `ihc`, blends its three shares, so every journey's credit sums to 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 
@@ -52,7 +52,7 @@ class Rule:
 
     direction: Direction
     receive_threshold: float
-    labels: tuple[str, ...]
+    labels: Sequence[str]
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "direction", Direction(self.direction))
@@ -60,6 +60,7 @@ class Rule:
             raise ValueError(f"receive_threshold must be from 0 to 1, not {self.receive_threshold}")
         if isinstance(self.labels, str):
             raise ValueError("labels must be a sequence of channel names, not one string")
+        object.__setattr__(self, "labels", tuple(self.labels))
 
 
 # The standard redistribution rules, used by the built-in model and sent to outside scorers.

@@ -7,8 +7,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchcredit.functions.columns import keep_valid
 from touchcredit.functions.metrics import cost_per_order, credited_revenue, return_on_ad_spend, sums
-from touchcredit.functions.times import keep_valid, valid_day
+from touchcredit.functions.times import valid_day
 from touchcredit.operators.journeys import with_cost
 from touchcredit.operators.skew import HotKeys, salted_join
 

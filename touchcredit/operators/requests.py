@@ -8,77 +8,82 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.journeys import NUMBERING, journeys
+from touchcredit.operators.journeys import JOURNEY_ORDER, NUMBERING, journeys
 from touchcredit.operators.ordered import OrderedGroups, number_rows, running_total
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.timeline import journey_lengths
 from touchcredit.sources.scratch import checkpoint
-from touchcredit.tables import FLAGS, Table
+from touchcredit.tables import FLAGS
 
 DEFAULT_BATCH_SIZE = 200
 
-FLAGGED_TOUCHES = Table(
-    "touches_to_score",
-    {
-        "conv_id": "string",
-        "user_id": "string",
-        "session_id": "string",
-        "session_datetime": "timestamp_ntz",
-        "channel_name": "string",
-        **dict.fromkeys(FLAGS, "int"),
-        "conversion": "int",
-    },
-    key=("conv_id", "session_id"),
-    nullable=("channel_name", *FLAGS),
+# The eight fields that a scorer sees of a touch. User, revenue and cost are not among them.
+RECORD_FIELDS = (
+    "conv_id AS conversion_id",
+    "session_id",
+    "CAST(session_datetime AS STRING) AS timestamp",
+    "channel_name AS channel_label",
+    "holder_engagement",
+    "closer_engagement",
+    "IF(converts, 1, 0) AS conversion",
+    "impression_interaction",
 )
 
 
-def flag_converting_touch(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """All touches, with `conversion` 1 on the last of each journey and 0 on the others."""
+def scoring_records(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """One record per touch. A journey's last touch is the converting one, whatever its flags say."""
     numbered = journeys(sessions, conversions, "channel_name", *FLAGS).measure(**NUMBERING)
-    return numbered.with_columns(conversion="IF(position = length, 1, 0)").rows().select(*FLAGGED_TOUCHES.columns)
-
-
-def scoring_records(flagged_touches: DataFrame) -> DataFrame:
-    """The eight fields that a scorer sees of a touch. User, revenue and cost are not among them."""
-    return flagged_touches.selectExpr(
-        "conv_id AS conversion_id",
-        "session_id",
-        "CAST(session_datetime AS STRING) AS timestamp",
-        "channel_name AS channel_label",
-        "holder_engagement",
-        "closer_engagement",
-        "conversion",
-        "impression_interaction",
-    )
+    return numbered.with_columns(converts="position = length").rows().selectExpr(*RECORD_FIELDS)
 
 
-def assign_batches(records: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def assign_batches(touches: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Add `record_number` and `batch_id`, both from 1, in order of conversion id and journey.
 
     Every batch but the last is full, so a journey can be split over several.
     """
     _check_batch_size(batch_size)
-    numbered = number_rows(records, ["conversion_id", "timestamp", "session_id"], "record_number")
+    numbered = number_rows(touches, ["conv_id", *JOURNEY_ORDER], "record_number")
     return numbered.withColumn("batch_id", F.expr(f"1 + (record_number - 1) DIV {batch_size}"))
 
 
-def encode_requests(batched_records: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES) -> DataFrame:
+def encode_requests(
+    touches: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, rules: Mapping[str, Rule] = DEFAULT_RULES
+) -> DataFrame:
     """One row per batch, whose JSON `body` holds its records in order and the redistribution rules."""
-    fields = [name for name in batched_records.columns if name not in ("record_number", "batch_id")]
-    entries = F.collect_list(F.struct("record_number", F.struct(*fields).alias("record")))
-    batches = batched_records.groupBy("batch_id").agg(F.sort_array(entries)["record"].alias("batch"))
+    batched = assign_batches(touches.select("conv_id", *JOURNEY_ORDER, "channel_name", *FLAGS), batch_size)
+    entry = f"struct(record_number, struct({', '.join(RECORD_FIELDS)}) AS record)"
     body = F.concat(
         F.lit('{"customer_journeys": '),
         F.to_json("batch", {"ignoreNullFields": "false"}),
         F.lit(f', "redistribution_parameter": {encode_rules(rules)}}}'),
     )
-    return batches.withColumn("body", body).selectExpr(
-        "batch_id",
-        "size(batch) AS records",
-        "element_at(batch, 1).session_id AS first_session_id",
-        "element_at(batch, -1).session_id AS last_session_id",
-        "body",
+    return (
+        _mark_journey_ends(batched, batch_size)
+        .groupBy("batch_id")
+        .agg(F.expr(f"sort_array(collect_list({entry})).record AS batch"))
+        .withColumn("body", body)
+        .selectExpr(
+            "batch_id",
+            "size(batch) AS records",
+            "element_at(batch, 1).session_id AS first_session_id",
+            "element_at(batch, -1).session_id AS last_session_id",
+            "body",
+        )
+    )
+
+
+def _mark_journey_ends(batched: DataFrame, batch_size: int) -> DataFrame:
+    """Set `converts` where the next record is of another journey.
+
+    Each batch borrows the first record of the next one for this, so no journey has to be gathered.
+    """
+    lent_or_not = f"IF((record_number - 1) % {batch_size} = 0, array(false, true), array(false))"
+    next_journey = "lead(conv_id) OVER (PARTITION BY batch_id ORDER BY record_number)"
+    return (
+        batched.withColumn("borrowed", F.expr(f"explode({lent_or_not})"))
+        .withColumn("batch_id", F.expr("IF(borrowed, batch_id - 1, batch_id)"))
+        .withColumn("converts", F.expr(f"conv_id IS DISTINCT FROM {next_journey}"))
+        .where("NOT borrowed")
     )
 
 
@@ -99,7 +104,7 @@ def encode_rules(rules: Mapping[str, Rule]) -> str:
 def decode_rules(text: str) -> dict[str, Rule]:
     """The reverse of `encode_rules`, for rules that are kept in a file."""
     return {
-        phase: Rule(rule["direction"], rule["receive_threshold"], tuple(rule["redistribution_channel_labels"]))
+        phase: Rule(rule["direction"], rule["receive_threshold"], rule["redistribution_channel_labels"])
         for phase, rule in json.loads(text).items()
     }
 

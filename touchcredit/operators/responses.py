@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.functions.columns import computed_once
 from touchcredit.operators.ordered import OrderedGroups, following
 from touchcredit.tables import CREDIT
 
@@ -28,7 +29,16 @@ ELEMENT_ORDER = ("response_id", "position")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, with its `outcome`, integer `status_code` and, if usable, its `value`.
+    """Each response of a log once, with its body parsed.
+
+    Parsing costs ten times what shuffling does, so repeats are dropped first. That also spreads the
+    work evenly, however few files the log has.
+    """
+    return parse_bodies(responses.distinct())
+
+
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add each body's `outcome`, its integer `status_code` and, if it is usable, its `value`.
 
     A response is usable only as a whole: status 200 and an array of complete elements. No body
     makes the job fail. One that repeats a field name is ambiguous and counts as `not_json`.
@@ -36,17 +46,16 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     # Spark's parsers ignore whatever follows the first JSON value. Parsing the body inside an array,
     # ahead of a mark that it cannot contain, shows whether it is exactly one value.
     framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    is_one_value = "try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)"
+    is_one_value = F.expr("try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)")
     element = f"struct(e.conversion_id AS conv_id, e.session_id AS session_id, {_number('e.ihc')} AS ihc)"
     return (
         responses.withColumn("framed", F.expr(framed))
-        .withColumn("answer", F.when(F.expr(is_one_value), F.try_variant_get("framed", "$[0]", ANSWER_SCHEMA)))
+        .withColumn("answer", computed_once(F.when(is_one_value, F.try_variant_get("framed", "$[0]", ANSWER_SCHEMA))))
         .withColumn("status", F.expr(_number("answer.statusCode")))
         .withColumn("status_code", F.expr("IF(status = rint(status), try_cast(status AS INT), NULL)"))
         .withColumn("value", F.expr(f"transform(answer.value, e -> {element})"))
         .withColumn("outcome", F.expr(OUTCOME))
         .selectExpr(*responses.columns, "outcome", "status_code", f"IF({USABLE}, value, NULL) AS value")
-        .dropDuplicates(["response_id"])
     )
 
 

@@ -86,26 +86,33 @@ class HotKeys:
         listed = ", ".join(f"{key}L" for key in self.tasks)
         return F.expr(f"{self._hash} IN ({listed})" if self else "false")
 
-    def scatter(self, rows: DataFrame, by: str, salt: str) -> DataFrame:
-        """Give each row one of its key's salts, chosen by column `by`. Other keys have only 0."""
-        return rows.withColumn(salt, F.pmod(F.xxhash64(by), self._salts).cast("int"))
-
-    def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Repeat each row once for every salt of its key."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+    def salt(self, many: DataFrame, few: DataFrame, by: str) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Prepare both sides of a join, and name the column, if any, that must join the key.
+
+        A row of `many` gets one of its key's salts, chosen by column `by`, and a row of `few` is
+        repeated for each of them. Keys that aren't hot have a single salt.
+        """
+        if not self:
+            return many, few, []
+        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
+        salts = F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+        name = f"_{by}_salt"
+        scattered = many.withColumn(name, F.pmod(F.xxhash64(by), salts).cast("int"))
+        return scattered, few.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))), [name]
 
     @property
     def _hash(self) -> str:
         return f"xxhash64({', '.join(self.columns)})"
 
-    @property
-    def _salts(self) -> Column:
-        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
-        return F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
-
 
 def salted_join(
-    many: DataFrame, few: DataFrame, on: str, how: str = "inner", *, by: str, hot: HotKeys | None = None
+    many: DataFrame,
+    few: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join on a key that may be hot in `many`, whose rows column `by` tells apart.
 
@@ -113,6 +120,5 @@ def salted_join(
     its hot keys can be found from a stored table instead.
     """
     hot = HotKeys.find(many, on) if hot is None else hot
-    if not hot:
-        return many.join(few, on, how)
-    return hot.scatter(many, by, "_salt").join(hot.replicate(few, "_salt"), [on, "_salt"], how).drop("_salt")
+    many, few, salts = hot.salt(many, few, by)
+    return many.join(few, [on, *salts], how).drop(*salts)

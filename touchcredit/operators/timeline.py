@@ -29,14 +29,13 @@ def timeline(sessions: DataFrame, conversions: DataFrame, *columns: str, hot: Ho
     Sessions without a valid time are left out. Such orders stay, with a null `moment` that puts
     them first, where no session precedes them.
     """
-    hot = hot_users(sessions, conversions) if hot is None else hot
-    visits = timed_sessions(sessions).selectExpr(
-        "*", "session_datetime AS moment", "false AS is_order", "session_id AS id"
-    )
+    visits = timed_sessions(sessions).where("user_id IS NOT NULL")
+    visits = visits.selectExpr("*", "session_datetime AS moment", "false AS is_order", "session_id AS id")
     orders = conversions.withColumn("moment", valid_moment("conv_date", "conv_time"))
     orders = orders.selectExpr("*", "true AS is_order", "conv_id AS id")
-    events = visits.where("user_id IS NOT NULL").unionByName(orders, allowMissingColumns=True)
-    return OrderedGroups.of(events.select("user_id", *TIMELINE_ORDER, *columns), ["user_id"], TIMELINE_ORDER, hot)
+    events = visits.unionByName(orders, allowMissingColumns=True).select("user_id", *TIMELINE_ORDER, *columns)
+    hot = hot_users(sessions, conversions) if hot is None else hot
+    return OrderedGroups.of(events, ["user_id"], TIMELINE_ORDER, hot)
 
 
 def hot_users(sessions: DataFrame, conversions: DataFrame) -> HotKeys:

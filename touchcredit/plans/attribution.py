@@ -9,9 +9,8 @@ from touchcredit.operators.journeys import touches
 from touchcredit.operators.phases import PhaseModel
 from touchcredit.operators.report import CostMode
 from touchcredit.operators.scorers import ScoringService
-from touchcredit.plans.journeys import touches_to_score
 from touchcredit.plans.reporting import export_report, update_report
-from touchcredit.plans.scoring import credit_from_answers, score_touches
+from touchcredit.plans.scoring import score_journeys, store_answers, store_failed_batches
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit, Store
 from touchcredit.tables import CONVERSIONS, CREDIT, SESSIONS, STORED_TABLES
@@ -42,25 +41,14 @@ def score_conversions(commit: Commit, conversions: DataFrame, scorer: PhaseModel
     """Replace the stored credit of these conversions with fresh credit, and return the new rows."""
     sessions = commit.read(SESSIONS)
     if isinstance(scorer, ScoringService):
-        sent = touches_to_score(sessions, conversions)
-        return store_answers(commit, conversions, sent, score_touches(sent, scorer))
+        outcomes = score_journeys(sessions, conversions, scorer)
+        store_failed_batches(commit, outcomes)
+        return store_answers(commit, conversions, outcomes)
     if commit.may_have_rows(CREDIT):
         commit.retract(CREDIT, conversions.select("conv_id"))
     return commit.append(CREDIT, scorer.credit(sessions, conversions))
 
 
-def store_answers(commit: Commit, conversions: DataFrame, sent: DataFrame, answers: DataFrame) -> DataFrame:
-    """Store the answers to the touches `sent` for `conversions`, replacing whole journeys.
-
-    A journey without any answer keeps its old credit. A conversion that no longer has a journey
-    loses it.
-    """
-    if commit.may_have_rows(CREDIT):
-        with_journey = sent.select("conv_id").distinct()
-        commit.retract(CREDIT, conversions.select("conv_id").join(with_journey, "conv_id", "left_anti"))
-    return commit.replace_groups(CREDIT, credit_from_answers(answers), by="conv_id")
-
-
 def backfill_credit(store: Store, scorer: PhaseModel | ScoringService) -> DataFrame:
     """Score again, whole, only the journeys with a touch that has no credit. Returns their ids."""
     with store.commit() as commit:

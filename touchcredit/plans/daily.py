@@ -7,23 +7,35 @@ import time
 from dataclasses import dataclass
 from uuid import uuid4
 
-from touchcredit.operators.quality import report_nulls
+from touchcredit.operators.journeys import touches
 from touchcredit.operators.report import CostMode
-from touchcredit.operators.requests import FLAGGED_TOUCHES, flag_converting_touch
 from touchcredit.operators.scorers import ScoringService
-from touchcredit.plans.attribution import store_answers
+from touchcredit.plans.journeys import validate_journeys
 from touchcredit.plans.reporting import update_report
-from touchcredit.plans.scoring import score_touches
+from touchcredit.plans.scoring import score_touches, store_answers, store_failed_batches
 from touchcredit.sources.archive import read_answer_lines
 from touchcredit.sources.report_csv import write_report_csv
 from touchcredit.sources.store import Commit, Store
-from touchcredit.tables import CONVERSIONS, REPORT, SESSIONS, STORED_TABLES
+from touchcredit.tables import CONVERSIONS, FLAGS, REPORT, SESSIONS, STORED_TABLES, Table
 
 log = logging.getLogger(__name__)
 
 STAGES = ("setup", "journeys", "scoring", "credit", "reporting")
 ARCHIVE_NOTE = "daily.archive"
 
+TOUCHES = Table(
+    "touches_to_score",
+    {
+        "conv_id": "string",
+        "session_id": "string",
+        "session_datetime": "timestamp_ntz",
+        "channel_name": "string",
+        **dict.fromkeys(FLAGS, "int"),
+    },
+    key=("conv_id", "session_id"),
+    nullable=("channel_name", *FLAGS),
+)
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -69,17 +81,18 @@ class DailyRun:
         commit.create(*STORED_TABLES)
 
     def _build_journeys(self, commit: Commit) -> None:
-        touches = flag_converting_touch(commit.read(SESSIONS), commit.read(CONVERSIONS))
-        report_nulls(commit.overwrite(FLAGGED_TOUCHES, touches))
+        sessions, conversions = commit.read(SESSIONS), commit.read(CONVERSIONS)
+        validate_journeys(sessions, conversions)
+        commit.overwrite(TOUCHES, touches(sessions, conversions))
 
     def _score(self, commit: Commit) -> None:
         archive = f"answers/{self.run_id}-{uuid4().hex[:12]}"
-        score_touches(commit.read(FLAGGED_TOUCHES), self.service, f"{commit.root}/{archive}")
+        store_failed_batches(commit, score_touches(commit.read(TOUCHES), self.service, f"{commit.root}/{archive}"))
         commit.notes[ARCHIVE_NOTE] = archive
 
     def _store_credit(self, commit: Commit) -> None:
         answers = read_answer_lines(commit.spark, f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}")
-        store_answers(commit, commit.read(CONVERSIONS), commit.read(FLAGGED_TOUCHES), answers)
+        store_answers(commit, commit.read(CONVERSIONS), answers)
 
     def _report(self, commit: Commit) -> None:
         update_report(commit, self.cost_mode)

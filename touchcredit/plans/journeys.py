@@ -1,4 +1,4 @@
-"""Building, validating and summarising the journeys of a run."""
+"""Validating, building and summarising the journeys of a run."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from touchcredit.functions.times import DateRange
-from touchcredit.operators.journeys import build_journeys
-from touchcredit.operators.quality import report_nulls
-from touchcredit.operators.requests import flag_converting_touch
+from touchcredit.operators.journeys import build_journeys, touches
+from touchcredit.operators.quality import REQUIRED_JOURNEY_COLUMNS, report_nulls
 from touchcredit.operators.timeline import journey_stats
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.tables import CONVERSIONS, SESSIONS, require_columns
@@ -17,6 +16,23 @@ from touchcredit.tables import CONVERSIONS, SESSIONS, require_columns
 log = logging.getLogger(__name__)
 
 
+def validate_journeys(sessions: DataFrame, conversions: DataFrame) -> None:
+    """Name any missing column, and report the journeys' nulls in the required ones. No row is dropped.
+
+    Touches can only have nulls that their inputs have, which Parquet's statistics answer almost for
+    free. They are built and counted only if there are any.
+    """
+    with_nulls = []
+    for rows, table in ((sessions, SESSIONS), (conversions, CONVERSIONS)):
+        require_columns(rows.columns, table.columns, table.name)
+        any_null = " OR ".join(f"{name} IS NULL" for name in REQUIRED_JOURNEY_COLUMNS if name in table.types)
+        with_nulls.append(rows.where(any_null).select("user_id"))
+    if DataFrame.union(*with_nulls).count():
+        report_nulls(touches(sessions, conversions))
+    else:
+        log.info("0 nulls in %s", ", ".join(REQUIRED_JOURNEY_COLUMNS))
+
+
 def validated_journeys(
     sessions: DataFrame,
     conversions: DataFrame,
@@ -24,33 +40,18 @@ def validated_journeys(
     start_date: str | None = None,
     end_date: str | None = None,
 ) -> DataFrame:
-    """Build the journeys of the conversions in range, and warn about nulls in required columns."""
-    _check_inputs(sessions, conversions)
-    return _validated(build_journeys(sessions, DateRange(start_date, end_date).select(conversions), costs))
-
-
-def touches_to_score(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Validated touches with just the columns that scoring needs."""
-    _check_inputs(sessions, conversions)
-    return _validated(flag_converting_touch(sessions, conversions))
+    """Validate and build the journeys of the conversions in range."""
+    conversions = DateRange(start_date, end_date).select(conversions)
+    validate_journeys(sessions, conversions)
+    return build_journeys(sessions, conversions, costs)
 
 
 def log_journey_stats(
     sessions: DataFrame, conversions: DataFrame, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
-    """Log the statistics of the journeys in range, and return them as one row."""
-    _check_inputs(sessions, conversions)
-    stats = checkpoint(journey_stats(sessions, DateRange(start_date, end_date).select(conversions)))
+    """Validate the journeys in range, log their statistics, and return these as one row."""
+    conversions = DateRange(start_date, end_date).select(conversions)
+    validate_journeys(sessions, conversions)
+    stats = checkpoint(journey_stats(sessions, conversions))
     log.info("journey statistics: %s", stats.first().asDict())
     return stats
-
-
-def _check_inputs(sessions: DataFrame, conversions: DataFrame) -> None:
-    for rows, table in ((sessions, SESSIONS), (conversions, CONVERSIONS)):
-        require_columns(rows.columns, table.columns, table.name)
-
-
-def _validated(touches: DataFrame) -> DataFrame:
-    built = checkpoint(touches)
-    report_nulls(built)
-    return built

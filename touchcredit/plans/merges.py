@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchcredit.operators.feeds import Standard, accepted, newest_versions, rejected, with_previous
 from touchcredit.operators.journeys import with_cost
 from touchcredit.operators.report import sum_by_channel_and_date
+from touchcredit.session import concurrently
 from touchcredit.sources.store import Commit, Store
 from touchcredit.tables import (
     CONVERSION_FEED,
@@ -43,12 +44,14 @@ def merge_feeds(
     Stored rows remember their delivery, so an older or repeated one changes nothing, even if it
     comes in a later run.
     """
-    quarantine(commit, deliveries, standard)
-    written = {}
-    for feed, rows in deliveries.items():
-        versions = newest_versions(accepted(rows, feed, standard), feed)
-        written[FEED_TARGETS[feed]] = commit.upsert_newer(FEED_TARGETS[feed], versions, version="delivery_id")
-    return written
+
+    def merge(feed: Table) -> tuple[Table, DataFrame]:
+        versions = newest_versions(accepted(deliveries[feed], feed, standard), feed)
+        return FEED_TARGETS[feed], commit.upsert_newer(FEED_TARGETS[feed], versions, version="delivery_id")
+
+    merges = [partial(merge, feed) for feed in deliveries]
+    _, *written = concurrently(commit.spark, partial(quarantine, commit, deliveries, standard), *merges)
+    return dict(written)
 
 
 def merge_sessions(store: Store, deliveries: DataFrame) -> DataFrame:

@@ -6,25 +6,35 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from touchcredit.operators.requests import assign_batches, encode_requests, scoring_records
-from touchcredit.operators.responses import USABLE, credit_elements, decode_responses, newest_per_pair
+from touchcredit.operators.journeys import touches, with_has_journey
+from touchcredit.operators.requests import encode_requests
+from touchcredit.operators.responses import USABLE, credit_elements, newest_per_pair, parse_bodies
 from touchcredit.operators.scorers import ScoringService
+from touchcredit.plans.journeys import validate_journeys
 from touchcredit.sources.archive import write_answer_lines
 from touchcredit.sources.scratch import checkpoint
+from touchcredit.sources.store import Commit
+from touchcredit.tables import CREDIT, FAILED_BATCHES, SESSIONS
 
 log = logging.getLogger(__name__)
 
 
-def score_touches(flagged_touches: DataFrame, service: ScoringService, archive: str | None = None) -> DataFrame:
-    """Send all touches in batches, and return each batch's `attempts` and its `body` or `error`.
+def score_journeys(
+    sessions: DataFrame, conversions: DataFrame, service: ScoringService, archive: str | None = None
+) -> DataFrame:
+    """Validate and build the journeys, and pass them to `score_touches`."""
+    validate_journeys(sessions, conversions)
+    return score_touches(touches(sessions, conversions), service, archive)
+
+
+def score_touches(all_touches: DataFrame, service: ScoringService, archive: str | None = None) -> DataFrame:
+    """Send the touches in batches, and return each batch's `attempts` and its `body` or `error`.
 
     A batch that is given up is reported and stops no other. If `archive` names a new folder, the raw
     answers are written to it; without any answer it is not created.
     """
-    batched = assign_batches(scoring_records(flagged_touches), service.batch_size)
-    outcomes = checkpoint(service.send(encode_requests(batched, service.rules)))
-
-    tallies = ("count(body)", "count(error)", "min(concat('batch ', batch_id, ': ', error))")
+    outcomes = checkpoint(service.send(encode_requests(all_touches, service.batch_size, service.rules)))
+    tallies = ("count(body)", "count(error)", "min_by(concat('batch ', batch_id, ', ', error), error)")
     answered, given_up, example = outcomes.selectExpr(*tallies).first()
     log.info("%d batches were answered", answered)
     if given_up:
@@ -34,10 +44,29 @@ def score_touches(flagged_touches: DataFrame, service: ScoringService, archive:
     return outcomes
 
 
+def store_failed_batches(commit: Commit, outcomes: DataFrame) -> None:
+    """Make the batches that this run gave up the content of the `failed_batches` table."""
+    failed = outcomes.where("error IS NOT NULL")
+    if commit.may_have_rows(FAILED_BATCHES) or not failed.isEmpty():
+        commit.overwrite(FAILED_BATCHES, failed)
+
+
 def credit_from_answers(answers: DataFrame) -> DataFrame:
     """The credit rows in one run's answers, each pair once. Unusable answers are reported and skipped."""
     answered = answers.where("body IS NOT NULL").selectExpr("batch_id AS response_id", "body")
-    decoded = checkpoint(decode_responses(answered).drop("body"))
-    if unusable := decoded.where(f"NOT {USABLE}").count():
-        log.warning("%d batches got an answer that cannot be used", unusable)
-    return newest_per_pair(credit_elements(decoded))
+    parsed = checkpoint(parse_bodies(answered).drop("body"))
+    for outcome, count in parsed.where(f"NOT {USABLE}").groupBy("outcome").count().collect():
+        log.warning("%d batches got an answer that cannot be used: %s", count, outcome)
+    return newest_per_pair(credit_elements(parsed))
+
+
+def store_answers(commit: Commit, conversions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Store the answers for the journeys of `conversions`, replacing each journey whole.
+
+    A journey without any answer keeps its old credit. A conversion that no longer has a journey
+    loses it.
+    """
+    if commit.may_have_rows(CREDIT):
+        emptied = with_has_journey(conversions, commit.read(SESSIONS)).where("NOT has_journey")
+        commit.retract(CREDIT, emptied.select("conv_id"))
+    return commit.replace_groups(CREDIT, credit_from_answers(answers), by="conv_id")

@@ -58,7 +58,7 @@ def replace_journey_credit(spark: SparkSession, folder: str) -> DataFrame:
     """The credit table after rescored journeys have replaced their stored rows."""
     with trial_store(spark, folder, CREDIT).commit() as commit:
         replace_journeys(commit, read_table(spark, folder, RESPONSES))
-    return commit.read(CREDIT, provenance=True).drop("position")
+    return commit.read(CREDIT, provenance=True).select(*CREDIT.columns, "response_id")
 
 
 def backfill_credit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators import requests, responses
+from touchcredit.operators.journeys import JOURNEY_ORDER, touches
 from touchcredit.operators.scorers import ScoringService, last_touch_scorer
 from touchcredit.plans.credit import screen_responses
-from touchcredit.plans.journeys import touches_to_score
-from touchcredit.plans.scoring import credit_from_answers, score_touches
+from touchcredit.plans.scoring import credit_from_answers, score_journeys
 from touchcredit.plans.setup import trial_store
 from touchcredit.sources.archive import read_response_arrays, write_response_arrays
 from touchcredit.sources.inputs import read_table, read_tables
@@ -19,18 +19,18 @@ from touchcredit.tables import CONVERSIONS, CREDIT, RESPONSES, SESSIONS
 
 def scoring_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each touch as the record that a scorer expects, with the converting touch marked."""
-    return requests.scoring_records(requests.flag_converting_touch(*read_tables(spark, folder, SESSIONS, CONVERSIONS)))
+    return requests.scoring_records(*read_tables(spark, folder, SESSIONS, CONVERSIONS))
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each touch's place in the order of all journeys, and the batch in which it is sent."""
-    batched = requests.assign_batches(scoring_records(spark, folder))
-    return batched.select("conversion_id", "session_id", "record_number", "batch_id")
+    places = touches(*read_tables(spark, folder, SESSIONS, CONVERSIONS)).select("conv_id", *JOURNEY_ORDER)
+    return requests.assign_batches(places).drop("session_datetime")
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON request body of each batch."""
-    return requests.encode_requests(requests.assign_batches(scoring_records(spark, folder)))
+    return requests.encode_requests(touches(*read_tables(spark, folder, SESSIONS, CONVERSIONS)))
 
 
 def batch_whole_journeys(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,8 @@ def batch_whole_journeys(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_external(spark: SparkSession, folder: str) -> DataFrame:
     """The credit that comes back when all touches are sent to the last-touch scorer."""
-    sent = touches_to_score(*read_tables(spark, folder, SESSIONS, CONVERSIONS))
-    return credit_from_answers(score_touches(sent, ScoringService(last_touch_scorer))).select(*CREDIT.columns)
+    answers = score_journeys(*read_tables(spark, folder, SESSIONS, CONVERSIONS), ScoringService(last_touch_scorer))
+    return credit_from_answers(answers).select(*CREDIT.columns)
 
 
 def decode_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,16 +11,16 @@ of a write follows the size of the change, and a job that dies leaves the tables
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.operators.skew import HotKeys
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import read_files
 from touchcredit.tables import SchemaError, Table, ddl, require_columns
@@ -61,16 +61,23 @@ class Snapshot:
         if not self.has(table):
             raise SchemaError(f"the store at {self.root} lacks table {table.name}")
         layers = self.layers[table.name]
-        rows = self._scan(table, [layer for layer in layers if layer.holds_rows] or layers[:1])
+        rows = scanned = self._scan(table, [layer for layer in layers if layer.holds_rows] or layers[:1])
+
+        @cache
+        def hot_keys(columns: tuple[str, ...]) -> HotKeys:
+            return HotKeys.find(scanned, *columns)
+
+        def sift(own: DataFrame, other: DataFrame, columns: Sequence[str], how: str, condition: str) -> DataFrame:
+            salts = []
+            if rest_of_key := [name for name in table.key if name not in columns]:
+                own, other, salts = hot_keys(tuple(columns)).salt(own, other, by=rest_of_key[0])
+            return _filter_by(own, other, [*columns, *salts], how, condition)
+
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-
-        hiding = defaultdict(list)
-        for layer in layers:
-            if layer.hides_by:
-                hiding[tuple(layer.hides_by)].append(layer)
-        for columns, newer in hiding.items():
-            rows = _unmatched(rows, self._scan(table, newer), columns, f"other.{LAYER} > coalesce(own.{LAYER}, 0)")
+            rows = sift(rows, among, among.columns, "left_semi", "true")
+        for columns in dict.fromkeys(tuple(layer.hides_by) for layer in layers if layer.hides_by):
+            hiding = self._scan(table, [layer for layer in layers if tuple(layer.hides_by) == columns])
+            rows = sift(rows, hiding, columns, "left_anti", f"other.{LAYER} > coalesce(own.{LAYER}, 0)")
         return rows.select(*table.columns, *(table.provenance if provenance else ()))
 
     def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
@@ -139,7 +146,7 @@ class Commit(Snapshot):
         """Upsert the rows whose provenance column `version` is above that of the stored row."""
         if self.may_have_rows(table):
             stored = self.read(table, provenance=True).where(f"{version} IS NOT NULL")
-            rows = _unmatched(rows, stored, table.key, f"other.{version} >= own.{version}")
+            rows = _filter_by(rows, stored, table.key, "left_anti", f"other.{version} >= own.{version}")
         return self.upsert(table, rows)
 
     def replace_groups(self, table: Table, rows: DataFrame, by: str) -> DataFrame:
@@ -192,10 +199,10 @@ def _checked(table: Table, name: str) -> str:
     return f"coalesce(`{name}`, raise_error('{table.name} allows no null in {name}'))"
 
 
-def _unmatched(own: DataFrame, other: DataFrame, columns: Sequence[str], condition: str) -> DataFrame:
-    """The rows of `own` for which no row of `other` is equal in `columns` and meets `condition`."""
+def _filter_by(own: DataFrame, other: DataFrame, columns: Sequence[str], how: str, condition: str) -> DataFrame:
+    """A semi or anti join on equal `columns` and a further condition on `own` and `other`."""
     match = " AND ".join([*(f"own.`{name}` = other.`{name}`" for name in columns), condition])
-    return own.alias("own").join(other.alias("other"), F.expr(match), "left_anti")
+    return own.alias("own").join(other.alias("other"), F.expr(match), how)
 
 
 class Store:

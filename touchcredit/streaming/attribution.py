@@ -1,133 +1,160 @@
 """Credit and the channel report, kept current batch by batch instead of by a daily rerun.
 
-Both jobs store what each session contributes to the report. A batch recomputes that for the sessions
-it affects, and moves the report by the difference.
+Both jobs sum the report from all sessions once, when they first start. From then on a batch moves
+it by what the batch changes, so the job must be the only one that writes to the store's tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.functions.metrics import credited_revenue
 from touchcredit.operators.feeds import with_previous
-from touchcredit.operators.journeys import timed_conversions, timed_sessions
+from touchcredit.operators.journeys import timed_conversions, timed_sessions, with_cost
 from touchcredit.operators.phases import PhaseModel
-from touchcredit.operators.report import AMOUNTS, CostMode, session_amounts
-from touchcredit.operators.skew import HotKeys, salted_join
-from touchcredit.plans.attribution import score_conversions
+from touchcredit.operators.report import AMOUNTS, CostMode, with_conversion, with_revenue
+from touchcredit.operators.skew import salted_join
 from touchcredit.plans.credit import upsert_newer_pairs
 from touchcredit.plans.merges import NEEDS_SCORING, merge_feeds
+from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import TableStreamJob
-from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, totals_table
-from touchcredit.tables import (
-    CONVERSION_FEED,
-    CONVERSIONS,
-    COST_FEED,
-    COSTS,
-    CREDIT,
-    INPUT_TABLES,
-    REPORT,
-    RESPONSES,
-    SESSION_FEED,
-    SESSIONS,
-    Table,
-)
-
-CONTRIBUTIONS = Table("report_contributions", {"session_id": "string", **REPORT.types}, key=("session_id",))
+from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, spend_entries, totals_table
+from touchcredit.tables import CONVERSIONS, COSTS, CREDIT, FEED_TARGETS, INPUT_TABLES, REPORT, RESPONSES, SESSIONS, Table
+
 REPORT_TOTALS = totals_table("report_totals", dict.fromkeys(REPORT.key, "string"), dict.fromkeys(AMOUNTS, EXACT))
 
 
-def refresh_report(commit: Commit, cost_mode: CostMode, session_ids: DataFrame | None = None) -> None:
-    """Update the report for the given sessions, or build its totals from all sessions at the start."""
-    outdated = None
-    if session_ids is not None:
-        session_ids = commit.retract(CONTRIBUTIONS, session_ids)
-        outdated = commit.before.read(CONTRIBUTIONS, among=session_ids)
-    sessions, costs, credit = (commit.read(table, among=session_ids) for table in (SESSIONS, COSTS, CREDIT))
-    amounts = session_amounts(sessions, commit.read(CONVERSIONS), costs, credit, cost_mode)
-    current = commit.append(CONTRIBUTIONS, amounts.withColumnRenamed("event_date", "date"))
+def move_report(commit: Commit, added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()) -> None:
+    """Adjust the report's exact totals and publish them in the report table.
 
-    totals = adjust_totals(commit, REPORT_TOTALS, current, outdated)
+    Rows from before the stored sessions stay, while a day that has lost its last session goes.
+    """
+    tracked = totals = adjust_totals(commit, REPORT_TOTALS, added, removed)
+    if commit.before.has(REPORT_TOTALS):
+        tracked = totals.unionByName(commit.before.read(REPORT_TOTALS))
     report = as_doubles(totals, REPORT_TOTALS).select(*REPORT.columns)
     if commit.may_have_rows(REPORT):
-        # Rows from before the stored sessions stay, while a day that has lost its last session goes.
-        tracked = totals if outdated is None else totals.unionByName(commit.before.read(REPORT_TOTALS))
         report = report.unionByName(commit.read(REPORT).join(tracked, list(REPORT.key), "left_anti"))
     commit.overwrite(REPORT, report)
 
 
 @dataclass
-class ReportRefresh(TableStreamJob):
-    """Stores the credit in a stream of scorer responses, and refreshes the report after each batch."""
+class IncrementalAttribution(TableStreamJob):
+    """Merges the three feeds, rescores the journeys that they affect, and refreshes the report.
 
-    cost_mode: CostMode = CostMode.ONCE
+    After every batch, credit and report equal those of a full run that counts each cost once. Credit
+    rows record where in the report they were booked, so they can be taken back without their sessions.
+    """
 
-    name = "report_refresh"
-    logs = (RESPONSES,)
+    model: PhaseModel = field(default_factory=PhaseModel)
+
+    name = "incremental_attribution"
+    logs = tuple(FEED_TARGETS)
 
     def prepare(self, commit: Commit) -> None:
-        if not commit.has(REPORT_TOTALS):
-            commit.create(*INPUT_TABLES, CREDIT)
-            refresh_report(commit, self.cost_mode)
+        commit.create(*INPUT_TABLES)
+        conversions = commit.read(CONVERSIONS)
+        credit = commit.overwrite(CREDIT, self._score(commit.read(SESSIONS), conversions))
+        _start_report(commit, [spend_entries(commit), with_revenue(credit, conversions)])
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
-        credit = upsert_newer_pairs(commit, deliveries[RESPONSES])
-        refresh_report(commit, self.cost_mode, credit.select("session_id"))
+        written = merge_feeds(commit, deliveries)
+        orders = checkpoint(affected_conversions(commit, written))
+        stale = orders.where("is_stale")
+        commit.retract(CREDIT, stale.select("conv_id"))
+        sessions = checkpoint(commit.read(SESSIONS, among=stale.select("user_id").distinct()))
+        fresh = with_revenue(commit.append(CREDIT, self._score(sessions, stale)), orders)
+
+        stored = with_conversion(commit.before.read(CREDIT, provenance=True), orders)
+        as_booked = stored.withColumn("ihc_revenue", credited_revenue(revenue="previous_revenue"))
+        revalued = stored.where("NOT is_stale").withColumn("ihc_revenue", credited_revenue())
+        move_report(
+            commit,
+            added=[spend_entries(commit, written), fresh, revalued],
+            removed=[spend_entries(commit.before, written), as_booked],
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
 
+    def _score(self, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+        return self.model.score(sessions, conversions).with_columns(date="to_date(session_datetime)").rows()
 
-@dataclass
-class IncrementalAttribution(TableStreamJob):
-    """Merges the three feeds, rescores the journeys that they affect, and refreshes the report.
 
-    After every batch, credit and report equal those of a full run over the merged tables.
+def affected_conversions(commit: Commit, written: Mapping[Table, DataFrame]) -> DataFrame:
+    """The orders that the written rows concern, with their `previous_revenue`.
+
+    An order `is_stale`, and must be scored again, if it is new, has moved, or follows either version
+    of a changed session.
     """
 
-    model: PhaseModel = field(default_factory=PhaseModel)
+    def changes(table: Table) -> DataFrame:
+        replaced = commit.before.read(table, among=written[table].select(*table.key))
+        return with_previous(written[table], replaced, table).where("change <> 'kept'")
+
+    versions = changes(SESSIONS).selectExpr(f"inline(array(previous, struct({', '.join(SESSIONS.columns)})))")
+    since = timed_sessions(versions).groupBy("user_id").agg(F.min("session_datetime").alias("changed_from"))
+    reached = (
+        timed_conversions(salted_join(commit.read(CONVERSIONS), since, "user_id", by="conv_id"))
+        .where("changed_from <= conv_datetime")
+        .selectExpr(*CONVERSIONS.columns, "true AS is_stale")
+    )
+    corrected = changes(CONVERSIONS).selectExpr(*CONVERSIONS.columns, f"{NEEDS_SCORING} AS is_stale", "previous")
+    return (
+        reached.unionByName(corrected, allowMissingColumns=True)
+        .groupBy(*CONVERSIONS.columns)
+        .agg(F.expr("bool_or(is_stale) AS is_stale"), F.expr("coalesce(max(previous.revenue), revenue) AS previous_revenue"))
+    )
+
+
+@dataclass
+class ReportRefresh(TableStreamJob):
+    """Stores the credit in a stream of scorer responses, and refreshes the report after each batch."""
+
     cost_mode: CostMode = CostMode.ONCE
 
-    name = "incremental_attribution"
-    logs = (SESSION_FEED, CONVERSION_FEED, COST_FEED)
+    name = "report_refresh"
+    logs = (RESPONSES,)
 
     def prepare(self, commit: Commit) -> None:
-        if not commit.has(REPORT_TOTALS):
-            commit.create(*INPUT_TABLES)
-            score_conversions(commit, commit.read(CONVERSIONS), self.model)
-            refresh_report(commit, self.cost_mode)
+        commit.create(*INPUT_TABLES, CREDIT)
+        entries = [spend_entries(commit)]
+        if commit.may_have_rows(CREDIT):
+            entries.append(self._credit_entries(commit, commit.read(CREDIT).selectExpr("*", "true AS is_current")))
+        _start_report(commit, entries)
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
-        written = merge_feeds(commit, deliveries)
-        stale = commit.retract(CREDIT, stale_conversions(commit, written))
-        orders = commit.read(CONVERSIONS, among=stale)
-        sessions = commit.read(SESSIONS, among=orders.select("user_id").distinct())
-        credit = commit.append(CREDIT, self.model.credit(sessions, orders))
-
-        revalued = stale.union(written[CONVERSIONS].select("conv_id"))
-        affected = [written[SESSIONS], written[COSTS], credit, commit.before.read(CREDIT, among=revalued)]
-        refresh_report(commit, self.cost_mode, reduce(DataFrame.union, [rows.select("session_id") for rows in affected]))
+        credited = upsert_newer_pairs(commit, deliveries[RESPONSES]).select("session_id")
+        current = commit.read(CREDIT, among=credited).selectExpr("*", "true AS is_current")
+        outdated = commit.before.read(CREDIT, among=credited).selectExpr("*", "false AS is_current")
+        move_report(commit, [self._credit_entries(commit, current.unionByName(outdated), credited)])
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
 
-
-def stale_conversions(commit: Commit, written: Mapping[Table, DataFrame]) -> DataFrame:
-    """The ids of orders that are new or have moved, or that follow either version of a changed session."""
-
-    def compared(table: Table) -> DataFrame:
-        return with_previous(written[table], commit.before.read(table, among=written[table].select(*table.key)), table)
-
-    both_versions = f"inline(array(previous, struct({', '.join(SESSIONS.columns)})))"
-    changed = timed_sessions(compared(SESSIONS).where("change <> 'kept'").selectExpr(both_versions))
-    since = changed.groupBy("user_id").agg(F.min("session_datetime").alias("changed_from"))
-    conversions = commit.read(CONVERSIONS)
-    buyers = HotKeys.find(conversions, "user_id")
-    reached = salted_join(timed_conversions(conversions), since, "user_id", by="conv_id", hot=buyers)
-    moved = compared(CONVERSIONS).where(NEEDS_SCORING)
-    return reached.where("changed_from <= conv_datetime").select("conv_id").union(moved.select("conv_id"))
+    def _credit_entries(self, commit: Commit, credit: DataFrame, session_ids: DataFrame | None = None) -> DataFrame:
+        """Per session, what its current credit rows add to the report beyond what its outdated ones did."""
+        gains = [f"sum(CAST(IF(is_current, {name}, -{name}) AS {EXACT})) AS {name}" for name in ("ihc", "ihc_revenue")]
+        charges = "0"
+        if CostMode(self.cost_mode) is CostMode.PER_CREDIT:
+            charges = "greatest(count_if(is_current), 1) - greatest(count_if(NOT is_current), 1)"
+        per_session = (
+            with_revenue(credit, commit.read(CONVERSIONS))
+            .groupBy("session_id")
+            .agg(*map(F.expr, gains), F.expr(f"{charges} AS charges"))
+        )
+        sessions = with_cost(*(commit.read(table, among=session_ids) for table in (SESSIONS, COSTS)))
+        return sessions.join(per_session, "session_id").selectExpr(
+            "channel_name", "event_date AS date", "coalesce(cost, 0) * charges AS cost", "ihc", "ihc_revenue"
+        )
+
+
+def _start_report(commit: Commit, entries: Sequence[DataFrame]) -> None:
+    if commit.has(REPORT_TOTALS):
+        raise RuntimeError(f"another streaming job already keeps the report of the store at {commit.root}")
+    move_report(commit, entries)

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchcredit.functions.times import clock_seconds, hours_between, valid_moment
 from touchcredit.operators.feeds import ON_TIME_HOURS, Standard, accepted
@@ -71,9 +71,8 @@ class OpenJourneys(TableStreamJob):
     logs = (SESSION_FEED, CONVERSION_FEED)
 
     def prepare(self, commit: Commit) -> None:
-        if not commit.has(OPEN_JOURNEYS):
-            commit.create(SESSIONS, CONVERSIONS)
-            commit.overwrite(OPEN_JOURNEYS, open_journeys(commit.read(SESSIONS), commit.read(CONVERSIONS)))
+        commit.create(SESSIONS, CONVERSIONS)
+        commit.overwrite(OPEN_JOURNEYS, open_journeys(commit.read(SESSIONS), commit.read(CONVERSIONS)))
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         versions = []
@@ -93,17 +92,28 @@ class RecentTouches(StreamJob):
 
     Only on-time deliveries count, which lets a watermark bound the join's state. Each log's files
     must land in order of arrival, to within `disorder_hours`. A user's sessions are spread over
-    `salts` state keys so that no task holds all of a busy one; like the number of shuffle
-    partitions, it cannot change once the job has a checkpoint.
+    `salts` state keys so that no task holds all of a busy one. Neither that nor `state_partitions`,
+    by default one per core, can change once the job has a checkpoint.
     """
 
     lookback_hours: int = 24
     disorder_hours: int = 6
     salts: int = 16
+    state_partitions: int | None = None
 
     name = "recent_touches"
     logs = (SESSION_FEED, CONVERSION_FEED)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # State is never coalesced, so the shuffle setting that suits batch jobs is far too high for it.
+        spark, setting = self.store.spark, "spark.sql.shuffle.partitions"
+        for_batch = spark.conf.get(setting)
+        spark.conf.set(setting, self.state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return super().start(every)
+        finally:
+            spark.conf.set(setting, for_batch)
+
     def writer(self) -> DataStreamWriter:
         sessions = self._on_time(SESSION_FEED, "session_id", "channel_name")
         orders = self._on_time(CONVERSION_FEED, "conv_id")

@@ -62,7 +62,7 @@ class TableStreamJob(StreamJob):
 
     @abstractmethod
     def prepare(self, commit: Commit) -> None:
-        """Create the job's tables where they are absent."""
+        """Set up the job's tables from what the store holds. Called once, when the job first starts."""
 
     @abstractmethod
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
@@ -70,7 +70,9 @@ class TableStreamJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         with self.store.commit() as commit:
-            self.prepare(commit)
+            if f"stream.{self.name}" not in commit.notes:
+                self.prepare(commit)
+                commit.notes[f"stream.{self.name}"] = "prepared"
         # One query over all logs, so that the tables have a single writer.
         streams = [self.stream(log).withColumn("log", F.lit(log.name)) for log in self.logs]
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)

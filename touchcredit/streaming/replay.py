@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.session import concurrently
 from touchcredit.sources.inputs import read_table
 from touchcredit.streaming.base import StreamJob
 from touchcredit.tables import RESPONSES, Table
@@ -23,13 +24,16 @@ def replay(job: StreamJob, folder: str, waves: int = 3) -> DataFrame:
     fractions = [wave / waves for wave in range(1, waves + 1)]
     cuts = arrivals.select(F.percentile_approx("at", fractions).cast("array<string>")).first()[0] or []
 
-    for start, end in pairwise([None, *cuts[:-1], None]):
-        for log, rows in recorded.items():
-            if start:
-                rows = rows.where(f"{_arrival(log)} > TIMESTAMP_NTZ '{start}'")
-            if end:
-                rows = rows.where(f"{_arrival(log)} <= TIMESTAMP_NTZ '{end}'")
-            rows.write.mode("append").parquet(f"{job.inbox}/{log.name}")
+    def land(log: Table, start: str | None, end: str | None) -> None:
+        rows = recorded[log]
+        if start:
+            rows = rows.where(f"{_arrival(log)} > TIMESTAMP_NTZ '{start}'")
+        if end:
+            rows = rows.where(f"{_arrival(log)} <= TIMESTAMP_NTZ '{end}'")
+        rows.write.mode("append").parquet(f"{job.inbox}/{log.name}")
+
+    for bounds in pairwise([None, *cuts[:-1], None]):
+        concurrently(job.store.spark, *(partial(land, log, *bounds) for log in job.logs))
         job.catch_up()
     return job.result()
 

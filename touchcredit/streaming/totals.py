@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from touchcredit.functions.metrics import sums
-from touchcredit.sources.store import Commit
-from touchcredit.tables import Table
+from touchcredit.operators.journeys import with_cost
+from touchcredit.sources.store import Commit, Snapshot
+from touchcredit.tables import COSTS, SESSIONS, Table
 
 # Decimal sums don't depend on their order, so taking an amount back leaves no rounding residue.
 EXACT = "decimal(38, 18)"
@@ -19,25 +21,41 @@ def totals_table(name: str, keys: Mapping[str, str], amounts: Mapping[str, str])
     return Table(name, {**keys, "sessions": "bigint", **amounts}, key=tuple(keys))
 
 
-def adjust_totals(commit: Commit, totals: Table, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """Count the `added` sessions in and the `removed` ones out. A key left without any loses its row.
+def adjust_totals(
+    commit: Commit, totals: Table, added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Book the `added` entries and take back the `removed`. A key left without sessions loses its row.
 
-    Both have one row per session, with the table's key and amount columns.
+    Entries have the table's key columns and any of its other columns.
     """
-    amounts = {name: sql_type for name, sql_type in totals.types.items() if name not in (*totals.key, "sessions")}
+    amounts = {name: sql_type for name, sql_type in totals.types.items() if name not in totals.key}
 
-    def signed(sessions: DataFrame, sign: str) -> DataFrame:
-        values = [f"{sign}CAST({name} AS {sql_type}) AS {name}" for name, sql_type in amounts.items()]
-        return sessions.selectExpr(*totals.key, f"{sign}1L AS sessions", *values)
+    def signed(entries: DataFrame, sign: str) -> DataFrame:
+        given = {name: name if name in entries.columns else 0 for name in amounts}
+        values = [f"{sign}CAST({given[name]} AS {sql_type}) AS {name}" for name, sql_type in amounts.items()]
+        return entries.selectExpr(*totals.key, *values)
 
-    entries = signed(added, "+")
-    if removed is not None:
-        entries = entries.unionByName(signed(removed, "-"))
+    bookings = [signed(entries, "+") for entries in added] + [signed(entries, "-") for entries in removed]
     if commit.may_have_rows(totals):
-        entries = entries.unionByName(commit.read(totals))
-    return commit.overwrite(totals, entries.groupBy(*totals.key).agg(*sums("sessions", *amounts)).where("sessions > 0"))
+        bookings.append(commit.read(totals))
+    balances = reduce(DataFrame.unionByName, bookings).groupBy(*totals.key).agg(*sums(*amounts))
+    return commit.overwrite(totals, balances.where("sessions > 0"))
 
 
 def as_doubles(rows: DataFrame, totals: Table) -> DataFrame:
     """Stored totals with their exact amounts as ordinary numbers."""
     return rows.withColumns({name: rows[name].cast("double") for name, kind in totals.types.items() if kind == EXACT})
+
+
+def spend_entries(tables: Snapshot, written: Mapping[Table, DataFrame] | None = None) -> DataFrame:
+    """One entry per session for its channel and date: for all, or for those of just `written` rows."""
+    ids = None
+    if written:
+        ids = written[SESSIONS].select("session_id").union(written[COSTS].select("session_id"))
+    return with_cost(tables.read(SESSIONS, among=ids), tables.read(COSTS, among=ids)).selectExpr(
+        "channel_name",
+        "event_date AS date",
+        "1 AS sessions",
+        "cost IS NOT NULL AS priced_sessions",
+        "coalesce(cost, 0) AS cost",
+    )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.feeds import Standard, accepted, null_columns, restore_quarantined
-from touchcredit.operators.journeys import timed_sessions, with_cost
+from touchcredit.operators.journeys import timed_sessions
 from touchcredit.plans.merges import merge_feeds, quarantine
-from touchcredit.sources.store import Commit, Snapshot
+from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import TableStreamJob
-from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, totals_table
+from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, spend_entries, totals_table
 from touchcredit.tables import COST_FEED, COSTS, QUARANTINE, SESSION_FEED, SESSIONS, Table
 
 CLEAN_DELIVERIES = Table(
@@ -31,7 +31,7 @@ COUNTED_SESSIONS = Table(
         "session_id": "string",
         "arrival": "struct<arrived_at: timestamp_ntz, delivery_id: bigint>",
         **HOUR_KEY,
-        **dict.fromkeys(ENGAGEMENT, "boolean"),
+        **dict.fromkeys(["sessions", *ENGAGEMENT], "int"),
     },
     key=("session_id",),
 )
@@ -72,26 +72,17 @@ class ChannelSpend(TableStreamJob):
     logs = (SESSION_FEED, COST_FEED)
 
     def prepare(self, commit: Commit) -> None:
-        if not commit.has(SPEND_TOTALS):
-            commit.create(SESSIONS, COSTS)
-            adjust_totals(commit, SPEND_TOTALS, _spend(commit))
+        commit.create(SESSIONS, COSTS)
+        adjust_totals(commit, SPEND_TOTALS, [spend_entries(commit)])
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         written = merge_feeds(commit, deliveries)
-        affected = written[SESSIONS].select("session_id").union(written[COSTS].select("session_id"))
-        adjust_totals(commit, SPEND_TOTALS, _spend(commit, affected), _spend(commit.before, affected))
+        adjust_totals(commit, SPEND_TOTALS, [spend_entries(commit, written)], [spend_entries(commit.before, written)])
 
     def result(self) -> DataFrame:
         return as_doubles(self.store.read(SPEND_TOTALS), SPEND_TOTALS)
 
 
-def _spend(tables: Snapshot, session_ids: DataFrame | None = None) -> DataFrame:
-    priced = with_cost(tables.read(SESSIONS, among=session_ids), tables.read(COSTS, among=session_ids))
-    return priced.selectExpr(
-        "channel_name", "event_date AS date", "cost IS NOT NULL AS priced_sessions", "coalesce(cost, 0) AS cost"
-    )
-
-
 class HourlyTraffic(TableStreamJob):
     """Counts sessions and engagement per channel and hour, each session as it first arrived on time.
 
@@ -116,7 +107,7 @@ class HourlyTraffic(TableStreamJob):
         )
         counted = commit.upsert(COUNTED_SESSIONS, earlier)
         displaced = commit.before.read(COUNTED_SESSIONS, among=counted.select("session_id"))
-        adjust_totals(commit, HOURLY_TOTALS, counted, displaced)
+        adjust_totals(commit, HOURLY_TOTALS, [counted], [displaced])
 
     def result(self) -> DataFrame:
         return self.store.read(HOURLY_TOTALS)
@@ -127,6 +118,7 @@ def _first_arrivals(on_time: DataFrame) -> DataFrame:
         F.struct("arrived_at", "delivery_id").alias("arrival"),
         F.expr("CAST(concat(event_date, ' ', left(event_time, 2), ':00:00') AS TIMESTAMP_NTZ) AS hour_start"),
         "channel_name",
-        *(F.expr(f"{flag} <> 0 AS {name}") for name, flag in ENGAGEMENT.items()),
+        F.lit(1).alias("sessions"),
+        *(F.expr(f"IF({flag} <> 0, 1, 0) AS {name}") for name, flag in ENGAGEMENT.items()),
     )
     return on_time.groupBy("session_id").agg(F.min(counted).alias("first")).select("session_id", "first.*")

@@ -29,8 +29,8 @@ def ddl(types: Mapping[str, str]) -> str:
 class Table:
     """A table's columns with their SQL types. Columns not listed as `nullable` are NOT NULL.
 
-    `provenance` columns say which delivery or answer a stored row came from. They are optional
-    on write and hidden on read unless asked for.
+    `provenance` columns record how a stored row came about, such as its delivery. They are
+    optional on write and hidden on read unless asked for.
     """
 
     name: str
@@ -88,7 +88,14 @@ CREDIT = Table(
     "attribution_customer_journey",
     {"conv_id": "string", "session_id": "string", "ihc": "double"},
     key=("conv_id", "session_id"),
-    provenance={"response_id": "bigint", "position": "int"},
+    provenance={
+        # The element of a scorer's response that gave the row.
+        "response_id": "bigint",
+        "position": "int",
+        # The report row on which a streaming job booked it.
+        "channel_name": "string",
+        "date": "string",
+    },
 )
 REPORT = Table(
     "channel_reporting",
@@ -140,8 +147,13 @@ REJECTED_RESPONSES = Table(
     key=("response_id",),
     nullable=("body",),
 )
+FAILED_BATCHES = Table(
+    "failed_batches",
+    {"batch_id": "bigint", "records": "int", "attempts": "int", "error": "string"},
+    key=("batch_id",),
+)
 REFUSED_CREDIT = Table(
     "refused_credit",
-    {**CREDIT.provenance, **CREDIT.types, "reason": "string"},
+    {"response_id": "bigint", "position": "int", **CREDIT.types, "reason": "string"},
     key=("response_id", "position"),
 )

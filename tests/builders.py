@@ -145,7 +145,8 @@ def awkward_tables(seed: int) -> dict:
         return (f"s{number}", user, *clock(start, days), label, *rng.choices([0, 0, 0, 1, 1, -1, 7], k=3))
 
     def new_order(number, start=datetime(2024, 1, 28), days=20):
-        user = "buyer" if rng.random() < 1 / 3 else rng.choice(["", "shared", "shared", "U1", *(f"u{n}" for n in range(20))])
+        others = ["", "shared", "shared", "U1", *(f"u{n}" for n in range(20))]
+        user = "buyer" if rng.random() < 1 / 3 else rng.choice(others)
         return (f"c{number}", user, *clock(start, days), rng.choice([0.0, -8.5, 20.0, 20.0, 20.0, 64.25]))
 
     def new_cost(number):
@@ -188,7 +189,9 @@ def awkward_tables(seed: int) -> dict:
             for day in ("2023-12-31", "2024-01-20", "")
         ],
         RESPONSES: responses,
-        SESSION_FEED: feed([new_session(rng.randrange(340, 520), *recent_or_late()) for _ in range(300)] + sessions[:9]),
+        SESSION_FEED: feed(
+            [new_session(rng.randrange(340, 520), *recent_or_late()) for _ in range(300)] + sessions[:9]
+        ),
         CONVERSION_FEED: feed([new_order(rng.randrange(75, 130), *recent_or_late()) for _ in range(90)] + orders[:5]),
         COST_FEED: feed([new_cost(rng.randrange(300, 540)) for _ in range(200)]),
     }

@@ -9,7 +9,9 @@ import pytest
 from tests.builders import frame, session
 from tests.comparison import assert_same_rows, sql_rows
 from touchcredit.analytics.audits import channel_label_audit
+from touchcredit.analytics.sketches import audience_overlap, channel_reach, daily_audiences
 from touchcredit.queries import analytics
+from touchcredit.sources.inputs import read_table
 from touchcredit.tables import COSTS, SESSIONS
 
 
@@ -20,15 +22,16 @@ def folder(request):
 
 def test_reach_is_close_to_the_exact_counts(spark, folder):
     visitors = defaultdict(list)
-    for channel, day, user in sql_rows(folder, "-- uses: timed_sessions\nSELECT channel_name, day, user_id FROM timed_sessions"):
-        if day:
-            visitors[channel, day.toordinal()].append(user)
+    dated = "-- uses: timed_sessions\nSELECT channel_name, day, user_id FROM timed_sessions WHERE day IS NOT NULL"
+    for channel, day, user in sql_rows(folder, dated):
+        visitors[channel, day.toordinal()].append(user)
     rows = analytics.approx_channel_reach(spark, folder).collect()
     assert len(rows) == len(visitors)
     for row in rows:
         days = [visitors[row.channel_name, row.date.toordinal() - back] for back in range(28)]
         assert row.sessions == len(days[0])
-        assert (row.users_day, row.users_28d) == pytest.approx((len(set(days[0])), len(set().union(*days))), rel=0.04, abs=1)
+        assert row.users_day == pytest.approx(len(set(days[0])), rel=0.04, abs=1)
+        assert row.users_28d == pytest.approx(len(set().union(*days)), rel=0.04, abs=1)
 
 
 def test_overlaps_are_close_to_the_exact_counts(spark, folder):
@@ -42,6 +45,13 @@ def test_overlaps_are_close_to_the_exact_counts(spark, folder):
         assert 0 <= both <= either and jaccard == both / either
 
 
+def test_repeated_sessions_do_not_change_an_estimate(spark, large):
+    sessions = read_table(spark, large, SESSIONS)
+    repeated = sessions.union(sessions).repartition(7)
+    assert_same_rows(audience_overlap(repeated), audience_overlap(sessions))
+    assert_same_rows(*(channel_reach(daily_audiences(rows)).drop("sessions") for rows in (repeated, sessions)))
+
+
 def test_quantiles_are_real_lags_of_nearly_the_right_rank(spark, folder):
     lags = dict(sql_rows(folder, "-- uses: touches\nSELECT channel_name, list(time_to_conv) FROM touches GROUP BY ALL"))
     rows = analytics.approx_time_to_conversion(spark, folder).collect()
@@ -55,15 +65,15 @@ def test_quantiles_are_real_lags_of_nearly_the_right_rank(spark, folder):
 
 
 def test_spellings_are_grouped_under_the_most_used(spark):
-    labels = ["direct ", "direct ", "Direct", "Café", "Café", "", "🎁"]
+    labels = ["direct ", "direct ", "Direct", "Café", "Cafe\u0301", "", "🎁"]
     sessions = frame(spark, SESSIONS, [session(f"s{number}", channel=label) for number, label in enumerate(labels)])
     assert_same_rows(
         channel_label_audit(sessions, frame(spark, COSTS, [("s0", 1.5), ("s1", None)])),
         [
             ("direct ", 2, 1.5, "direct", "direct ", "near"),
             ("Direct", 1, 0.0, "direct", "direct ", "exact"),
-            ("Café", 1, 0.0, "café", "Café", "none"),
-            ("Café", 1, 0.0, "café", "Café", "none"),
+            ("Café", 1, 0.0, "café", "Cafe\u0301", "none"),
+            ("Cafe\u0301", 1, 0.0, "café", "Cafe\u0301", "none"),
             ("", 1, 0.0, "", "", "none"),
             ("🎁", 1, 0.0, "", "", "none"),
         ],

@@ -12,13 +12,34 @@ from touchcredit.tables import CONVERSIONS
 
 
 def test_only_exactly_written_real_days_are_valid(spark):
-    invalid = ["2023-02-29", "2024-13-05", "2024-2-5", " 2024-02-05", "2024-02-05\n", "0000-01-01", "٢٠٢٤-02-05", "", None]
+    invalid = [
+        "2023-02-29",
+        "2024-13-05",
+        "2024-2-5",
+        " 2024-02-05",
+        "2024-02-05\n",
+        "0000-01-01",
+        "٢٠٢٤-02-05",
+        "",
+        None,
+    ]
     days = small_frame(spark, [(text,) for text in ["2024-02-29", *invalid]], "text string")
     assert [day for (day,) in days.select(valid_day("text")).collect()] == [date(2024, 2, 29)] + [None] * len(invalid)
 
 
 def test_only_exactly_written_real_times_are_valid(spark):
-    invalid = ["24:00:00", "12:60:00", "23:59:60", "9:15:00", "09:15", "09:15:00.5", "09:15:00Z", "09:15:00\n", "", None]
+    invalid = [
+        "24:00:00",
+        "12:60:00",
+        "23:59:60",
+        "9:15:00",
+        "09:15",
+        "09:15:00.5",
+        "09:15:00Z",
+        "09:15:00\n",
+        "",
+        None,
+    ]
     rows = small_frame(spark, [("2024-02-29", text) for text in ["23:59:59", *invalid]], "day string, time string")
     moments = [moment for (moment,) in rows.select(valid_moment("day", "time")).collect()]
     assert moments == [datetime(2024, 2, 29, 23, 59, 59)] + [None] * len(invalid)
@@ -39,7 +60,12 @@ def test_ratios_without_credit_or_spend(spark):
 
 @pytest.mark.parametrize(
     ("start", "end", "kept"),
-    [("2024-01-02", "2024-01-03", "23"), ("2024-01-02", "2024-01-02", "2"), ("2024-01-03", None, "1234"), (None, None, "1234")],
+    [
+        ("2024-01-02", "2024-01-03", "23"),
+        ("2024-01-02", "2024-01-02", "2"),
+        ("2024-01-03", None, "1234"),
+        (None, None, "1234"),
+    ],
 )
 def test_a_range_is_inclusive_and_needs_both_bounds(spark, start, end, kept):
     orders = frame(spark, CONVERSIONS, [order(day, day=f"2024-01-0{day}") for day in "1234"])
@@ -56,7 +82,7 @@ def test_malformed_and_reversed_bounds_are_refused(bounds):
 
 @pytest.mark.parametrize(
     ("label", "expected"),
-    [(" SEO – Brand", "seobrand"), ("Café", "café"), ("Ｅ_Mail ②", "email2"), ("ﬁ", "fi"), ("🎁 -", "")],
+    [(" SEO – Brand", "seobrand"), ("Cafe\u0301", "café"), ("Ｅ_Mail ②", "email2"), ("ﬁ", "fi"), ("🎁 -", "")],
 )
 def test_normal_form(label, expected):
     assert normal_form_of(label) == expected

@@ -35,7 +35,12 @@ def test_a_journey_is_every_valid_session_up_to_the_orders_own_second(spark):
         session("bad_time", time="xx"),
         session("other_case", user="U1"),
     ]
-    orders = [order("first"), order("repeat", time="13:00:00"), order("no_history", "u9"), order("bad", time="25:00:00")]
+    orders = [
+        order("first"),
+        order("repeat", time="13:00:00"),
+        order("no_history", "u9"),
+        order("bad", time="25:00:00"),
+    ]
     pairs = touches(frame(spark, SESSIONS, sessions), frame(spark, CONVERSIONS, orders)).select(*CREDIT.key)
     shared = [(conv_id, name) for conv_id in ("first", "repeat") for name in ("years_before", "same_second")]
     assert_same_rows(pairs, [*shared, ("repeat", "second_after")])

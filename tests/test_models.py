@@ -49,7 +49,8 @@ def test_removal_effects_equal_walking_the_chain_without_each_channel(spark, awk
         chance = defaultdict(float, {True: 1.0})
         for _ in range(1000):
             for state in moves.keys() - removed:
-                chance[state] = sum(count * chance[target] for target, count in moves[state].items()) / moves[state].total()
+                wins = sum(count * chance[target] for target, count in moves[state].items())
+                chance[state] = wins / moves[state].total()
         return chance[None]
 
     effects = {channel: 1 - chance_of_winning({channel}) / chance_of_winning() for channel in moves.keys() - {None}}
@@ -60,7 +61,9 @@ def test_removal_effects_equal_walking_the_chain_without_each_channel(spark, awk
 
 def test_shapley_values_equal_the_mean_gain_over_all_orderings(spark):
     journeys = {"u1": "A", "u2": "ABA", "u3": "BC", "u4": "ABCD", "u5": "CB"}
-    sessions = [session(f"{user}{n}", user, channel=name) for user, path in journeys.items() for n, name in enumerate(path)]
+    sessions = [
+        session(f"{user}{n}", user, channel=name) for user, path in journeys.items() for n, name in enumerate(path)
+    ]
     gains = Counter()
     for ordering in permutations("ABCD"):
         worth = [sum(set(path) <= set(ordering[:size]) for path in journeys.values()) for size in range(5)]
@@ -128,7 +131,8 @@ def test_no_blend_on_a_grid_beats_the_fitted_one(spark, small):
         return math.sqrt(np.mean((labelled @ [*weights, -1]) ** 2))
 
     fit = models.fit_phase_weights(spark, small).first()
-    assert (fit.touches, fit.rmse, fit.rmse_equal) == pytest.approx((len(labelled), rmse(*fit[1:4]), rmse(*[1 / 3] * 3)))
+    assert fit.touches == len(labelled)
+    assert (fit.rmse, fit.rmse_equal) == pytest.approx((rmse(*fit[1:4]), rmse(*[1 / 3] * 3)))
     assert min(fit[1:4]) >= 0 and sum(fit[1:4]) == pytest.approx(1)
     assert fit.rmse <= min(rmse(a / 50, b / 50, 1 - (a + b) / 50) for a in range(51) for b in range(51 - a))
 
@@ -136,10 +140,12 @@ def test_no_blend_on_a_grid_beats_the_fitted_one(spark, small):
 def test_bootstrap_errors_agree_with_theory_and_ignore_partitioning(spark, large, configure):
     statement = """-- uses: session_amounts
         SELECT channel_name, count(*) FILTER (c > 0), any_value(roas), sqrt(sum((r - roas * c) ** 2)) / sum(c)
-        FROM (SELECT channel_name, sum(cost) AS c, sum(ihc_revenue) AS r, sum(r) OVER channel / sum(c) OVER channel AS roas
+        FROM (SELECT channel_name, sum(cost) AS c, sum(ihc_revenue) AS r,
+                     sum(r) OVER channel / sum(c) OVER channel AS roas
               FROM session_amounts GROUP BY channel_name, user_id WINDOW channel AS (PARTITION BY channel_name))
         GROUP BY ALL HAVING sum(c) > 0"""
-    expected, result = sorted(sql_rows(large, statement)), sorted(models.bootstrap_roas_intervals(spark, large).collect())
+    expected = sorted(sql_rows(large, statement))
+    result = sorted(models.bootstrap_roas_intervals(spark, large).collect())
     assert_same_rows([row[:3] for row in result], [row[:3] for row in expected])
     sizeable = [(row, theory[3]) for row, theory in zip(result, expected) if row.paid_users >= 500]
     assert len(sizeable) > 10
@@ -156,8 +162,10 @@ def test_the_budget_moves_until_marginal_returns_are_equal(spark):
         for channel, scale in scales.items()
         for day in range(1, 13)
     ]
-    report = frame(spark, REPORT, [*days, ("new", "2024-01-01", 5.0, 1.0, 50.0), ("unpaid", "2024-01-01", 0.0, 1.0, 9.0)])
-    assert_same_rows(budget.spend_response_curves(report), [(name, 12, scale, 0.5, 1.0) for name, scale in scales.items()])
+    without_curve = [("new", "2024-01-01", 5.0, 1.0, 50.0), ("unpaid", "2024-01-01", 0.0, 1.0, 9.0)]
+    report = frame(spark, REPORT, days + without_curve)
+    curves = [(name, 12, scale, 0.5, 1.0) for name, scale in scales.items()]
+    assert_same_rows(budget.spend_response_curves(report), curves)
 
     plan = budget.budget_reallocation(report).collect()
     factors = {row.channel_name: row.proposed_spend / row.current_spend for row in plan}
@@ -168,10 +176,11 @@ def test_the_budget_moves_until_marginal_returns_are_equal(spark):
 def test_the_surrogate_beats_an_equal_split_on_later_orders(spark, large):
     scored = models.learn_scorer_surrogate(spark, large).toPandas()
     by_journey = scored.groupby("conv_id").predicted_ihc
-    assert len(scored) == sql_rows(large, "-- uses: touches\nSELECT count(*) FROM touches WHERE conv_date >= '2024-03-01'")[0][0]
+    later = sql_rows(large, "-- uses: touches\nSELECT conv_id, session_id FROM touches WHERE conv_date >= '2024-03-01'")
+    assert sorted(zip(scored.conv_id, scored.session_id)) == sorted(later)
     assert np.allclose(by_journey.sum(), 1) and scored.predicted_ihc.min() >= 0
     baseline = (1 / by_journey.transform("size") - scored.stored_ihc).abs().mean()
-    assert (scored.predicted_ihc - scored.stored_ihc).abs().mean() <= 0.55 * baseline
+    assert (scored.predicted_ihc - scored.stored_ihc).abs().mean() <= 0.45 * baseline
 
 
 @pytest.mark.usefixtures("tiny_tasks")
@@ -180,9 +189,10 @@ def test_the_saved_surrogate_owes_nothing_to_later_credit(spark, awkward, tmp_pa
     later = conversions.where("conv_date >= '2024-02-08'")
     scored = surrogate.learn_scorer_surrogate(sessions, conversions, credit, "2024-02-08", f"{tmp_path}/full")
     surrogate.fit_surrogate(sessions, conversions, credit.join(later, "conv_id", "left_anti")).save(f"{tmp_path}/blind")
-    blind = surrogate.predict_credit(PipelineModel.load(f"{tmp_path}/blind"), sessions, later)
+    blind = PipelineModel.load(f"{tmp_path}/blind")
     assert (tmp_path / "full" / "metadata").exists()
-    assert_same_rows(scored.drop("stored_ihc"), blind, tolerance=1e-6)
+    assert_same_rows(scored.drop("stored_ihc"), surrogate.predict_credit(blind, sessions, later), tolerance=1e-6)
+    assert surrogate.predict_credit(blind, sessions, later.limit(0)).isEmpty()
 
 
 def test_propensities_rank_well_and_are_calibrated(spark, large):
@@ -226,7 +236,10 @@ def test_holdout_costs_do_not_influence_the_estimates(spark, awkward):
     sessions, stored = read_tables(spark, awkward, SESSIONS, COSTS)
     sessions = sessions.withColumn("channel_name", F.expr("IF(event_time = '02:30:00', 'unseen', channel_name)"))
     spoiled = stored.join(sessions, "session_id").withColumn("cost", F.expr(f"IF({costs.HOLDOUT}, cost + 99, cost)"))
-    estimates = [costs.impute_missing_costs(sessions, given.select(*COSTS.columns)).drop("cost").collect() for given in (stored, spoiled)]
+    estimates = [
+        costs.impute_missing_costs(sessions, given.select(*COSTS.columns)).drop("cost").collect()
+        for given in (stored, spoiled)
+    ]
     assert all(0 <= row.predicted_cost < 10 for row in estimates[0])
     assert_same_rows(*estimates)
 
@@ -258,7 +271,7 @@ def test_the_forecast_beats_repeating_last_week(spark, large):
     orders = Counter({(channel, day.toordinal()): count for channel, day, count in sql_rows(large, statement)})
     rows = models.forecast_channel_orders(spark, large).collect()
     assert {row.date.day for row in rows} == set(range(25, 32)) and min(row.forecast for row in rows) >= 0
-    assert [row.actual for row in rows] == pytest.approx([orders[row.channel_name, row.date.toordinal()] for row in rows])
+    assert all(row.actual == pytest.approx(orders[row.channel_name, row.date.toordinal()]) for row in rows)
     repeating = sum(abs(row.actual - orders[row.channel_name, row.date.toordinal() - 7]) for row in rows)
     assert sum(abs(row.actual - row.forecast) for row in rows) <= repeating
 

@@ -39,7 +39,9 @@ def test_a_date_range_reaches_the_scan_and_times_are_parsed_once(spark, small, p
     assert plan.count("RLIKE") == 2
 
 
-@pytest.mark.parametrize("name", ["won_and_lost_paths", "channel_transitions", "rule_model_comparison", "engagement_funnel"])
+@pytest.mark.parametrize(
+    "name", ["won_and_lost_paths", "channel_transitions", "rule_model_comparison", "engagement_funnel"]
+)
 def test_timeline_reports_never_pair_sessions_with_orders(spark, small, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small))
     assert "Join" not in plan and plan.count("Exchange hashpartitioning(user_id") == 1

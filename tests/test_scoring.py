@@ -33,7 +33,8 @@ def shop_touches(spark):
 
 @pytest.mark.usefixtures("tiny_tasks")
 def test_request_bodies_hold_all_records_in_order_and_the_rules(spark, awkward):
-    records = [row._asdict() for row in sql_rows(awkward, f"FROM ({sql_statement('scoring_records')}) ORDER BY 1, 3, 2")]
+    in_order = f"FROM ({sql_statement('scoring_records')}) ORDER BY conversion_id, timestamp, session_id"
+    records = [row._asdict() for row in sql_rows(awkward, in_order)]
     donors = ["Direct", "Email_Newsletter"]
     rules = {
         "initializer": ("earlier_sessions_only", 0, donors),

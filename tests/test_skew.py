@@ -10,7 +10,17 @@ from tests.builders import frame, order, session
 from tests.comparison import assert_same_rows
 from touchcredit.operators import skew
 from touchcredit.operators.journeys import journeys
-from touchcredit.operators.ordered import SLICE, OrderedGroups, Span, following, greatest, least, number_rows, previous, total
+from touchcredit.operators.ordered import (
+    SLICE,
+    OrderedGroups,
+    Span,
+    following,
+    greatest,
+    least,
+    number_rows,
+    previous,
+    total,
+)
 from touchcredit.operators.skew import HotKeys, broadcast_if_small, collect_per_channel, salted_join
 from touchcredit.sources.inputs import small_frame
 from touchcredit.tables import CONVERSIONS, SESSIONS
@@ -26,7 +36,10 @@ def skewed_rows():
     keys = ["hot"] * 120 + [None] * 40 + ["sparse"] * 150 + [f"k{rng.randrange(30)}" for _ in range(90)]
     rng.shuffle(keys)
     filled = {"sparse": 0.02}
-    return [(key, place, rng.randint(-9, 9) if rng.random() < filled.get(key, 0.7) else None) for place, key in enumerate(keys)]
+    return [
+        (key, place, rng.randint(-9, 9) if rng.random() < filled.get(key, 0.7) else None)
+        for place, key in enumerate(keys)
+    ]
 
 
 def test_hot_keys_get_tasks_by_their_size(spark):

@@ -65,7 +65,9 @@ def test_the_export_never_takes_the_place_of_a_folder(spark, tmp_path):
 def test_tables_survive_a_round_trip_through_several_sqlite_files(spark, store, awkward, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     folder = tmp_path / "with space %41"
-    written = [sqlite.write_databases(read_table(spark, awkward, table), table, str(folder), 150) for table in INPUT_TABLES]
+    written = [
+        sqlite.write_databases(read_table(spark, awkward, table), table, str(folder), 150) for table in INPUT_TABLES
+    ]
     assert written == [3, 1, 3]
     before = {path: path.read_bytes() for path in folder.iterdir()}
 
@@ -79,8 +81,12 @@ def test_tables_survive_a_round_trip_through_several_sqlite_files(spark, store,
 
 def test_a_large_sqlite_file_is_read_by_several_tasks(spark, tmp_path):
     rows = [(f"s{number}", number / 4) for number in range(-40, 60)]
-    inserts = [f"INSERT INTO session_costs (rowid, session_id, cost) VALUES ({cost * 28}, '{name}', {cost})" for name, cost in rows]
-    path = make_database(tmp_path / "shop.db", "CREATE TABLE session_costs (note, COST real, session_id text)", *inserts)
+    values = ", ".join(f"({cost * 28}, '{name}', {cost})" for name, cost in rows)
+    path = make_database(
+        tmp_path / "shop.db",
+        "CREATE TABLE session_costs (note, COST real, session_id text)",
+        f"INSERT INTO session_costs (rowid, session_id, cost) VALUES {values}",
+    )
     (costs,) = sqlite.read_databases(spark, path, COSTS, bytes_per_task=3000)
     assert costs.selectExpr("spark_partition_id()").distinct().count() > 1
     assert_same_rows(costs, rows)
@@ -94,8 +100,8 @@ def test_sqlite_tables_without_row_ids_are_read_whole(spark, tmp_path):
 
 def test_sqlite_files_in_other_storage_are_loaded_into_memory(tmp_path, monkeypatch):
     make_database(tmp_path / "shop.db", "CREATE TABLE numbers AS SELECT 7")
-    bucket = SimpleNamespace(from_uri=lambda uri: (fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "shop.db"))
-    monkeypatch.setattr(fs, "FileSystem", bucket)
+    bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=lambda uri: (bucket, "shop.db")))
     with closing(sqlite.connect("any://bucket/shop.db")) as database:
         assert database.execute("SELECT * FROM numbers").fetchall() == [(7,)]
 
@@ -111,11 +117,14 @@ def test_a_missing_sqlite_table_or_column_is_named(spark, tmp_path):
 def test_each_archive_file_is_one_json_array_of_bounded_size(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     days = [1, 1, 1, 1, 1, 3]
-    log = [response(n, answer((f"c{n}", "s\né", 0.5)), received_at=datetime(2024, 3, day)) for n, day in enumerate(days)]
+    log = [
+        response(n, answer((f"c{n}", "s\né", 0.5)), received_at=datetime(2024, 3, day)) for n, day in enumerate(days)
+    ]
     write_response_arrays(frame(spark, RESPONSES, log).coalesce(1), str(tmp_path / "archive"))
 
     files = sorted((tmp_path / "archive").glob("day=*/part-*"))
-    assert [(path.parent.name[-2:], len(json.loads(path.read_text()))) for path in files] == [("01", 2), ("01", 2), ("01", 1), ("03", 1)]
+    sizes = [(path.parent.name[-2:], len(json.loads(path.read_text()))) for path in files]
+    assert sizes == [("01", 2), ("01", 2), ("01", 1), ("03", 1)]
     assert all(path.read_text().startswith("[\n  {") for path in files)
     expected = [(date(2024, 3, day), f"c{n}", "s\né", 0.5) for n, day in enumerate(days)]
     assert_same_rows(read_response_arrays(spark, str(tmp_path / "archive")), expected)
@@ -129,7 +138,12 @@ def test_a_single_array_file_from_elsewhere_can_be_read(spark, tmp_path):
 
 def test_one_day_of_the_typed_tables_can_be_read_alone(spark, tmp_path):
     visits = [session("s1"), session("s2", day="2024-01-02"), session("s3", day="someday")]
-    inputs = [frame(spark, SESSIONS, visits), frame(spark, CONVERSIONS, [order("c1")]), frame(spark, COSTS, SHOP[COSTS])]
+    inputs = [
+        frame(spark, SESSIONS, visits),
+        frame(spark, CONVERSIONS, [order("c1")]),
+        frame(spark, COSTS, SHOP[COSTS]),
+    ]
     sessions, _ = load_typed_inputs(*inputs, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/sessions/day=2024-01-02").select("session_id", "cost").collect() == [("s2", 20.0)]
+    one_day = spark.read.parquet(f"{tmp_path}/sessions/day=2024-01-02")
+    assert one_day.select("session_id", "cost").collect() == [("s2", 20.0)]
     assert sessions.where("day IS NULL").select("session_id", "event_date").collect() == [("s3", "someday")]

@@ -49,7 +49,10 @@ def land():
 def merged_tables(folder, target):
     """The folder's input tables as plain SQL merges their feeds into them."""
     views = zip(INPUT_TABLES, ("merged_sessions", "merged_conversions", "merged_costs"))
-    rows = {table: sql_rows(folder, f"-- uses: {view}\nSELECT {', '.join(table.columns)} FROM {view}") for table, view in views}
+    rows = {
+        table: sql_rows(folder, f"-- uses: {view}\nSELECT {', '.join(table.columns)} FROM {view}")
+        for table, view in views
+    }
     return write_tables(target, rows)
 
 
@@ -114,13 +117,19 @@ def test_only_affected_journeys_are_rescored_and_emptied_days_go(spark, store, i
 
     newest_credit = store.snapshot().layers[CREDIT.name][-1].folder
     assert spark.read.parquet(f"{store.root}/{newest_credit}").select("conv_id").collect() == [("c2",)]
-    current = [("Organic", DAY, 10.0, 8 / 15, 80.0), ("Paid", DAY, 20.0, 7 / 15, 70.0), ("Video", DAY, 15.0, 1.0, 200.0)]
+    current = [
+        ("Organic", DAY, 10.0, 8 / 15, 80.0),
+        ("Paid", DAY, 20.0, 7 / 15, 70.0),
+        ("Video", DAY, 15.0, 1.0, 200.0),
+    ]
     assert_same_rows(job.result(), [history, *current, ("Late", DAY, 0.0, 0.0, 0.0)])
 
 
 @pytest.mark.parametrize("step", ["apply", "commit_batch"])
 def test_a_crash_before_or_after_the_commit_loses_and_repeats_nothing(store, inbox, land, monkeypatch, step):
-    job = land(ChannelSpend(store, inbox), {SESSION_FEED: [delivery(1, session("s1"))], COST_FEED: [delivery(1, ("s1", 0.1))]})
+    job = land(
+        ChannelSpend(store, inbox), {SESSION_FEED: [delivery(1, session("s1"))], COST_FEED: [delivery(1, ("s1", 0.1))]}
+    )
     finish = getattr(job, step)
 
     def finish_and_crash(*arguments):
@@ -150,7 +159,10 @@ def test_recent_touches_wait_for_a_late_session_and_drop_old_state(store, inbox,
     land(job, {CONVERSION_FEED: [delivery(1, order("c1"))]}).catch_up()
     next_month = datetime(2024, 2, 1, 13)
     second = {
-        SESSION_FEED: [delivery(7, session("s1"), datetime(2024, 1, 2, 10)), delivery(8, session("s2", "u2", day="2024-02-01"), next_month)],
+        SESSION_FEED: [
+            delivery(7, session("s1"), datetime(2024, 1, 2, 10)),
+            delivery(8, session("s2", "u2", day="2024-02-01"), next_month),
+        ],
         CONVERSION_FEED: [delivery(1, order("c1")), delivery(2, order("c2", "u3", day="2024-02-01"), next_month)],
     }
     query = land(job, second).start()

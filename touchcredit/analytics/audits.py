@@ -12,14 +12,14 @@ from touchcredit.functions.columns import keep_valid
 from touchcredit.functions.labels import normal_form, normal_form_of
 from touchcredit.functions.metrics import credited_revenue, sum_or_zero, sums
 from touchcredit.functions.times import seconds_between, valid_moment
-from touchcredit.operators.journeys import timed_conversions, with_cost, with_has_journey
+from touchcredit.operators.journeys import timed_conversions, timed_sessions, with_cost, with_has_journey
 from touchcredit.operators.ordered import OrderedGroups, previous, top_ranked
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.report import with_session, with_session_and_conversion
 from touchcredit.operators.skew import HotKeys, broadcast_if_small
 from touchcredit.operators.timeline import journey_lengths
 from touchcredit.sources.scratch import checkpoint
-from touchcredit.tables import CLOCKS, CONVERSIONS, FEED_TARGETS, SESSIONS, Table
+from touchcredit.tables import CLOCKS, FEED_TARGETS, Table
 
 # Scorers round each value, so a journey's credit may miss 1 by up to a hundredth.
 CREDIT_STATUS = """CASE
@@ -37,14 +37,13 @@ def credit_audit(sessions: DataFrame, conversions: DataFrame, credit: DataFrame)
     `missing` counts touches without a credit row, and `stray` credit rows that are no touch. Each
     credit row is checked by looking up its two ends, so journeys are counted but never built.
     """
-    visits = sessions.select("session_id", F.col("user_id").alias("visitor"), valid_moment(*CLOCKS[SESSIONS]).alias("seen"))
-    orders = conversions.select("conv_id", "user_id", valid_moment(*CLOCKS[CONVERSIONS]).alias("ordered"))
+    visits = timed_sessions(sessions).selectExpr("session_id", "user_id AS visitor", "session_datetime")
     stored = (
-        with_session_and_conversion(credit, visits, orders, "left")
+        with_session_and_conversion(credit, visits, timed_conversions(conversions), "left")
         .groupBy("conv_id")
         .agg(
             F.expr("count(*) AS credit_rows"),
-            F.expr("count_if(visitor = user_id AND seen <= ordered) AS matched"),
+            F.expr("count_if(visitor = user_id AND session_datetime <= conv_datetime) AS matched"),
             F.expr("sum(ihc) AS ihc_sum"),
             F.expr("bool_or(ihc NOT BETWEEN 0 AND 1) AS out_of_range"),
         )
@@ -135,8 +134,12 @@ def double_fired_conversions(conversions: DataFrame, credit: DataFrame, max_gap_
         .where("is_copy")
         .rows()
     )
-    credited = copies.join(credit.groupBy("conv_id").agg(*sums("ihc")), "conv_id", "left")
-    return credited.select("conv_id", *group, "gap_seconds", "original_conv_id", credited_revenue().alias("credited_revenue"))
+    return (
+        copies.select("conv_id", *group, "gap_seconds", "original_conv_id")
+        .join(credit.groupBy("conv_id").agg(*sums("ihc")), "conv_id", "left")
+        .withColumn("credited_revenue", credited_revenue())
+        .drop("ihc")
+    )
 
 
 def top_users_by_touches(sessions: DataFrame, conversions: DataFrame, limit: int = 100) -> DataFrame:

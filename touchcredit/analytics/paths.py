@@ -58,11 +58,10 @@ def top_conversion_paths(sessions: DataFrame, conversions: DataFrame, limit: int
     winners = checkpoint(top_ranked(paths, [F.desc("journeys"), "steps", "conv_id"], limit))
     winners = broadcast_if_small(winners, limit)
 
-    examples = journeys(
-        sessions.join(winners, "user_id", "left_semi"), conversions.join(winners, "conv_id", "left_semi"), "channel_name"
-    )
+    their_sessions = sessions.join(winners, "user_id", "left_semi")
+    their_orders = conversions.join(winners, "conv_id", "left_semi")
     spelled = (
-        _with_steps(examples)
+        _with_steps(journeys(their_sessions, their_orders, "channel_name"))
         .rows()
         .where("is_step")
         .groupBy(*JOURNEY_KEY)
@@ -97,7 +96,11 @@ def channel_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFram
     )
     return (
         moves.groupBy("user_id", "from_channel", "to_channel")
-        .agg(F.expr("sum(holders) AS transitions"), F.expr("max(holders) AS journeys"), F.expr("sum(holders * gap) AS hours"))
+        .agg(
+            F.expr("sum(holders) AS transitions"),
+            F.expr("max(holders) AS journeys"),
+            F.expr("sum(holders * gap) AS hours"),
+        )
         .groupBy("from_channel", "to_channel")
         .agg(*sums("transitions", "journeys", "hours"))
         .withColumn("share", F.expr("transitions / sum(transitions) OVER (PARTITION BY from_channel)"))
@@ -161,6 +164,7 @@ def journey_length_distribution(sessions: DataFrame, conversions: DataFrame) ->
     orders = conversions.select("conv_id", "revenue").join(shapes.drop("user_id"), "conv_id", "left")
     # A third of all orders may have the same length, so the median is found by rank, not in a buffer.
     ranked = OrderedGroups.of(checkpoint(orders.fillna(0, ["length", "channels"])), ["length"], ["hours", "conv_id"])
+    # The last window has one row per distinct length, and n touches allow under sqrt(2n) of those.
     return (
         ranked.measure(rank=running_total("1"), size=total("1"))
         .rows()

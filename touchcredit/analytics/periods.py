@@ -77,7 +77,11 @@ def report_by_order_date(sessions: DataFrame, conversions: DataFrame, credit: Da
     return (
         with_session_and_conversion(credit, sessions.select("session_id", "channel_name"), orders)
         .groupBy("date", "channel_name", "order_kind")
-        .agg(F.count_distinct("conv_id").alias("conversions"), *sums("ihc"), F.sum(credited_revenue()).alias("ihc_revenue"))
+        .agg(
+            F.count_distinct("conv_id").alias("conversions"),
+            *sums("ihc"),
+            F.sum(credited_revenue()).alias("ihc_revenue"),
+        )
         .withColumn("order_value", ratio("ihc_revenue", "ihc"))
     )
 
@@ -92,7 +96,8 @@ def credit_maturation(sessions: DataFrame, conversions: DataFrame, credit: DataF
     return (
         with_session_and_conversion(credit, visits, timed_conversions(conversions))
         .where("session_datetime <= conv_datetime")
-        .groupBy("channel_name", F.expr("datediff(to_date(conv_datetime), to_date(session_datetime))").alias("lag_days"))
+        .withColumn("lag_days", F.expr("datediff(to_date(conv_datetime), to_date(session_datetime))"))
+        .groupBy("channel_name", "lag_days")
         .agg(*sums("ihc"), F.sum(credited_revenue()).alias("ihc_revenue"))
         .withColumn("matured_share", ratio(matured, "sum(ihc) OVER (PARTITION BY channel_name)"))
     )

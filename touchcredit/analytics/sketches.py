@@ -28,6 +28,11 @@ def _audience() -> Column:
     return F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("audience")
 
 
+def _size(sketch: str | Column) -> Column:
+    # Until merged with itself, a sketch's estimate depends a little on the order in which it was filled.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def daily_audiences(sessions: DataFrame) -> DataFrame:
     """Per channel and real day, the number of sessions and a sketch of their users."""
     days = sessions.groupBy("channel_name", F.col("event_date").alias("date"))
@@ -36,14 +41,9 @@ def daily_audiences(sessions: DataFrame) -> DataFrame:
 
 def channel_reach(audiences: DataFrame, days: int = 28) -> DataFrame:
     """Distinct users per day and over the trailing `days`, from the daily sketches alone."""
-    trailing = F.hll_union_agg("audience").over(preceding_days(days - 1))
-    return audiences.select(
-        "channel_name",
-        "date",
-        "sessions",
-        F.hll_sketch_estimate("audience").alias("users_day"),
-        F.hll_sketch_estimate(trailing).alias(f"users_{days}d"),
-    )
+    trailing = audiences.withColumn("period", F.hll_union_agg("audience").over(preceding_days(days - 1)))
+    users = (_size("audience").alias("users_day"), _size("period").alias(f"users_{days}d"))
+    return trailing.select("channel_name", "date", "sessions", *users)
 
 
 def audience_overlap(sessions: DataFrame) -> DataFrame:
@@ -57,11 +57,11 @@ def audience_overlap(sessions: DataFrame) -> DataFrame:
     second = channels.where("number > 1").selectExpr(
         "explode(sequence(1, number - 1)) AS number", "channel_name AS channel_b", "audience AS b"
     )
-    overlap = "hll_sketch_estimate(a) + hll_sketch_estimate(b) - either_users"
+    overlap = _size("a") + _size("b") - F.col("either_users")
     return (
         first.join(second, "number")
-        .withColumn("either_users", F.expr("hll_sketch_estimate(hll_union(a, b))"))
-        .withColumn("both_users", F.expr(f"greatest(0, least({overlap}, either_users))"))
+        .withColumn("either_users", _size(F.hll_union("a", "b")))
+        .withColumn("both_users", F.greatest(F.lit(0), F.least(overlap, "either_users")))
         .selectExpr("channel_a", "channel_b", "either_users", "both_users", "both_users / either_users AS jaccard")
     )
 
@@ -77,5 +77,7 @@ def time_to_conversion_quantiles(sessions: DataFrame, conversions: DataFrame) ->
             F.percentile_approx("hours", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at"),
             F.max("hours").alias("max_hours"),
         )
-        .selectExpr("channel_name", "touches", "at[0] AS p50_hours", "at[1] AS p90_hours", "at[2] AS p99_hours", "max_hours")
+        .selectExpr(
+            "channel_name", "touches", "at[0] AS p50_hours", "at[1] AS p90_hours", "at[2] AS p99_hours", "max_hours"
+        )
     )

@@ -64,7 +64,11 @@ def spend_outside_journeys(sessions: DataFrame, conversions: DataFrame, costs: D
     return (
         with_cost(outcomes, costs)
         .groupBy("channel_name", "outcome")
-        .agg(F.expr("count(*) AS sessions"), F.expr("count(DISTINCT user_id) AS users"), sum_or_zero("cost").alias("cost"))
+        .agg(
+            F.expr("count(*) AS sessions"),
+            F.expr("count(DISTINCT user_id) AS users"),
+            sum_or_zero("cost").alias("cost"),
+        )
         .withColumn("cost_share", ratio("cost", "sum(cost) OVER (PARTITION BY channel_name)"))
     )
 
@@ -106,7 +110,11 @@ def cohort_payback(sessions: DataFrame, conversions: DataFrame, costs: DataFrame
     cell = ["cohort_week", "channel_name", "age_weeks"]
     weeks = (
         events.groupBy("user_id", *cell)
-        .agg(F.expr("bool_or(is_order) AS bought"), sum_or_zero("cost").alias("cost"), sum_or_zero("revenue").alias("revenue"))
+        .agg(
+            F.expr("bool_or(is_order) AS bought"),
+            sum_or_zero("cost").alias("cost"),
+            sum_or_zero("revenue").alias("revenue"),
+        )
         .groupBy(*cell)
         .agg(F.expr("count(*) AS active_users"), F.expr("count_if(bought) AS buyers"), *sums("cost", "revenue"))
     )

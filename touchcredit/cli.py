@@ -43,7 +43,15 @@ RESPONSE_POLICIES = {
 }
 STREAM_JOBS = {
     job.name: job
-    for job in (IncrementalAttribution, ReportRefresh, SessionIngest, ChannelSpend, HourlyTraffic, RecentTouches, OpenJourneys)
+    for job in (
+        IncrementalAttribution,
+        ReportRefresh,
+        SessionIngest,
+        ChannelSpend,
+        HourlyTraffic,
+        RecentTouches,
+        OpenJourneys,
+    )
 }
 
 
@@ -73,7 +81,8 @@ def journeys(spark: SparkSession, options: Namespace) -> None:
     sessions, conversions, costs = map(Store(spark, options.store).snapshot().read, INPUT_TABLES)
     log_journey_stats(sessions, conversions, options.start_date, options.end_date)
     if options.output:
-        validated_journeys(sessions, conversions, costs, options.start_date, options.end_date).write.parquet(options.output)
+        built = validated_journeys(sessions, conversions, costs, options.start_date, options.end_date)
+        built.write.parquet(options.output)
 
 
 def score(spark: SparkSession, options: Namespace) -> None:
@@ -129,7 +138,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         IncrementalAttribution: {"model": _model(options)},
         ReportRefresh: {"cost_mode": options.cost_mode},
     }.get(job, {})
-    job(Store(spark, options.store), options.source, options.max_files, **settings).start(options.every).awaitTermination()
+    running = job(Store(spark, options.store), options.source, options.max_files, **settings).start(options.every)
+    running.awaitTermination()
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

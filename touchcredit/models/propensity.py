@@ -36,6 +36,9 @@ FEATURES = {
     "since_closer": BAND("since_closer"),
     "since_order": BAND("since_order"),
 }
+# An id with this many visits is a placeholder or a bot. Its sessions say nothing about one person's
+# intent, so they all form one category.
+SHARED_ID = "past.visits >= 500"
 FEATURE_SLOTS = 1 << 14
 
 
@@ -59,7 +62,7 @@ def session_features(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             "id AS session_id",
             "to_date(moment) AS day",
             "coalesce(next_order <= moment + INTERVAL 24 HOURS, false) AS converted",
-            *(f"CAST({value} AS STRING) AS {name}" for name, value in FEATURES.items()),
+            *(f"IF({SHARED_ID}, 'shared', CAST({value} AS STRING)) AS {name}" for name, value in FEATURES.items()),
         )
     )
 

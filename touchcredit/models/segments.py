@@ -14,7 +14,6 @@ from touchcredit.operators.timeline import SESSIONS_SO_FAR, hot_users, timeline
 from touchcredit.sources.scratch import checkpoint
 
 COORDINATES = ("ln(touches)", "ln(1 + hours)", "paid_share", "view_share")
-GRID_STEP = 1 / 16
 
 
 def journey_profiles(sessions: DataFrame, conversions: DataFrame, costs: DataFrame) -> DataFrame:
@@ -31,18 +30,16 @@ def journey_profiles(sessions: DataFrame, conversions: DataFrame, costs: DataFra
         .rows()
         .where("is_order AND touches > 0")
         .withColumn("hours", hours_between("first_visit", "moment"))
-        .selectExpr("id AS conv_id", "touches", "hours", "paid / touches AS paid_share", "views / touches AS view_share")
+        .selectExpr(
+            "id AS conv_id", "touches", "hours", "paid / touches AS paid_share", "views / touches AS view_share"
+        )
     )
 
 
 def journey_segments(
-    sessions: DataFrame, conversions: DataFrame, costs: DataFrame, segments: int = 5, starts: int = 3
+    sessions: DataFrame, conversions: DataFrame, costs: DataFrame, segments: int = 5, starts: int = 2
 ) -> DataFrame:
-    """Each journey's profile with its k-means `segment`, from the best of several seeded starts.
-
-    Centres are fitted to the counts on a fine grid of the standardised coordinates, so iterations
-    cost the same however many journeys there are. Each journey then joins its nearest centre.
-    """
+    """Each journey's profile with its k-means `segment`, from the best of several seeded starts."""
     profiles = checkpoint(journey_profiles(sessions, conversions, costs))
     summaries = [f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in COORDINATES]
     scaled = [
@@ -53,11 +50,9 @@ def journey_segments(
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
 
-    points = profiles.withColumn("point", F.expr(f"array({', '.join(scaled)})"))
-    snapped = F.expr(f"transform(point, x -> rint(x / {GRID_STEP}) * {GRID_STEP})")
-    cells = checkpoint(points.groupBy(snapped.alias("point")).count())
-    features = {"features": array_to_vector(F.col("point"))}
-    k_means = KMeans(k=min(segments, cells.count()), weightCol="count", maxIter=100, tol=5e-3, predictionCol="segment")
-    fits = [k_means.setSeed(seed).fit(cells.withColumns(features)) for seed in range(starts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(points.withColumns(features)).drop("point", "features")
+    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    # Spark's k-means fails unless its seeding finds k different points.
+    k = profiles.selectExpr(*scaled).distinct().limit(segments).count()
+    k_means = KMeans(k=k, initSteps=k, maxIter=100, tol=5e-3, predictionCol="segment")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

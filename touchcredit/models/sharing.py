@@ -9,6 +9,8 @@ from touchcredit.operators.journeys import JOURNEY_KEY, channel_sets, channel_to
 from touchcredit.operators.skew import broadcast_if_small
 from touchcredit.sources.scratch import checkpoint
 
+MIN_CELLS_PER_TASK = 20_000
+
 
 def shapley_channel_credit(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Exact Shapley values of the channels, when a coalition is worth the journeys that it covers.
@@ -45,7 +47,10 @@ def iterated_channel_weights(sessions: DataFrame, conversions: DataFrame, iterat
     )
     # Cached in mix order, the cells need neither a shuffle nor a sort in any iteration.
     cells = checkpoint(mixes).selectExpr("mix_id", "journeys", "inline(mix)")
-    cells = cells.repartition("mix_id").sortWithinPartitions("mix_id").persist()
+    partitions = min(
+        1 + cells.count() // MIN_CELLS_PER_TASK, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
+    cells = cells.repartition(partitions, "mix_id").sortWithinPartitions("mix_id").persist()
     channels = timed_sessions(sessions).groupBy("channel_name").agg(F.count("*").alias("sessions"))
     channels = checkpoint(channels.withColumn("weight", F.lit(1.0)))
     channel_count = channels.count()

@@ -1,7 +1,7 @@
 """A stand-in for the outside scorer, learned from the credit that it gave.
 
-The model is multiplicative: a touch's channel, place, flags and recency each scale its credit against
-an equal split. On a log scale that is a linear regression, which takes one pass over the touches.
+The model is multiplicative: a touch's channel, and its place, flags and recency alone and in pairs, each
+scale its credit against an equal split. On a log scale that is a linear regression, solved in one pass.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, PolynomialExpansion, VectorAssembler, VectorSizeHint
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +23,33 @@ from touchcredit.tables import FLAGS
 
 log = logging.getLogger(__name__)
 
-FEATURES = {
+# A touch's traits, each from 0 to 1, so that no journey lies far outside what was seen in training.
+TRAITS = {
     **{f"has_{flag}": f"IF({flag} <> 0, 1D, 0D)" for flag in FLAGS},
-    "is_first": "IF(position = 1, 1D, 0D)",
-    "is_last": "IF(position = length, 1D, 0D)",
-    "log_hours": "ln(1 + hours)",
-    "log_length": "ln(length)",
-    "equal_share": "1 / length",
+    "earliness": "1 / position",
+    "lateness": "1 / (length - position + 1)",
+    "recency": "1 / (1 + hours / 72)",
+    "brevity": "1 / sqrt(length)",
 }
 # The offset keeps touches without any credit from dominating the fit.
-LABEL = "ln(least(greatest(stored_ihc, 0), 1) * length + 0.05)"
+LABEL = "ln(least(greatest(stored_ihc, 0), 1) * length + 0.01)"
 # Rarer channels, and those never seen in training, share the baseline.
 CHANNELS_WITH_OWN_EFFECT = 1_000
 
 
 def fit_surrogate(sessions: DataFrame, conversions: DataFrame, credit: DataFrame) -> PipelineModel | None:
     """Learn from these conversions' stored credit. None if no journey of several touches has any."""
-    labelled = with_stored_credit(_featured_touches(sessions, conversions).where("length > 1").rows(), credit)
-    examples = checkpoint(labelled.selectExpr("channels", *FEATURES, f"{LABEL} AS label"))
+    labelled = with_stored_credit(_described_touches(sessions, conversions).where("length > 1").rows(), credit)
+    # Weighing touches by their equal share gives every journey the same say, however long it is.
+    examples = checkpoint(labelled.selectExpr("channels", *TRAITS, f"{LABEL} AS label", "1 / length AS equal_share"))
     if examples.isEmpty():
         return None
-    # Weighing touches by their equal share gives every journey the same say, however long it is.
     stages = [
+        VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
+        PolynomialExpansion(degree=2, inputCol="traits", outputCol="terms"),
+        VectorSizeHint(inputCol="terms", size=len(TRAITS) * (len(TRAITS) + 3) // 2, handleInvalid="optimistic"),
         CountVectorizer(inputCol="channels", outputCol="channel", vocabSize=CHANNELS_WITH_OWN_EFFECT),
-        VectorAssembler(inputCols=[*FEATURES, "channel"], outputCol="features"),
+        VectorAssembler(inputCols=["terms", "channel"], outputCol="features"),
         LinearRegression(solver="normal", weightCol="equal_share", regParam=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -54,7 +57,7 @@ def fit_surrogate(sessions: DataFrame, conversions: DataFrame, credit: DataFrame
 
 def predict_credit(model: PipelineModel | None, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Credit rows that sum to 1 per journey, from a fitted or loaded model, or equal without one."""
-    touches = _featured_touches(sessions, conversions)
+    touches = _described_touches(sessions, conversions)
     scored = touches.transform(model.transform) if model else touches.with_columns(prediction="0D")
     scaled = scored.with_columns(weight="exp(prediction)").measure(all_weights=total("weight"))
     return scaled.rows().selectExpr("conv_id", "session_id", "weight / all_weights AS ihc")
@@ -76,10 +79,10 @@ def learn_scorer_surrogate(
     )
 
 
-def _featured_touches(sessions: DataFrame, conversions: DataFrame) -> OrderedGroups:
+def _described_touches(sessions: DataFrame, conversions: DataFrame) -> OrderedGroups:
     return (
         journeys(sessions, conversions, "conv_datetime", "channel_name", *FLAGS)
         .measure(**NUMBERING)
         .with_columns(hours=hours_between("session_datetime", "conv_datetime"))
-        .with_columns(channels="array(channel_name)", **FEATURES)
+        .with_columns(channels="array(channel_name)", **TRAITS)
     )

@@ -7,13 +7,15 @@ so a session can be in many. Rows without a valid time are in none.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.columns import keep_valid
 from touchcredit.functions.times import hours_between, valid_moment
 from touchcredit.operators.ordered import OrderedGroups, running_total, total
-from touchcredit.operators.skew import HotKeys, salted_join
+from touchcredit.operators.skew import HotKeys, salted_join, task_rows
 from touchcredit.tables import CONVERSIONS, FLAGS, SESSIONS
 
 # The user is part of the key so that work on journeys reuses the shuffle of the join.
@@ -62,12 +64,12 @@ def with_has_journey(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def touches(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per touch, with all columns of its session and its conversion."""
-    return _join(sessions, conversions, HotKeys.find(sessions, "user_id"), HotKeys.find(conversions, "user_id"))
+    return _join(sessions, conversions, *_busy_users(sessions, conversions))
 
 
 def journeys(sessions: DataFrame, conversions: DataFrame, *columns: str) -> OrderedGroups:
     """The touches in journey order, with the key and order columns and the further ones named."""
-    visitors, buyers = HotKeys.find(sessions, "user_id"), HotKeys.find(conversions, "user_id")
+    visitors, buyers = _busy_users(sessions, conversions)
     kept = list(dict.fromkeys([*JOURNEY_KEY, *JOURNEY_ORDER, *columns]))
     oversized = None
     if hot := visitors | buyers:
@@ -128,6 +130,15 @@ def channel_sets(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
+def _busy_users(sessions: DataFrame, conversions: DataFrame) -> tuple[HotKeys, HotKeys]:
+    """The users with too many sessions for one task, and those with too many orders.
+
+    Each order repeats the sessions of all earlier ones, so touches grow with the square of orders.
+    """
+    order_limit = math.isqrt(task_rows(conversions))
+    return HotKeys.find(sessions, "user_id"), HotKeys.find(conversions, "user_id", limit=order_limit)
+
+
 def _join(sessions: DataFrame, conversions: DataFrame, visitors: HotKeys, buyers: HotKeys) -> DataFrame:
     """Pair sessions with conversions, salting the users who have very many of either."""
     visits, orders, visit_salt = visitors.salt(timed_sessions(sessions), timed_conversions(conversions), "session_id")

@@ -40,8 +40,9 @@ def with_session(credit: DataFrame, sessions: DataFrame, how: str = "inner") ->
 def with_session_and_conversion(
     credit: DataFrame, sessions: DataFrame, conversions: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    long_journeys = HotKeys.find(credit, "conv_id")
-    return salted_join(with_session(credit, sessions, how), conversions, "conv_id", how, by="session_id", hot=long_journeys)
+    """Add the columns of both ends to each credit row."""
+    joined, long_journeys = with_session(credit, sessions, how), HotKeys.find(credit, "conv_id")
+    return salted_join(joined, conversions, "conv_id", how, by="session_id", hot=long_journeys)
 
 
 def with_revenue(credit: DataFrame, conversions: DataFrame) -> DataFrame:

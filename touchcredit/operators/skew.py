@@ -18,10 +18,13 @@ TASK_ROWS_SETTING = "spark.touchcredit.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 ROW_BYTES = 64
-SAMPLED_ROWS_PER_TASK = 200
+SAMPLED_ROWS_PER_TASK = 100
 # Any key beyond the largest thousand has under a thousandth of the rows and is processed whole.
 MAX_HOT_KEYS = 1_000
 MAX_TASKS_PER_KEY = 20_000
+# Salts are hashed to tasks at random, and many small ones even out better than a few large ones.
+SALTS_PER_TASK = 8
+
 MAX_BROADCAST_ROWS = 100_000
 # Up to this many channels, a model may fetch one summed row per pair of them and solve the matrix.
 MAX_DENSE_CHANNELS = 300
@@ -58,11 +61,11 @@ class HotKeys:
     tasks: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Scan a sample of the key columns. Give it stored rows: their plan is run once more."""
+    def find(cls, rows: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
+        """The keys with over `limit` rows, by default one task's share. This runs the plan of `rows`."""
         if fits_one_task(rows):
             return cls(columns, {})
-        limit = task_rows(rows)
+        limit = limit or task_rows(rows)
         rate = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
         largest = (
             rows.select(*columns)
@@ -94,7 +97,7 @@ class HotKeys:
         """
         if not self:
             return many, few, []
-        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
+        entries = ", ".join(f"{key}L, {tasks * SALTS_PER_TASK}" for key, tasks in self.tasks.items())
         salts = F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
         name = f"_{by}_salt"
         scattered = many.withColumn(name, F.pmod(F.xxhash64(by), salts).cast("int"))
@@ -106,13 +109,7 @@ class HotKeys:
 
 
 def salted_join(
-    many: DataFrame,
-    few: DataFrame,
-    on: str,
-    how: str = "inner",
-    *,
-    by: str,
-    hot: HotKeys | None = None,
+    many: DataFrame, few: DataFrame, on: str, how: str = "inner", *, by: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Join on a key that may be hot in `many`, whose rows column `by` tells apart.
 

@@ -25,7 +25,8 @@ from touchcredit.tables import (
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and rule, the deliveries that break a key or non-null rule or have a bad time."""
-    return reduce(DataFrame.unionByName, [feed_violations(read_table(spark, folder, feed), feed) for feed in FEED_TARGETS])
+    checks = [feed_violations(read_table(spark, folder, feed), feed) for feed in FEED_TARGETS]
+    return reduce(DataFrame.unionByName, checks)
 
 
 def stored_table_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,9 @@ def replay_response_archive(spark: SparkSession, folder: str) -> DataFrame:
     return (
         read_response_arrays(spark, archive)
         .groupBy("day", "conv_id")
-        .agg(F.expr("count(*) AS elements"), F.expr("count(DISTINCT session_id) AS sessions"), F.expr("sum(ihc) AS ihc"))
+        .agg(
+            F.expr("count(*) AS elements"), F.expr("count(DISTINCT session_id) AS sessions"), F.expr("sum(ihc) AS ihc")
+        )
     )
 
 

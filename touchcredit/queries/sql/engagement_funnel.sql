@@ -8,6 +8,7 @@ WITH holders AS (
     SELECT user_id, min(conv_datetime) AS bought_at FROM timed_conversions JOIN closers USING (user_id)
     WHERE conv_datetime >= closed_at GROUP BY user_id
 )
-SELECT channel_name, count(*) AS users, count(held_at) AS held, count(closed_at) AS closed, count(bought_at) AS converted
+SELECT channel_name, count(*) AS users,
+       count(held_at) AS held, count(closed_at) AS closed, count(bought_at) AS converted
 FROM first_sessions LEFT JOIN holders USING (user_id) LEFT JOIN closers USING (user_id) LEFT JOIN buyers USING (user_id)
 GROUP BY channel_name

@@ -5,5 +5,6 @@ WITH merged AS (
     FROM merged_sessions
 )
 SELECT merged.*,
-       CASE WHEN earlier.session_id IS NULL THEN 'inserted' WHEN merged = earlier THEN 'kept' ELSE 'updated' END AS change
+       CASE WHEN earlier.session_id IS NULL THEN 'inserted'
+            WHEN merged = earlier THEN 'kept' ELSE 'updated' END AS change
 FROM merged LEFT JOIN session_sources earlier ON merged.session_id = earlier.session_id

@@ -3,7 +3,8 @@ WITH steps AS (
     SELECT * FROM touches
     QUALIFY channel_name IS DISTINCT FROM lag(channel_name) OVER (PARTITION BY conv_id ORDER BY position)
 ), paths AS (
-    SELECT path, count(*) AS journeys, sum(revenue) AS revenue, avg(length) AS mean_touches, min(conv_id) AS first_conv_id
+    SELECT path, count(*) AS journeys, sum(revenue) AS revenue,
+           avg(length) AS mean_touches, min(conv_id) AS first_conv_id
     FROM (SELECT conv_id, revenue, length, list(channel_name ORDER BY position) AS path FROM steps GROUP BY ALL)
     GROUP BY path
 )

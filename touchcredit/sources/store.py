@@ -11,10 +11,12 @@ of a write follows the size of the change, and a job that dies leaves the tables
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cache, reduce
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +85,8 @@ class Snapshot:
     def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
         extra = {**table.provenance, LAYER: "int"}
         blanks = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in extra.items()]
-        scans = [
-            read_files(self.spark, layer.folder, table).selectExpr("*", *blanks)
-            for layer in layers
-            if layer.attached
-        ]
+        attached = [layer.folder for layer in layers if layer.attached]
+        scans = [read_files(self.spark, path, table).selectExpr("*", *blanks) for path in attached]
         if own := [f"{self.root}/{layer.folder}" for layer in layers if not layer.attached]:
             scans.append(self.spark.read.schema(ddl({**table.types, **extra})).parquet(*own))
         return reduce(DataFrame.unionByName, scans)
@@ -215,13 +214,15 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as the latest commit left them."""
-        names = [name for name in self._files.names(f"{self.root}/_commits") if name.endswith(".json")]
-        if not names:
+        # Commits are numbered without gaps, so a few probes find the latest among any number of them.
+        beyond = next(2**power for power in count() if not self._files.exists(self._manifest_path(2**power)))
+        latest = bisect_left(range(1, beyond), True, key=lambda n: not self._files.exists(self._manifest_path(n)))
+        if not latest:
             return Snapshot(self.spark, self.root, number=0)
-        manifest = json.loads(self._files.read_text(f"{self.root}/_commits/{names[-1]}"))
+        manifest = json.loads(self._files.read_text(self._manifest_path(latest)))
         tables = {name: Table(**declared) for name, declared in manifest["tables"].items()}
         layers = {name: [Layer(**layer) for layer in listed] for name, listed in manifest["layers"].items()}
-        return Snapshot(self.spark, self.root, manifest["number"], tables, layers, manifest["notes"])
+        return Snapshot(self.spark, self.root, latest, tables, layers, manifest["notes"])
 
     def read(self, table: Table, *, provenance: bool = False) -> DataFrame:
         return self.snapshot().read(table, provenance=provenance)
@@ -236,9 +237,8 @@ class Store:
         yield commit
         if (commit.layers, commit.notes) == (commit.before.layers, commit.before.notes):
             return
-        manifest = {"number": commit.number, "tables": commit.tables, "layers": commit.layers, "notes": commit.notes}
-        path = f"{self.root}/_commits/{commit.number:08d}.json"
-        self._files.publish_text(path, json.dumps(manifest, default=asdict, indent=2))
+        manifest = {"tables": commit.tables, "layers": commit.layers, "notes": commit.notes}
+        self._files.publish_text(self._manifest_path(commit.number), json.dumps(manifest, default=asdict, indent=2))
 
     def compact(self) -> None:
         """Rewrite each table of several layers as one plain Parquet folder, which reads fastest."""
@@ -258,3 +258,6 @@ class Store:
             for name in self._files.names(f"{self.root}/{table}")
             if f"{table}/{name}" not in in_use and name < in_progress
         ]
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}.json"

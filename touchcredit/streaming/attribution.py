@@ -24,7 +24,17 @@ from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import TableStreamJob
 from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, spend_entries, totals_table
-from touchcredit.tables import CONVERSIONS, COSTS, CREDIT, FEED_TARGETS, INPUT_TABLES, REPORT, RESPONSES, SESSIONS, Table
+from touchcredit.tables import (
+    CONVERSIONS,
+    COSTS,
+    CREDIT,
+    FEED_TARGETS,
+    INPUT_TABLES,
+    REPORT,
+    RESPONSES,
+    SESSIONS,
+    Table,
+)
 
 REPORT_TOTALS = totals_table("report_totals", dict.fromkeys(REPORT.key, "string"), dict.fromkeys(AMOUNTS, EXACT))
 
@@ -108,7 +118,10 @@ def affected_conversions(commit: Commit, written: Mapping[Table, DataFrame]) ->
     return (
         reached.unionByName(corrected, allowMissingColumns=True)
         .groupBy(*CONVERSIONS.columns)
-        .agg(F.expr("bool_or(is_stale) AS is_stale"), F.expr("coalesce(max(previous.revenue), revenue) AS previous_revenue"))
+        .agg(
+            F.expr("bool_or(is_stale) AS is_stale"),
+            F.expr("coalesce(max(previous.revenue), revenue) AS previous_revenue"),
+        )
     )
 
 

@@ -57,8 +57,11 @@ class SessionIngest(TableStreamJob):
         tables = self.store.snapshot()
         clean = tables.read(CLEAN_DELIVERIES).withColumn("outcome", F.lit("clean"))
         others = restore_quarantined(tables.read(QUARANTINE), SESSION_FEED).withColumnRenamed("reason", "outcome")
-        landed = clean.unionByName(others, allowMissingColumns=True).withColumn("null_columns", null_columns(SESSION_FEED))
-        return landed.select("delivery_id", "session_id", "channel_name", "outcome", "null_columns", "session_datetime")
+        return (
+            clean.unionByName(others, allowMissingColumns=True)
+            .withColumn("null_columns", null_columns(SESSION_FEED))
+            .select("delivery_id", "session_id", "channel_name", "outcome", "null_columns", "session_datetime")
+        )
 
 
 class ChannelSpend(TableStreamJob):

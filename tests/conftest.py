@@ -7,6 +7,13 @@ from touchcredit.operators.skew import TASK_ROWS_SETTING
 from touchcredit.session import get_session
 from touchcredit.sources.store import Store
 
+# These make a few dozen rows count as a hot key, so that small inputs take the paths of huge ones.
+TINY_TASKS = {
+    TASK_ROWS_SETTING: "15",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny stages, for which compiling costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
@@ -46,14 +52,7 @@ def configure(spark):
 
 @pytest.fixture
 def tiny_tasks(configure):
-    """Makes a few dozen rows count as a hot key, so that small inputs take the paths of huge ones."""
-    configure(
-        {
-            TASK_ROWS_SETTING: "15",
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(TINY_TASKS)
 
 
 @pytest.fixture

@@ -1,32 +1,46 @@
 """Every ready-to-run query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.conftest import TINY_TASKS
 from touchcredit.queries.catalog import QUERIES, SQL_FOLDER, sql_statement
 
 STATED = sorted(name for name in QUERIES if sql_statement(name))
+CASES = [(data, name) for data in ("small", "awkward") for name in STATED] + [("empty", name) for name in QUERIES]
 
 
-def test_every_statement_belongs_to_a_query():
-    assert sorted(path.name.removesuffix(".sql") for path in SQL_FOLDER.iterdir() if path.is_file()) == STATED
+def check(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    if name in STATED:
+        assert_matches_sql(result, folder, sql_statement(name))
+    else:
+        assert result.collect() == ([(0, None, None, None, None, None)] if name == "fit_phase_weights" else [])
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_shop_data(spark, small, name):
-    assert_matches_sql(QUERIES[name](spark, small), small, sql_statement(name))
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Starts the selected cases side by side, since each alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(6), {}
+    for case in selected:
+        session = spark.newSession()
+        if case["data"] == "awkward":
+            for setting in TINY_TASKS.items():
+                session.conf.set(*setting)
+        folder = request.getfixturevalue(case["data"])
+        started[case["data"], case["name"]] = pool.submit(check, session, folder, case["name"])
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys_split(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, sql_statement(name))
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query(checks, data, name):
+    """On the shop's data, on awkward data with hot keys split, and on empty tables."""
+    checks[data, name].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in STATED:
-        assert_matches_sql(result, empty, sql_statement(name))
-    else:
-        assert result.collect() == ([(0, None, None, None, None, None)] if name == "fit_phase_weights" else [])
+def test_every_statement_belongs_to_a_query():
+    assert sorted(path.name.removesuffix(".sql") for path in SQL_FOLDER.iterdir() if path.is_file()) == STATED

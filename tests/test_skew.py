@@ -58,6 +58,14 @@ def test_a_sample_finds_a_key_with_a_third_of_the_rows(spark, configure):
     assert 9 <= tasks <= 12
 
 
+@pytest.mark.parametrize(("size", "rows"), [(None, 262_144), ("1m", 4096), ("2GB", 8_388_608), ("512", 2)])
+def test_a_tasks_share_follows_sparks_advisory_partition_size(spark, size, rows):
+    fresh = spark.newSession()
+    if size:
+        fresh.conf.set(skew.TASK_BYTES_SETTING, size)
+    assert skew.task_rows(fresh.range(1)) == rows
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     many = small_frame(spark, skewed_rows(), SCHEMA)

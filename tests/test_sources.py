@@ -6,10 +6,8 @@ import math
 import sqlite3
 from contextlib import closing
 from datetime import date, datetime
-from types import SimpleNamespace
 
 import pytest
-from pyarrow import fs
 
 from tests.builders import SHOP, answer, frame, order, response, session
 from tests.comparison import assert_same_rows
@@ -98,12 +96,12 @@ def test_sqlite_tables_without_row_ids_are_read_whole(spark, tmp_path):
     assert_same_rows(sqlite.read_databases(spark, path, COSTS, bytes_per_task=100)[0], [("s1", 2.0), ("s2", None)])
 
 
-def test_sqlite_files_in_other_storage_are_loaded_into_memory(tmp_path, monkeypatch):
-    make_database(tmp_path / "shop.db", "CREATE TABLE numbers AS SELECT 7")
-    bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=lambda uri: (bucket, "shop.db")))
-    with closing(sqlite.connect("any://bucket/shop.db")) as database:
-        assert database.execute("SELECT * FROM numbers").fetchall() == [(7,)]
+def test_sqlite_files_can_be_handed_to_tasks_whole(spark, tmp_path):
+    for table in (SESSIONS, COSTS):
+        sqlite.write_databases(frame(spark, table, SHOP[table]).coalesce(1), table, str(tmp_path))
+    with closing(sqlite3.connect(tmp_path / "session_costs-00000.db")) as database:
+        assert database.execute("PRAGMA integrity_check").fetchall() == [("ok",)]
+    assert_same_rows(sqlite.read_databases(spark, str(tmp_path), COSTS, in_place=False)[0], SHOP[COSTS])
 
 
 def test_a_missing_sqlite_table_or_column_is_named(spark, tmp_path):

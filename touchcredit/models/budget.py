@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.report import on_real_days
 from touchcredit.operators.skew import collect_per_channel
-from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import checkpoint
 
 # Planning assumes that more spend brings more revenue, at a falling rate, whatever a noisy fit says.
@@ -50,16 +51,14 @@ def budget_reallocation(report: DataFrame, max_shift: float = 0.3) -> DataFrame:
     curves = spend_response_curves(report).selectExpr(
         "channel_name", "least(greatest(elasticity, {}D), {}D) AS elasticity".format(*ELASTICITY_RANGE)
     )
-    channels = collect_per_channel(totals.where("spend > 0").join(curves, "channel_name", "left"))
-
-    movable = [channel for channel in channels if channel.elasticity is not None and channel.revenue > 0]
-    spend, revenue, elasticity = np.reshape([channel[1:] for channel in movable], (-1, 3)).T
-    best = _best_factors(spend, revenue, elasticity, max_shift) if movable else []
-    factors = {channel.channel_name: float(factor) for channel, factor in zip(movable, best)}
+    channels = totals.where("spend > 0").join(curves, "channel_name", "left")
+    channels = channels.withColumn("log_return", F.expr("ln(elasticity * revenue / spend)"))
 
-    plan = [(*channel, factors.get(channel.channel_name, 1.0)) for channel in channels]
-    schema = "channel_name string, spend double, revenue double, elasticity double, factor double"
-    return small_frame(report.sparkSession, plan, schema).selectExpr(
+    bounds = (math.log(1 - max_shift), math.log(1 + max_shift))
+    movable = collect_per_channel(channels.select("spend", "log_return", "elasticity").dropna())
+    level = _common_log_return(*np.transpose(movable), bounds) if movable else 0.0
+    shift = "least(greatest((log_return - {}D) / (1 - elasticity), {}D), {}D)".format(level, *bounds)
+    return channels.withColumn("factor", F.expr(f"IF(log_return IS NULL, 1, exp({shift}))")).selectExpr(
         "channel_name",
         "elasticity",
         "spend AS current_spend",
@@ -70,13 +69,13 @@ def budget_reallocation(report: DataFrame, max_shift: float = 0.3) -> DataFrame:
     )
 
 
-def _best_factors(spend: np.ndarray, revenue: np.ndarray, elasticity: np.ndarray, max_shift: float) -> np.ndarray:
-    """Bisect for the marginal return that all channels not held by a bound share at the optimum."""
-    marginal = np.log(elasticity * revenue / spend)
-    bounds = np.log([1 - max_shift, 1 + max_shift])
-    low, high = marginal.min() - bounds[1], marginal.max() - bounds[0]
+def _common_log_return(
+    spend: np.ndarray, log_return: np.ndarray, elasticity: np.ndarray, bounds: tuple[float, float]
+) -> float:
+    """Bisect for the log of the marginal return that channels not held by a bound share at the optimum."""
+    low, high = log_return.min() - bounds[1], log_return.max() - bounds[0]
     for _ in range(100):
         level = (low + high) / 2
-        factors = np.exp(np.clip((marginal - level) / (1 - elasticity), *bounds))
+        factors = np.exp(np.clip((log_return - level) / (1 - elasticity), *bounds))
         low, high = (level, high) if spend @ factors > spend.sum() else (low, level)
-    return factors
+    return float(level)

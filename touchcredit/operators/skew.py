@@ -7,17 +7,19 @@ spread over many tasks. The sample decides only where rows are processed, never
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A key with more rows than this setting is split.
 TASK_ROWS_SETTING = "spark.touchcredit.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
-ROW_BYTES = 64
+# About what a touch takes while it is being scored, and what a session takes in a file.
+ROW_BYTES_IN_MEMORY = 256
+ROW_BYTES_ON_DISK = 64
 SAMPLED_ROWS_PER_TASK = 100
 # Any key beyond the largest thousand has under a thousandth of the rows and is processed whole.
 MAX_HOT_KEYS = 1_000
@@ -31,13 +33,18 @@ MAX_DENSE_CHANNELS = 300
 
 
 def task_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    """The most rows of one key that a task should get: as set, or else a partition of Spark's advisory size."""
+    settings = rows.sparkSession.conf
+    if chosen := settings.get(TASK_ROWS_SETTING, None):
+        return int(chosen)
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", settings.get(TASK_BYTES_SETTING).strip().lower()).groups()
+    return max(int(number) * 1024 ** " kmgtp".index(unit) // ROW_BYTES_IN_MEMORY, 1)
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate, which costs no job, is within one task's share."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= task_rows(rows) * ROW_BYTES
+    return int(str(estimate)) <= task_rows(rows) * ROW_BYTES_ON_DISK
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where every partition of a join's smaller side turns out this small, hash it instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A micro-batch has more stages than the default cache holds, and would compile each of them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Spark drops a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes planning several times slower.

@@ -1,8 +1,4 @@
-"""SQLite database files as a source and a sink, opened by the executors without any server.
-
-Files on a file system that all executors mount are read in place, a large one by several tasks at
-once. SQLite cannot seek in object storage, so there each task loads its file into memory.
-"""
+"""SQLite database files as a source and a sink, opened by the executors without any server."""
 
 from __future__ import annotations
 
@@ -11,11 +7,8 @@ from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
 from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +19,7 @@ from touchcredit.tables import SchemaError, Table, require_columns
 FILE_PATTERN = "*.{db,sqlite,sqlite3}"
 BYTES_PER_TASK = 64 * 1024 * 1024
 ROWS_PER_FETCH = 20_000
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 SQLITE_TYPES = {"string": "TEXT", "int": "INTEGER", "bigint": "INTEGER", "double": "REAL"}
@@ -35,32 +28,41 @@ CONTENTS_SCHEMA = "path string, length bigint, name string, columns array<string
 
 
 def read_databases(
-    spark: SparkSession, path: str, *tables: Table, bytes_per_task: int = BYTES_PER_TASK
+    spark: SparkSession, path: str, *tables: Table, in_place: bool | None = None, bytes_per_task: int = BYTES_PER_TASK
 ) -> list[DataFrame]:
     """Read tables from one database file or a folder of them, binding columns by name.
 
     A table's rows may be spread over the files in any way. It is an error if no file has the table,
     or if one has it without a declared column.
+
+    Files on a mounted file system are read `in_place`, a large one by several tasks at once. SQLite
+    cannot seek in other storage, so there Spark hands each file, of up to 2 GB, whole to one task.
     """
+    if in_place is None:
+        in_place = FileSystem(spark, path).absolute(path).startswith("file:")
     files = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(path)
-    names = [table.name for table in tables]
-    contents = checkpoint(files.select("path", "length").mapInArrow(partial(_inspect, names), CONTENTS_SCHEMA))
-    splittable = "low IS NOT NULL AND startswith(path, 'file:')"
-    contents = contents.withColumn("parts", F.expr(f"IF({splittable}, ceil(length / {bytes_per_task}), 1)"))
+    files = files.select("path", "length", *([] if in_place else ["content"]))
+    contents = checkpoint(files.mapInArrow(partial(_inspect, [table.name for table in tables]), CONTENTS_SCHEMA))
+    contents = contents.withColumn("parts", F.expr(f"IF(low IS NULL, 1, ceil(length / {bytes_per_task}))"))
     layouts = contents.groupBy("name", "columns").agg(F.min("path").alias("example"), F.sum("parts").alias("parts"))
     layouts = layouts.collect()
 
-    frames = []
-    for table in tables:
+    def read(table: Table) -> DataFrame:
         found = [layout for layout in layouts if layout.name == table.name]
         if not found:
             raise SchemaError(f"no database file at {path} has table {table.name}")
         for layout in found:
             require_columns(layout.columns, table.columns, f"{table.name} in {layout.example}")
-        parts = contents.where(F.col("name") == table.name).selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        parts = parts.repartition(sum(layout.parts for layout in found))
-        frames.append(parts.mapInArrow(partial(_read_parts, table), table.schema))
-    return frames
+        parts = files
+        if in_place:
+            parts = (
+                contents.where(F.col("name") == table.name)
+                .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+                .repartition(sum(layout.parts for layout in found))
+            )
+        return parts.mapInArrow(partial(_read_parts, table), table.schema)
+
+    return [read(table) for table in tables]
 
 
 def write_databases(rows: DataFrame, table: Table, folder: str, rows_per_file: int = ROWS_PER_FILE) -> int:
@@ -68,36 +70,30 @@ def write_databases(rows: DataFrame, table: Table, folder: str, rows_per_file: i
     files = FileSystem(rows.sparkSession, folder)
     if any(name.startswith(f"{table.name}-") for name in files.names(folder)):
         raise FileExistsError(f"{folder} already holds files of {table.name}")
-    write = partial(_write_partition, table, files.absolute(folder), rows_per_file)
-    return rows.select(*table.columns).mapInArrow(write, "name string").count()
-
+    databases = rows.select(*table.columns).mapInArrow(partial(_fill_databases, table, rows_per_file), "content binary")
 
-def connect(location: str) -> sqlite3.Connection:
-    """Open a database file in a way that cannot change it."""
-    filesystem, path = _resolve(location)
-    if isinstance(filesystem, fs.LocalFileSystem):
-        return sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
-    database = sqlite3.connect(":memory:")
-    with filesystem.open_input_stream(path) as stream:
-        database.deserialize(stream.readall())
-    return database
+    # Spark has no writer of binary files, but its text writer stores any bytes, on any file system and
+    # exactly once. SQLite ignores the line end that it adds.
+    with files.temporary_folder(folder) as staging:
+        databases.selectExpr("CAST(content AS STRING)").write.option("maxRecordsPerFile", 1).text(f"{staging}/files")
+        written = [name for name in files.names(f"{staging}/files") if name.startswith("part-")]
+        for number, name in enumerate(written):
+            files.rename(f"{staging}/files/{name}", f"{folder}/{table.name}-{number:05d}.db")
+    return len(written)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes its paths like URIs, but without escapes."""
-    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+def _opened(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqlite3.Connection]]:
+    """Each row with the database that it holds or names, opened in a way that cannot change the file."""
+    for file in (file for chunk in chunks for file in chunk.to_pylist()):
+        uri = ":memory:" if "content" in file else f"{quote(file['path'], safe=':/')}?mode=ro"
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            if "content" in file:
+                database.deserialize(file.pop("content"))
+            yield file, database
 
 
-def _inspect(names: list[str], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The columns and the range of row ids of each wanted table in each file."""
-    for file in (file for chunk in chunks for file in chunk.to_pylist()):
-        with closing(connect(file["path"])) as database:
-            for name in names:
-                described = database.execute("SELECT lower(name) FROM pragma_table_info(?)", [name])
-                if columns := [column for (column,) in described]:
-                    low, high = (pa.scalar(bound, pa.int64()) for bound in _row_id_range(database, name))
-                    entry = {**file, "name": name, "columns": columns, "low": low, "high": high}
-                    yield pa.RecordBatch.from_pylist([entry])
+def _columns_of(database: sqlite3.Connection, name: str) -> list[str]:
+    return [column for (column,) in database.execute("SELECT lower(name) FROM pragma_table_info(?)", [name])]
 
 
 def _row_id_range(database: sqlite3.Connection, name: str) -> tuple[int | None, int | None]:
@@ -109,36 +105,31 @@ def _row_id_range(database: sqlite3.Connection, name: str) -> tuple[int | None,
         return None, None
 
 
+def _inspect(names: list[str], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns and the range of row ids of each wanted table in each file."""
+    for file, database in _opened(chunks):
+        for name in names:
+            if columns := _columns_of(database, name):
+                low, high = (pa.scalar(bound, pa.int64()) for bound in _row_id_range(database, name))
+                yield pa.RecordBatch.from_pylist([{**file, "name": name, "columns": columns, "low": low, "high": high}])
+
+
 def _read_parts(table: Table, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row_type = pa.struct({name: ARROW_TYPES[sql_type] for name, sql_type in table.types.items()})
-    for part in (part for chunk in chunks for part in chunk.to_pylist()):
+    for file, database in _opened(chunks):
+        if not _columns_of(database, table.name):
+            continue
         query = f"SELECT {', '.join(f'`{name}`' for name in table.columns)} FROM `{table.name}`"
-        if part["parts"] > 1:
-            span = part["high"] - part["low"] + 1
-            start, stop = (part["low"] + span * edge // part["parts"] for edge in (part["part"], part["part"] + 1))
+        if file.get("parts", 1) > 1:
+            span = file["high"] - file["low"] + 1
+            start, stop = (file["low"] + span * edge // file["parts"] for edge in (file["part"], file["part"] + 1))
             query += f" WHERE rowid BETWEEN {start} AND {stop - 1}"
-        with closing(connect(part["path"])) as database:
-            cursor = database.execute(query)
-            while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-
-def _write_partition(
-    table: Table, location: str, rows_per_file: int, chunks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Files are named after their partition, so a task that is run again replaces its own."""
-    filesystem, folder = _resolve(location)
-    filesystem.create_dir(folder)
-    for number, content in enumerate(_fill_databases(table, rows_per_file, chunks)):
-        name = f"{table.name}-{TaskContext.get().partitionId():05d}-{number:03d}.db"
-        draft = f"{folder}/_{uuid4().hex}.draft"
-        with filesystem.open_output_stream(draft) as stream:
-            stream.write(content)
-        filesystem.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"name": [name]})
-
-
-def _fill_databases(table: Table, rows_per_file: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        cursor = database.execute(query)
+        while rows := cursor.fetchmany(ROWS_PER_FETCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+
+def _fill_databases(table: Table, rows_per_file: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of one database after another; at least one, so that an empty table exists too."""
     columns = ", ".join(f"`{name}` {SQLITE_TYPES[sql_type]}" for name, sql_type in table.types.items())
     insert = f"INSERT INTO `{table.name}` VALUES ({', '.join('?' * len(table.types))})"
@@ -150,6 +141,6 @@ def _fill_databases(table: Table, rows_per_file: int, chunks: Iterator[pa.Record
                 database.executemany(insert, zip(*chunk.to_pydict().values()))
                 chunk = next(chunks, None)
             database.commit()
-            yield database.serialize()
+            yield pa.record_batch({"content": [database.serialize()]})
         if chunk is None:
             return

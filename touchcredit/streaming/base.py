@@ -79,6 +79,10 @@ class TableStreamJob(StreamJob):
         return merged.writeStream.foreachBatch(self.commit_batch)
 
     def commit_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        deliveries = {log: batch.where(F.col("log") == log.name).select(*log.columns) for log in self.logs}
-        with self.store.commit() as commit:
-            self.apply(commit, deliveries)
+        batch.persist()
+        try:
+            deliveries = {log: batch.where(F.col("log") == log.name).select(*log.columns) for log in self.logs}
+            with self.store.commit() as commit:
+                self.apply(commit, deliveries)
+        finally:
+            batch.unpersist()

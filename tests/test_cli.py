@@ -68,6 +68,11 @@ def test_the_stages_as_commands_of_their_own(spark, command, store, tmp_path):
     assert spark.read.json(f"{tmp_path}/answers").count() == 2
     assert store.snapshot().notes == {"daily.setup": "monday"}
 
+    (tmp_path / "results.json").write_text(f"[{answer(('c2', 's9', 0.25), ('c2', 's9', 0.5))}]")
+    command("restore", "--source", tmp_path / "answers")
+    command("restore", "--source", tmp_path / "results.json", "--layout", "arrays")
+    assert_same_rows(store.read(CREDIT), [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s9", 0.5)])
+
 
 def test_a_stream_catches_up_with_its_inbox(command, store, tmp_path):
     for number in (1, 2):

@@ -8,16 +8,15 @@ import urllib.request
 
 import pytest
 
-from tests.builders import SHOP, answer, frame, response
+from tests.builders import SHOP, answer, frame, order, response, session
 from tests.comparison import assert_same_rows, sql_rows
 from touchcredit.operators.journeys import touches
 from touchcredit.operators.phases import DEFAULT_RULES, Direction, Rule
-from touchcredit.operators.requests import decode_rules, encode_rules
+from touchcredit.operators.requests import decode_rules, encode_requests, encode_rules
 from touchcredit.operators.responses import decode_responses
 from touchcredit.operators.scorers import HttpScorer, ScoringRequest, ScoringService, last_touch_scorer
 from touchcredit.plans.scoring import credit_from_answers, score_touches
-from touchcredit.queries.catalog import sql_statement
-from touchcredit.queries.scoring import encode_requests
+from touchcredit.queries.catalog import QUERIES, sql_statement
 from touchcredit.sources.archive import read_answer_lines
 from touchcredit.tables import CONVERSIONS, CREDIT, RESPONSES, SESSIONS
 
@@ -45,13 +44,28 @@ def test_request_bodies_hold_all_records_in_order_and_the_rules(spark, awkward):
     parameter = {phase: dict(zip(fields, rule)) for phase, rule in rules.items()}
     batches = [records[start : start + 200] for start in range(0, len(records), 200)]
 
-    requests = sorted(encode_requests(spark, awkward).collect())
+    requests = sorted(QUERIES["encode_requests"](spark, awkward).collect())
     assert len(requests) == len(batches) > 2
     for batch_id, (request, batch) in enumerate(zip(requests, batches), 1):
         assert request[:4] == (batch_id, len(batch), batch[0]["session_id"], batch[-1]["session_id"])
         assert json.loads(request.body) == {"customer_journeys": batch, "redistribution_parameter": parameter}
 
 
+@pytest.mark.parametrize(
+    ("whole_journeys", "expected"), [(False, ["aAb", "bBc", "ccC", "D"]), (True, ["aAbbB", "c", "ccC", "D"])]
+)
+def test_batches_split_journeys_or_keep_the_short_ones_whole(spark, whole_journeys, expected):
+    """A letter is one record of that journey, and a capital its converting touch."""
+    sessions = frame(spark, SESSIONS, [session(f"s{number}", user) for number, user in enumerate("aabbbccccd")])
+    all_touches = touches(sessions, frame(spark, CONVERSIONS, [order(user, user) for user in "abcd"]))
+
+    def letter(record):
+        return record["conversion_id"].upper() if record["conversion"] else record["conversion_id"]
+
+    requests = sorted(encode_requests(all_touches, 3, whole_journeys=whole_journeys).collect())
+    assert ["".join(map(letter, json.loads(request.body)["customer_journeys"])) for request in requests] == expected
+
+
 def test_rules_survive_a_round_trip_through_json():
     assert decode_rules(encode_rules(DEFAULT_RULES)) == DEFAULT_RULES
 

@@ -145,6 +145,16 @@ def test_a_crash_before_or_after_the_commit_loses_and_repeats_nothing(store, inb
     assert job.result().collect() == [("Paid", DAY, 1, 1, 0.1)]
 
 
+def test_an_absurd_cost_neither_stops_the_stream_nor_leaves_a_trace(store, inbox, land):
+    sessions = [delivery(1, session("s1")), delivery(2, session("s2"))]
+    costs = [delivery(1, ("s1", 0.1)), delivery(2, ("s2", 1e300))]
+    job = land(ChannelSpend(store, inbox), {SESSION_FEED: sessions, COST_FEED: costs})
+    job.catch_up()
+    assert job.result().first().cost == 1e300
+    land(job, {COST_FEED: [delivery(3, ("s2", 0.2))]}).catch_up()
+    assert job.result().first().cost == 0.3
+
+
 def test_deliveries_that_are_not_on_time_are_kept_with_their_reason(store, inbox, land):
     arrivals = [datetime(2024, 1, 2, 10), datetime(2024, 1, 2, 10, 0, 0, 1), datetime(2024, 1, 1, 9, 59, 59)]
     deliveries = [delivery(number, session(f"s{number}"), arrived_at) for number, arrived_at in enumerate(arrivals)]

@@ -20,15 +20,17 @@ from touchcredit.plans.daily import STAGES, DailyRun
 from touchcredit.plans.journeys import log_journey_stats, validated_journeys
 from touchcredit.plans.merges import merge_feeds
 from touchcredit.plans.reporting import export_report, update_report
-from touchcredit.plans.scoring import score_journeys
+from touchcredit.plans.scoring import restore_answer_lines, restore_response_arrays, score_journeys
 from touchcredit.plans.setup import load_databases, load_files, set_up
 from touchcredit.queries.catalog import QUERIES
 from touchcredit.session import get_session
+from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import READ_OPTIONS, read_files
 from touchcredit.sources.sqlite import write_databases
 from touchcredit.sources.store import Store
 from touchcredit.streaming.attribution import IncrementalAttribution, ReportRefresh
 from touchcredit.streaming.audiences import OpenJourneys, RecentTouches
+from touchcredit.streaming.replay import replay
 from touchcredit.streaming.traffic import ChannelSpend, HourlyTraffic, SessionIngest
 from touchcredit.tables import CONVERSIONS, FEED_TARGETS, INPUT_TABLES, RESPONSES, SESSIONS, STORED_TABLES
 
@@ -41,6 +43,7 @@ RESPONSE_POLICIES = {
     "keep-newest": credit.upsert_newer_pairs,
     "replace-journey": credit.replace_journeys,
 }
+ARCHIVE_LAYOUTS = {"lines": restore_answer_lines, "arrays": restore_response_arrays}
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -114,6 +117,14 @@ def responses(spark: SparkSession, options: Namespace) -> None:
         RESPONSE_POLICIES[options.on_repeat](commit, read_files(spark, options.source, RESPONSES))
 
 
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Store the credit in an archive of answers, without scoring again."""
+    if not FileSystem(spark, options.source).exists(options.source):
+        raise SystemExit(f"there is no archive at {options.source}")
+    with Store(spark, options.store).commit() as commit:
+        ARCHIVE_LAYOUTS[options.layout](commit, options.source)
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Update the stored report from the stored credit, and export it as CSV."""
     store = Store(spark, options.store)
@@ -131,15 +142,14 @@ def dump(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over the files that land in an inbox."""
-    job = STREAM_JOBS[options.job]
-    if options.cost_mode is not CostMode.ONCE and job is not ReportRefresh:
-        raise SystemExit(f"{job.name} always counts each cost once")
-    settings = {
-        IncrementalAttribution: {"model": _model(options)},
-        ReportRefresh: {"cost_mode": options.cost_mode},
-    }.get(job, {})
-    running = job(Store(spark, options.store), options.source, options.max_files, **settings).start(options.every)
-    running.awaitTermination()
+    job_type = STREAM_JOBS[options.job]
+    if options.cost_mode is not CostMode.ONCE and job_type is not ReportRefresh:
+        raise SystemExit(f"{options.job} always counts each cost once")
+    settings = {IncrementalAttribution: {"model": _model(options)}, ReportRefresh: {"cost_mode": options.cost_mode}}
+    job = job_type(Store(spark, options.store), options.source, options.max_files, **settings.get(job_type, {}))
+    if options.replay:
+        replay(job, options.replay)
+    job.start(options.every).awaitTermination()
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
@@ -169,6 +179,7 @@ def _service(options: Namespace) -> ScoringService:
         api_key=os.environ.get(API_KEY_VARIABLE, ""),
         conv_type_id=options.conv_type_id,
         batch_size=options.batch_size,
+        whole_journeys=options.whole_journeys,
         max_attempts=options.max_attempts,
         retry_delay=options.retry_delay,
         max_parallel=options.max_parallel,
@@ -202,6 +213,7 @@ def _add_scoring(parser: ArgumentParser, *, model: bool, service: bool) -> None:
         group.add_argument("--scorer", required=not model, help="URL of a scoring service, or 'last-touch'")
         group.add_argument("--conv-type-id", default="")
         group.add_argument("--batch-size", type=int, default=ScoringService.batch_size)
+        group.add_argument("--whole-journeys", action="store_true", help="let batches grow rather than split journeys")
         group.add_argument("--max-attempts", type=int, default=ScoringService.max_attempts)
         group.add_argument("--retry-delay", type=float, default=ScoringService.retry_delay, help="in seconds")
         group.add_argument("--timeout", type=float, default=HttpScorer.timeout, help="in seconds")
@@ -244,6 +256,8 @@ def build_parser() -> ArgumentParser:
 
     options = command(responses, store=store, source="Parquet file or folder")
     options.add_argument("--on-repeat", choices=RESPONSE_POLICIES, default="replace-journey")
+    options = command(restore, store=store, source="JSON file or folder")
+    options.add_argument("--layout", choices=ARCHIVE_LAYOUTS, default="lines", help="`score` and `daily` write lines")
     _add_cost_mode(command(report, store=store, output=csv_file))
     command(dump, store=store, output="folder for the SQLite files")
     command(compact, store=store)
@@ -251,6 +265,7 @@ def build_parser() -> ArgumentParser:
     options = command(stream, store=store, source="inbox with one folder of Parquet files per log")
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--every", help="keep running, such as '5 minutes'; by default stop once caught up")
+    options.add_argument("--replay", help="folder of recorded <log>.parquet to land in the inbox first")
     options.add_argument("--max-files", type=int, help="most files of a log per batch")
     _add_cost_mode(options)
     _add_scoring(options, model=True, service=False)

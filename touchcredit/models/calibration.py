@@ -76,7 +76,7 @@ def fit_phase_weights(
         return float(np.sqrt(max(weights @ moments @ weights, 0)))
 
     equal = np.full(len(PHASES), 1 / len(PHASES))
-    best = min([equal, *_face_optima(moments)], key=rmse)
+    best = min([equal, *_face_optima(moments)], key=rmse) if np.isfinite(moments).all() else equal
     return small_frame(sessions.sparkSession, [(touches, *best.tolist(), rmse(best), rmse(equal))], BLEND_SCHEMA)
 
 

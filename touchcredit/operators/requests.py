@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchcredit.operators.journeys import JOURNEY_ORDER, NUMBERING, journeys
 from touchcredit.operators.ordered import OrderedGroups, number_rows, running_total
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
+from touchcredit.operators.skew import salted_join
 from touchcredit.operators.timeline import journey_lengths
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.tables import FLAGS
@@ -47,10 +48,18 @@ def assign_batches(touches: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) ->
 
 
 def encode_requests(
-    touches: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, rules: Mapping[str, Rule] = DEFAULT_RULES
+    touches: DataFrame,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    rules: Mapping[str, Rule] = DEFAULT_RULES,
+    whole_journeys: bool = False,
 ) -> DataFrame:
-    """One row per batch, whose JSON `body` holds its records in order and the redistribution rules."""
+    """One row per batch, whose JSON `body` holds its records in order and the redistribution rules.
+
+    A scorer that gets a journey in two pieces may give each a whole order. With `whole_journeys`, only
+    journeys longer than `batch_size` are split, and a batch can grow to just under twice that size.
+    """
     batched = assign_batches(touches.select("conv_id", *JOURNEY_ORDER, "channel_name", *FLAGS), batch_size)
+    marked = _reunite_journeys(batched, batch_size) if whole_journeys else _mark_journey_ends(batched, batch_size)
     entry = f"struct(record_number, struct({', '.join(RECORD_FIELDS)}) AS record)"
     body = F.concat(
         F.lit('{"customer_journeys": '),
@@ -58,8 +67,7 @@ def encode_requests(
         F.lit(f', "redistribution_parameter": {encode_rules(rules)}}}'),
     )
     return (
-        _mark_journey_ends(batched, batch_size)
-        .groupBy("batch_id")
+        marked.groupBy("batch_id")
         .agg(F.expr(f"sort_array(collect_list({entry})).record AS batch"))
         .withColumn("body", body)
         .selectExpr(
@@ -87,6 +95,18 @@ def _mark_journey_ends(batched: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
+def _reunite_journeys(batched: DataFrame, batch_size: int) -> DataFrame:
+    """Set `converts`, and move each journey that is short enough into the batch in which it starts."""
+    extents = batched.groupBy("conv_id").agg(
+        F.expr("count(*) AS length"), F.expr("min(batch_id) AS first_batch"), F.expr("max(record_number) AS last")
+    )
+    return (
+        salted_join(batched, extents, "conv_id", by="session_id")
+        .withColumn("converts", F.expr("record_number = last"))
+        .withColumn("batch_id", F.expr(f"IF(length <= {batch_size}, first_batch, batch_id)"))
+    )
+
+
 def encode_rules(rules: Mapping[str, Rule]) -> str:
     """The rules as JSON, under the field names of the scoring protocol."""
     return json.dumps(

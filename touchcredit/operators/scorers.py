@@ -77,6 +77,7 @@ class ScoringService:
     api_key: str = field(default="", repr=False)
     conv_type_id: str = ""
     batch_size: int = DEFAULT_BATCH_SIZE
+    whole_journeys: bool = False
     max_attempts: int = 3
     retry_delay: float = 5
     max_parallel: int | None = None

@@ -19,7 +19,7 @@ TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # About what a touch takes while it is being scored, and what a session takes in a file.
 ROW_BYTES_IN_MEMORY = 256
-ROW_BYTES_ON_DISK = 64
+ROW_BYTES_ON_DISK = 32
 SAMPLED_ROWS_PER_TASK = 100
 # Any key beyond the largest thousand has under a thousandth of the rows and is processed whole.
 MAX_HOT_KEYS = 1_000

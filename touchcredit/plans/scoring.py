@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import touches, with_has_journey
 from touchcredit.operators.requests import encode_requests
 from touchcredit.operators.responses import USABLE, credit_elements, newest_per_pair, parse_bodies
 from touchcredit.operators.scorers import ScoringService
 from touchcredit.plans.journeys import validate_journeys
-from touchcredit.sources.archive import write_answer_lines
+from touchcredit.sources.archive import read_answer_lines, read_response_arrays, write_answer_lines
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit
 from touchcredit.tables import CREDIT, FAILED_BATCHES, SESSIONS
@@ -33,7 +34,8 @@ def score_touches(all_touches: DataFrame, service: ScoringService, archive: str
     A batch that is given up is reported and stops no other. If `archive` names a new folder, the raw
     answers are written to it; without any answer it is not created.
     """
-    outcomes = checkpoint(service.send(encode_requests(all_touches, service.batch_size, service.rules)))
+    requests = encode_requests(all_touches, service.batch_size, service.rules, service.whole_journeys)
+    outcomes = checkpoint(service.send(requests))
     tallies = ("count(body)", "count(error)", "min_by(concat('batch ', batch_id, ', ', error), error)")
     answered, given_up, example = outcomes.selectExpr(*tallies).first()
     log.info("%d batches were answered", answered)
@@ -70,3 +72,14 @@ def store_answers(commit: Commit, conversions: DataFrame, answers: DataFrame) ->
         emptied = with_has_journey(conversions, commit.read(SESSIONS)).where("NOT has_journey")
         commit.retract(CREDIT, emptied.select("conv_id"))
     return commit.replace_groups(CREDIT, credit_from_answers(answers), by="conv_id")
+
+
+def restore_answer_lines(commit: Commit, archive: str) -> DataFrame:
+    """Store the credit in the answers that one run archived, replacing each journey whole."""
+    return commit.replace_groups(CREDIT, credit_from_answers(read_answer_lines(commit.spark, archive)), by="conv_id")
+
+
+def restore_response_arrays(commit: Commit, archive: str) -> DataFrame:
+    """The same for files of response arrays. They keep no order but the day, so ties go to the higher value."""
+    pairs = read_response_arrays(commit.spark, archive).groupBy(*CREDIT.key)
+    return commit.replace_groups(CREDIT, pairs.agg(F.expr("max(struct(day, ihc)).ihc AS ihc")), by="conv_id")

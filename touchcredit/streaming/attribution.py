@@ -16,14 +16,14 @@ from touchcredit.functions.metrics import credited_revenue
 from touchcredit.operators.feeds import with_previous
 from touchcredit.operators.journeys import timed_conversions, timed_sessions, with_cost
 from touchcredit.operators.phases import PhaseModel
-from touchcredit.operators.report import AMOUNTS, CostMode, with_conversion, with_revenue
+from touchcredit.operators.report import AMOUNTS, CostMode, with_conversion, with_revenue, with_session
 from touchcredit.operators.skew import salted_join
 from touchcredit.plans.credit import upsert_newer_pairs
 from touchcredit.plans.merges import NEEDS_SCORING, merge_feeds
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import TableStreamJob
-from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, spend_entries, totals_table
+from touchcredit.streaming.totals import Totals, spend_entries
 from touchcredit.tables import (
     CONVERSIONS,
     COSTS,
@@ -36,7 +36,7 @@ from touchcredit.tables import (
     Table,
 )
 
-REPORT_TOTALS = totals_table("report_totals", dict.fromkeys(REPORT.key, "string"), dict.fromkeys(AMOUNTS, EXACT))
+REPORT_TOTALS = Totals("report_totals", dict.fromkeys(REPORT.key, "string"), amounts=AMOUNTS)
 
 
 def move_report(commit: Commit, added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()) -> None:
@@ -44,12 +44,13 @@ def move_report(commit: Commit, added: Sequence[DataFrame], removed: Sequence[Da
 
     Rows from before the stored sessions stay, while a day that has lost its last session goes.
     """
-    tracked = totals = adjust_totals(commit, REPORT_TOTALS, added, removed)
-    if commit.before.has(REPORT_TOTALS):
-        tracked = totals.unionByName(commit.before.read(REPORT_TOTALS))
-    report = as_doubles(totals, REPORT_TOTALS).select(*REPORT.columns)
+    REPORT_TOTALS.adjust(commit, added, removed)
+    report = REPORT_TOTALS.read(commit).select(*REPORT.columns)
     if commit.may_have_rows(REPORT):
-        report = report.unionByName(commit.read(REPORT).join(tracked, list(REPORT.key), "left_anti"))
+        untracked = commit.read(REPORT).join(report, list(REPORT.key), "left_anti")
+        if commit.before.has(REPORT_TOTALS.table):
+            untracked = untracked.join(REPORT_TOTALS.read(commit.before), list(REPORT.key), "left_anti")
+        report = report.unionByName(untracked)
     commit.overwrite(REPORT, report)
 
 
@@ -145,29 +146,25 @@ class ReportRefresh(TableStreamJob):
         credited = upsert_newer_pairs(commit, deliveries[RESPONSES]).select("session_id")
         current = commit.read(CREDIT, among=credited).selectExpr("*", "true AS is_current")
         outdated = commit.before.read(CREDIT, among=credited).selectExpr("*", "false AS is_current")
-        move_report(commit, [self._credit_entries(commit, current.unionByName(outdated), credited)])
+        move_report(commit, [self._credit_entries(commit, checkpoint(current.unionByName(outdated)), credited)])
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
 
     def _credit_entries(self, commit: Commit, credit: DataFrame, session_ids: DataFrame | None = None) -> DataFrame:
-        """Per session, what its current credit rows add to the report beyond what its outdated ones did."""
-        gains = [f"sum(CAST(IF(is_current, {name}, -{name}) AS {EXACT})) AS {name}" for name in ("ihc", "ihc_revenue")]
-        charges = "0"
+        """Entries that add the current credit rows to the report, and cancel the outdated ones."""
+        signed = [f"IF(is_current, {name}, -{name}) AS {name}" for name in ("ihc", "ihc_revenue")]
+        entries = with_revenue(credit, commit.read(CONVERSIONS)).selectExpr(*CREDIT.key, *signed, "0 AS charges")
         if CostMode(self.cost_mode) is CostMode.PER_CREDIT:
-            charges = "greatest(count_if(is_current), 1) - greatest(count_if(NOT is_current), 1)"
-        per_session = (
-            with_revenue(credit, commit.read(CONVERSIONS))
-            .groupBy("session_id")
-            .agg(*map(F.expr, gains), F.expr(f"{charges} AS charges"))
-        )
+            charges = F.expr("greatest(count_if(is_current), 1) - greatest(count_if(NOT is_current), 1) AS charges")
+            entries = entries.unionByName(credit.groupBy("session_id").agg(charges), allowMissingColumns=True)
         sessions = with_cost(*(commit.read(table, among=session_ids) for table in (SESSIONS, COSTS)))
-        return sessions.join(per_session, "session_id").selectExpr(
+        return with_session(entries, sessions).selectExpr(
             "channel_name", "event_date AS date", "coalesce(cost, 0) * charges AS cost", "ihc", "ihc_revenue"
         )
 
 
 def _start_report(commit: Commit, entries: Sequence[DataFrame]) -> None:
-    if commit.has(REPORT_TOTALS):
+    if commit.has(REPORT_TOTALS.table):
         raise RuntimeError(f"another streaming job already keeps the report of the store at {commit.root}")
     move_report(commit, entries)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
@@ -12,39 +13,57 @@ from touchcredit.operators.journeys import with_cost
 from touchcredit.sources.store import Commit, Snapshot
 from touchcredit.tables import COSTS, SESSIONS, Table
 
-# Decimal sums don't depend on their order, so taking an amount back leaves no rounding residue.
 EXACT = "decimal(38, 18)"
+LARGEST_EXACT_AMOUNT = 1e12
 
 
-def totals_table(name: str, keys: Mapping[str, str], amounts: Mapping[str, str]) -> Table:
-    """A table that counts `sessions` and sums `amounts` per key."""
-    return Table(name, {**keys, "sessions": "bigint", **amounts}, key=tuple(keys))
+@dataclass(frozen=True)
+class Totals:
+    """Per key, the number of `sessions`, further `counts`, and sums of fractional `amounts`.
 
-
-def adjust_totals(
-    commit: Commit, totals: Table, added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """Book the `added` entries and take back the `removed`. A key left without sessions loses its row.
-
-    Entries have the table's key columns and any of its other columns.
+    Amounts are summed as decimals, so taking one back leaves no rounding residue. Absurdly large
+    ones would overflow and stop the stream for good, so they are summed apart, in floating point.
     """
-    amounts = {name: sql_type for name, sql_type in totals.types.items() if name not in totals.key}
-
-    def signed(entries: DataFrame, sign: str) -> DataFrame:
-        given = {name: name if name in entries.columns else 0 for name in amounts}
-        values = [f"{sign}CAST({given[name]} AS {sql_type}) AS {name}" for name, sql_type in amounts.items()]
-        return entries.selectExpr(*totals.key, *values)
-
-    bookings = [signed(entries, "+") for entries in added] + [signed(entries, "-") for entries in removed]
-    if commit.may_have_rows(totals):
-        bookings.append(commit.read(totals))
-    balances = reduce(DataFrame.unionByName, bookings).groupBy(*totals.key).agg(*sums(*amounts))
-    return commit.overwrite(totals, balances.where("sessions > 0"))
-
 
-def as_doubles(rows: DataFrame, totals: Table) -> DataFrame:
-    """Stored totals with their exact amounts as ordinary numbers."""
-    return rows.withColumns({name: rows[name].cast("double") for name, kind in totals.types.items() if kind == EXACT})
+    name: str
+    keys: Mapping[str, str]
+    counts: Sequence[str] = ()
+    amounts: Sequence[str] = ()
+
+    @cached_property
+    def table(self) -> Table:
+        types = {**self.keys, **dict.fromkeys(["sessions", *self.counts], "bigint")}
+        for name in self.amounts:
+            types |= {name: EXACT, f"{name}_outliers": "double"}
+        return Table(self.name, types, key=tuple(self.keys))
+
+    def adjust(self, commit: Commit, added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()) -> None:
+        """Book the `added` entries and take back the `removed`. A key left without sessions loses its row.
+
+        Entries have the key columns and any of the others.
+        """
+        bookings = [self._booked(entries, "+") for entries in added]
+        bookings += [self._booked(entries, "-") for entries in removed]
+        if commit.may_have_rows(self.table):
+            bookings.append(commit.read(self.table))
+        summed = sums(*(name for name in self.table.columns if name not in self.keys))
+        balances = reduce(DataFrame.unionByName, bookings).groupBy(*self.keys).agg(*summed)
+        commit.overwrite(self.table, balances.where("sessions > 0"))
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        amounts = [f"CAST({name} AS DOUBLE) + {name}_outliers AS {name}" for name in self.amounts]
+        return tables.read(self.table).selectExpr(*self.keys, "sessions", *self.counts, *amounts)
+
+    def _booked(self, entries: DataFrame, sign: str) -> DataFrame:
+        def signed(name: str) -> str:
+            return f"{sign}{name}" if name in entries.columns else "0"
+
+        values = [f"CAST({signed(name)} AS BIGINT) AS {name}" for name in ("sessions", *self.counts)]
+        for name in self.amounts:
+            fits = f"abs({signed(name)}) <= {LARGEST_EXACT_AMOUNT}D"
+            values.append(f"CAST(IF({fits}, {signed(name)}, 0) AS {EXACT}) AS {name}")
+            values.append(f"IF({fits}, 0D, {signed(name)}) AS {name}_outliers")
+        return entries.selectExpr(*self.keys, *values)
 
 
 def spend_entries(tables: Snapshot, written: Mapping[Table, DataFrame] | None = None) -> DataFrame:
@@ -56,6 +75,6 @@ def spend_entries(tables: Snapshot, written: Mapping[Table, DataFrame] | None =
         "channel_name",
         "event_date AS date",
         "1 AS sessions",
-        "cost IS NOT NULL AS priced_sessions",
+        "IF(cost IS NULL, 0, 1) AS priced_sessions",
         "coalesce(cost, 0) AS cost",
     )

@@ -12,19 +12,17 @@ from touchcredit.operators.journeys import timed_sessions
 from touchcredit.plans.merges import merge_feeds, quarantine
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import TableStreamJob
-from touchcredit.streaming.totals import EXACT, adjust_totals, as_doubles, spend_entries, totals_table
+from touchcredit.streaming.totals import Totals, spend_entries
 from touchcredit.tables import COST_FEED, COSTS, QUARANTINE, SESSION_FEED, SESSIONS, Table
 
 CLEAN_DELIVERIES = Table(
     "clean_session_deliveries", {**SESSION_FEED.types, "session_datetime": "timestamp_ntz"}, key=("delivery_id",)
 )
-SPEND_TOTALS = totals_table(
-    "channel_spend", {"channel_name": "string", "date": "string"}, {"priced_sessions": "bigint", "cost": EXACT}
-)
+SPEND_TOTALS = Totals("channel_spend", {"channel_name": "string", "date": "string"}, ["priced_sessions"], ["cost"])
 
 HOUR_KEY = {"hour_start": "timestamp_ntz", "channel_name": "string"}
 ENGAGEMENT = {"impressions": "impression_interaction", "holders": "holder_engagement", "closers": "closer_engagement"}
-HOURLY_TOTALS = totals_table("hourly_traffic", HOUR_KEY, dict.fromkeys(ENGAGEMENT, "bigint"))
+HOURLY_TOTALS = Totals("hourly_traffic", HOUR_KEY, counts=list(ENGAGEMENT))
 COUNTED_SESSIONS = Table(
     "counted_sessions",
     {
@@ -76,14 +74,14 @@ class ChannelSpend(TableStreamJob):
 
     def prepare(self, commit: Commit) -> None:
         commit.create(SESSIONS, COSTS)
-        adjust_totals(commit, SPEND_TOTALS, [spend_entries(commit)])
+        SPEND_TOTALS.adjust(commit, [spend_entries(commit)])
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         written = merge_feeds(commit, deliveries)
-        adjust_totals(commit, SPEND_TOTALS, [spend_entries(commit, written)], [spend_entries(commit.before, written)])
+        SPEND_TOTALS.adjust(commit, [spend_entries(commit, written)], [spend_entries(commit.before, written)])
 
     def result(self) -> DataFrame:
-        return as_doubles(self.store.read(SPEND_TOTALS), SPEND_TOTALS)
+        return SPEND_TOTALS.read(self.store.snapshot())
 
 
 class HourlyTraffic(TableStreamJob):
@@ -97,7 +95,7 @@ class HourlyTraffic(TableStreamJob):
     logs = (SESSION_FEED,)
 
     def prepare(self, commit: Commit) -> None:
-        commit.create(COUNTED_SESSIONS, HOURLY_TOTALS)
+        commit.create(COUNTED_SESSIONS, HOURLY_TOTALS.table)
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         quarantine(commit, deliveries, Standard.ON_TIME)
@@ -110,10 +108,10 @@ class HourlyTraffic(TableStreamJob):
         )
         counted = commit.upsert(COUNTED_SESSIONS, earlier)
         displaced = commit.before.read(COUNTED_SESSIONS, among=counted.select("session_id"))
-        adjust_totals(commit, HOURLY_TOTALS, [counted], [displaced])
+        HOURLY_TOTALS.adjust(commit, [counted], [displaced])
 
     def result(self) -> DataFrame:
-        return self.store.read(HOURLY_TOTALS)
+        return HOURLY_TOTALS.read(self.store.snapshot())
 
 
 def _first_arrivals(on_time: DataFrame) -> DataFrame:

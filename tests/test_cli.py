@@ -1,4 +1,4 @@
-"""Every command, run in order on one store."""
+"""Every command, run on a small store."""
 
 import json
 import sqlite3
@@ -74,6 +74,11 @@ def test_the_stages_as_commands_of_their_own(spark, command, store, tmp_path):
     assert_same_rows(store.read(CREDIT), [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s9", 0.5)])
 
 
+def test_bad_options_end_with_a_message(command, tmp_path):
+    with pytest.raises(SystemExit, match="error: 'soon' is not a real day"):
+        command("run", "--start-date", "soon", "--output", tmp_path / "report.csv")
+
+
 def test_a_stream_catches_up_with_its_inbox(command, store, tmp_path):
     for number in (1, 2):
         write_rows(tmp_path / f"inbox/session_feed/{number}.parquet", SESSION_FEED, [delivery(number, session("s9"))])
@@ -81,6 +86,12 @@ def test_a_stream_catches_up_with_its_inbox(command, store, tmp_path):
     assert store.read(CLEAN_DELIVERIES).count() == len(store.snapshot().layers[CLEAN_DELIVERIES.name]) == 2
 
 
+def test_a_stream_is_built_from_recorded_logs(command, store, tmp_path):
+    recorded = write_tables(tmp_path / "recorded", {SESSION_FEED: [delivery(1, session("s9"))] * 2})
+    command("stream", "session_ingest", "--source", tmp_path / "inbox", "--replay", recorded)
+    assert store.read(CLEAN_DELIVERIES).count() == 1
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_query_is_shown(source, capsys):
     main(["query", "shapley_channel_credit", "--source", source])

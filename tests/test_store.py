@@ -7,8 +7,9 @@ from pyspark.errors import SparkRuntimeException
 from tests.builders import SHOP, fill, frame, write_tables
 from tests.comparison import assert_same_rows
 from touchcredit.plans.setup import SetupError, describe_tables, load_files, set_up
+from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import small_frame
-from touchcredit.sources.scratch import CHECKPOINT_SETTING, new_folder
+from touchcredit.sources.scratch import CHECKPOINT_SETTING, new_folder, scratch_tables, shared_folder
 from touchcredit.sources.store import Store
 from touchcredit.tables import COSTS, CREDIT, SESSIONS, STORED_TABLES, SchemaError
 
@@ -83,6 +84,14 @@ def test_a_failed_setup_is_reported(spark, tmp_path):
         set_up(Store(spark, str(tmp_path / "occupied")))
 
 
+def test_scratch_tables_last_only_for_their_block(spark):
+    with scratch_tables(spark) as set_aside:
+        rows = set_aside(frame(spark, COSTS, SHOP[COSTS]))
+        assert_same_rows(rows, SHOP[COSTS])
+    files = FileSystem(spark, shared_folder(spark))
+    assert files.exists(shared_folder(spark)) and not any(map(files.exists, rows.inputFiles()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

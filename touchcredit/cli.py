@@ -21,7 +21,7 @@ from touchcredit.plans.journeys import log_journey_stats, validated_journeys
 from touchcredit.plans.merges import merge_feeds
 from touchcredit.plans.reporting import export_report, update_report
 from touchcredit.plans.scoring import restore_answer_lines, restore_response_arrays, score_journeys
-from touchcredit.plans.setup import load_databases, load_files, set_up
+from touchcredit.plans.setup import SetupError, load_databases, load_files, set_up
 from touchcredit.queries.catalog import QUERIES
 from touchcredit.session import get_session
 from touchcredit.sources.files import FileSystem
@@ -120,7 +120,7 @@ def responses(spark: SparkSession, options: Namespace) -> None:
 def restore(spark: SparkSession, options: Namespace) -> None:
     """Store the credit in an archive of answers, without scoring again."""
     if not FileSystem(spark, options.source).exists(options.source):
-        raise SystemExit(f"there is no archive at {options.source}")
+        raise ValueError(f"there is no archive at {options.source}")
     with Store(spark, options.store).commit() as commit:
         ARCHIVE_LAYOUTS[options.layout](commit, options.source)
 
@@ -144,7 +144,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over the files that land in an inbox."""
     job_type = STREAM_JOBS[options.job]
     if options.cost_mode is not CostMode.ONCE and job_type is not ReportRefresh:
-        raise SystemExit(f"{options.job} always counts each cost once")
+        raise ValueError(f"{options.job} always counts each cost once")
     settings = {IncrementalAttribution: {"model": _model(options)}, ReportRefresh: {"cost_mode": options.cost_mode}}
     job = job_type(Store(spark, options.store), options.source, options.max_files, **settings.get(job_type, {}))
     if options.replay:
@@ -280,4 +280,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchcredit").setLevel(logging.INFO)
-    options.action(get_session(), options)
+    try:
+        options.action(get_session(), options)
+    except (ValueError, SetupError) as problem:
+        raise SystemExit(f"error: {problem}") from problem

@@ -16,7 +16,7 @@ from touchcredit.operators.ordered import following
 from touchcredit.operators.skew import MAX_DENSE_CHANNELS
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.inputs import small_frame
-from touchcredit.sources.scratch import checkpoint
+from touchcredit.sources.scratch import checkpoint, scratch_tables
 
 NEGLIGIBLE_CHANCE = 1e-15
 
@@ -72,18 +72,19 @@ def _wins_through_sparse(moves: DataFrame) -> DataFrame:
     """The same for any number of channels, summing the powers of the chain by repeated squaring."""
     channels = moves.groupBy("source").agg(F.sum("count").alias("visits"), sum_or_zero("count", "wins").alias("won"))
     steps = moves.where("target IS NOT NULL").join(channels, "source")
-    power = checkpoint(steps.selectExpr("source", "target", "count / visits AS value"))
     expected_visits = channels.selectExpr("source", "source AS target", "1D AS value")
-    while not power.isEmpty():
-        expected_visits = checkpoint(_add_up(expected_visits.unionByName(_products(expected_visits, power))))
-        power = checkpoint(_add_up(_products(power, power)).where(F.col("value") > NEGLIGIBLE_CHANCE))
-
-    paths_reaching = "sum(IF(source = target, visits / value, 0))"
-    return (
-        expected_visits.join(channels.withColumnRenamed("source", "target"), "target")
-        .groupBy(F.col("source").alias("channel_name"))
-        .agg(F.expr(f"{paths_reaching} * sum(value * won / visits) AS wins"))
-    )
+    with scratch_tables(moves.sparkSession) as set_aside:
+        power = set_aside(steps.selectExpr("source", "target", "count / visits AS value"))
+        while not power.isEmpty():
+            expected_visits = set_aside(_add_up(expected_visits.unionByName(_products(expected_visits, power))))
+            power = set_aside(_add_up(_products(power, power)).where(F.col("value") > NEGLIGIBLE_CHANCE))
+
+        paths_reaching = "sum(IF(source = target, visits / value, 0))"
+        return checkpoint(
+            expected_visits.join(channels.withColumnRenamed("source", "target"), "target")
+            .groupBy(F.col("source").alias("channel_name"))
+            .agg(F.expr(f"{paths_reaching} * sum(value * won / visits) AS wins"))
+        )
 
 
 def _products(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -47,10 +47,9 @@ def iterated_channel_weights(sessions: DataFrame, conversions: DataFrame, iterat
     )
     # Cached in mix order, the cells need neither a shuffle nor a sort in any iteration.
     cells = checkpoint(mixes).selectExpr("mix_id", "journeys", "inline(mix)")
-    partitions = min(
-        1 + cells.count() // MIN_CELLS_PER_TASK, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    )
-    cells = cells.repartition(partitions, "mix_id").sortWithinPartitions("mix_id").persist()
+    most_partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(min(1 + cells.count() // MIN_CELLS_PER_TASK, most_partitions), "mix_id")
+    cells = cells.sortWithinPartitions("mix_id").persist()
     channels = timed_sessions(sessions).groupBy("channel_name").agg(F.count("*").alias("sessions"))
     channels = checkpoint(channels.withColumn("weight", F.lit(1.0)))
     channel_count = channels.count()

@@ -11,12 +11,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchcredit.operators.skew import HotKeys
+from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -115,7 +117,7 @@ class OrderedGroups:
         ordinary: DataFrame | None = None,
         oversized: DataFrame | None = None,
     ) -> OrderedGroups:
-        """Group rows that are already divided. Without keys, `oversized` is one single group."""
+        """Group rows that are already divided into those of ordinary and of oversized groups."""
         sliced = None if oversized is None else checkpoint(_slices(oversized, [*keys, *order]))
         return cls(tuple(keys), tuple(order), ordinary, sliced)
 
@@ -187,12 +189,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     counted = checkpoint(
         _slices(rows, order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
     )
-    # The ids are consecutive within a slice. One row per slice shifts them into place.
-    sizes = counted.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
-    last_number = F.sum("size").over(Span.SO_FAR.frame([], [SLICE]))
-    shifts = sizes.select(SLICE, (last_number - F.col("last_id")).alias("_shift"))
+    # The ids are consecutive within a slice, so one row per shuffle partition shifts them into place.
+    slices = sorted(counted.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last_id")).collect())
+    last_numbers = accumulate(piece.size for piece in slices)
+    shifts = [(piece[SLICE], last_number - piece.last_id) for piece, last_number in zip(slices, last_numbers)]
     return (
-        counted.join(F.broadcast(shifts), SLICE)
+        counted.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{SLICE} int, _shift bigint")), SLICE)
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop(SLICE, "_shift")
     )

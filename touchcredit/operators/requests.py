@@ -137,15 +137,16 @@ def batch_whole_journeys(
     `slices` is the number of batches over which `assign_batches` would spread the journey.
     """
     _check_batch_size(batch_size)
-    lengths = journey_lengths(sessions, conversions).where("touches > 0").select("conv_id", "touches")
-    in_id_order = OrderedGroups.from_parts([], ["conv_id"], oversized=checkpoint(lengths))
+    lengths = journey_lengths(sessions, conversions).where("touches > 0")
+    one_group = checkpoint(lengths.selectExpr("true AS everything", "conv_id", "touches"))
+    in_id_order = OrderedGroups.from_parts(["everything"], ["conv_id"], oversized=one_group)
     return (
         in_id_order.measure(touches_through=running_total("touches"))
         .with_columns(touches_before="touches_through - touches")
         .with_columns(batch_id=f"1 + touches_before DIV {batch_size}")
         .with_columns(slices=f"2 + (touches_through - 1) DIV {batch_size} - batch_id")
         .rows()
-        .drop("touches_through")
+        .drop("everything", "touches_through")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchcredit.functions.times import valid_day, valid_moment
 from touchcredit.operators.journeys import with_cost
+from touchcredit.session import concurrently
 from touchcredit.tables import CLOCKS, CONVERSIONS, SESSIONS, Table
 
 
@@ -15,16 +16,15 @@ def with_typed_time(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({"happened_at": valid_moment(day, time), "day": valid_day(day)})
 
 
-def load_typed_inputs(
-    sessions: DataFrame, conversions: DataFrame, costs: DataFrame, folder: str
-) -> tuple[DataFrame, DataFrame]:
+def load_typed_inputs(sessions: DataFrame, conversions: DataFrame, costs: DataFrame, folder: str) -> list[DataFrame]:
     """Write `sessions`, with their costs, and `conversions` below a new folder, and read both back.
 
     Rows without a valid date are kept under a null `day`, with their original text.
     """
-    return (
-        _write_by_day(with_typed_time(with_cost(sessions, costs), SESSIONS), f"{folder}/sessions"),
-        _write_by_day(with_typed_time(conversions, CONVERSIONS), f"{folder}/conversions"),
+    return concurrently(
+        sessions.sparkSession,
+        lambda: _write_by_day(with_typed_time(with_cost(sessions, costs), SESSIONS), f"{folder}/sessions"),
+        lambda: _write_by_day(with_typed_time(conversions, CONVERSIONS), f"{folder}/conversions"),
     )
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchcredit.sources.files import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,3 +37,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and once, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes rows to a table which lasts for the block, and reads them back.
+
+    Unlike a checkpoint, such a table tells the optimizer its true size, so a small one is broadcast
+    before the other side of a join has been shuffled.
+    """
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+
+        def set_aside(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield set_aside

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators.skew import HotKeys
+from touchcredit.operators.skew import HotKeys, fits_one_task
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import read_files
 from touchcredit.tables import SchemaError, Table, ddl, require_columns
@@ -134,7 +134,7 @@ class Commit(Snapshot):
     def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add those rows whose key is not stored yet."""
         if self.may_have_rows(table):
-            rows = rows.join(self.read(table), list(table.key), "left_anti")
+            rows = rows.join(self._candidates(table, rows), list(table.key), "left_anti")
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ class Commit(Snapshot):
     def upsert_newer(self, table: Table, rows: DataFrame, version: str) -> DataFrame:
         """Upsert the rows whose provenance column `version` is above that of the stored row."""
         if self.may_have_rows(table):
-            stored = self.read(table, provenance=True).where(f"{version} IS NOT NULL")
+            stored = self._candidates(table, rows).where(f"{version} IS NOT NULL")
             rows = _filter_by(rows, stored, table.key, "left_anti", f"other.{version} >= own.{version}")
         return self.upsert(table, rows)
 
@@ -162,6 +162,11 @@ class Commit(Snapshot):
         self.create(table)
         return self._hide(table, keys, place=len(self.layers[table.name]))
 
+    def _candidates(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Stored rows that may share a key with `rows`. Narrowing a large table first spares shuffling it."""
+        is_small = fits_one_task(self._scan(table, self.layers[table.name]))
+        return self.read(table, among=None if is_small else rows.select(*table.key), provenance=True)
+
     def _start_over(self, table: Table, layer: Layer) -> None:
         self.tables[table.name], self.layers[table.name] = table, [layer]
 

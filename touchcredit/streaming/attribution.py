@@ -20,7 +20,7 @@ from touchcredit.operators.report import AMOUNTS, CostMode, with_conversion, wit
 from touchcredit.operators.skew import salted_join
 from touchcredit.plans.credit import upsert_newer_pairs
 from touchcredit.plans.merges import NEEDS_SCORING, merge_feeds
-from touchcredit.sources.scratch import checkpoint
+from touchcredit.sources.scratch import scratch_tables
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import TableStreamJob
 from touchcredit.streaming.totals import Totals, spend_entries
@@ -58,8 +58,9 @@ def move_report(commit: Commit, added: Sequence[DataFrame], removed: Sequence[Da
 class IncrementalAttribution(TableStreamJob):
     """Merges the three feeds, rescores the journeys that they affect, and refreshes the report.
 
-    After every batch, credit and report equal those of a full run that counts each cost once. Credit
-    rows record where in the report they were booked, so they can be taken back without their sessions.
+    It starts by scoring all stored journeys. After every batch, credit and report equal those of a full
+    run that counts each cost once. Credit rows record where in the report they were booked, so they can
+    be taken back without their sessions.
     """
 
     model: PhaseModel = field(default_factory=PhaseModel)
@@ -75,20 +76,21 @@ class IncrementalAttribution(TableStreamJob):
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         written = merge_feeds(commit, deliveries)
-        orders = checkpoint(affected_conversions(commit, written))
-        stale = orders.where("is_stale")
-        commit.retract(CREDIT, stale.select("conv_id"))
-        sessions = checkpoint(commit.read(SESSIONS, among=stale.select("user_id").distinct()))
-        fresh = with_revenue(commit.append(CREDIT, self._score(sessions, stale)), orders)
-
-        stored = with_conversion(commit.before.read(CREDIT, provenance=True), orders)
-        as_booked = stored.withColumn("ihc_revenue", credited_revenue(revenue="previous_revenue"))
-        revalued = stored.where("NOT is_stale").withColumn("ihc_revenue", credited_revenue())
-        move_report(
-            commit,
-            added=[spend_entries(commit, written), fresh, revalued],
-            removed=[spend_entries(commit.before, written), as_booked],
-        )
+        with scratch_tables(commit.spark) as set_aside:
+            orders = set_aside(affected_conversions(commit, written))
+            stale = orders.where("is_stale")
+            commit.retract(CREDIT, stale.select("conv_id"))
+            sessions = set_aside(commit.read(SESSIONS, among=stale.select("user_id").distinct()))
+            fresh = with_revenue(commit.append(CREDIT, self._score(sessions, stale)), orders)
+
+            stored = with_conversion(commit.before.read(CREDIT, provenance=True), orders)
+            as_booked = stored.withColumn("ihc_revenue", credited_revenue(revenue="previous_revenue"))
+            revalued = stored.where("NOT is_stale").withColumn("ihc_revenue", credited_revenue())
+            move_report(
+                commit,
+                added=[spend_entries(commit, written), fresh, revalued],
+                removed=[spend_entries(commit.before, written), as_booked],
+            )
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
@@ -146,7 +148,8 @@ class ReportRefresh(TableStreamJob):
         credited = upsert_newer_pairs(commit, deliveries[RESPONSES]).select("session_id")
         current = commit.read(CREDIT, among=credited).selectExpr("*", "true AS is_current")
         outdated = commit.before.read(CREDIT, among=credited).selectExpr("*", "false AS is_current")
-        move_report(commit, [self._credit_entries(commit, checkpoint(current.unionByName(outdated)), credited)])
+        with scratch_tables(commit.spark) as set_aside:
+            move_report(commit, [self._credit_entries(commit, set_aside(current.unionByName(outdated)), credited)])
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)

@@ -38,7 +38,8 @@ COUNTED_SESSIONS = Table(
 class SessionIngest(TableStreamJob):
     """Lands every session delivery exactly once, in a clean table or in the quarantine.
 
-    Repeats are recognised from the tables, so no watermark limits how far apart they may come.
+    Repeats are recognised from the tables, so no watermark limits how far apart they may come. They
+    keep their first `arrived_at`, which lets a batch skip the files of earlier arrivals.
     """
 
     name = "session_ingest"
@@ -49,7 +50,10 @@ class SessionIngest(TableStreamJob):
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         quarantine(commit, deliveries, Standard.VALID_TIME)
-        commit.insert_new(CLEAN_DELIVERIES, timed_sessions(accepted(deliveries[SESSION_FEED], SESSION_FEED).distinct()))
+        clean = timed_sessions(accepted(deliveries[SESSION_FEED], SESSION_FEED).distinct())
+        since = deliveries[SESSION_FEED].selectExpr("CAST(min(arrived_at) AS STRING)").first()[0]
+        landed = commit.read(CLEAN_DELIVERIES).where(F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz"))
+        commit.append(CLEAN_DELIVERIES, clean.join(landed, "delivery_id", "left_anti"))
 
     def result(self) -> DataFrame:
         tables = self.store.snapshot()

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sum_or_zero
 from touchcredit.operators.ordered import following
-from touchcredit.operators.skew import MAX_DENSE_CHANNELS, collect_per_channel
+from touchcredit.operators.skew import collect_per_channel
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import checkpoint
 
 EFFECT_SCHEMA = "channel_name string, paths bigint, won_paths bigint, odds_ratio double"
+# Up to this many channels, a pass may fetch one summed row for each pair of them.
+MAX_DENSE_CHANNELS = 300
 MAX_PASSES = 500
 # Newton's method squares its error, so a step this small leaves about 1e-10.
 LAST_STEP = 1e-5

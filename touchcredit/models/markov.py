@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sum_or_zero
 from touchcredit.operators.ordered import following
-from touchcredit.operators.skew import MAX_DENSE_CHANNELS
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import checkpoint, scratch_tables
 
+# A chain within both bounds is fetched as counts and inverted as a matrix of at most 32 MB.
+MAX_DENSE_CHANNELS = 2_000
+MAX_DENSE_MOVES = 200_000
 NEGLIGIBLE_CHANCE = 1e-15
 
 
@@ -38,11 +40,13 @@ def markov_removal_effect(
         .groupBy("source", "target", "wins")
         .count()
     )
-    channel_count, won_paths = moves.select(F.count_distinct("source"), sum_or_zero("count", "wins")).first()
+    sizes = moves.select(F.count("*"), F.count_distinct("source"), sum_or_zero("count", "wins"))
+    move_count, channel_count, won_paths = sizes.first()
     if not won_paths:
         return small_frame(moves.sparkSession, [], "channel_name string, removal_effect double, credit double")
 
-    lost = _wins_through_dense(moves) if channel_count <= max_dense_channels else _wins_through_sparse(moves)
+    is_small = channel_count <= max_dense_channels and move_count <= MAX_DENSE_MOVES
+    lost = _wins_through_dense(moves) if is_small else _wins_through_sparse(moves)
     return lost.select(
         "channel_name",
         (F.col("wins") / won_paths).alias("removal_effect"),

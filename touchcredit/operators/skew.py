@@ -28,8 +28,6 @@ MAX_TASKS_PER_KEY = 20_000
 SALTS_PER_TASK = 8
 
 MAX_BROADCAST_ROWS = 100_000
-# Up to this many channels, a model may fetch one summed row per pair of them and solve the matrix.
-MAX_DENSE_CHANNELS = 300
 
 
 def task_rows(rows: DataFrame) -> int:

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.bpe import BytePairCodec
 from touchcredit.llm.exact_dedup import duplicate_groups
+from touchcredit.llm.extraction import extract_main_text
+from touchcredit.llm.jaccard_join import similarity_groups
 from touchcredit.llm.mixing import Recipe, mix
 from touchcredit.llm.neighbours import MultiIndex
+from touchcredit.llm.quality import QualityClassifier
 from touchcredit.llm.secret_scan import BASE_RULES, BlobLedger
+from touchcredit.llm.shingles import Similarity
+from touchcredit.llm.toxicity import ToxicityClassifier
+from touchcredit.llm.training import is_held_out
 from touchcredit.llm.url_filter import judge_urls, rule_table
 from touchcredit.sources.scratch import new_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+GOOD_FROM, TOXIC_FROM = 0.3, 0.5
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
@@ -30,6 +37,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without its host's template and other furniture."""
+    extracted = extract_main_text(read(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_words", "n_marked_words")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of those with its text."""
     groups = duplicate_groups(read(spark, folder, "documents"))
@@ -76,6 +90,36 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by its text and the size class that its record states."""
+    docs = read(spark, folder, "documents")
+    model = QualityClassifier.fit(docs, _training_labels(spark, folder), metadata=["floor(log2(n_chars))"])
+    return _predictions(docs, model.score(), GOOD_FROM)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityClassifier:
+    return ToxicityClassifier.fit(read(spark, folder, "documents"), _training_labels(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return _predictions(read(spark, folder, "documents"), toxicity_model(spark, folder).score(), TOXIC_FROM)
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "labels").where(~is_held_out())
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component and links, where texts link if they share 85% of their four-word shingles."""
+    return similarity_groups(read(spark, folder, "documents"), Similarity(width=4, percent=85))
+
+
 def with_domain(docs: DataFrame) -> DataFrame:
     listed = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAINS.items())
     return docs.withColumn("domain", F.coalesce(*listed, F.lit("web")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 DOMAINS = {"reference": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7", "src8")}
 RECIPE = Recipe(weights={("web",): 5, ("reference",): 3, ("news",): 2, ("*", "en"): 3}, share=0.8, max_epochs=2)
 
+# DuckDB statements over views of the tables that give the same results as the queries of these names.
+EXACT_DUPLICATES_SQL = (files("touchcredit.llm") / "sql" / "exact_duplicates.sql").read_text()
+NEAR_DUPLICATES_SQL = (files("touchcredit.llm") / "sql" / "near_duplicates.sql").read_text()
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")

@@ -6,8 +6,8 @@ shingle by which those prefixes are lengthened (Wang, Li and Feng, "Can We Beat
 
 1. Equal sets are folded into one node, and only prefixes are shuffled to find which shingles are shared.
 2. A node with too few shared prefix shingles has no partner and is done. That is most of a corpus.
-3. The others are dealt into bins, similar ones together. A node visits the bins that hold enough of its
-   prefix, so shingles are joined to bins and never to other documents.
+3. The others are dealt into bins by families of similar ones. A node visits the bins where a heavier family
+   holds enough of its prefix, so shingles are joined to bins and never to other documents.
 4. Tiles of one bin and a bounded number of visitors are verified, and their components are connected.
 
 Texts are split at ASCII white space after lower-casing A-Z, and read whole. One that is null or has no
@@ -76,11 +76,11 @@ def _groups(docs: DataFrame, similarity: Similarity, bin_shingles: int, counters
         signed = texts.mapInArrow(order.sign, f"{texts.drop('text').schema.toDDL()}, {SIGNATURE_SCHEMA}")
         signed = set_aside(signed.withColumn("node", F.monotonically_increasing_id()))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "locator")).alias("first")
-        equal_sets = signed.where("size > 0").groupBy("digest", "size", "family")
+        equal_sets = signed.where("size > 0").groupBy("digest", "size")
         nodes = set_aside(equal_sets.agg(F.min("node").alias("node"), F.count("*").alias("copies"), first))
 
         shared = _shared_prefixes(signed.join(nodes, "node", "left_semi"), similarity)
-        sets = nodes.select("node", "size", "family", "copies", "first.locator")
+        sets = nodes.select("node", "size", "copies", "first.locator")
         candidates = set_aside(choose_matches(sets.join(shared, "node"), similarity))
         tiles = _tiles(candidates, texts, bin_shingles, set_aside).groupBy("tile_bin", "turn")
         found = set_aside(tiles.applyInArrow(lambda members: link_tile(members, order), LINKS_SCHEMA))
@@ -105,14 +105,20 @@ def _spare(similarity: Similarity) -> Column:
 
 
 def _shared_prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `node`, the prefix shingles that `others` have too, and the `level` of matches from which each counts."""
+    """For each `node`, the prefix shingles that `others` have too, and the `level` of matches from which each counts.
+
+    Its `family` is one of the most widely shared. Of crowded ones that is the first, since prefixes end differently.
+    """
     entries = signed.select("node", "size", F.posexplode(F.arrays_zip("prefix", "crowd")).alias("place", "entry"))
     level = F.greatest(F.col("place") + 1 - _spare(similarity), F.lit(1)).cast("int")
     postings = entries.select("node", F.col("entry.prefix").alias("shingle"), level.alias("level"), "entry.crowd")
     # Crowded shingles are known to be shared, so their holders need not meet.
     holders = Window.partitionBy("shingle", F.when(F.col("crowd") > 0, F.col("node")))
     counted = postings.withColumn("others", F.greatest(F.count("*").over(holders) - 1, "crowd")).where("others > 0")
-    return counted.groupBy("node").agg(F.collect_list(F.struct("shingle", "level", "others")).alias("shared"))
+    return counted.groupBy("node").agg(
+        F.expr("collect_list(struct(shingle, level, others)) AS shared"),
+        F.expr("min(struct(-floor(log(4, others)), crowd, -others, shingle)).shingle AS family"),
+    )
 
 
 def choose_matches(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,12 +149,17 @@ def _tiles(
     """The candidates' texts, once for each tile that needs them. A bin receives its visitors in turns."""
     weight = F.col("size") + SET_OVERHEAD
     bins = Bins.plan(candidates, "family", weight, bin_shingles)
-    binned = bins.deal(candidates, F.xxhash64("node"))
-    postings = binned.select("node", "size", "bin", "matches", F.inline("shared"))
-    index = set_aside(postings.groupBy("shingle", F.col("bin").alias("tile_bin")).agg(F.min("level").alias("held_at")))
+    # Of two nodes in different bins the one of lower rank travels, so a large family never calls on a stray.
+    rank = F.floor(F.log2("members")) * bins.count + F.col("bin")
+    families = candidates.groupBy("family").agg(F.count("*").alias("members"))
+    binned = bins.deal(salted_join(candidates, families, "family", by="node"), F.xxhash64("node"))
+    binned = set_aside(binned.withColumn("rank", rank))
+    postings = binned.select("node", "size", "bin", "rank", "matches", F.inline("shared"))
+    holders = postings.groupBy("shingle", F.col("bin").alias("tile_bin"))
+    index = set_aside(holders.agg(F.min("level").alias("held_at"), F.max("rank").alias("top_rank")))
     met = salted_join(postings.where("level <= matches"), index, "shingle", by="node")
-    hits = met.where("tile_bin > bin AND held_at <= matches").groupBy("node", "size", "matches", "tile_bin").count()
-    visits = set_aside(hits.where("count >= matches"))
+    hits = met.where("tile_bin <> bin AND rank < top_rank AND held_at <= matches")
+    visits = set_aside(hits.groupBy("node", "size", "matches", "tile_bin").count().where("count >= matches"))
 
     turns = visits.groupBy("tile_bin").agg(F.ceil(F.sum(weight) / bin_shingles).alias("turns"))
     turns = broadcast_if_small(turns, bins.count)
@@ -157,7 +168,7 @@ def _tiles(
     at_home = homes.select("node", "tile_bin", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
     seats = away.withColumn("is_resident", F.lit(False)).union(at_home.withColumn("is_resident", F.lit(True)))
 
-    wanted = broadcast_if_small(candidates.select("locator", "node", "family", "copies", "matches"), candidates.count())
+    wanted = broadcast_if_small(binned.select("locator", "node", "family", "rank", "copies", "matches"), binned.count())
     members = texts.join(wanted, "locator").drop("doc_id", "locator").dropDuplicates(["node"])
     return members.join(seats, "node").withColumn("is_probe", ~F.col("is_resident") | (F.col("turn") == 0))
 

@@ -22,8 +22,8 @@ def link_tile(members: pa.Table, order: ShingleOrder) -> pa.Table:
     compatible sizes are verified. Links are counted and merged at once, so no pair leaves the task.
     """
     members = members.sort_by("node")
-    nodes, copies, matches, families, is_resident, is_probe = (
-        members[name].to_numpy() for name in ("node", "copies", "matches", "family", "is_resident", "is_probe")
+    nodes, copies, matches, families, ranks, is_resident, is_probe = (
+        members[name].to_numpy() for name in ("node", "copies", "matches", "family", "rank", "is_resident", "is_probe")
     )
     similarity, sets = order.similarity, _Sets(members, order)
     sizes, percent = sets.sizes, similarity.percent
@@ -40,7 +40,7 @@ def link_tile(members: pa.Table, order: ShingleOrder) -> pa.Table:
         near = distinct(postings[ranges(posting_starts[asked], posting_starts[asked + 1] - posting_starts[asked])])
         own, other = sizes[probes, None], sizes[near]
         candidates = (
-            (~is_resident[probes, None] | (probes[:, None] < near))
+            np.where(is_resident[probes, None], probes[:, None] < near, ranks[probes, None] < ranks[near])
             & (100 * np.minimum(own, other) >= percent * np.maximum(own, other))
             & (sets.overlaps(probes, probing, near, indexed) >= matches[probes, None])
         )

@@ -16,7 +16,7 @@ from touchcredit.llm.arrays import Words, as_lists, distinct, offsets_of, text_s
 
 COUNTERS = 1 << 20
 COUNTER_SLICES = 256
-SIGNATURE_SCHEMA = "digest binary, size long, family long, prefix array<long>, crowd array<long>"
+SIGNATURE_SCHEMA = "digest binary, size long, prefix array<long>, crowd array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -72,10 +72,10 @@ class ShingleOrder:
             yield shingles[np.argsort(self.counts[shingles % len(self.counts)], kind="stable")]
 
     def sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace `text` by its set's `digest`, `size`, `family` and longest `prefix`.
+        """Replace `text` by its set's `digest`, `size` and longest `prefix`.
 
-        Similar sets mostly have the same family, their smallest hash. `crowd` estimates the documents with
-        each prefix shingle if its counter stands out, and is 0 for the rest, which are therefore rare.
+        `crowd` estimates the documents with each prefix shingle if its counter stands out, and is 0 for the
+        rest, which are therefore rare.
         """
         similarity, noise = self.similarity, int(self.counts.mean())
         for batch in text_slices(batches):
@@ -87,7 +87,6 @@ class ShingleOrder:
             signatures = {
                 "digest": [xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                 "size": sizes,
-                "family": np.array([shingles.min(initial=np.iinfo(np.int64).max) for shingles in sets]),
                 "prefix": as_lists(prefixes, lengths),
                 "crowd": as_lists(np.where(excess > noise + 64, excess, 0), lengths),
             }

@@ -1,6 +1,7 @@
 """Models against brute force on awkward data, and learned ones against held-out accuracy."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise, permutations
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.builders import SHOP, frame, order, session
+from tests.builders import SHOP, frame, order, session, write_tables
 from tests.comparison import assert_same_rows, journeys_of, sql_rows
 from touchcredit.models import (
     budget,
@@ -37,9 +38,35 @@ def paths_of(folder):
     return [([row.channel_name for row in path], conv_id is not None) for (_, conv_id), path in paths]
 
 
+@pytest.fixture(scope="module")
+def free_text(tmp_path_factory):
+    """Journeys over five common channels and over 1,200 rare labels."""
+    rng, sessions, orders = random.Random(5), [], []
+    for user in range(1500):
+        path = [f"common{rng.randrange(5)}" if rng.random() < 0.4 else f"rare{rng.randrange(1400)}" for _ in range(4)]
+        sessions += [session(f"s{user}-{place}", f"u{user}", channel=name) for place, name in enumerate(path)]
+        orders += [order(f"c{user}", f"u{user}")] * (rng.random() < 0.2 + 0.4 * ("common0" in path))
+    return write_tables(tmp_path_factory.mktemp("free_text"), {SESSIONS: sessions, CONVERSIONS: orders})
+
+
+def test_removal_effects_of_over_a_thousand_labels_equal_solving_the_whole_chain(spark, free_text):
+    paths = paths_of(free_text)
+    channels = sorted({channel for path, _ in paths for channel in path})
+    states = {state: place for place, state in enumerate([None, *channels, True, False])}
+    moves = np.zeros((len(states), len(states)))
+    for path, won in paths:
+        for source, target in pairwise([None, *path, won]):
+            moves[states[source], states[target]] += 1
+    visits = np.linalg.inv(np.eye(len(states)) - moves / np.maximum(moves.sum(axis=1, keepdims=True), 1))
+    effects = visits[0] / np.diag(visits) * visits[:, states[True]] / visits[0, states[True]]
+    result = markov.markov_removal_effect(*read_tables(spark, free_text, SESSIONS, CONVERSIONS), block_channels=350)
+    assert len(channels) > 1200
+    assert_same_rows(result.drop("credit"), zip(channels, effects[1:].tolist()))
+
+
 @pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("max_dense_channels", [100, 0])
-def test_removal_effects_equal_walking_the_chain_without_each_channel(spark, awkward, max_dense_channels):
+@pytest.mark.parametrize("block_channels", [100, 2])
+def test_removal_effects_equal_walking_the_chain_without_each_channel(spark, awkward, block_channels):
     paths, moves = paths_of(awkward), defaultdict(Counter)
     for channels, won in paths:
         for source, target in pairwise([None, *channels, won]):
@@ -55,7 +82,7 @@ def test_removal_effects_equal_walking_the_chain_without_each_channel(spark, awk
 
     effects = {channel: 1 - chance_of_winning({channel}) / chance_of_winning() for channel in moves.keys() - {None}}
     per_effect = sum(won for _, won in paths) / sum(effects.values())
-    result = markov.markov_removal_effect(*read_tables(spark, awkward, SESSIONS, CONVERSIONS), max_dense_channels)
+    result = markov.markov_removal_effect(*read_tables(spark, awkward, SESSIONS, CONVERSIONS), block_channels)
     assert_same_rows(result, [(channel, effect, effect * per_effect) for channel, effect in effects.items()])
 
 
@@ -90,7 +117,7 @@ def test_iterated_weights_equal_a_plain_loop(spark, awkward):
     assert_same_rows(models.iterated_channel_weights(spark, awkward), expected)
 
 
-@pytest.mark.parametrize("data", ["awkward", "small", "large"])
+@pytest.mark.parametrize("data", ["awkward", "small", "large", "free_text"])
 def test_odds_ratios_equal_newtons_method(spark, request, data):
     folder = request.getfixturevalue(data)
     paths = paths_of(folder)
@@ -107,10 +134,9 @@ def test_odds_ratios_equal_newtons_method(spark, request, data):
     assert_same_rows(models.logistic_channel_effects(spark, folder), expected, tolerance=1e-7)
 
 
-def test_the_regression_for_very_many_channels_agrees(spark, awkward):
-    inputs = read_tables(spark, awkward, SESSIONS, CONVERSIONS)
-    dense, sparse = (logistic.logistic_channel_effects(*inputs, max_dense_channels=limit) for limit in (100, 0))
-    assert_same_rows(sparse, dense, tolerance=1e-6)
+def test_a_regression_that_has_not_converged_is_refused(spark, awkward):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.logistic_channel_effects(*read_tables(spark, awkward, SESSIONS, CONVERSIONS), max_passes=1)
 
 
 @pytest.mark.parametrize("weights", [(0.5, 0.2, 0.3), (0.0, 1.0, 0.0)])
@@ -173,6 +199,32 @@ def test_the_budget_moves_until_marginal_returns_are_equal(spark):
     assert sum(row.expected_revenue for row in plan) > sum(row.current_revenue for row in plan)
 
 
+def test_the_budget_of_many_channels_shows_fitted_and_assumed_elasticities(spark):
+    slopes = {f"channel{number}": number / 500 - 1 for number in range(1200)}
+    days = [(name, f"2024-01-{n:02}", float(n), 1.0, n**slope) for name, slope in slopes.items() for n in range(1, 13)]
+    plan = budget.budget_reallocation(frame(spark, REPORT, days), elasticity_range=(0.1, 0.8)).collect()
+    assert_same_rows([row[:3] for row in plan], [(name, fit, min(max(fit, 0.1), 0.8)) for name, fit in slopes.items()])
+    assert sum(row.proposed_spend for row in plan) == pytest.approx(sum(row.current_spend for row in plan), rel=1e-12)
+
+
+def test_the_surrogate_learns_an_effect_for_each_of_over_a_thousand_labels(spark):
+    users = [f"{number}-{repeat}" for number in range(700) for repeat in range(4)]
+    shares = {"strong": 0.9, "weak": 0.1}
+    visits = [(f"{random.Random(user + kind).random()}", user, kind) for user in users for kind in shares]
+    rows = [session(name, user, channel=kind + user[:-2]) for name, user, kind in visits]
+    sessions, conversions = frame(spark, SESSIONS, rows), frame(spark, CONVERSIONS, [order(u, u) for u in users])
+    credit = [(user, name, shares[kind]) for name, user, kind in visits]
+    model = surrogate.fit_surrogate(sessions, conversions, frame(spark, CREDIT, credit))
+    assert_same_rows(surrogate.predict_credit(model, sessions, conversions), credit, tolerance=0.1)
+
+
+def test_a_regular_visitors_sessions_keep_their_own_features(spark):
+    visits = [session(f"s{n}", time=f"{n // 60:02}:{n % 60:02}:00", channel=f"channel{n % 2}") for n in range(600)]
+    featured = propensity.session_features(frame(spark, SESSIONS, visits), frame(spark, CONVERSIONS, []))
+    latest = featured.where("session_id IN ('s598', 's599')").collect()
+    assert sorted(row.channel for row in latest) == ["channel0", "channel1"] and latest[0].slots != latest[1].slots
+
+
 def test_the_surrogate_beats_an_equal_split_on_later_orders(spark, large):
     scored = models.learn_scorer_surrogate(spark, large).toPandas()
     by_journey = scored.groupby("conv_id").predicted_ihc

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.report import on_real_days
-from touchcredit.operators.skew import collect_per_channel
 from touchcredit.sources.scratch import checkpoint
 
 # Planning assumes that more spend brings more revenue, at a falling rate, whatever a noisy fit says.
 ELASTICITY_RANGE = (0.01, 0.95)
+SEARCH_PASSES, STEPS_PER_PASS = 4, 256
 
 
 def spend_response_curves(report: DataFrame, min_days: int = 10) -> DataFrame:
@@ -37,30 +37,35 @@ def spend_response_curves(report: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def budget_reallocation(report: DataFrame, max_shift: float = 0.3) -> DataFrame:
+def budget_reallocation(
+    report: DataFrame, max_shift: float = 0.3, elasticity_range: tuple[float, float] = ELASTICITY_RANGE
+) -> DataFrame:
     """Split the same total spend among the paid channels so that expected revenue is greatest.
 
     Each channel's curve is laid through its present spend and revenue. Curves say little about
     spend far from what was seen, so no channel moves by more than `max_shift` of its spend, and one
     without a curve doesn't move. They show correlation: treat the result as something to test.
+
+    The plan uses `assumed_elasticity`, which is the `fitted_elasticity` held within `elasticity_range`.
     """
     if not 0 <= max_shift < 1:
         raise ValueError(f"max_shift must be at least 0 and below 1, not {max_shift}")
+    if not 0 < elasticity_range[0] <= elasticity_range[1] < 1:
+        raise ValueError(f"elasticity_range must lie strictly between 0 and 1, not {elasticity_range}")
     report = checkpoint(report)
     totals = report.groupBy("channel_name").agg(F.sum("cost").alias("spend"), F.sum("ihc_revenue").alias("revenue"))
-    curves = spend_response_curves(report).selectExpr(
-        "channel_name", "least(greatest(elasticity, {}D), {}D) AS elasticity".format(*ELASTICITY_RANGE)
-    )
+    assumed = "least(greatest(elasticity, {}D), {}D) AS elasticity".format(*elasticity_range)
+    curves = spend_response_curves(report).selectExpr("channel_name", "elasticity AS fitted_elasticity", assumed)
     channels = totals.where("spend > 0").join(curves, "channel_name", "left")
-    channels = channels.withColumn("log_return", F.expr("ln(elasticity * revenue / spend)"))
+    channels = checkpoint(channels.withColumn("log_return", F.expr("ln(elasticity * revenue / spend)")))
 
     bounds = (math.log(1 - max_shift), math.log(1 + max_shift))
-    movable = collect_per_channel(channels.select("spend", "log_return", "elasticity").dropna())
-    level = _common_log_return(*np.transpose(movable), bounds) if movable else 0.0
-    shift = "least(greatest((log_return - {}D) / (1 - elasticity), {}D), {}D)".format(level, *bounds)
-    return channels.withColumn("factor", F.expr(f"IF(log_return IS NULL, 1, exp({shift}))")).selectExpr(
+    level = _common_log_return(channels.where("log_return IS NOT NULL"), bounds)
+    factor = F.when(F.isnull("log_return"), 1).otherwise(_spend_factor(F.lit(level), bounds))
+    return channels.withColumn("factor", factor).selectExpr(
         "channel_name",
-        "elasticity",
+        "fitted_elasticity",
+        "elasticity AS assumed_elasticity",
         "spend AS current_spend",
         "spend * factor AS proposed_spend",
         "revenue AS current_revenue",
@@ -69,13 +74,25 @@ def budget_reallocation(report: DataFrame, max_shift: float = 0.3) -> DataFrame:
     )
 
 
-def _common_log_return(
-    spend: np.ndarray, log_return: np.ndarray, elasticity: np.ndarray, bounds: tuple[float, float]
-) -> float:
-    """Bisect for the log of the marginal return that channels not held by a bound share at the optimum."""
-    low, high = log_return.min() - bounds[1], log_return.max() - bounds[0]
-    for _ in range(100):
-        level = (low + high) / 2
-        factors = np.exp(np.clip((log_return - level) / (1 - elasticity), *bounds))
-        low, high = (level, high) if spend @ factors > spend.sum() else (low, level)
-    return float(level)
+def _spend_factor(level: Column, bounds: tuple[float, float]) -> Column:
+    """The multiple of its spend at which a channel's marginal return has this log, as far as the bounds allow."""
+    shift = (F.col("log_return") - level) / (1 - F.col("elasticity"))
+    return F.exp(F.least(F.greatest(shift, F.lit(bounds[0])), F.lit(bounds[1])))
+
+
+def _common_log_return(movable: DataFrame, bounds: tuple[float, float]) -> float:
+    """The log of the marginal return that channels not held by a bound share at the optimum.
+
+    Each pass sums the savings at evenly spaced levels and narrows in on where they pass zero.
+    """
+    low, high = movable.select(F.min("log_return"), F.max("log_return")).first()
+    if low is None:
+        return 0.0
+    tried = movable.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS_PER_PASS))))
+    for _ in range(SEARCH_PASSES):
+        levels, width = np.linspace(low, high, STEPS_PER_PASS + 1, retstep=True)
+        saved = F.sum(F.col("spend") * (1 - _spend_factor(low + F.col("step") * float(width), bounds)))
+        savings = [saving for _, saving in sorted(tried.groupBy("step").agg(saved).collect())]
+        above = int(np.clip(np.searchsorted(savings, 0), 1, STEPS_PER_PASS))
+        low, high = levels[above - 1 : above + 1].tolist()
+    return float(np.interp(0, savings, levels))

@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sum_or_zero
-from touchcredit.operators.ordered import following
-from touchcredit.operators.skew import collect_per_channel
+from touchcredit.models.regression import MAX_PASSES, fit_logistic
+from touchcredit.operators.ordered import following, number_rows
+from touchcredit.operators.skew import broadcast_if_small
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import checkpoint
 
 EFFECT_SCHEMA = "channel_name string, paths bigint, won_paths bigint, odds_ratio double"
-# Up to this many channels, a pass may fetch one summed row for each pair of them.
-MAX_DENSE_CHANNELS = 300
-MAX_PASSES = 500
-# Newton's method squares its error, so a step this small leaves about 1e-10.
-LAST_STEP = 1e-5
 
 
 def logistic_channel_effects(
-    sessions: DataFrame, conversions: DataFrame, penalty: float = 1.0, max_dense_channels: int = MAX_DENSE_CHANNELS
+    sessions: DataFrame, conversions: DataFrame, penalty: float = 1.0, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Odds ratios from a logistic regression over all won and lost paths, with one feature per channel.
 
-    It minimises the summed log loss plus `penalty` times half the squared channel coefficients.
-    Paths with the same channels and outcome are one weighted row, so iterations read little.
+    It minimises the summed log loss plus `penalty` times half the squared channel coefficients, and
+    raises if that doesn't converge. Paths with the same channels and outcome are one weighted row, so
+    passes read little. Labels stay in tables; the application holds only a few numbers for each.
     """
     kinds = checkpoint(
         timeline(sessions, conversions, "channel_name")
@@ -42,67 +36,23 @@ def logistic_channel_effects(
         .agg(F.expr("sort_array(collect_set(channel_name)) AS channels"))
         .groupBy("channels", F.expr("IF(winner IS NULL, 0D, 1D)").alias("label"))
         .agg(F.count("*").alias("paths"))
+        .withColumn("kind", F.monotonically_increasing_id())
     )
-    tallies = [sum_or_zero("paths"), sum_or_zero("paths", "label = 1")]
+    tallies = [sum_or_zero("paths").alias("paths"), sum_or_zero("paths", "label = 1").alias("won_paths")]
     paths, won_paths = kinds.select(*tallies).first()
     if won_paths in (0, paths):
         return small_frame(kinds.sparkSession, [], EFFECT_SCHEMA)
 
     members = kinds.withColumn("channel_name", F.explode("channels"))
-    channels = sorted(collect_per_channel(members.groupBy("channel_name").agg(*tallies)))
-    labels = [channel.channel_name for channel in channels]
-    if len(labels) <= max_dense_channels:
-        coefficients = _fit_by_newton(kinds, labels, penalty)
-    else:
-        coefficients = _fit_by_gradients(kinds, labels, penalty / paths)
-    effects = [(*channel, math.exp(coefficient)) for channel, coefficient in zip(channels, coefficients)]
-    return small_frame(kinds.sparkSession, effects, EFFECT_SCHEMA)
-
-
-def _fit_by_newton(kinds: DataFrame, labels: list[str], penalty: float) -> np.ndarray:
-    """Each pass sums the loss, its gradient and its curvature. A handful reach full precision."""
-    places = F.transform("channels", lambda channel: F.array_position(F.lit(labels), channel).cast("int"))
-    indexed = kinds.withColumn("features", F.array_prepend(places, 0))
-    ridge = np.diag([0.0] + [penalty] * len(labels))
-    coefficients, step, best_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), math.inf
-    for _ in range(MAX_PASSES):
-        trial = coefficients - step
-        loss, gradient, curvature = _log_loss(indexed, trial)
-        loss += trial @ ridge @ trial / 2
-        if loss > best_loss * (1 + 1e-9):
-            step /= 2
-            continue
-        coefficients, best_loss = trial, loss
-        step = np.linalg.solve(curvature + ridge, gradient + ridge @ trial)
-        if np.abs(step).max() < LAST_STEP:
-            return (coefficients - step)[1:]
-    raise ArithmeticError(f"the regression did not converge in {MAX_PASSES} passes")
-
-
-def _log_loss(indexed: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss with its two derivatives. Feature 0, the intercept, is on every path."""
-    listed = ", ".join(f"{value}D" for value in coefficients.tolist())
-    cells = (
-        indexed.selectExpr("*", f"aggregate(features, 0D, (sum, place) -> sum + array({listed})[place]) AS margin")
-        .selectExpr("*", "1 / (1 + exp(-margin)) AS chance", "explode(features) AS i")
-        .selectExpr("*", "explode(features) AS j")
-        .groupBy("i", "j")
-        .agg(
-            F.expr("sum(paths * (log1p(exp(margin)) - label * margin)) AS loss"),
-            F.expr("sum(paths * (chance - label)) AS slope"),
-            F.expr("sum(paths * chance * (1 - chance)) AS bend"),
-        )
-    )
-    sums = np.zeros((3, len(coefficients), len(coefficients)))
-    for i, j, *values in cells.collect():
-        sums[:, i, j] = values
-    return sums[0, 0, 0], sums[1, 0], sums[2]
-
-
-def _fit_by_gradients(kinds: DataFrame, labels: list[str], penalty_per_path: float) -> np.ndarray:
-    """L-BFGS takes many more passes, but needs no matrix of all channels against each other."""
-    encoder = CountVectorizerModel.from_vocabulary(labels, "channels", "features")
-    regression = LogisticRegression(
-        weightCol="paths", regParam=penalty_per_path, standardization=False, tol=1e-15, maxIter=MAX_PASSES
+    counted = members.groupBy("channel_name").agg(*tallies).withColumn("rarity", -F.col("paths"))
+    channels = number_rows(counted, ["rarity", "channel_name"], "feature")
+    count = channels.count()
+    indexed = checkpoint(
+        members.join(broadcast_if_small(channels.select("channel_name", "feature"), count), "channel_name")
+        .groupBy("kind", "label", F.col("paths").alias("weight"))
+        .agg(F.array_prepend(F.collect_list("feature"), 0).alias("features"))
     )
-    return regression.fit(encoder.transform(kinds)).coefficients.toArray()
+    coefficients = fit_logistic(indexed, np.full(count, penalty), won_paths / paths, max_passes=max_passes)
+    odds = pa.table({"feature": np.arange(count + 1), "odds_ratio": np.exp(coefficients)})
+    fitted = channels.join(kinds.sparkSession.createDataFrame(odds), "feature")
+    return fitted.select("channel_name", "paths", "won_paths", "odds_ratio")

@@ -1,30 +1,36 @@
 """Removal effects in a first-order Markov chain of the observed paths.
 
 Removing a channel loses exactly the wins that pass through it: the chance of ever reaching it times
-the chance of winning from it. Both follow from the chain's expected visits between channels, so one
-solution of the chain serves all channels.
+the chance of winning from it. Neither changes if other channels are bypassed, that is, if every move
+into them is replaced by moves to wherever it leads next. So channels are taken in blocks by frequency,
+and for each block the sparse chain is reduced to that block and solved. The commonest block is never
+bypassed, since that would link all channels with each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sum_or_zero
-from touchcredit.operators.ordered import following
+from touchcredit.operators.ordered import following, number_rows
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.inputs import small_frame
-from touchcredit.sources.scratch import checkpoint, scratch_tables
+from touchcredit.sources.scratch import checkpoint
 
-# A chain within both bounds is fetched as counts and inverted as a matrix of at most 32 MB.
-MAX_DENSE_CHANNELS = 2_000
-MAX_DENSE_MOVES = 200_000
-NEGLIGIBLE_CHANCE = 1e-15
+# A task inverts at most two blocks at once, which takes 32 MB.
+BLOCK_CHANNELS = 1_000
+# Channels are states from 1 on. Moves that lose the path are left out.
+WON = 0
 
 
 def markov_removal_effect(
-    sessions: DataFrame, conversions: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS
+    sessions: DataFrame, conversions: DataFrame, block_channels: int = BLOCK_CHANNELS
 ) -> DataFrame:
     """Per channel, the part of all wins that is lost without it, and its share of the won paths.
 
@@ -36,17 +42,27 @@ def markov_removal_effect(
         .measure(next=following("struct(channel_name, is_order)"))
         .rows()
         .where("NOT is_order")
-        .selectExpr("channel_name AS source", "next.channel_name AS target", "next.is_order <=> true AS wins")
-        .groupBy("source", "target", "wins")
+        .selectExpr("channel_name", "next.channel_name AS next_name", "next.is_order <=> true AS wins")
+        .groupBy("channel_name", "next_name", "wins")
         .count()
     )
-    sizes = moves.select(F.count("*"), F.count_distinct("source"), sum_or_zero("count", "wins"))
-    move_count, channel_count, won_paths = sizes.first()
+    channel_count, won_paths = moves.select(F.count_distinct("channel_name"), sum_or_zero("count", "wins")).first()
     if not won_paths:
         return small_frame(moves.sparkSession, [], "channel_name string, removal_effect double, credit double")
 
-    is_small = channel_count <= max_dense_channels and move_count <= MAX_DENSE_MOVES
-    lost = _wins_through_dense(moves) if is_small else _wins_through_sparse(moves)
+    visited = moves.groupBy("channel_name").agg(F.sum("count").alias("visits")).withColumn("rarity", -F.col("visits"))
+    channels = number_rows(visited, ["rarity", "channel_name"], "source")
+    chain = (
+        moves.join(channels, "channel_name")
+        .join(channels.selectExpr("channel_name AS next_name", "source AS target"), "next_name", "left")
+        .selectExpr("source", f"IF(wins, {WON}, target) AS target", "count / visits AS value")
+        .dropna()
+    )
+    blocks = [(first, first + block_channels - 1) for first in range(1, channel_count + 1, block_channels)]
+    solved = reduce(DataFrame.union, _solve_blocks(checkpoint(chain), blocks[1:]))
+    per_visit = solved.groupBy("source").agg(F.min("wins").alias("wins"))
+    answered = channels.join(per_visit, "source", "left")
+    lost = checkpoint(answered.selectExpr("channel_name", "visits * coalesce(wins, 0) AS wins"))
     return lost.select(
         "channel_name",
         (F.col("wins") / won_paths).alias("removal_effect"),
@@ -54,41 +70,45 @@ def markov_removal_effect(
     )
 
 
-def _wins_through_dense(moves: DataFrame) -> DataFrame:
-    """The expected number of won paths that pass through each channel."""
-    counted = moves.collect()
-    index = {channel: place for place, channel in enumerate(sorted({move.source for move in counted}))}
-    flow, visits, wins = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
-    for source, target, is_win, count in counted:
-        visits[index[source]] += count
-        if is_win:
-            wins[index[source]] += count
-        elif target is not None:
-            flow[index[source], index[target]] += count
-
-    expected_visits = np.linalg.inv(np.eye(len(index)) - flow / visits[:, None])
-    paths_reaching = visits / np.diag(expected_visits)
-    through = paths_reaching * (expected_visits @ (wins / visits))
-    return small_frame(moves.sparkSession, list(zip(index, through.tolist())), "channel_name string, wins double")
-
-
-def _wins_through_sparse(moves: DataFrame) -> DataFrame:
-    """The same for any number of channels, summing the powers of the chain by repeated squaring."""
-    channels = moves.groupBy("source").agg(F.sum("count").alias("visits"), sum_or_zero("count", "wins").alias("won"))
-    steps = moves.where("target IS NOT NULL").join(channels, "source")
-    expected_visits = channels.selectExpr("source", "source AS target", "1D AS value")
-    with scratch_tables(moves.sparkSession) as set_aside:
-        power = set_aside(steps.selectExpr("source", "target", "count / visits AS value"))
-        while not power.isEmpty():
-            expected_visits = set_aside(_add_up(expected_visits.unionByName(_products(expected_visits, power))))
-            power = set_aside(_add_up(_products(power, power)).where(F.col("value") > NEGLIGIBLE_CHANCE))
-
-        paths_reaching = "sum(IF(source = target, visits / value, 0))"
-        return checkpoint(
-            expected_visits.join(channels.withColumnRenamed("source", "target"), "target")
-            .groupBy(F.col("source").alias("channel_name"))
-            .agg(F.expr(f"{paths_reaching} * sum(value * won / visits) AS wins"))
-        )
+def _solve_blocks(chain: DataFrame, blocks: list[tuple[int, int]]) -> Iterator[DataFrame]:
+    """Solutions that cover these blocks and the commonest one. Halving lets them share most of the bypassing."""
+    if len(blocks) <= 1:
+        yield chain.groupBy().applyInArrow(_wins_per_visit, "source long, wins double")
+        return
+    halves = blocks[: len(blocks) // 2], blocks[len(blocks) // 2 :]
+    for kept, bypassed in (halves, halves[::-1]):
+        yield from _solve_blocks(reduce(_bypass, reversed(bypassed), chain), kept)
+
+
+def _bypass(chain: DataFrame, block: tuple[int, int]) -> DataFrame:
+    """The chain as it looks to someone who can't see the block's channels."""
+    leaves, enters = F.col("source").between(*block), F.col("target").between(*block)
+    within = chain.where(leaves & enters).groupBy().applyInArrow(_later_visits, "source long, target long, value double")
+    exits = chain.where(leaves & ~enters)
+    onward = _add_up(exits.union(_products(within, exits)))
+    return checkpoint(_add_up(chain.where(~leaves & ~enters).union(_products(chain.where(~leaves & enters), onward))))
+
+
+def _expected_visits(moves: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The states, `WON` first, and how often each is visited from each, counting the start."""
+    sources, targets = moves["source"].to_numpy(), moves["target"].to_numpy()
+    states = np.unique(np.concatenate([[WON], sources, targets]))
+    system = np.eye(len(states))
+    system[np.searchsorted(states, sources), np.searchsorted(states, targets)] -= moves["value"].to_numpy()
+    return states, np.linalg.inv(system)
+
+
+def _later_visits(moves: pa.Table) -> pa.Table:
+    states, visits = _expected_visits(moves)
+    visits -= np.eye(len(states))
+    sources, targets = np.nonzero(visits > 0)
+    return pa.table({"source": states[sources], "target": states[targets], "value": visits[sources, targets]})
+
+
+def _wins_per_visit(moves: pa.Table) -> pa.Table:
+    """The chance of winning from each channel over the visits that a path pays it once there."""
+    states, visits = _expected_visits(moves)
+    return pa.table({"source": states, "wins": visits[:, 0] / np.diag(visits)})
 
 
 def _products(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.times import hours_between, parse_day
+from touchcredit.models.regression import fit_logistic
 from touchcredit.operators.ordered import Span, following, previous, total
 from touchcredit.operators.timeline import timeline
 from touchcredit.sources.scratch import checkpoint
@@ -36,10 +36,14 @@ FEATURES = {
     "since_closer": BAND("since_closer"),
     "since_order": BAND("since_order"),
 }
-# An id with this many visits is a placeholder or a bot. Its sessions say nothing about one person's
-# intent, so they all form one category.
-SHARED_ID = "past.visits >= 500"
-FEATURE_SLOTS = 1 << 14
+# Every feature interacts with being in the top band of earlier visits, because the same behaviour means
+# one thing for a person and another for a placeholder id or a bot. Each side has slots of its own.
+FEATURE_SLOTS = 1 << 16
+SIDE = f"IF(visits = '9', {FEATURE_SLOTS}, 0)"
+SLOTS = [f"{SIDE} + pmod(hash('{name}', {name}), {FEATURE_SLOTS})" for name in FEATURES]
+# The top band's sessions come from few ids and share their orders, so they are far weaker evidence than
+# their number suggests. Its effects, other than its base rate, are held back this many times as hard.
+PENALTY_PER_SESSION, TOP_BAND_CAUTION = 1e-4, 100
 
 
 def session_features(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -62,8 +66,9 @@ def session_features(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             "id AS session_id",
             "to_date(moment) AS day",
             "coalesce(next_order <= moment + INTERVAL 24 HOURS, false) AS converted",
-            *(f"IF({SHARED_ID}, 'shared', CAST({value} AS STRING)) AS {name}" for name, value in FEATURES.items()),
+            *(f"CAST({value} AS STRING) AS {name}" for name, value in FEATURES.items()),
         )
+        .withColumn("slots", F.array(*map(F.expr, SLOTS)))
     )
 
 
@@ -75,13 +80,30 @@ def conversion_propensity(sessions: DataFrame, conversions: DataFrame, first_day
     """
     featured = checkpoint(session_features(sessions, conversions))
     examples = featured.where(F.col("day") < parse_day(first_day) - timedelta(days=1))
-    examples = checkpoint(examples.groupBy(*FEATURES, F.col("converted").cast("double").alias("label")).count())
+    examples = checkpoint(examples.groupBy("slots", F.col("converted").cast("double").alias("label")).count())
     wanted = featured.where(F.col("day") >= parse_day(first_day))
 
-    rate = examples.selectExpr("coalesce(sum(label * count) / sum(count), 0)").first()[0]
+    trained_on, rate = examples.selectExpr("sum(count)", "coalesce(sum(label * count) / sum(count), 0)").first()
     if rate in (0, 1):
         return wanted.select("session_id", "converted", F.lit(rate).alias("probability"))
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS)
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5, maxIter=50).fit(encoder.transform(examples))
-    predicted = model.transform(encoder.transform(wanted))
-    return predicted.select("session_id", "converted", vector_to_array("probability")[1].alias("probability"))
+    uses = examples.selectExpr("count", "posexplode(slots) AS (place, slot)").groupBy("slot")
+    is_band = F.bool_or(F.col("place") == list(FEATURES).index("visits"))
+    used = uses.agg(F.sum("count").alias("sessions"), is_band.alias("is_band")).toArrow()
+    used = used.sort_by([("sessions", "descending"), ("slot", "ascending")])
+    slots, numbers = used["slot"].to_numpy(), np.zeros(2 * FEATURE_SLOTS, np.int32)
+    numbers[slots] = np.arange(1, len(slots) + 1)
+    caution = np.where((slots >= FEATURE_SLOTS) & ~used["is_band"].to_numpy(), TOP_BAND_CAUTION, 1)
+
+    features = F.array_prepend(_look_up(numbers, "int"), 0).alias("features")
+    numbered = checkpoint(examples.select("label", F.col("count").alias("weight"), features))
+    intercept, *effects = fit_logistic(numbered, caution * PENALTY_PER_SESSION * trained_on, rate, 1e-3).tolist()
+    margin = F.aggregate(_look_up(np.array([0, *effects])[numbers], "double"), F.lit(intercept), lambda a, b: a + b)
+    return wanted.select("session_id", "converted", (1 / (1 + F.exp(-margin))).alias("probability"))
+
+
+def _look_up(by_slot: np.ndarray, sql_type: str) -> Column:
+    @F.arrow_udf(f"array<{sql_type}>")
+    def values(slots: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(slots.offsets, by_slot[slots.values.to_numpy()])
+
+    return values("slots")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, PolynomialExpansion, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF, PolynomialExpansion, TargetEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +33,32 @@ TRAITS = {
 }
 # The offset keeps touches without any credit from dominating the fit.
 LABEL = "ln(least(greatest(stored_ihc, 0), 1) * length + 0.01)"
-# Rarer channels, and those never seen in training, share the baseline.
-CHANNELS_WITH_OWN_EFFECT = 1_000
+# Every channel enters twice over: by its mean label, and by two hashed slots that are fitted together
+# with the traits. Hashing bounds the model's size however many labels there are.
+CHANNEL_FEATURES = {
+    "channel_code": "pmod(hash(channel_name), 1048576)",
+    "channel_names": "array(channel_name, concat(channel_name, '*'))",
+}
+CHANNEL_SLOTS = 256
 
 
 def fit_surrogate(sessions: DataFrame, conversions: DataFrame, credit: DataFrame) -> PipelineModel | None:
     """Learn from these conversions' stored credit. None if no journey of several touches has any."""
     labelled = with_stored_credit(_described_touches(sessions, conversions).where("length > 1").rows(), credit)
     # Weighing touches by their equal share gives every journey the same say, however long it is.
-    examples = checkpoint(labelled.selectExpr("channels", *TRAITS, f"{LABEL} AS label", "1 / length AS equal_share"))
+    examples = labelled.selectExpr(*CHANNEL_FEATURES, *TRAITS, f"{LABEL} AS label", "1 / length AS equal_share")
+    examples = checkpoint(examples)
     if examples.isEmpty():
         return None
     stages = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         PolynomialExpansion(degree=2, inputCol="traits", outputCol="terms"),
         VectorSizeHint(inputCol="terms", size=len(TRAITS) * (len(TRAITS) + 3) // 2, handleInvalid="optimistic"),
-        CountVectorizer(inputCol="channels", outputCol="channel", vocabSize=CHANNELS_WITH_OWN_EFFECT),
-        VectorAssembler(inputCols=["terms", "channel"], outputCol="features"),
+        HashingTF(inputCol="channel_names", outputCol="channel_slots", numFeatures=CHANNEL_SLOTS),
+        TargetEncoder(
+            inputCol="channel_code", outputCol="channel_mean", targetType="continuous", smoothing=10, handleInvalid="keep"
+        ),
+        VectorAssembler(inputCols=["terms", "channel_slots", "channel_mean"], outputCol="features"),
         LinearRegression(solver="normal", weightCol="equal_share", regParam=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -84,5 +93,5 @@ def _described_touches(sessions: DataFrame, conversions: DataFrame) -> OrderedGr
         journeys(sessions, conversions, "conv_datetime", "channel_name", *FLAGS)
         .measure(**NUMBERING)
         .with_columns(hours=hours_between("session_datetime", "conv_datetime"))
-        .with_columns(channels="array(channel_name)", **TRAITS)
+        .with_columns(**CHANNEL_FEATURES, **TRAITS)
     )

@@ -64,14 +64,14 @@ def test_the_stages_as_commands_of_their_own(spark, command, store, tmp_path):
     command("journeys", "--output", tmp_path / "journeys")
     command("score", "--scorer", "last-touch", "--batch-size", 2, "--output", tmp_path / "answers")
     command("daily", "monday", "--scorer", "last-touch", "--until", "setup", "--output", tmp_path / "report.csv")
-    assert spark.read.parquet(f"{tmp_path}/journeys").count() == 3
+    assert [row.session_id for row in spark.read.parquet(f"{tmp_path}/journeys").collect()] == ["s1", "s2", "s3"]
     assert spark.read.json(f"{tmp_path}/answers").count() == 2
     assert store.snapshot().notes == {"daily.setup": "monday"}
 
-    (tmp_path / "results.json").write_text(f"[{answer(('c2', 's9', 0.25), ('c2', 's9', 0.5))}]")
+    (tmp_path / "results.json").write_text(f"[{answer(('c2', 's3', 0.25), ('c2', 's3', 0.5), ('c1', 's1', 9))}]")
     command("restore", "--source", tmp_path / "answers")
     command("restore", "--source", tmp_path / "results.json", "--layout", "arrays")
-    assert_same_rows(store.read(CREDIT), [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s9", 0.5)])
+    assert_same_rows(store.read(CREDIT), [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s3", 0.5)])
 
 
 def test_bad_options_end_with_a_message(command, tmp_path):

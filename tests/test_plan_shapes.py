@@ -7,9 +7,10 @@ import pytest
 from touchcredit.functions.times import DateRange
 from touchcredit.operators.journeys import touches
 from touchcredit.operators.phases import PhaseModel
+from touchcredit.operators.report import plus_placed_credit, spend_report
 from touchcredit.queries.catalog import QUERIES
 from touchcredit.sources.inputs import read_tables
-from touchcredit.tables import CONVERSIONS, SESSIONS
+from touchcredit.tables import CONVERSIONS, INPUT_TABLES, SESSIONS
 
 
 @pytest.fixture
@@ -53,6 +54,18 @@ def test_the_report_shuffles_each_input_once(spark, small, plan_of):
     assert "user_id" not in plan
 
 
+def test_fresh_credit_reaches_the_report_without_a_shuffle_of_touches(spark, small, plan_of):
+    sessions, conversions, costs = read_tables(spark, small, *INPUT_TABLES)
+    plan = plan_of(plus_placed_credit(spend_report(sessions, costs), PhaseModel().placed_credit(sessions, conversions)))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert sorted(key for key in keys if key != "channel_name") == ["session_id"] * 2 + ["user_id"] * 2
+
+
+def test_touches_are_shuffled_once_on_their_way_into_requests(spark, small, plan_of):
+    plan = plan_of(QUERIES["encode_requests"](spark, small))
+    assert sorted(re.findall(r" Exchange \w+\((\w+)", plan)) == ["batch_id", "user_id", "user_id"]
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_hot_users_are_salted_in_the_journey_join(spark, awkward, plan_of):
     plan = plan_of(touches(*read_tables(spark, awkward, SESSIONS, CONVERSIONS)))

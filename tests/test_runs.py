@@ -1,6 +1,7 @@
 """Whole runs against a store: what they write, and how they behave when repeated or interrupted."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from tests.comparison import assert_same_rows
 from touchcredit.operators.phases import PhaseModel
 from touchcredit.operators.report import CostMode, channel_report
 from touchcredit.operators.scorers import ScoringService, last_touch_scorer
-from touchcredit.plans import daily
+from touchcredit.plans import daily, scoring
 from touchcredit.plans.attribution import backfill_credit, run_attribution
 from touchcredit.plans.daily import DailyRun
 from touchcredit.plans.reporting import update_report
+from touchcredit.plans.setup import load_files
 from touchcredit.sources.store import Store
 from touchcredit.tables import CONVERSIONS, COSTS, CREDIT, FAILED_BATCHES, INPUT_TABLES, REPORT, SESSIONS
 
@@ -81,7 +83,65 @@ def test_credit_outside_the_range_or_of_failed_batches_stays(store, output):
     fill(store, {**SHOP, CONVERSIONS: [*SHOP[CONVERSIONS], order("later", day="2024-02-01")], CREDIT: stored})
     run_attribution(store, ScoringService(scorer, batch_size=2, retry_delay=0), output, DAY, DAY)
     assert_same_rows(store.read(CREDIT), [*stored, ("c2", "s3", 1.0)])
-    assert store.read(FAILED_BATCHES).collect() == [(1, 2, 3, "ConnectionError: refused")]
+    assert store.read(FAILED_BATCHES).collect() == [(1, 2, 3, "ConnectionError: refused", None)]
+
+
+@pytest.mark.parametrize("job", ["run", "daily", "backfill", "restore"])
+def test_a_journey_with_a_refused_piece_keeps_all_its_stored_credit(store, output, tmp_path, job):
+    def scorer(request):
+        return '{"statusCode": 500}' if request.batch_id == 2 else last_touch_scorer(request)
+
+    service, stored = ScoringService(scorer, batch_size=1), [("c1", "s2", 0.5), ("c1", "gone", 0.5)]
+    fill(store, {**SHOP, CREDIT: stored})
+    if job == "run":
+        run_attribution(store, service, output)
+    elif job == "daily":
+        DailyRun(store, service, output, "monday", retry_delay=0).run(until="credit")
+    elif job == "backfill":
+        backfill_credit(store, service)
+    else:
+        scoring.score_journeys(store.read(SESSIONS), store.read(CONVERSIONS), service, f"{tmp_path}/answers")
+        with store.commit() as commit:
+            scoring.restore_answer_lines(commit, f"{tmp_path}/answers")
+    assert_same_rows(store.read(CREDIT), [*stored, ("c2", "s3", 1.0)])
+    if job != "restore":
+        assert store.read(FAILED_BATCHES).collect() == [(2, 1, 1, "bad_status 500", '{"statusCode": 500}')]
+
+
+def test_a_rerun_in_which_every_fourth_batch_fails_loses_nothing(store, small, output):
+    def scorer(request):
+        return last_touch_scorer(request) if request.batch_id % 4 else None
+
+    load_files(store, small, *INPUT_TABLES)
+    report = run_attribution(store, ScoringService(last_touch_scorer), output).collect()
+    credit = store.read(CREDIT)
+    assert_same_rows(run_attribution(store, ScoringService(scorer, max_attempts=1), output), report)
+    assert_same_rows(store.read(CREDIT), credit)
+    assert store.read(FAILED_BATCHES).count() > 10 and len(store.snapshot().layers[CREDIT.name]) == 1
+
+
+def test_full_runs_leave_one_copy_of_the_credit(store, output):
+    fill(store, {**SHOP, CREDIT: [("retired_order", "s1", 2.0)]})
+    for _ in range(5):
+        report = run_attribution(store, PhaseModel(weights=(0, 0, 1)), output).collect()
+        assert len(store.snapshot().layers[CREDIT.name]) == 1
+    assert_same_rows(store.read(CREDIT), [*LAST_TOUCH_CREDIT, ("retired_order", "s1", 2.0)])
+    assert report == [("Organic", DAY, 10.0, 2.0, 0.0, 5.0, 0.0), *LAST_TOUCH_REPORT[1:]]
+
+
+def test_a_run_stopped_while_scoring_resends_only_what_is_not_archived(store, output, metered, monkeypatch):
+    def save_and_crash(answers, folder):
+        save(answers, folder)
+        raise OSError("the application is lost")
+
+    service, records = metered
+    service, save = replace(service, batch_size=1, batches_per_save=1, max_parallel=1), scoring.append_answer_lines
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(scoring, "append_answer_lines", save_and_crash)
+        run_attribution(fill(store, SHOP), service, output)
+    assert records.value == 1
+    assert run_attribution(store, service, output).collect() == LAST_TOUCH_REPORT
+    assert records.value == 3
 
 
 def test_bad_bounds_are_refused_before_anything_is_written(store, output, tmp_path):

@@ -2,6 +2,7 @@
 
 import io
 import json
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -10,9 +11,8 @@ import pytest
 
 from tests.builders import SHOP, answer, frame, order, response, session
 from tests.comparison import assert_same_rows, sql_rows
-from touchcredit.operators.journeys import touches
 from touchcredit.operators.phases import DEFAULT_RULES, Direction, Rule
-from touchcredit.operators.requests import decode_rules, encode_requests, encode_rules
+from touchcredit.operators.requests import decode_rules, encode_requests, encode_rules, numbered_touches
 from touchcredit.operators.responses import decode_responses
 from touchcredit.operators.scorers import HttpScorer, ScoringRequest, ScoringService, last_touch_scorer
 from touchcredit.plans.scoring import credit_from_answers, score_touches
@@ -27,7 +27,7 @@ URL = "https://scorer.invalid/score"
 
 @pytest.fixture(scope="module")
 def shop_touches(spark):
-    return touches(*(frame(spark, table, SHOP[table]) for table in (SESSIONS, CONVERSIONS)))
+    return numbered_touches(*(frame(spark, table, SHOP[table]) for table in (SESSIONS, CONVERSIONS)))
 
 
 @pytest.mark.usefixtures("tiny_tasks")
@@ -57,7 +57,7 @@ def test_request_bodies_hold_all_records_in_order_and_the_rules(spark, awkward):
 def test_batches_split_journeys_or_keep_the_short_ones_whole(spark, whole_journeys, expected):
     """A letter is one record of that journey, and a capital its converting touch."""
     sessions = frame(spark, SESSIONS, [session(f"s{number}", user) for number, user in enumerate("aabbbccccd")])
-    all_touches = touches(sessions, frame(spark, CONVERSIONS, [order(user, user) for user in "abcd"]))
+    all_touches = numbered_touches(sessions, frame(spark, CONVERSIONS, [order(user, user) for user in "abcd"]))
 
     def letter(record):
         return record["conversion_id"].upper() if record["conversion"] else record["conversion_id"]
@@ -93,8 +93,9 @@ def test_a_failed_batch_is_reported_without_the_key_and_stops_no_other(spark, sh
     service = ScoringService(scorer, KEY, batch_size=2, retry_delay=0, max_parallel=1)
     outcomes = score_touches(shop_touches, service, str(tmp_path / "answers"))
     body = answer(("c2", "s3", 1))
-    assert_same_rows(outcomes, [(1, 2, 3, None, "PermissionError: *** is not welcome"), (2, 1, 1, body, None)])
-    assert read_answer_lines(spark, str(tmp_path / "answers")).collect() == [(2, 1, body)]
+    expected = [(1, 2, 3, None, "PermissionError: *** is not welcome"), (2, 1, 1, body, None)]
+    assert_same_rows(outcomes.select("batch_id", "records", "attempts", "body", "error"), expected)
+    assert [line[:3] for line in read_answer_lines(spark, str(tmp_path / "answers")).collect()] == [(2, 1, body)]
     assert "1 batches were given up" in caplog.text
     assert KEY not in caplog.text + repr(service) + repr(ScoringRequest(1, 1, "", "", KEY))
 
@@ -142,6 +143,26 @@ def test_the_http_scorer_posts_the_body_and_retries_errors(monkeypatch):
     assert posts == [("POST", f"{URL}?conv_type_id=shop+orders", '"é"'.encode(), {"X-api-key": KEY}, 30)] * 3
 
 
+def test_the_reason_for_a_refusal_is_reported_without_the_key(monkeypatch):
+    def urlopen(post, timeout):
+        raise urllib.error.HTTPError(post.full_url, 400, "Bad Request", {}, io.BytesIO(f"{KEY} has expired".encode()))
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    outcome = ScoringService(HttpScorer(URL), KEY, max_attempts=1).answer(1, "{}")
+    assert outcome == (1, None, "ConnectionError: HTTP Error 400: Bad Request: *** has expired")
+
+
+def test_one_task_keeps_several_requests_in_flight(shop_touches):
+    shared = {}
+
+    def scorer(request):
+        shared.setdefault("all_three", threading.Barrier(3)).wait(timeout=20)
+        return last_touch_scorer(request)
+
+    service = ScoringService(scorer, batch_size=1, max_attempts=1, max_parallel=3, threads=3)
+    assert [row.outcome for row in score_touches(shop_touches, service).collect()] == ["usable"] * 3
+
+
 def test_senseless_service_settings_are_refused():
     with pytest.raises(ValueError):
         ScoringService(last_touch_scorer, batch_size=0)
@@ -150,6 +171,9 @@ def test_senseless_service_settings_are_refused():
 
 
 def test_every_kind_of_body_gets_its_outcome(spark):
+    def repeating(body):
+        return '{"meta": {"a": 1, "a": 2}, ' + body[1:]
+
     # These bodies are damaged on purpose.
     cases = [
         (None, "no_answer", None),
@@ -182,6 +206,14 @@ def test_every_kind_of_body_gets_its_outcome(spark):
         (answer(("c", "s", "0.5")), "bad_value", 200),
         (answer(("c", "s", True)), "bad_value", 200),
         (answer(), "usable", 200),
+        (repeating(answer(("c", "s", 1))), "usable", 200),
+        (repeating(answer(("c", "s", "1"))), "bad_value", 200),
+        (repeating('{"value": 7, "statusCode": 200}'), "bad_value", 200),
+        (repeating('{"statusCode": 200, "value": [7]}'), "bad_value", 200),
+        (repeating(answer(status="200")), "bad_status", None),
+        (repeating(answer()) + " trailing", "not_json", None),
+        (repeating("{'statusCode': 200}"), "not_json", None),
+        ('{"statusCode": 200, "value": [], "statusCode": 500}', "bad_status", 500),
         (answer(status=200.0), "usable", 200),
         (answer(("", "s", 1), (7, "s", 1e-30)), "usable", 200),
         ('\n {"note": {"value": 1}, "value": [],\n "statusCode": 200} \n', "usable", 200),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, order, session
 from tests.comparison import assert_same_rows
 from touchcredit.operators import skew
-from touchcredit.operators.journeys import journeys
+from touchcredit.operators.journeys import journeys, touches
 from touchcredit.operators.ordered import (
     SLICE,
     OrderedGroups,
@@ -21,7 +21,8 @@ from touchcredit.operators.ordered import (
     previous,
     total,
 )
-from touchcredit.operators.skew import HotKeys, broadcast_if_small, collect_per_channel, salted_join
+from touchcredit.operators.phases import PhaseModel
+from touchcredit.operators.skew import HotKeys, broadcast_if_small, salted_join
 from touchcredit.sources.inputs import small_frame
 from touchcredit.tables import CONVERSIONS, SESSIONS
 
@@ -42,11 +43,15 @@ def skewed_rows():
     ]
 
 
+def tasks_of(hot):
+    return sorted(row._salts // skew.SALTS_PER_TASK for row in hot.table.collect())
+
+
 def test_hot_keys_get_tasks_by_their_size(spark):
     rows = small_frame(spark, skewed_rows(), SCHEMA)
     hot = HotKeys.find(rows, "key")
-    assert list(hot.tasks.values()) == [10, 8, 3]
-    assert {row.key for row in rows.where(hot.is_hot).collect()} == {"hot", "sparse", None}
+    assert tasks_of(hot) == [3, 8, 10]
+    assert {row.key for row in hot.split(rows)[1].collect()} == {"hot", "sparse", None}
     scattered, _, salt = hot.salt(rows, rows, by="place")
     assert scattered.groupBy("key", *salt).count().agg(F.max("count")).first()[0] <= 30
 
@@ -54,7 +59,7 @@ def test_hot_keys_get_tasks_by_their_size(spark):
 def test_a_sample_finds_a_key_with_a_third_of_the_rows(spark, configure):
     configure({skew.TASK_ROWS_SETTING: "50000"})
     rows = spark.range(1_500_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    (tasks,) = HotKeys.find(rows, "key").tasks.values()
+    (tasks,) = tasks_of(HotKeys.find(rows, "key"))
     assert 9 <= tasks <= 12
 
 
@@ -108,10 +113,38 @@ def test_rows_are_numbered_across_partitions(spark):
     assert_same_rows(numbered, [(name, number) for number, name in enumerate(sorted(names), 1)])
 
 
-def test_sizes_are_checked_before_a_broadcast_or_a_fetch(spark, monkeypatch):
+def test_sizes_are_checked_before_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
     rows = spark.range(4)
     assert broadcast_if_small(rows, 4) is rows
     assert broadcast_if_small(rows, 3) is not rows
-    with pytest.raises(ValueError, match="too many"):
-        collect_per_channel(rows)
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 100_000])
+def test_any_number_of_hot_keys_is_split(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(30_100).selectExpr("id", "IF(id < 30000, id % 1500, id) AS key")
+    hot = HotKeys.find(rows, "key")
+    assert [part.count() for part in hot.split(rows)] == [100, 30_000]
+    assert salted_join(rows, rows.select("key").distinct(), "key", by="id", hot=hot).count() == 30_100
+
+
+def test_a_user_with_moderate_sessions_and_orders_is_split_by_their_touches(spark):
+    """At default settings neither 20,000 sessions nor 200 orders are many, but four million touches are."""
+    fresh = spark.newSession()
+    sessions = frame(fresh, SESSIONS, [session(f"s{number}") for number in range(20_000)])
+    orders = frame(fresh, CONVERSIONS, [order(f"c{number}") for number in range(200)])
+    per_task = [count for _, count in touches(sessions, orders).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000_000 and max(per_task) <= 1_000_000
+
+    ordered = journeys(sessions, orders)
+    assert ordered.whole.isEmpty() and ordered.sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] <= 800_000
+    positions = ordered.measure(position=total("1", Span.SO_FAR)).rows().groupBy("conv_id").agg(F.sum("position"))
+    assert {row[1] for row in positions.collect()} == {20_000 * 20_001 // 2}
+
+
+def test_all_passes_over_sliced_journeys_run_without_a_shuffle_or_sort(spark, capsys):
+    sessions = frame(spark, SESSIONS, [session(f"s{number}") for number in range(100)])
+    PhaseModel().score(sessions, frame(spark, CONVERSIONS, [order("c1")])).sliced.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and " Exchange" not in plan and " Sort " not in plan

@@ -104,6 +104,24 @@ def test_sqlite_files_can_be_handed_to_tasks_whole(spark, tmp_path):
     assert_same_rows(sqlite.read_databases(spark, str(tmp_path), COSTS, in_place=False)[0], SHOP[COSTS])
 
 
+def test_sqlite_files_elsewhere_are_fetched_once_and_oversized_ones_named(spark, tmp_path, configure):
+    sqlite.write_databases(frame(spark, COSTS, SHOP[COSTS]).coalesce(1), COSTS, str(tmp_path))
+    (costs,) = sqlite.read_databases(spark, str(tmp_path), COSTS, in_place=False)
+    configure({sqlite.MAX_FETCH_SETTING: "100"})
+    assert_same_rows(costs, SHOP[COSTS])
+    with pytest.raises(ValueError, match=r"session_costs-00000.db has \d+ bytes"):
+        sqlite.read_databases(spark, str(tmp_path), COSTS, in_place=False)
+
+
+def test_a_column_that_goes_missing_during_a_session_is_named(spark, tmp_path):
+    costs, path = frame(spark, COSTS, SHOP[COSTS]), str(tmp_path / "costs")
+    costs.write.parquet(path)
+    assert read_files(spark, path, COSTS).count() == 3
+    costs.drop("cost").write.parquet(path, mode="overwrite")
+    with pytest.raises(SchemaError, match="cost"):
+        read_files(spark, path, COSTS)
+
+
 def test_a_missing_sqlite_table_or_column_is_named(spark, tmp_path):
     path = make_database(tmp_path / "shop.db", "CREATE TABLE session_costs (session_id text)")
     with pytest.raises(SchemaError, match="has table conversions"):

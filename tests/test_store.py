@@ -1,3 +1,5 @@
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 from tests.builders import SHOP, fill, frame, write_tables
 from tests.comparison import assert_same_rows
 from touchcredit.plans.setup import SetupError, describe_tables, load_files, set_up
+from touchcredit.sources import store as layering
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import small_frame
 from touchcredit.sources.scratch import CHECKPOINT_SETTING, new_folder, scratch_tables, shared_folder
-from touchcredit.sources.store import Store
+from touchcredit.sources.store import PARTITION_BYTES_SETTING, Store
 from touchcredit.tables import COSTS, CREDIT, SESSIONS, STORED_TABLES, SchemaError
 
 
@@ -25,7 +28,7 @@ def test_layers_of_every_kind_add_up_and_compact_to_the_same_rows(spark, store):
         commit.insert_new(CREDIT, again)
 
     expected = [("a", "s3", 2.0, None), ("b", "s1", 1.3, None), ("d", "s1", 3.5, 7)]
-    expected = [(*row, None, None, None) for row in expected]
+    expected = [(*row, None, None, None, None) for row in expected]
     layered = store.read(CREDIT, provenance=True)
     assert store.unused_folders() == []
     store.compact()
@@ -34,6 +37,44 @@ def test_layers_of_every_kind_add_up_and_compact_to_the_same_rows(spark, store):
     assert_same_rows(store.read(CREDIT, provenance=True), expected)
 
 
+@pytest.mark.parametrize("partition_bytes", [500, 10**9])
+def test_many_commits_leave_few_layers_and_the_same_rows(spark, store, configure, monkeypatch, partition_bytes):
+    configure({PARTITION_BYTES_SETTING: str(partition_bytes)})
+    monkeypatch.setattr(layering, "MAX_LAYERS", 6)
+    rng = random.Random(3)
+    expected = {(f"c{number % 6}", f"s{number}"): rng.random() for number in range(2000)}
+    fill(store, {CREDIT: [(*key, ihc) for key, ihc in expected.items()]})
+    for step in range(12):
+        conv_id = f"c{rng.randrange(3)}"
+        changes = {(conv_id, f"s{rng.randrange(12)}"): float(step) for _ in range(4)}
+        rows = frame(spark, CREDIT, [(*key, ihc) for key, ihc in changes.items()]).coalesce(1)
+        with store.commit() as commit:
+            if step % 4 == 1:
+                commit.replace_groups(CREDIT, rows, by="conv_id")
+            elif step % 4 == 3:
+                commit.retract(CREDIT, rows.select("conv_id"))
+                changes = {}
+            else:
+                commit.upsert(CREDIT, rows)
+        expected = {key: ihc for key, ihc in expected.items() if step % 2 == 0 or key[0] != conv_id} | changes
+        assert len(store.snapshot().layers[CREDIT.name]) <= 6
+    assert_same_rows(store.read(CREDIT), [(*key, ihc) for key, ihc in expected.items()])
+
+
+@pytest.mark.parametrize(("column", "value"), [("conv_id", "c3"), ("session_id", "s3")])
+def test_a_small_lookup_reads_only_its_partitions(spark, store, configure, capsys, column, value):
+    configure({PARTITION_BYTES_SETTING: "1000", "spark.sql.maxMetadataStringLength": "1000"})
+    rows = [(f"c{number % 50}", f"s{number}", 0.5) for number in range(2000)]
+    with fill(store, {CREDIT: rows}).commit() as commit:
+        commit.arrange_for_lookups(CREDIT)
+        commit.upsert(CREDIT, frame(spark, CREDIT, [("c3", "s3", 1.0)]))
+    rows[3] = ("c3", "s3", 1.0)
+    found = store.snapshot().read(CREDIT, among=small_frame(spark, [(value,)], f"{column} string"))
+    found.explain()
+    assert re.search(rf"PartitionFilters: \[[^]]*\({column}_bucket#\d+ = \d+\)", capsys.readouterr().out)
+    assert_same_rows(found, [row for row in rows if value in row])
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     fill(store, {COSTS: [("s1", 1.0)], CREDIT: []})
     with pytest.raises(SparkRuntimeException, match="allows no null in ihc"), store.commit() as commit:

@@ -1,5 +1,7 @@
 """Streaming jobs under disorder, corrections and crashes."""
 
+import math
+import random
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -7,7 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import DAY, SHOP, awkward_tables, delivery, fill, order, session, write_rows, write_tables
+from tests.builders import (
+    DAY,
+    SHOP,
+    answer,
+    awkward_tables,
+    delivery,
+    fill,
+    order,
+    response,
+    session,
+    write_rows,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from touchcredit.operators.report import CostMode, channel_report
 from touchcredit.plans.setup import load_files
@@ -23,6 +37,7 @@ from touchcredit.tables import (
     INPUT_TABLES,
     QUARANTINE,
     REPORT,
+    RESPONSES,
     SESSION_FEED,
     SESSIONS,
 )
@@ -63,7 +78,7 @@ def run_out_of_order(job, land):
     return job.result()
 
 
-@pytest.mark.parametrize("job", [SessionIngest, ChannelSpend, HourlyTraffic, OpenJourneys])
+@pytest.mark.parametrize("job", [SessionIngest, ChannelSpend, HourlyTraffic, OpenJourneys, RecentTouches])
 def test_arrival_order_does_not_matter(store, inbox, land, awkward, job):
     assert_matches_sql(run_out_of_order(job(store, inbox), land), awkward, sql_statement(f"stream_{job.name}"))
 
@@ -155,6 +170,37 @@ def test_an_absurd_cost_neither_stops_the_stream_nor_leaves_a_trace(store, inbox
     assert job.result().first().cost == 0.3
 
 
+def test_taking_back_any_amount_restores_the_others(store, inbox, land):
+    absurd = [1e300, math.inf, -math.inf, math.nan, 5e-324, -1.7e308]
+    sessions = [delivery(n, session(f"s{n}", channel=f"channel{n // 2}")) for n in range(2 * len(absurd))]
+    costs = [delivery(n, (f"s{n}", absurd[n // 2] if n % 2 else 2e12)) for n in range(len(sessions))]
+    job = land(ChannelSpend(store, inbox), {SESSION_FEED: sessions, COST_FEED: costs})
+    job.catch_up()
+    totals = [row.cost for row in job.result().orderBy("channel_name").collect()]
+    assert totals == pytest.approx([2e12 + amount for amount in absurd], rel=1e-15, nan_ok=True)
+    land(job, {COST_FEED: [delivery(100 + n, (f"s{n}", 0.2)) for n in range(1, len(sessions), 2)]}).catch_up()
+    assert [row.cost for row in job.result().collect()] == [2e12 + 0.2] * len(absurd)
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "absurd", "correction"),
+    [
+        (IncrementalAttribution, COST_FEED, delivery(1, ("s1", math.inf)), delivery(2, ("s1", 1.0))),
+        (
+            ReportRefresh,
+            RESPONSES,
+            response(1, answer(("c1", "s1", 7)).replace("7", "1e400")),
+            response(2, answer(("c1", "s1", 0.5))),
+        ),
+    ],
+)
+def test_a_report_recovers_from_an_infinite_amount(store, inbox, land, job, log, absurd, correction):
+    job = job(fill(store, SHOP), inbox)
+    for row in (absurd, correction):
+        land(job, {log: [row]}).catch_up()
+        assert_same_rows(job.result(), channel_report(*map(store.read, (*INPUT_TABLES, CREDIT))))
+
+
 def test_deliveries_that_are_not_on_time_are_kept_with_their_reason(store, inbox, land):
     arrivals = [datetime(2024, 1, 2, 10), datetime(2024, 1, 2, 10, 0, 0, 1), datetime(2024, 1, 1, 9, 59, 59)]
     deliveries = [delivery(number, session(f"s{number}"), arrived_at) for number, arrived_at in enumerate(arrivals)]
@@ -164,18 +210,24 @@ def test_deliveries_that_are_not_on_time_are_kept_with_their_reason(store, inbox
     assert_same_rows(store.read(QUARANTINE).select("delivery_id", "reason"), [(1, "late"), (2, "future_dated")])
 
 
-def test_recent_touches_wait_for_a_late_session_and_drop_old_state(store, inbox, land):
-    job = RecentTouches(store, inbox, salts=2, state_partitions=2)
-    land(job, {CONVERSION_FEED: [delivery(1, order("c1"))]}).catch_up()
-    next_month = datetime(2024, 2, 1, 13)
-    second = {
-        SESSION_FEED: [
-            delivery(7, session("s1"), datetime(2024, 1, 2, 10)),
-            delivery(8, session("s2", "u2", day="2024-02-01"), next_month),
-        ],
+def test_recent_touches_wait_for_a_session_whose_file_lands_a_month_late(store, inbox, land):
+    job, next_month = RecentTouches(store, inbox), datetime(2024, 2, 1, 13)
+    first = {
+        SESSION_FEED: [delivery(8, session("s2", "u2", day="2024-02-01"), next_month)],
         CONVERSION_FEED: [delivery(1, order("c1")), delivery(2, order("c2", "u3", day="2024-02-01"), next_month)],
     }
-    query = land(job, second).start()
-    query.awaitTermination()
+    second = {SESSION_FEED: [delivery(7, session("s1"))], CONVERSION_FEED: [delivery(1, order("c1"))]}
+    for files in (first, second):
+        land(job, files).catch_up()
     assert job.result().collect() == [(1, 7, "c1", "s1", "Paid", 2.0)]
-    assert sorted(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == [1, 1, 3]
+
+
+def test_recent_touches_of_shuffled_shop_data_taken_one_file_at_a_time(store, inbox, land, small):
+    job = RecentTouches(store, inbox, max_files_per_batch=1)
+    logs = {log: sql_rows(small, f"SELECT {', '.join(log.columns)} FROM {log.name}") for log in job.logs}
+    for rows in logs.values():
+        random.Random(1).shuffle(rows)
+    for third in range(3):
+        land(job, {log: rows[third::3] for log, rows in logs.items()})
+    job.catch_up()
+    assert_matches_sql(job.result(), small, sql_statement("stream_recent_touches"))

@@ -80,16 +80,16 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def journeys(spark: SparkSession, options: Namespace) -> None:
-    """Log the journeys' statistics, and optionally write the journeys as Parquet."""
+    """Log the journeys' statistics, and optionally write the journeys in order as Parquet."""
     sessions, conversions, costs = map(Store(spark, options.store).snapshot().read, INPUT_TABLES)
     log_journey_stats(sessions, conversions, options.start_date, options.end_date)
     if options.output:
         built = validated_journeys(sessions, conversions, costs, options.start_date, options.end_date)
-        built.write.parquet(options.output)
+        built.orderBy("conv_id", "position").write.parquet(options.output)
 
 
 def score(spark: SparkSession, options: Namespace) -> None:
-    """Send all journeys to a scorer and archive its answers, without storing credit."""
+    """Send all journeys to a scorer and archive its answers, without storing credit. A rerun resumes."""
     tables = Store(spark, options.store).snapshot()
     score_journeys(tables.read(SESSIONS), tables.read(CONVERSIONS), _service(options), options.output)
 
@@ -184,6 +184,8 @@ def _service(options: Namespace) -> ScoringService:
         retry_delay=options.retry_delay,
         max_parallel=options.max_parallel,
         rules=options.rules,
+        threads=options.threads,
+        batches_per_save=options.batches_per_save,
     )
 
 
@@ -218,6 +220,8 @@ def _add_scoring(parser: ArgumentParser, *, model: bool, service: bool) -> None:
         group.add_argument("--retry-delay", type=float, default=ScoringService.retry_delay, help="in seconds")
         group.add_argument("--timeout", type=float, default=HttpScorer.timeout, help="in seconds")
         group.add_argument("--max-parallel", type=int, help="most requests in flight")
+        group.add_argument("--threads", type=int, default=ScoringService.threads, help="requests in flight per task")
+        group.add_argument("--batches-per-save", type=int, default=ScoringService.batches_per_save, help="per task")
 
 
 def build_parser() -> ArgumentParser:
@@ -240,7 +244,7 @@ def build_parser() -> ArgumentParser:
     options = command(journeys, store=store)
     options.add_argument("--output", help="new folder for the journeys")
     _add_dates(options)
-    _add_scoring(command(score, store=store, output="new folder for the answers"), model=False, service=True)
+    _add_scoring(command(score, store=store, output="folder for the answers"), model=False, service=True)
     _add_scoring(command(backfill, store=store), model=True, service=True)
 
     options = command(run, store=store, output=csv_file)

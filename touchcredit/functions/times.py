@@ -41,11 +41,6 @@ def hours_between(earlier: str, later: str) -> Column:
     return seconds_between(earlier, later) / HOUR_SECONDS
 
 
-def clock_seconds(moment: str) -> Column:
-    """Whole seconds from 1970 to a zoneless timestamp, on its own clock."""
-    return seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", moment)
-
-
 def parse_day(text: str) -> date:
     """A day given as an argument. Raises `ValueError` unless it is a real `yyyy-MM-dd` day."""
     problem = f"{text!r} is not a real day written as yyyy-MM-dd"

@@ -7,15 +7,13 @@ so a session can be in many. Rows without a valid time are in none.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.columns import keep_valid
 from touchcredit.functions.times import hours_between, valid_moment
 from touchcredit.operators.ordered import OrderedGroups, running_total, total
-from touchcredit.operators.skew import HotKeys, salted_join, task_rows
+from touchcredit.operators.skew import HotKeys, HotPairs, salted_join
 from touchcredit.tables import CONVERSIONS, FLAGS, SESSIONS
 
 # The user is part of the key so that work on journeys reuses the shuffle of the join.
@@ -30,7 +28,6 @@ JOURNEY_COLUMNS = (
     *("session_id", "channel_name", "event_date", "event_time", *FLAGS, "cost"),
     *("session_datetime", "conv_datetime", "time_to_conv", "position"),
 )
-NO_HOT_USERS = HotKeys(("user_id",), {})
 
 
 def timed_sessions(sessions: DataFrame) -> DataFrame:
@@ -62,21 +59,25 @@ def with_has_journey(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
     return joined.withColumn("has_journey", has_journey).drop("first_visit")
 
 
-def touches(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+def busy_users(sessions: DataFrame, conversions: DataFrame) -> HotPairs:
+    """The users whose sessions times orders are too many touches for one task."""
+    return HotPairs.find(sessions, conversions, "user_id")
+
+
+def touches(sessions: DataFrame, conversions: DataFrame, busy: HotPairs | None = None) -> DataFrame:
     """One row per touch, with all columns of its session and its conversion."""
-    return _join(sessions, conversions, *_busy_users(sessions, conversions))
+    busy = busy or busy_users(sessions, conversions)
+    pairs = busy.join(timed_sessions(sessions), timed_conversions(conversions), "session_id", "conv_id")
+    return pairs.where("session_datetime <= conv_datetime")
 
 
-def journeys(sessions: DataFrame, conversions: DataFrame, *columns: str) -> OrderedGroups:
+def journeys(sessions: DataFrame, conversions: DataFrame, *columns: str, busy: HotPairs | None = None) -> OrderedGroups:
     """The touches in journey order, with the key and order columns and the further ones named."""
-    visitors, buyers = _busy_users(sessions, conversions)
+    busy = busy or busy_users(sessions, conversions)
     kept = list(dict.fromkeys([*JOURNEY_KEY, *JOURNEY_ORDER, *columns]))
-    oversized = None
-    if hot := visitors | buyers:
-        oversized = _join(sessions.where(hot.is_hot), conversions.where(hot.is_hot), visitors, buyers)
-        oversized = oversized.select(*kept)
-        sessions, conversions = sessions.where(~hot.is_hot), conversions.where(~hot.is_hot)
-    ordinary = _join(sessions, conversions, NO_HOT_USERS, NO_HOT_USERS).select(*kept)
+    (sessions, busy_sessions), (conversions, busy_conversions) = map(busy.left.split, (sessions, conversions))
+    ordinary = touches(sessions, conversions, HotPairs.none("user_id")).select(*kept)
+    oversized = touches(busy_sessions, busy_conversions, busy).select(*kept) if busy.left else None
     return OrderedGroups.from_parts(JOURNEY_KEY, JOURNEY_ORDER, ordinary, oversized)
 
 
@@ -128,20 +129,3 @@ def channel_sets(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         .groupBy("channels")
         .agg(F.count("*").alias("journeys"), F.sum("revenue").alias("revenue"))
     )
-
-
-def _busy_users(sessions: DataFrame, conversions: DataFrame) -> tuple[HotKeys, HotKeys]:
-    """The users with too many sessions for one task, and those with too many orders.
-
-    Each order repeats the sessions of all earlier ones, so touches grow with the square of orders.
-    """
-    order_limit = math.isqrt(task_rows(conversions))
-    return HotKeys.find(sessions, "user_id"), HotKeys.find(conversions, "user_id", limit=order_limit)
-
-
-def _join(sessions: DataFrame, conversions: DataFrame, visitors: HotKeys, buyers: HotKeys) -> DataFrame:
-    """Pair sessions with conversions, salting the users who have very many of either."""
-    visits, orders, visit_salt = visitors.salt(timed_sessions(sessions), timed_conversions(conversions), "session_id")
-    orders, visits, order_salt = buyers.salt(orders, visits, "conv_id")
-    pairs = orders.join(visits, ["user_id", *visit_salt, *order_salt])
-    return pairs.where("session_datetime <= conv_datetime").drop(*visit_salt, *order_salt)

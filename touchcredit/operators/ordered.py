@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.skew import HotKeys
 from touchcredit.sources.inputs import small_frame
-from touchcredit.sources.scratch import checkpoint
+from touchcredit.sources.scratch import checkpoint, checkpoint_arranged
 
 SLICE = "_slice"
 
@@ -105,9 +105,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Group `rows`, slicing the groups that are `hot` or, by default, found to be so."""
         hot = HotKeys.find(rows, *keys) if hot is None else hot
-        if not hot:
-            return cls.from_parts(keys, order, ordinary=rows)
-        return cls.from_parts(keys, order, rows.where(~hot.is_hot), rows.where(hot.is_hot))
+        return cls.from_parts(keys, order, *hot.split(rows))
 
     @classmethod
     def from_parts(
@@ -118,7 +116,12 @@ class OrderedGroups:
         oversized: DataFrame | None = None,
     ) -> OrderedGroups:
         """Group rows that are already divided into those of ordinary and of oversized groups."""
-        sliced = None if oversized is None else checkpoint(_slices(oversized, [*keys, *order]))
+        sliced = None
+        if oversized is not None:
+            # Stored with one slice per partition and in window order, so no later pass shuffles or sorts them.
+            partitions = int(oversized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            placed = _slices(oversized, [*keys, *order]).repartitionById(partitions, SLICE)
+            sliced = checkpoint_arranged(placed.sortWithinPartitions(*keys, SLICE, *order))
         return cls(tuple(keys), tuple(order), ordinary, sliced)
 
     def measure(self, **measures: Measure) -> OrderedGroups:

@@ -15,6 +15,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.functions.metrics import credited_revenue
 from touchcredit.operators.journeys import NUMBERING, journeys
 from touchcredit.operators.ordered import Measure, OrderedGroups, greatest, running_total, total
 from touchcredit.tables import FLAGS
@@ -94,6 +95,12 @@ class PhaseModel:
         """One credit row per touch."""
         return self.score(sessions, conversions).rows().select("conv_id", "session_id", "ihc")
 
+    def placed_credit(self, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+        """The same with its place in the report, `channel_name` and `date`, and its `ihc_revenue`."""
+        scored = self.score(sessions, conversions, "event_date", "revenue")
+        placed = scored.with_columns(date="event_date", ihc_revenue=credited_revenue()).rows()
+        return placed.select("conv_id", "session_id", "ihc", "channel_name", "date", "ihc_revenue")
+
     def _blend(self) -> Column:
         terms = [f"{float(weight)}D * {phase}_after" for phase, weight in zip(PHASES, self.weights)]
         return F.expr(" + ".join(terms)) / float(sum(self.weights))

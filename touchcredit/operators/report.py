@@ -86,6 +86,18 @@ def channel_report(
     return sum_by_channel_and_date(session_amounts(sessions, conversions, costs, credit, cost_mode), *AMOUNTS)
 
 
+def spend_report(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """The report of sessions that have no credit."""
+    amounts = {"cost": F.expr("coalesce(cost, 0)"), "ihc": F.lit(0.0), "ihc_revenue": F.lit(0.0)}
+    return sum_by_channel_and_date(with_cost(sessions, costs).withColumns(amounts), *AMOUNTS)
+
+
+def plus_placed_credit(report: DataFrame, credit: DataFrame) -> DataFrame:
+    """Add credit that carries its `channel_name`, `date` and `ihc_revenue`, and so needs no join."""
+    entries = credit.selectExpr("channel_name", "date", "0D AS cost", "ihc", "ihc_revenue")
+    return report.unionByName(entries).groupBy("channel_name", "date").agg(*sums(*AMOUNTS))
+
+
 def sum_by_channel_and_date(sessions: DataFrame, *amounts: str) -> DataFrame:
     return sessions.groupBy("channel_name", F.col("event_date").alias("date")).agg(*sums(*amounts))
 

@@ -8,13 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.journeys import JOURNEY_ORDER, NUMBERING, journeys
-from touchcredit.operators.ordered import OrderedGroups, number_rows, running_total
+from touchcredit.operators.journeys import NUMBERING, busy_users, journeys
+from touchcredit.operators.ordered import OrderedGroups, running_total
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
-from touchcredit.operators.skew import salted_join
 from touchcredit.operators.timeline import journey_lengths
-from touchcredit.sources.scratch import checkpoint
-from touchcredit.tables import FLAGS
+from touchcredit.tables import CLOCKS, CONVERSIONS, FLAGS
 
 DEFAULT_BATCH_SIZE = 200
 
@@ -26,7 +24,7 @@ RECORD_FIELDS = (
     "channel_name AS channel_label",
     "holder_engagement",
     "closer_engagement",
-    "IF(converts, 1, 0) AS conversion",
+    "IF(position = length, 1, 0) AS conversion",
     "impression_interaction",
 )
 
@@ -34,79 +32,84 @@ RECORD_FIELDS = (
 def scoring_records(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """One record per touch. A journey's last touch is the converting one, whatever its flags say."""
     numbered = journeys(sessions, conversions, "channel_name", *FLAGS).measure(**NUMBERING)
-    return numbered.with_columns(converts="position = length").rows().selectExpr(*RECORD_FIELDS)
+    return numbered.rows().selectExpr(*RECORD_FIELDS)
 
 
-def assign_batches(touches: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Add `record_number` and `batch_id`, both from 1, in order of conversion id and journey.
+def numbered_touches(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The touches with `position`, `length` and a `record_number` from 1, in order of conversion id and journey.
 
-    Every batch but the last is full, so a journey can be split over several.
+    Only the conversions are sorted for this. A touch adds its position to the touches before its journey.
+    """
+    busy = busy_users(sessions, conversions)
+    placed = _in_id_order(journey_lengths(sessions, conversions, *CLOCKS[CONVERSIONS], hot=busy.left))
+    return (
+        journeys(sessions, placed, "channel_name", *FLAGS, "touches", "touches_before", busy=busy)
+        .measure(position=running_total("1"))
+        .with_columns(length="touches", record_number="touches_before + position")
+        .rows()
+        .drop("user_id", "touches", "touches_before")
+    )
+
+
+def _in_id_order(lengths: DataFrame) -> DataFrame:
+    """The conversions that have `touches`, with the `touches_before` of all those with a lower id."""
+    one_group = lengths.where("touches > 0").withColumn("everything", F.lit(True))
+    return (
+        OrderedGroups.from_parts(["everything"], ["conv_id"], oversized=one_group)
+        .measure(touches_through=running_total("touches"))
+        .with_columns(touches_before="touches_through - touches")
+        .rows()
+        .drop("everything", "touches_through")
+    )
+
+
+def assign_batches(numbered: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, whole_journeys: bool = False) -> DataFrame:
+    """Add `batch_id`, from 1, to numbered touches. Every batch but the last is full, which can split a journey.
+
+    A scorer that gets a journey in two pieces may give each a whole order. With `whole_journeys`, only
+    journeys longer than `batch_size` are split, and a batch can grow to just under twice that size.
     """
     _check_batch_size(batch_size)
-    numbered = number_rows(touches, ["conv_id", *JOURNEY_ORDER], "record_number")
-    return numbered.withColumn("batch_id", F.expr(f"1 + (record_number - 1) DIV {batch_size}"))
+    back = f"IF(length <= {batch_size}, position, 1)" if whole_journeys else "1"
+    return numbered.withColumn("batch_id", F.expr(f"1 + (record_number - {back}) DIV {batch_size}"))
 
 
 def encode_requests(
-    touches: DataFrame,
+    numbered: DataFrame,
     batch_size: int = DEFAULT_BATCH_SIZE,
     rules: Mapping[str, Rule] = DEFAULT_RULES,
     whole_journeys: bool = False,
 ) -> DataFrame:
     """One row per batch, whose JSON `body` holds its records in order and the redistribution rules.
 
-    A scorer that gets a journey in two pieces may give each a whole order. With `whole_journeys`, only
-    journeys longer than `batch_size` are split, and a batch can grow to just under twice that size.
+    `pieces` lists the journeys of which the batch has only some `records`, with their whole `length`.
     """
-    batched = assign_batches(touches.select("conv_id", *JOURNEY_ORDER, "channel_name", *FLAGS), batch_size)
-    marked = _reunite_journeys(batched, batch_size) if whole_journeys else _mark_journey_ends(batched, batch_size)
-    entry = f"struct(record_number, struct({', '.join(RECORD_FIELDS)}) AS record)"
+    entry = f"struct(record_number, conv_id, length, struct({', '.join(RECORD_FIELDS)}) AS record)"
     body = F.concat(
         F.lit('{"customer_journeys": '),
-        F.to_json("batch", {"ignoreNullFields": "false"}),
+        F.to_json("batch.record", {"ignoreNullFields": "false"}),
         F.lit(f', "redistribution_parameter": {encode_rules(rules)}}}'),
     )
+    piece = "struct(e.conv_id, size(batch) - size(array_remove(batch.conv_id, e.conv_id)) AS records, e.length)"
+    outermost = f"array_distinct(transform(array(element_at(batch, 1), element_at(batch, -1)), e -> {piece}))"
+    # A batch's records come from all over, so gathering them before the shuffle would gain nothing.
     return (
-        marked.groupBy("batch_id")
-        .agg(F.expr(f"sort_array(collect_list({entry})).record AS batch"))
+        assign_batches(numbered, batch_size, whole_journeys)
+        .repartition("batch_id")
+        .groupBy("batch_id")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS batch"))
         .withColumn("body", body)
         .selectExpr(
             "batch_id",
             "size(batch) AS records",
-            "element_at(batch, 1).session_id AS first_session_id",
-            "element_at(batch, -1).session_id AS last_session_id",
+            "element_at(batch, 1).record.session_id AS first_session_id",
+            "element_at(batch, -1).record.session_id AS last_session_id",
             "body",
+            f"filter({outermost}, piece -> piece.records < piece.length) AS pieces",
         )
     )
 
 
-def _mark_journey_ends(batched: DataFrame, batch_size: int) -> DataFrame:
-    """Set `converts` where the next record is of another journey.
-
-    Each batch borrows the first record of the next one for this, so no journey has to be gathered.
-    """
-    lent_or_not = f"IF((record_number - 1) % {batch_size} = 0, array(false, true), array(false))"
-    next_journey = "lead(conv_id) OVER (PARTITION BY batch_id ORDER BY record_number)"
-    return (
-        batched.withColumn("borrowed", F.expr(f"explode({lent_or_not})"))
-        .withColumn("batch_id", F.expr("IF(borrowed, batch_id - 1, batch_id)"))
-        .withColumn("converts", F.expr(f"conv_id IS DISTINCT FROM {next_journey}"))
-        .where("NOT borrowed")
-    )
-
-
-def _reunite_journeys(batched: DataFrame, batch_size: int) -> DataFrame:
-    """Set `converts`, and move each journey that is short enough into the batch in which it starts."""
-    extents = batched.groupBy("conv_id").agg(
-        F.expr("count(*) AS length"), F.expr("min(batch_id) AS first_batch"), F.expr("max(record_number) AS last")
-    )
-    return (
-        salted_join(batched, extents, "conv_id", by="session_id")
-        .withColumn("converts", F.expr("record_number = last"))
-        .withColumn("batch_id", F.expr(f"IF(length <= {batch_size}, first_batch, batch_id)"))
-    )
-
-
 def encode_rules(rules: Mapping[str, Rule]) -> str:
     """The rules as JSON, under the field names of the scoring protocol."""
     return json.dumps(
@@ -137,16 +140,10 @@ def batch_whole_journeys(
     `slices` is the number of batches over which `assign_batches` would spread the journey.
     """
     _check_batch_size(batch_size)
-    lengths = journey_lengths(sessions, conversions).where("touches > 0")
-    one_group = checkpoint(lengths.selectExpr("true AS everything", "conv_id", "touches"))
-    in_id_order = OrderedGroups.from_parts(["everything"], ["conv_id"], oversized=one_group)
     return (
-        in_id_order.measure(touches_through=running_total("touches"))
-        .with_columns(touches_before="touches_through - touches")
-        .with_columns(batch_id=f"1 + touches_before DIV {batch_size}")
-        .with_columns(slices=f"2 + (touches_through - 1) DIV {batch_size} - batch_id")
-        .rows()
-        .drop("everything", "touches_through")
+        _in_id_order(journey_lengths(sessions, conversions).drop("user_id"))
+        .withColumn("batch_id", F.expr(f"1 + touches_before DIV {batch_size}"))
+        .withColumn("slices", F.expr(f"2 + (touches_before + touches - 1) DIV {batch_size} - batch_id"))
     )
 
 

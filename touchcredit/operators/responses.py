@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.columns import computed_once
 from touchcredit.operators.ordered import OrderedGroups, following
-from touchcredit.tables import CREDIT
+from touchcredit.tables import CREDIT, ddl
 
 # Numbers are read as variants, because a typed read would also accept text such as "200".
-ANSWER_SCHEMA = """struct<
-    statusCode: variant,
-    value: array<struct<conversion_id: string, session_id: string, ihc: variant>>
->"""
+ANSWER_FIELDS = {
+    "statusCode": "variant",
+    "value": "array<struct<conversion_id: string, session_id: string, ihc: variant>>",
+}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 OUTCOME = """CASE
     WHEN body IS NULL THEN 'no_answer'
@@ -41,16 +42,12 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add each body's `outcome`, its integer `status_code` and, if it is usable, its `value`.
 
     A response is usable only as a whole: status 200 and an array of complete elements. No body
-    makes the job fail. One that repeats a field name is ambiguous and counts as `not_json`.
+    makes the job fail. Of fields that repeat a name, the last one counts.
     """
-    # Spark's parsers ignore whatever follows the first JSON value. Parsing the body inside an array,
-    # ahead of a mark that it cannot contain, shows whether it is exactly one value.
-    framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    is_one_value = F.expr("try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)")
     element = f"struct(e.conversion_id AS conv_id, e.session_id AS session_id, {_number('e.ihc')} AS ihc)"
     return (
-        responses.withColumn("framed", F.expr(framed))
-        .withColumn("answer", computed_once(F.when(is_one_value, F.try_variant_get("framed", "$[0]", ANSWER_SCHEMA))))
+        responses.withColumn("framed", F.try_parse_json(_framed()))
+        .withColumn("answer", computed_once(_answer()))
         .withColumn("status", F.expr(_number("answer.statusCode")))
         .withColumn("status_code", F.expr("IF(status = rint(status), try_cast(status AS INT), NULL)"))
         .withColumn("value", F.expr(f"transform(answer.value, e -> {element})"))
@@ -59,6 +56,27 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
+def _framed() -> Column:
+    """The body inside an array, ahead of a mark that it cannot contain.
+
+    Spark's parsers ignore whatever follows the first JSON value. The mark shows that there is exactly one.
+    """
+    return F.expr("concat('[', body, ',', xxhash64(body), ']')")
+
+
+def _answer() -> Column:
+    """The fields of a body that is one JSON object.
+
+    The variant parser refuses repeated names, so whatever it refuses is read again field by field.
+    """
+    is_one_value = F.expr("try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)")
+    parsed = F.try_variant_get("framed", "$[0]", f"struct<{ddl(ANSWER_FIELDS)}>")
+    mark = F.get(F.from_json(_framed(), "array<string>", STRICT_JSON), 1)
+    repeats_a_name = F.isnull("framed") & F.col("body").rlike(r"^\s*\{") & (mark == F.xxhash64("body").cast("string"))
+    fields = (F.from_json("body", ddl({name: kind}))[name].alias(name) for name, kind in ANSWER_FIELDS.items())
+    return F.when(is_one_value, parsed).when(repeats_a_name, F.struct(*fields))
+
+
 def _number(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS DOUBLE))"
 

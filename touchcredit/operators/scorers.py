@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import json
+import math
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.requests import DEFAULT_BATCH_SIZE
 
+MAX_ERROR_LENGTH = 2000
+
 
 @dataclass(frozen=True)
 class ScoringRequest:
@@ -33,7 +39,7 @@ Scorer = Callable[[ScoringRequest], str]
 
 @dataclass(frozen=True)
 class HttpScorer:
-    """Posts requests to a scoring service. An error status or an answer that isn't JSON fails."""
+    """Posts requests to a scoring service. An error status fails with the service's reason, as does non-JSON."""
 
     url: str
     timeout: float = 30
@@ -51,8 +57,12 @@ class HttpScorer:
         )
         # The key must not follow a redirect to another host.
         post.add_unredirected_header("x-api-key", request.api_key)
-        with urllib.request.urlopen(post, timeout=self.timeout) as reply:
-            answer = reply.read().decode()
+        try:
+            with urllib.request.urlopen(post, timeout=self.timeout) as reply:
+                answer = reply.read().decode()
+        except urllib.error.HTTPError as refusal:
+            with refusal:
+                raise ConnectionError(f"{refusal}: {refusal.read().decode(errors='replace')}") from refusal
         json.loads(answer)
         return answer
 
@@ -70,7 +80,8 @@ def last_touch_scorer(request: ScoringRequest) -> str:
 class ScoringService:
     """A scorer with its credentials, batching and retry policy.
 
-    `max_parallel` limits the requests in flight; by default there is one per running task.
+    Each task keeps up to `threads` requests in flight, so the scorer must be safe to call from several at
+    once. `max_parallel` limits them across all tasks. Answers are saved after `batches_per_save` per task.
     """
 
     scorer: Scorer
@@ -82,23 +93,34 @@ class ScoringService:
     retry_delay: float = 5
     max_parallel: int | None = None
     rules: Mapping[str, Rule] = field(default_factory=DEFAULT_RULES.copy)
+    threads: int = 4
+    batches_per_save: int = 1000
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1 or self.max_attempts < 1 or self.retry_delay < 0:
-            raise ValueError("batch_size and max_attempts must be at least 1, and retry_delay at least 0")
+        counts = (self.batch_size, self.max_attempts, self.max_parallel or 1, self.threads, self.batches_per_save)
+        if min(counts) < 1 or self.retry_delay < 0:
+            raise ValueError("sizes, attempts and parallelism must be at least 1, and retry_delay at least 0")
+
+    @property
+    def tasks(self) -> int | None:
+        """How many tasks may send at once, if there is a limit."""
+        return math.ceil(self.max_parallel / self.threads) if self.max_parallel else None
+
+    def request_digest(self) -> Column:
+        """Column `request`, which is equal for requests that ask the same of the same scorer."""
+        name = getattr(self.scorer, "url", None) or getattr(self.scorer, "__qualname__", type(self.scorer).__name__)
+        return F.md5(F.concat(F.lit(json.dumps([name, self.conv_type_id])), "body")).alias("request")
 
     def send(self, requests: DataFrame) -> DataFrame:
-        """One row per request with its `attempts` and either the answer's `body` or the last `error`.
+        """Each request with its `attempts` and, in place of its own `body`, the answer's or else the last `error`.
 
         Each evaluation of the result calls the scorer, so store it before using it. Spark repeats
         the calls of a task that it has to run again.
         """
-        requests = requests.select("batch_id", "records", "body")
-        if self.max_parallel:
-            requests = requests.repartition(self.max_parallel, "batch_id")
-        return requests.mapInArrow(
-            self._answer_all, "batch_id bigint, records int, attempts int, body string, error string"
-        )
+        if self.tasks:
+            requests = requests.repartition(self.tasks, "batch_id")
+        schema = f"{requests.drop('body').schema.toDDL()}, attempts int, body string, error string"
+        return requests.mapInArrow(self._answer_all, schema)
 
     def answer(self, batch_id: int, body: str) -> tuple[int, str | None, str | None]:
         """Try one batch until it is answered or given up. Returns attempts, answer and error."""
@@ -113,11 +135,14 @@ class ScoringService:
                 if isinstance(answer, str):
                     return attempt, answer, None
                 error = f"the scorer returned {type(answer).__name__} instead of text"
-        return self.max_attempts, None, error.replace(self.api_key, "***") if self.api_key else error
+        error = error.replace(self.api_key, "***") if self.api_key else error
+        return self.max_attempts, None, error[:MAX_ERROR_LENGTH]
 
     def _answer_all(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcome = pa.struct({"attempts": pa.int32(), "body": pa.string(), "error": pa.string()})
-        for chunk in chunks:
-            answers = map(self.answer, chunk["batch_id"].to_pylist(), chunk["body"].to_pylist())
-            columns = [chunk["batch_id"], chunk["records"], *pa.array(list(answers), outcome).flatten()]
-            yield pa.record_batch(columns, names=["batch_id", "records", *outcome.names])
+        with ThreadPoolExecutor(self.max_parallel // self.tasks if self.tasks else self.threads) as pool:
+            for chunk in chunks:
+                answers = pool.map(self.answer, chunk["batch_id"].to_pylist(), chunk["body"].to_pylist())
+                asked = chunk.drop_columns("body")
+                columns = [*asked.columns, *pa.array(list(answers), outcome).flatten()]
+                yield pa.record_batch(columns, names=[*asked.column_names, *outcome.names])

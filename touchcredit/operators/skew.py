@@ -8,21 +8,21 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.sources.inputs import small_frame
+from touchcredit.sources.scratch import checkpoint
+
 TASK_ROWS_SETTING = "spark.touchcredit.taskRows"
 TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
-# About what a touch takes while it is being scored, and what a session takes in a file.
+# About what a touch takes while it is being scored.
 ROW_BYTES_IN_MEMORY = 256
-ROW_BYTES_ON_DISK = 32
 SAMPLED_ROWS_PER_TASK = 100
-# Any key beyond the largest thousand has under a thousandth of the rows and is processed whole.
-MAX_HOT_KEYS = 1_000
+# No key is spread wider than this, since the other side of a join is repeated for each of its tasks.
 MAX_TASKS_PER_KEY = 20_000
 # Salts are hashed to tasks at random, and many small ones even out better than a few large ones.
 SALTS_PER_TASK = 8
@@ -39,60 +39,38 @@ def task_rows(rows: DataFrame) -> int:
     return max(int(number) * 1024 ** " kmgtp".index(unit) // ROW_BYTES_IN_MEMORY, 1)
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, which costs no job, is within one task's share."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= task_rows(rows) * ROW_BYTES_ON_DISK
-
-
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark `rows` for broadcast if their known `count` allows it, else leave them to a shuffle."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def collect_per_channel(rows: DataFrame) -> list[Row]:
-    """Fetch the one row per channel that a model's parameters are made from, checking that it is small."""
-    fetched = rows.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(fetched) > MAX_BROADCAST_ROWS:
-        raise ValueError(f"over {MAX_BROADCAST_ROWS} channel labels are too many for one parameter each")
-    return fetched
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `columns` that are too frequent for one task, as hash -> tasks needed."""
+    """All values of `columns` that are too frequent for one task: a `table` of `_hot_key`, their hash, and `_salts`."""
 
     columns: tuple[str, ...]
-    tasks: Mapping[int, int]
+    table: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
-        """The keys with over `limit` rows, by default one task's share. This runs the plan of `rows`."""
-        if fits_one_task(rows):
-            return cls(columns, {})
-        limit = limit or task_rows(rows)
+    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
+        """The keys with more rows than one task's share. This runs the plan of `rows`."""
+        limit = task_rows(rows)
+        # Rows that differ take at least a byte each, so so few bytes can't hold a hot key.
+        if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+            return cls(columns)
         rate = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-        largest = (
-            rows.select(*columns)
-            .sample(fraction=rate, seed=0)
-            .groupBy(F.xxhash64(*columns))
-            .count()
-            .where(F.col("count") > limit * rate)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        return cls(columns, {key: min(math.ceil(n / rate / limit), MAX_TASKS_PER_KEY) for key, n in largest})
+        counts = rows.select(*columns).sample(rate, seed=0).groupBy(F.xxhash64(*columns).alias("_hot_key")).count()
+        tasks = F.col("count") / rate / limit
+        return cls(columns, _settled(counts.where(tasks > 1).select("_hot_key", _salts_for(tasks).alias("_salts"))))
 
     def __bool__(self) -> bool:
-        return bool(self.tasks)
+        return self.table is not None
 
-    def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys(self.columns, {**self.tasks, **other.tasks})
-
-    @property
-    def is_hot(self) -> Column:
-        listed = ", ".join(f"{key}L" for key in self.tasks)
-        return F.expr(f"{self._hash} IN ({listed})" if self else "false")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot ones if there are any."""
+        if not self:
+            return rows, None
+        return self._look_up(rows, "left_anti"), self._look_up(rows, "left_semi")
 
     def salt(self, many: DataFrame, few: DataFrame, by: str) -> tuple[DataFrame, DataFrame, list[str]]:
         """Prepare both sides of a join, and name the column, if any, that must join the key.
@@ -102,15 +80,60 @@ class HotKeys:
         """
         if not self:
             return many, few, []
-        entries = ", ".join(f"{key}L, {tasks * SALTS_PER_TASK}" for key, tasks in self.tasks.items())
-        salts = F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
-        name = f"_{by}_salt"
-        scattered = many.withColumn(name, F.pmod(F.xxhash64(by), salts).cast("int"))
-        return scattered, few.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))), [name]
+        name, salts = f"_{by}_salt", F.coalesce("_salts", F.lit(1))
+        scattered = self._look_up(many, "left").withColumn(name, F.pmod(F.xxhash64(by), salts).cast("int"))
+        repeated = self._look_up(few, "left").withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return scattered.drop("_hot_key", "_salts"), repeated.drop("_hot_key", "_salts"), [name]
+
+    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.table, F.xxhash64(*self.columns) == F.col("_hot_key"), how)
+
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.columns)})"
+@dataclass(frozen=True)
+class HotPairs:
+    """The keys for which a join of two tables gives more pairs than one task's share, with salts for each side.
+
+    A key's pairs are cut into a grid of near-square tiles, which repeats the fewest rows.
+    """
+
+    left: HotKeys
+    right: HotKeys
+
+    @classmethod
+    def none(cls, *columns: str) -> HotPairs:
+        return cls(HotKeys(columns), HotKeys(columns))
+
+    @classmethod
+    def find(cls, left: DataFrame, right: DataFrame, *columns: str) -> HotPairs:
+        """Count all of `right` and a sample of `left`, which should be the larger table."""
+        limit, key = task_rows(left), F.xxhash64(*columns).alias("_hot_key")
+        rate = min(1.0, 16 / math.sqrt(limit))
+        sampled = left.select(*columns).sample(rate, seed=0).select(key, F.lit(True).alias("is_left"))
+        # The estimate errs upwards, since a few rows that the sample missed can meet very many on the right.
+        counts = (
+            sampled.union(right.select(key, F.lit(False)))
+            .groupBy("_hot_key")
+            .agg(
+                F.expr(f"greatest((count_if(is_left) + {2 * (1 - rate)}D) / {rate}D, 1D) AS lefts"),
+                F.expr("greatest(count_if(NOT is_left), 1D) AS rights"),
+            )
+        )
+        tasks = F.expr("lefts * rights") / limit
+        grids = _settled(
+            counts.where(tasks > 1)
+            .withColumn("tiles", _salts_for(tasks))
+            .withColumn("across", F.expr("CAST(least(ceil(sqrt(tiles * lefts / rights)), tiles) AS INT)"))
+            .selectExpr("_hot_key", "across", "CAST(ceil(tiles / across) AS INT) AS down")
+        )
+        if grids is None:
+            return cls.none(*columns)
+        return cls(*(HotKeys(columns, grids.selectExpr("_hot_key", f"{side} AS _salts")) for side in ("across", "down")))
+
+    def join(self, left: DataFrame, right: DataFrame, left_by: str, right_by: str) -> DataFrame:
+        """The inner join. The two named columns tell each side's rows apart."""
+        left, right, left_salt = self.left.salt(left, right, left_by)
+        right, left, right_salt = self.right.salt(right, left, right_by)
+        return right.join(left, [*self.left.columns, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
 def salted_join(
@@ -124,3 +147,15 @@ def salted_join(
     hot = HotKeys.find(many, on) if hot is None else hot
     many, few, salts = hot.salt(many, few, by)
     return many.join(few, [on, *salts], how).drop(*salts)
+
+
+def _salts_for(tasks: Column) -> Column:
+    return (F.ceil(F.least(tasks, F.lit(MAX_TASKS_PER_KEY))) * SALTS_PER_TASK).cast("int")
+
+
+def _settled(keys: DataFrame) -> DataFrame | None:
+    """The keys computed once, so that all uses agree, and broadcast if they are few. None if there are none."""
+    fetched = keys.take(MAX_BROADCAST_ROWS + 1)
+    if len(fetched) > MAX_BROADCAST_ROWS:
+        return checkpoint(keys)
+    return F.broadcast(small_frame(keys.sparkSession, fetched, keys.schema.toDDL())) if fetched else None

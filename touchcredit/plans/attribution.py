@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from touchcredit.functions.times import DateRange
 from touchcredit.operators.journeys import touches
 from touchcredit.operators.phases import PhaseModel
-from touchcredit.operators.report import CostMode
+from touchcredit.operators.report import CostMode, channel_report, plus_placed_credit, spend_report
 from touchcredit.operators.scorers import ScoringService
+from touchcredit.operators.skew import salted_join
 from touchcredit.plans.reporting import export_report, update_report
-from touchcredit.plans.scoring import score_journeys, store_answers, store_failed_batches
+from touchcredit.plans.scoring import rewrite_credit, score_journeys, store_answers, store_failed_batches
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit, Store
-from touchcredit.tables import CONVERSIONS, CREDIT, SESSIONS, STORED_TABLES
+from touchcredit.tables import CONVERSIONS, CREDIT, INPUT_TABLES, REPORT, SESSIONS
+
+RUNS_NOTE = "scoring.runs"
 
 
 def run_attribution(
@@ -31,22 +34,47 @@ def run_attribution(
     """
     dates = DateRange(start_date, end_date)
     with store.commit() as commit:
-        commit.create(*STORED_TABLES)
-        score_conversions(commit, dates.select(commit.read(CONVERSIONS)), scorer)
-        update_report(commit, cost_mode)
+        commit.create(*INPUT_TABLES)
+        stored = commit.read(CONVERSIONS)
+        conversions = dates.select(stored)
+        written = score_conversions(commit, conversions, scorer, everything=conversions is stored)
+        if isinstance(scorer, PhaseModel) and cost_mode == CostMode.ONCE:
+            fresh = written.where("ihc_revenue IS NOT NULL")
+            commit.upsert(REPORT, plus_placed_credit(_report_without(commit, conversions), fresh))
+        else:
+            update_report(commit, cost_mode)
     return export_report(store, output)
 
 
-def score_conversions(commit: Commit, conversions: DataFrame, scorer: PhaseModel | ScoringService) -> DataFrame:
-    """Replace the stored credit of these conversions with fresh credit, and return the new rows."""
+def _report_without(commit: Commit, rescored: DataFrame) -> DataFrame:
+    """The report from all spend and from the credit that was stored for other conversions than these."""
+    sessions, conversions, costs = map(commit.read, INPUT_TABLES)
+    if not commit.before.may_have_rows(CREDIT):
+        return spend_report(sessions, costs)
+    older = salted_join(commit.before.read(CREDIT), rescored.select("conv_id"), "conv_id", "left_anti", by="session_id")
+    return channel_report(sessions, conversions, costs, older)
+
+
+def score_conversions(
+    commit: Commit, conversions: DataFrame, scorer: PhaseModel | ScoringService, everything: bool = False
+) -> DataFrame:
+    """Replace the stored credit of these conversions with fresh credit, and return the rows written.
+
+    If they are `everything`, the table is written anew. A service's answers are archived in the store
+    under the number of the run, which a run that is started again after a failure shares.
+    """
     sessions = commit.read(SESSIONS)
     if isinstance(scorer, ScoringService):
-        outcomes = score_journeys(sessions, conversions, scorer)
+        run = commit.notes[RUNS_NOTE] = str(int(commit.notes.get(RUNS_NOTE, 0)) + 1)
+        outcomes = score_journeys(sessions, conversions, scorer, f"{commit.root}/answers/run-{run}")
         store_failed_batches(commit, outcomes)
-        return store_answers(commit, conversions, outcomes)
+        return store_answers(commit, conversions, outcomes, everything)
+    fresh = scorer.placed_credit(sessions, conversions)
     if commit.may_have_rows(CREDIT):
+        if everything:
+            return rewrite_credit(commit, fresh, replaced=conversions)
         commit.retract(CREDIT, conversions.select("conv_id"))
-    return commit.append(CREDIT, scorer.credit(sessions, conversions))
+    return commit.append(CREDIT, fresh)
 
 
 def backfill_credit(store: Store, scorer: PhaseModel | ScoringService) -> DataFrame:

@@ -7,13 +7,12 @@ import time
 from dataclasses import dataclass
 from uuid import uuid4
 
-from touchcredit.operators.journeys import touches
 from touchcredit.operators.report import CostMode
+from touchcredit.operators.requests import numbered_touches
 from touchcredit.operators.scorers import ScoringService
 from touchcredit.plans.journeys import validate_journeys
 from touchcredit.plans.reporting import update_report
-from touchcredit.plans.scoring import score_touches, store_answers, store_failed_batches
-from touchcredit.sources.archive import read_answer_lines
+from touchcredit.plans.scoring import archived_answers, score_touches, store_answers, store_failed_batches
 from touchcredit.sources.report_csv import write_report_csv
 from touchcredit.sources.store import Commit, Store
 from touchcredit.tables import CONVERSIONS, FLAGS, REPORT, SESSIONS, STORED_TABLES, Table
@@ -31,6 +30,7 @@ TOUCHES = Table(
         "session_datetime": "timestamp_ntz",
         "channel_name": "string",
         **dict.fromkeys(FLAGS, "int"),
+        **dict.fromkeys(["position", "length", "record_number"], "bigint"),
     },
     key=("conv_id", "session_id"),
     nullable=("channel_name", *FLAGS),
@@ -83,16 +83,16 @@ class DailyRun:
     def _build_journeys(self, commit: Commit) -> None:
         sessions, conversions = commit.read(SESSIONS), commit.read(CONVERSIONS)
         validate_journeys(sessions, conversions)
-        commit.overwrite(TOUCHES, touches(sessions, conversions))
+        commit.overwrite(TOUCHES, numbered_touches(sessions, conversions))
+        commit.notes[ARCHIVE_NOTE] = f"answers/{self.run_id}-{uuid4().hex[:12]}"
 
     def _score(self, commit: Commit) -> None:
-        archive = f"answers/{self.run_id}-{uuid4().hex[:12]}"
-        store_failed_batches(commit, score_touches(commit.read(TOUCHES), self.service, f"{commit.root}/{archive}"))
-        commit.notes[ARCHIVE_NOTE] = archive
+        archive = f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}"
+        store_failed_batches(commit, score_touches(commit.read(TOUCHES), self.service, archive))
 
     def _store_credit(self, commit: Commit) -> None:
-        answers = read_answer_lines(commit.spark, f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}")
-        store_answers(commit, commit.read(CONVERSIONS), answers)
+        answers = archived_answers(commit.spark, f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}")
+        store_answers(commit, commit.read(CONVERSIONS), answers, everything=True)
 
     def _report(self, commit: Commit) -> None:
         update_report(commit, self.cost_mode)

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import touches, with_has_journey
-from touchcredit.operators.requests import encode_requests
+from touchcredit.operators.requests import encode_requests, numbered_touches
 from touchcredit.operators.responses import USABLE, credit_elements, newest_per_pair, parse_bodies
 from touchcredit.operators.scorers import ScoringService
+from touchcredit.operators.skew import broadcast_if_small, salted_join
 from touchcredit.plans.journeys import validate_journeys
-from touchcredit.sources.archive import read_answer_lines, read_response_arrays, write_answer_lines
-from touchcredit.sources.scratch import checkpoint
+from touchcredit.sources.archive import append_answer_lines, read_answer_lines, read_response_arrays
+from touchcredit.sources.files import FileSystem
+from touchcredit.sources.scratch import checkpoint, in_portions
 from touchcredit.sources.store import Commit
-from touchcredit.tables import CREDIT, FAILED_BATCHES, SESSIONS
+from touchcredit.tables import CONVERSIONS, CREDIT, FAILED_BATCHES, SESSIONS
 
 log = logging.getLogger(__name__)
 
@@ -25,61 +28,121 @@ def score_journeys(
 ) -> DataFrame:
     """Validate and build the journeys, and pass them to `score_touches`."""
     validate_journeys(sessions, conversions)
-    return score_touches(touches(sessions, conversions), service, archive)
+    return score_touches(numbered_touches(sessions, conversions), service, archive)
 
 
-def score_touches(all_touches: DataFrame, service: ScoringService, archive: str | None = None) -> DataFrame:
-    """Send the touches in batches, and return each batch's `attempts` and its `body` or `error`.
+def score_touches(numbered: DataFrame, service: ScoringService, archive: str | None = None) -> DataFrame:
+    """Send the touches in batches, and return each batch's `attempts` and its `error` or parsed `body`.
 
-    A batch that is given up is reported and stops no other. If `archive` names a new folder, the raw
-    answers are written to it; without any answer it is not created.
+    A batch that is given up is reported and stops no other. Requests go out in waves, and each wave's raw
+    answers are added to the folder `archive`, which isn't created without any. A request that already has a
+    usable answer there isn't sent again, so a run that was stopped loses at most one wave.
     """
-    requests = encode_requests(all_touches, service.batch_size, service.rules, service.whole_journeys)
-    outcomes = checkpoint(service.send(requests))
-    tallies = ("count(body)", "count(error)", "min_by(concat('batch ', batch_id, ', ', error), error)")
-    answered, given_up, example = outcomes.selectExpr(*tallies).first()
+    spark = numbered.sparkSession
+    requests = encode_requests(numbered, service.batch_size, service.rules, service.whole_journeys)
+    requests, waves = requests.select("batch_id", "records", "pieces", service.request_digest(), "body"), []
+    if archive and FileSystem(spark, archive).exists(archive):
+        requests, archived = checkpoint(requests), archived_answers(spark, archive).where(USABLE)
+        waves.append(checkpoint(requests.drop("body").join(archived.drop("batch_id", "records", "pieces"), "request")))
+        requests = requests.join(waves[0].select("request"), "request", "left_anti")
+
+    with in_portions(requests, service.batches_per_save, service.tasks or spark.sparkContext.defaultParallelism) as due:
+        for wave in due:
+            waves.append(checkpoint(parse_bodies(service.send(wave))))
+            if _report(waves[-1]) and archive:
+                append_answer_lines(waves[-1].where("body IS NOT NULL"), archive)
+    return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), waves)
+
+
+def _report(outcomes: DataFrame) -> int:
+    """Log how the batches fared, and return how many were answered."""
+    answered, unusable, given_up, example = outcomes.selectExpr(
+        "count(body)",
+        f"count_if(body IS NOT NULL AND NOT {USABLE})",
+        "count(error)",
+        "min_by(concat('batch ', batch_id, ', ', error), error)",
+    ).first()
     log.info("%d batches were answered", answered)
+    if unusable:
+        log.warning("%d batches got an answer that cannot be used", unusable)
     if given_up:
         log.warning("%d batches were given up, such as %s", given_up, example)
-    if archive and answered:
-        write_answer_lines(outcomes.where("body IS NOT NULL"), archive)
-    return outcomes
+    return answered
+
+
+def archived_answers(spark: SparkSession, archive: str) -> DataFrame:
+    """The parsed answers of an archive, with at most one of each outcome per request."""
+    parsed = parse_bodies(read_answer_lines(spark, archive))
+    return checkpoint(parsed.dropDuplicates(["batch_id", "request", "outcome"]))
 
 
 def store_failed_batches(commit: Commit, outcomes: DataFrame) -> None:
-    """Make the batches that this run gave up the content of the `failed_batches` table."""
-    failed = outcomes.where("error IS NOT NULL")
-    if commit.may_have_rows(FAILED_BATCHES) or not failed.isEmpty():
+    """Make this run's batches without a usable answer, with reason and body, the `failed_batches` table."""
+    reason = F.expr("coalesce(error, concat_ws(' ', outcome, status_code))")
+    failed = outcomes.where(f"NOT {USABLE}").withColumn("error", reason)
+    if commit.may_have_rows(FAILED_BATCHES) or failed.count():
         commit.overwrite(FAILED_BATCHES, failed)
 
 
 def credit_from_answers(answers: DataFrame) -> DataFrame:
-    """The credit rows in one run's answers, each pair once. Unusable answers are reported and skipped."""
-    answered = answers.where("body IS NOT NULL").selectExpr("batch_id AS response_id", "body")
-    parsed = checkpoint(parse_bodies(answered).drop("body"))
-    for outcome, count in parsed.where(f"NOT {USABLE}").groupBy("outcome").count().collect():
-        log.warning("%d batches got an answer that cannot be used: %s", count, outcome)
-    return newest_per_pair(credit_elements(parsed))
+    """The credit rows in one run's usable answers, each pair once."""
+    return newest_per_pair(credit_elements(answers.withColumnRenamed("batch_id", "response_id")))
 
 
-def store_answers(commit: Commit, conversions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Store the answers for the journeys of `conversions`, replacing each journey whole.
+def store_answers(commit: Commit, conversions: DataFrame, answers: DataFrame, everything: bool = False) -> DataFrame:
+    """Store the answers for the journeys of `conversions`, replacing each journey whole or not at all.
 
-    A journey without any answer keeps its old credit. A conversion that no longer has a journey
-    loses it.
+    A journey with any batch that failed keeps its old credit. A conversion that no longer has a journey
+    loses it. If `everything` was scored, the table is written anew, so that no old copy is left to read.
     """
-    if commit.may_have_rows(CREDIT):
-        emptied = with_has_journey(conversions, commit.read(SESSIONS)).where("NOT has_journey")
-        commit.retract(CREDIT, emptied.select("conv_id"))
-    return commit.replace_groups(CREDIT, credit_from_answers(answers), by="conv_id")
+    fresh = _unless_half_replacing(commit, credit_from_answers(answers), _partly_answered(answers))
+    if not commit.may_have_rows(CREDIT):
+        return commit.overwrite(CREDIT, fresh)
+    emptied = with_has_journey(conversions, commit.read(SESSIONS)).where("NOT has_journey")
+    commit.retract(CREDIT, emptied.select("conv_id"))
+    if not everything:
+        return commit.replace_groups(CREDIT, fresh, by="conv_id")
+    return rewrite_credit(commit, fresh, replaced=fresh.select("conv_id").distinct())
+
+
+def rewrite_credit(commit: Commit, fresh: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Write the credit table as one layer: `fresh`, and the stored rows of conversions that aren't `replaced`."""
+    stored = commit.read(CREDIT, provenance=True).drop("ihc_revenue")
+    surviving = salted_join(stored, replaced.select("conv_id"), "conv_id", "left_anti", by="session_id")
+    fresh = fresh.select(*(name for name in fresh.columns if name in {**CREDIT.types, **CREDIT.provenance}))
+    return commit.overwrite(CREDIT, fresh.unionByName(surviving, allowMissingColumns=True))
 
 
 def restore_answer_lines(commit: Commit, archive: str) -> DataFrame:
-    """Store the credit in the answers that one run archived, replacing each journey whole."""
-    return commit.replace_groups(CREDIT, credit_from_answers(read_answer_lines(commit.spark, archive)), by="conv_id")
+    """Store the credit in the answers that one run archived, replacing each journey whole or not at all."""
+    answers = archived_answers(commit.spark, archive)
+    fresh = _unless_half_replacing(commit, credit_from_answers(answers), _partly_answered(answers))
+    return commit.replace_groups(CREDIT, fresh, by="conv_id")
 
 
 def restore_response_arrays(commit: Commit, archive: str) -> DataFrame:
-    """The same for files of response arrays. They keep no order but the day, so ties go to the higher value."""
+    """The same for files of response arrays. They keep no order but the day, so ties go to the higher value.
+
+    They don't say what was asked either, so a journey counts as whole if none of its touches is missing.
+    """
+    commit.create(SESSIONS, CONVERSIONS)
     pairs = read_response_arrays(commit.spark, archive).groupBy(*CREDIT.key)
-    return commit.replace_groups(CREDIT, pairs.agg(F.expr("max(struct(day, ihc)).ihc AS ihc")), by="conv_id")
+    fresh = checkpoint(pairs.agg(F.expr("max(struct(day, ihc)).ihc AS ihc")))
+    named = commit.read(CONVERSIONS, among=fresh.select("conv_id").distinct())
+    missing = touches(commit.read(SESSIONS), named).join(fresh, list(CREDIT.key), "left_anti")
+    fresh = _unless_half_replacing(commit, fresh, missing.select("conv_id").distinct())
+    return commit.replace_groups(CREDIT, fresh, by="conv_id")
+
+
+def _partly_answered(answers: DataFrame) -> DataFrame:
+    """The conversions that were sent in several batches, of which only some got a usable answer."""
+    pieces = answers.where(USABLE).select(F.inline("pieces")).groupBy("conv_id")
+    return pieces.agg(F.expr("sum(records) <> max(length) AS is_partial")).where("is_partial").select("conv_id")
+
+
+def _unless_half_replacing(commit: Commit, fresh: DataFrame, partial: DataFrame) -> DataFrame:
+    """Leave out the `partial` journeys that have stored credit. For one that has none, a part is better than nothing."""
+    if not commit.may_have_rows(CREDIT) or (partial := checkpoint(partial)).isEmpty():
+        return fresh
+    protected = checkpoint(commit.read(CREDIT, among=partial).select("conv_id").distinct())
+    return fresh.join(broadcast_if_small(protected, protected.count()), "conv_id", "left_anti")

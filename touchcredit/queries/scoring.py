@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators import requests, responses
-from touchcredit.operators.journeys import JOURNEY_ORDER, touches
 from touchcredit.operators.scorers import ScoringService, last_touch_scorer
 from touchcredit.plans.credit import screen_responses
 from touchcredit.plans.scoring import credit_from_answers, score_journeys
@@ -24,13 +23,14 @@ def scoring_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each touch's place in the order of all journeys, and the batch in which it is sent."""
-    places = touches(*read_tables(spark, folder, SESSIONS, CONVERSIONS)).select("conv_id", *JOURNEY_ORDER)
-    return requests.assign_batches(places).drop("session_datetime")
+    numbered = requests.numbered_touches(*read_tables(spark, folder, SESSIONS, CONVERSIONS))
+    return requests.assign_batches(numbered).select("conv_id", "session_id", "record_number", "batch_id")
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON request body of each batch."""
-    return requests.encode_requests(touches(*read_tables(spark, folder, SESSIONS, CONVERSIONS)))
+    numbered = requests.numbered_touches(*read_tables(spark, folder, SESSIONS, CONVERSIONS))
+    return requests.encode_requests(numbered).drop("pieces")
 
 
 def batch_whole_journeys(spark: SparkSession, folder: str) -> DataFrame:

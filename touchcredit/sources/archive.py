@@ -9,8 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.sources.files import FileSystem
-
-ANSWER_LINE_SCHEMA = "batch_id bigint, attempts int, body string"
+from touchcredit.tables import ddl
+
+ANSWER_LINE = {
+    "batch_id": "bigint",
+    "attempts": "int",
+    "body": "string",
+    "records": "int",
+    "request": "string",
+    "pieces": "array<struct<conv_id: string, records: int, length: bigint>>",
+}
 RESPONSE_OBJECT_SCHEMA = """
     statusCode double,
     value array<struct<conversion_id: string, session_id: string, ihc: double>>,
@@ -18,16 +26,16 @@ RESPONSE_OBJECT_SCHEMA = """
 """
 
 
-def write_answer_lines(answers: DataFrame, folder: str) -> None:
-    """Write one JSON line per answered batch to a new folder. Bodies are kept letter for letter."""
-    answers.select("batch_id", "attempts", "body").write.json(folder)
+def append_answer_lines(answers: DataFrame, folder: str) -> None:
+    """Add one JSON line per answered batch to a folder, with what was asked. Bodies are kept letter for letter."""
+    answers.select(*ANSWER_LINE).write.json(folder, mode="append")
 
 
 def read_answer_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The answers archived in a folder; none if no batch was answered and so there is no folder."""
     if not FileSystem(spark, folder).exists(folder):
-        return spark.createDataFrame([], ANSWER_LINE_SCHEMA)
-    return spark.read.json(folder, schema=ANSWER_LINE_SCHEMA, mode="FAILFAST")
+        return spark.createDataFrame([], ddl(ANSWER_LINE))
+    return spark.read.json(folder, schema=ddl(ANSWER_LINE), mode="FAILFAST")
 
 
 def write_response_arrays(responses: DataFrame, folder: str) -> None:

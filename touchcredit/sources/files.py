@@ -34,6 +34,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._files.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names directly in a folder, sorted; none if there is no such folder."""
         if not self.is_folder(folder):

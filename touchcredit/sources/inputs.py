@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +28,8 @@ READ_OPTIONS = {
 }
 
 
-@lru_cache(maxsize=256)
 def _checked_columns(spark: SparkSession, path: str, table: Table, file_format: str) -> list[str]:
-    """The columns found at a path, looked up once per session.
+    """The columns found at a path.
 
     Under a declared schema Spark reads a missing column as nulls, which would go unnoticed.
     """

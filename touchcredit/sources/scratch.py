@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
+_planning = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +43,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_arranged(rows: DataFrame) -> DataFrame:
+    """A checkpoint that keeps its partitioning and order, so that windows on it need no shuffle or sort.
+
+    Spark forgets both for an adaptive plan, so this one is planned without.
+    """
+    settings = rows.sparkSession.conf
+    with _planning:
+        adaptive = settings.get(ADAPTIVE_SETTING)
+        settings.set(ADAPTIVE_SETTING, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(ADAPTIVE_SETTING, adaptive)
+    return checkpoint(rows)
+
+
+@contextmanager
+def in_portions(rows: DataFrame, rows_per_file: int, files_per_portion: int) -> Iterator[Iterator[DataFrame]]:
+    """Compute `rows` once, and give them in one or more portions that last for the block."""
+    spark, parent = rows.sparkSession, shared_folder(rows.sparkSession)
+    files = FileSystem(spark, parent)
+    with files.temporary_folder(parent) as folder:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
+        parts = [f"{folder}/rows/{name}" for name in files.names(f"{folder}/rows") if name.startswith("part-")]
+        starts = range(0, max(len(parts), 1), files_per_portion)
+        yield (spark.read.schema(rows.schema).parquet(*parts[start : start + files_per_portion]) for start in starts)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that writes rows to a table which lasts for the block, and reads them back.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from urllib.parse import quote
@@ -20,11 +20,16 @@ FILE_PATTERN = "*.{db,sqlite,sqlite3}"
 BYTES_PER_TASK = 64 * 1024 * 1024
 ROWS_PER_FETCH = 20_000
 ROWS_PER_FILE = 250_000
+MAX_FETCH_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 SQLITE_TYPES = {"string": "TEXT", "int": "INTEGER", "bigint": "INTEGER", "double": "REAL"}
 
-CONTENTS_SCHEMA = "path string, length bigint, name string, columns array<string>, low bigint, high bigint"
+CONTENTS_SCHEMA = "path string, name string, columns array<string>, length bigint, low bigint, high bigint"
+CONTENTS_TYPES = pa.schema(
+    {"path": pa.string(), "name": pa.string(), "columns": pa.list_(pa.string())}
+    | dict.fromkeys(["length", "low", "high"], pa.int64())
+)
 
 
 def read_databases(
@@ -36,13 +41,19 @@ def read_databases(
     or if one has it without a declared column.
 
     Files on a mounted file system are read `in_place`, a large one by several tasks at once. SQLite
-    cannot seek in other storage, so there Spark hands each file, of up to 2 GB, whole to one task.
+    cannot seek in other storage, so there Spark hands each file once, and whole, to a task that unpacks
+    all its tables. A file beyond Spark's limit of 2 GB for that is named before any is read.
     """
     if in_place is None:
         in_place = FileSystem(spark, path).absolute(path).startswith("file:")
     files = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(path)
-    files = files.select("path", "length", *([] if in_place else ["content"]))
-    contents = checkpoint(files.mapInArrow(partial(_inspect, [table.name for table in tables]), CONTENTS_SCHEMA))
+    if in_place:
+        contents = checkpoint(files.select("path", "length").mapInArrow(partial(_inspect, tables), CONTENTS_SCHEMA))
+    else:
+        _refuse_oversized(files)
+        schema = ", ".join([CONTENTS_SCHEMA, *(f"`{table.name}` array<struct<{table.schema}>>" for table in tables)])
+        unpacked = checkpoint(files.select("path", "length", "content").mapInArrow(partial(_unpack, tables), schema))
+        contents = unpacked.where("name IS NOT NULL")
     contents = contents.withColumn("parts", F.expr(f"IF(low IS NULL, 1, ceil(length / {bytes_per_task}))"))
     layouts = contents.groupBy("name", "columns").agg(F.min("path").alias("example"), F.sum("parts").alias("parts"))
     layouts = layouts.collect()
@@ -53,13 +64,13 @@ def read_databases(
             raise SchemaError(f"no database file at {path} has table {table.name}")
         for layout in found:
             require_columns(layout.columns, table.columns, f"{table.name} in {layout.example}")
-        parts = files
-        if in_place:
-            parts = (
-                contents.where(F.col("name") == table.name)
-                .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-                .repartition(sum(layout.parts for layout in found))
-            )
+        if not in_place:
+            return unpacked.select(F.inline(table.name))
+        parts = (
+            contents.where(F.col("name") == table.name)
+            .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+            .repartition(sum(layout.parts for layout in found))
+        )
         return parts.mapInArrow(partial(_read_parts, table), table.schema)
 
     return [read(table) for table in tables]
@@ -82,6 +93,15 @@ def write_databases(rows: DataFrame, table: Table, folder: str, rows_per_file: i
     return len(written)
 
 
+def _refuse_oversized(files: DataFrame) -> None:
+    limit = int(files.sparkSession.conf.get(MAX_FETCH_SETTING))
+    if oversized := files.where(F.col("length") > limit).select("path", "length").first():
+        raise ValueError(
+            f"{oversized.path} has {oversized.length} bytes, but only {limit} can be fetched at once; "
+            "split it, or put it on a file system that the executors mount"
+        )
+
+
 def _opened(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqlite3.Connection]]:
     """Each row with the database that it holds or names, opened in a way that cannot change the file."""
     for file in (file for chunk in chunks for file in chunk.to_pylist()):
@@ -105,28 +125,49 @@ def _row_id_range(database: sqlite3.Connection, name: str) -> tuple[int | None,
         return None, None
 
 
-def _inspect(names: list[str], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The columns and the range of row ids of each wanted table in each file."""
+def _contents(file: dict, database: sqlite3.Connection, tables: Sequence[Table]) -> Iterator[tuple[Table, dict]]:
+    """The columns and the range of row ids of each wanted table that the file has."""
+    for table in tables:
+        if columns := _columns_of(database, table.name):
+            low, high = _row_id_range(database, table.name)
+            yield table, {**file, "name": table.name, "columns": columns, "low": low, "high": high}
+
+
+def _row_type(table: Table) -> pa.StructType:
+    return pa.struct({name: ARROW_TYPES[sql_type] for name, sql_type in table.types.items()})
+
+
+def _fetch(database: sqlite3.Connection, table: Table, condition: str = "true") -> Iterator[list[tuple]]:
+    columns = ", ".join(f"`{name}`" for name in table.columns)
+    cursor = database.execute(f"SELECT {columns} FROM `{table.name}` WHERE {condition}")
+    while rows := cursor.fetchmany(ROWS_PER_FETCH):
+        yield rows
+
+
+def _inspect(tables: Sequence[Table], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file, database in _opened(chunks):
+        yield pa.RecordBatch.from_pylist([found for _, found in _contents(file, database, tables)], CONTENTS_TYPES)
+
+
+def _unpack(tables: Sequence[Table], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What `_inspect` gives, and the rows of each table in portions under a column of its name."""
+    schema = pa.schema([*CONTENTS_TYPES, *(pa.field(table.name, pa.list_(_row_type(table))) for table in tables)])
     for file, database in _opened(chunks):
-        for name in names:
-            if columns := _columns_of(database, name):
-                low, high = (pa.scalar(bound, pa.int64()) for bound in _row_id_range(database, name))
-                yield pa.RecordBatch.from_pylist([{**file, "name": name, "columns": columns, "low": low, "high": high}])
+        for table, found in _contents(file, database, tables):
+            yield pa.RecordBatch.from_pylist([found], schema)
+            if set(table.columns) <= set(found["columns"]):
+                yield from (pa.RecordBatch.from_pylist([{table.name: rows}], schema) for rows in _fetch(database, table))
 
 
 def _read_parts(table: Table, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row_type = pa.struct({name: ARROW_TYPES[sql_type] for name, sql_type in table.types.items()})
     for file, database in _opened(chunks):
-        if not _columns_of(database, table.name):
-            continue
-        query = f"SELECT {', '.join(f'`{name}`' for name in table.columns)} FROM `{table.name}`"
-        if file.get("parts", 1) > 1:
+        condition = "true"
+        if file["parts"] > 1:
             span = file["high"] - file["low"] + 1
             start, stop = (file["low"] + span * edge // file["parts"] for edge in (file["part"], file["part"] + 1))
-            query += f" WHERE rowid BETWEEN {start} AND {stop - 1}"
-        cursor = database.execute(query)
-        while rows := cursor.fetchmany(ROWS_PER_FETCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+            condition = f"rowid BETWEEN {start} AND {stop - 1}"
+        for rows in _fetch(database, table, condition):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _row_type(table)))
 
 
 def _fill_databases(table: Table, rows_per_file: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 Plain Parquet has neither MERGE nor atomic overwrite. So a change never touches existing files: it
 writes its rows to a new folder, and takes effect when a small manifest lists that folder. The cost
 of a write follows the size of the change, and a job that dies leaves the tables as they were.
+Commits fold small layers as they add up, and partition large ones by hashes of the table's lookup columns.
 
     <root>/_commits/00000007.json       the folders that make up each table
     <root>/<table>/00000007-<random>/   the rows of one write
@@ -12,33 +13,43 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import cache, reduce
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache, cached_property, reduce
 from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators.skew import HotKeys, fits_one_task
+from touchcredit.operators.skew import HotKeys
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import read_files
 from touchcredit.tables import SchemaError, Table, ddl, require_columns
 
 # Stored with every row of a change: the place of its folder in the table's list.
 LAYER = "_layer"
+MAX_LAYERS = 12
+
+PARTITION_BYTES_SETTING = "spark.touchcredit.partitionBytes"
+DEFAULT_PARTITION_BYTES = 32 << 20
+MAX_PARTITIONS = 1 << 14
 
 
 @dataclass(frozen=True)
 class Layer:
-    """One folder of a table. Its rows hide those of earlier layers that equal them in `hides_by`."""
+    """One folder of a table, of `size` bytes. Its rows hide those of earlier layers that equal them in `hides_by`.
+
+    `buckets` gives the columns by whose hashes it is partitioned, and into how many parts.
+    """
 
     folder: str
     holds_rows: bool = True
     hides_by: list[str] = field(default_factory=list)
     attached: bool = False
+    size: int = 0
+    buckets: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -58,12 +69,30 @@ class Snapshot:
     def may_have_rows(self, table: Table) -> bool:
         return any(layer.holds_rows for layer in self.layers.get(table.name, ()))
 
-    def read(self, table: Table, *, among: DataFrame | None = None, provenance: bool = False) -> DataFrame:
-        """The table's rows, or only those that match a row of `among` in all of its columns."""
+    def size(self, table: Table) -> int:
+        """The bytes that a full read of the table scans."""
+        return sum(layer.size for layer in self.layers.get(table.name, ()))
+
+    def read(
+        self, table: Table, *, among: DataFrame | None = None, near: DataFrame | None = None, provenance: bool = False
+    ) -> DataFrame:
+        """The table's rows, or only those that match a row of `among` in all of its columns.
+
+        `near` only skips partitions without such a match, for callers that go on to join anyway.
+        """
         if not self.has(table):
             raise SchemaError(f"the store at {self.root} lacks table {table.name}")
-        layers = self.layers[table.name]
-        rows = scanned = self._scan(table, [layer for layer in layers if layer.holds_rows] or layers[:1])
+        rows = self._merged(table, self.layers[table.name], among, among if near is None else near)
+        return rows.select(*table.columns, *(table.provenance if provenance else ()))
+
+    def _merged(
+        self, table: Table, layers: list[Layer], among: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of these layers that none of them hides."""
+
+        @cache
+        def wanted(column: str, buckets: int) -> list[int]:
+            return [bucket for (bucket,) in near.select(_bucket_of(table, column, buckets)).distinct().collect()]
 
         @cache
         def hot_keys(columns: tuple[str, ...]) -> HotKeys:
@@ -75,20 +104,37 @@ class Snapshot:
                 own, other, salts = hot_keys(tuple(columns)).salt(own, other, by=rest_of_key[0])
             return _filter_by(own, other, [*columns, *salts], how, condition)
 
+        known = set(() if near is None else near.columns)
+        rows = scanned = self._scan(table, [layer for layer in layers if layer.holds_rows] or layers[:1], known, wanted)
         if among is not None:
             rows = sift(rows, among, among.columns, "left_semi", "true")
-        for columns in dict.fromkeys(tuple(layer.hides_by) for layer in layers if layer.hides_by):
-            hiding = self._scan(table, [layer for layer in layers if tuple(layer.hides_by) == columns])
-            rows = sift(rows, hiding, columns, "left_anti", f"other.{LAYER} > coalesce(own.{LAYER}, 0)")
-        return rows.select(*table.columns, *(table.provenance if provenance else ()))
-
-    def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
+        for columns, hiding in _by_hidden_columns(layers).items():
+            keys = self._scan(table, hiding, known & set(columns), wanted)
+            rows = sift(rows, keys, columns, "left_anti", f"other.{LAYER} > coalesce(own.{LAYER}, 0)")
+        return rows
+
+    def _scan(
+        self,
+        table: Table,
+        layers: list[Layer],
+        known: Collection[str] = (),
+        wanted: Callable[[str, int], list[int]] | None = None,
+    ) -> DataFrame:
+        """The rows in these layers, less the partitions that aren't `wanted` for one of the `known` columns."""
         extra = {**table.provenance, LAYER: "int"}
-        blanks = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in extra.items()]
-        attached = [layer.folder for layer in layers if layer.attached]
-        scans = [read_files(self.spark, path, table).selectExpr("*", *blanks) for path in attached]
-        if own := [f"{self.root}/{layer.folder}" for layer in layers if not layer.attached]:
-            scans.append(self.spark.read.schema(ddl({**table.types, **extra})).parquet(*own))
+        types, scans = {**table.types, **extra}, []
+        for layer in layers:
+            if layer.attached:
+                blanks = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in extra.items()]
+                scans.append(self.spark.read.schema(table.schema).parquet(layer.folder).selectExpr("*", *blanks))
+            elif layer.buckets:
+                schema = ddl(types | {_bucket_name(column): "int" for column in layer.buckets})
+                rows = self.spark.read.schema(schema).parquet(f"{self.root}/{layer.folder}")
+                for column in layer.buckets.keys() & known:
+                    rows = rows.where(F.col(_bucket_name(column)).isin(wanted(column, layer.buckets[column])))
+                scans.append(rows.select(*types))
+        if plain := [f"{self.root}/{layer.folder}" for layer in layers if not layer.attached and not layer.buckets]:
+            scans.append(self.spark.read.schema(ddl(types)).parquet(*plain))
         return reduce(DataFrame.unionByName, scans)
 
 
@@ -106,9 +152,9 @@ class Commit(Snapshot):
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
-        path = FileSystem(self.spark, path).absolute(path)
+        files = FileSystem(self.spark, path)
         read_files(self.spark, path, table)
-        self._start_over(table, Layer(path, attached=True))
+        self._start_over(table, Layer(files.absolute(path), attached=True, size=files.size(path)))
 
     def create(self, *tables: Table) -> list[Table]:
         """Create, empty, those of the tables that are absent, and return them."""
@@ -121,10 +167,9 @@ class Commit(Snapshot):
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
         require_columns(rows.columns, table.columns, f"a write to {table.name}")
-        folder, written = self._write(table, rows, place=0)
-        holds_rows = not written.isEmpty()
-        if holds_rows or self.may_have_rows(table) or not self.has(table):
-            self._start_over(table, Layer(folder, holds_rows))
+        layer, written = self._write(table, rows, place=0)
+        if layer.holds_rows or self.may_have_rows(table) or not self.has(table):
+            self._start_over(table, layer)
         return written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -152,19 +197,70 @@ class Commit(Snapshot):
         """Add rows in place of all stored rows that have one of their values in column `by`."""
         if not self.may_have_rows(table):
             return self.overwrite(table, rows)
-        place = len(self.layers[table.name])
-        written = self.append(table, rows)
-        self._hide(table, written.select(by), place)
+        require_columns(rows.columns, table.columns, f"a write to {table.name}")
+        layer, written = self._write(table, rows, place=len(self.layers[table.name]) + 1)
+        self.retract(table, written.select(by))
+        self._stack(table, layer)
         return written
 
     def retract(self, table: Table, keys: DataFrame) -> DataFrame:
         """Take out every row that matches a row of `keys` in all of its columns."""
         self.create(table)
-        return self._hide(table, keys, place=len(self.layers[table.name]))
+        return self._hide(table, keys)
+
+    def fold(self, table: Table, start: int = 0) -> None:
+        """Rewrite the layers from `start` on as their live rows, after the keys that they hide in earlier layers."""
+        earlier, folded = self.layers[table.name][:start], self.layers[table.name][start:]
+        holding = [layer for layer in folded if layer.holds_rows]
+        buckets = self._buckets(table, table.columns, holding)
+        if not earlier:
+            self._start_over(table, self._write(table, self._merged(table, folded), 0, buckets)[0])
+            return
+        self.layers[table.name] = earlier
+        for columns, hiding in _by_hidden_columns(folded).items():
+            self._hide(table, self._scan(table, hiding).select(*columns), self._buckets(table, columns, hiding))
+        if holding:
+            self._stack(table, self._write(table, self._merged(table, folded), len(self.layers[table.name]), buckets)[0])
+
+    def arrange_for_lookups(self, *tables: Table) -> None:
+        """Rewrite, partitioned, those of the tables that are large enough for it and aren't yet."""
+        for table in tables:
+            layers = self.layers[table.name]
+            if self._buckets(table, table.columns, layers) and not layers[0].buckets:
+                self.fold(table)
+
+    def tidy(self) -> None:
+        """Fold the changed tables that have too many layers, or changes that outweigh their first one.
+
+        A layer stays as long as it is larger than all later ones together, so a row is rewritten a
+        logarithmic number of times.
+        """
+        for name, layers in list(self.layers.items()):
+            changes = sum(layer.size for layer in layers[1:])
+            is_due = len(layers) > MAX_LAYERS or changes > max(layers[0].size, self._partition_bytes)
+            if not is_due or layers == self.before.layers.get(name):
+                continue
+            start = 0
+            for place, layer in enumerate(layers[: MAX_LAYERS // 2]):
+                if layer.holds_rows and layer.size <= sum(later.size for later in layers[place + 1 :]):
+                    break
+                start = place + 1 if layer.holds_rows else start
+            self.fold(self.tables[name], start)
+
+    @cached_property
+    def _partition_bytes(self) -> int:
+        return int(self.spark.conf.get(PARTITION_BYTES_SETTING, None) or DEFAULT_PARTITION_BYTES)
+
+    def _buckets(self, table: Table, columns: Sequence[str], layers: list[Layer]) -> dict[str, int]:
+        """How to partition these columns of these layers; not at all if they are small."""
+        lookups = [column for column in table.lookups if column in columns]
+        partitions = min(sum(layer.size for layer in layers) // self._partition_bytes, MAX_PARTITIONS)
+        each = int(partitions ** (1 / len(lookups))) if lookups else 0
+        return dict.fromkeys(lookups, each) if each > 1 else {}
 
     def _candidates(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stored rows that may share a key with `rows`. Narrowing a large table first spares shuffling it."""
-        is_small = fits_one_task(self._scan(table, self.layers[table.name]))
+        is_small = self.size(table) <= self._partition_bytes
         return self.read(table, among=None if is_small else rows.select(*table.key), provenance=True)
 
     def _start_over(self, table: Table, layer: Layer) -> None:
@@ -174,26 +270,49 @@ class Commit(Snapshot):
         if not self.may_have_rows(table):
             return self.overwrite(table, rows)
         require_columns(rows.columns, table.columns, f"a write to {table.name}")
-        folder, written = self._write(table, rows, place=len(self.layers[table.name]))
-        return self._stack(table, Layer(folder, hides_by=hides_by), written)
-
-    def _hide(self, table: Table, keys: DataFrame, place: int) -> DataFrame:
-        folder, written = self._write(table, keys.distinct(), place)
-        return self._stack(table, Layer(folder, holds_rows=False, hides_by=keys.columns), written)
+        layer, written = self._write(table, rows, place=len(self.layers[table.name]))
+        self._stack(table, layer, hides_by=hides_by)
+        return written
 
-    def _stack(self, table: Table, layer: Layer, written: DataFrame) -> DataFrame:
-        if not written.isEmpty():
-            self.layers[table.name] = [*self.layers[table.name], layer]
+    def _hide(self, table: Table, keys: DataFrame, buckets: Mapping[str, int] | None = None) -> DataFrame:
+        layer, written = self._write(table, keys.distinct(), len(self.layers[table.name]), buckets)
+        self._stack(table, layer, holds_rows=False, hides_by=keys.columns)
         return written
 
-    def _write(self, table: Table, rows: DataFrame, place: int) -> tuple[str, DataFrame]:
+    def _stack(self, table: Table, layer: Layer, **role: object) -> None:
+        if layer.holds_rows:
+            self.tables[table.name] = table
+            self.layers[table.name] = [*self.layers[table.name], replace(layer, **role)]
+
+    def _write(
+        self, table: Table, rows: DataFrame, place: int, buckets: Mapping[str, int] | None = None
+    ) -> tuple[Layer, DataFrame]:
         """Write the table's columns that `rows` have to a new folder, and read them back."""
-        given = set(rows.columns)
+        given, buckets = set(rows.columns), dict(buckets or {})
         types = {name: sql_type for name, sql_type in {**table.types, **table.provenance}.items() if name in given}
         columns = [f"CAST({_checked(table, name)} AS {sql_type}) AS `{name}`" for name, sql_type in types.items()]
+        rows = rows.selectExpr(*columns, *([f"{place} AS {LAYER}"] if place else []))
+        partitions = {_bucket_name(column): _bucket_of(table, column, count) for column, count in buckets.items()}
+        if partitions:
+            rows = rows.withColumns(partitions).hint("rebalance", *partitions)
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
-        rows.selectExpr(*columns, *([f"{place} AS {LAYER}"] if place else [])).write.parquet(f"{self.root}/{folder}")
-        return folder, self.spark.read.schema(ddl(types)).parquet(f"{self.root}/{folder}")
+        path = f"{self.root}/{folder}"
+        rows.write.parquet(path, partitionBy=list(partitions) or None)
+        written = self.spark.read.schema(ddl(types)).parquet(path)
+        return Layer(folder, not written.isEmpty(), size=FileSystem(self.spark, path).size(path), buckets=buckets), written
+
+
+def _bucket_name(column: str) -> str:
+    return f"{column}_bucket"
+
+
+def _bucket_of(table: Table, column: str, buckets: int) -> Column:
+    return F.expr(f"CAST(pmod(xxhash64(CAST(`{column}` AS {table.types[column]})), {buckets}) AS INT)")
+
+
+def _by_hidden_columns(layers: list[Layer]) -> dict[tuple[str, ...], list[Layer]]:
+    kinds = dict.fromkeys(tuple(layer.hides_by) for layer in layers if layer.hides_by)
+    return {columns: [layer for layer in layers if tuple(layer.hides_by) == columns] for columns in kinds}
 
 
 def _checked(table: Table, name: str) -> str:
@@ -242,15 +361,16 @@ class Store:
         yield commit
         if (commit.layers, commit.notes) == (commit.before.layers, commit.before.notes):
             return
+        commit.tidy()
         manifest = {"tables": commit.tables, "layers": commit.layers, "notes": commit.notes}
         self._files.publish_text(self._manifest_path(commit.number), json.dumps(manifest, default=asdict, indent=2))
 
     def compact(self) -> None:
-        """Rewrite each table of several layers as one plain Parquet folder, which reads fastest."""
+        """Rewrite each table of several layers as one Parquet folder, which reads fastest."""
         with self.commit() as commit:
             for name, table in commit.before.tables.items():
                 if len(commit.layers[name]) > 1:
-                    commit.overwrite(table, commit.read(table, provenance=True))
+                    commit.fold(table)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older snapshots or failed jobs need. Nothing here ever removes them."""

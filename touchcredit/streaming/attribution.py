@@ -22,7 +22,7 @@ from touchcredit.plans.credit import upsert_newer_pairs
 from touchcredit.plans.merges import NEEDS_SCORING, merge_feeds
 from touchcredit.sources.scratch import scratch_tables
 from touchcredit.sources.store import Commit
-from touchcredit.streaming.base import TableStreamJob
+from touchcredit.streaming.base import StreamJob
 from touchcredit.streaming.totals import Totals, spend_entries
 from touchcredit.tables import (
     CONVERSIONS,
@@ -55,7 +55,7 @@ def move_report(commit: Commit, added: Sequence[DataFrame], removed: Sequence[Da
 
 
 @dataclass
-class IncrementalAttribution(TableStreamJob):
+class IncrementalAttribution(StreamJob):
     """Merges the three feeds, rescores the journeys that they affect, and refreshes the report.
 
     It starts by scoring all stored journeys. After every batch, credit and report equal those of a full
@@ -67,6 +67,7 @@ class IncrementalAttribution(TableStreamJob):
 
     name = "incremental_attribution"
     logs = tuple(FEED_TARGETS)
+    looks_up = (*INPUT_TABLES, CREDIT)
 
     def prepare(self, commit: Commit) -> None:
         commit.create(*INPUT_TABLES)
@@ -83,7 +84,7 @@ class IncrementalAttribution(TableStreamJob):
             sessions = set_aside(commit.read(SESSIONS, among=stale.select("user_id").distinct()))
             fresh = with_revenue(commit.append(CREDIT, self._score(sessions, stale)), orders)
 
-            stored = with_conversion(commit.before.read(CREDIT, provenance=True), orders)
+            stored = with_conversion(commit.before.read(CREDIT, near=orders, provenance=True), orders)
             as_booked = stored.withColumn("ihc_revenue", credited_revenue(revenue="previous_revenue"))
             revalued = stored.where("NOT is_stale").withColumn("ihc_revenue", credited_revenue())
             move_report(
@@ -113,7 +114,7 @@ def affected_conversions(commit: Commit, written: Mapping[Table, DataFrame]) ->
     versions = changes(SESSIONS).selectExpr(f"inline(array(previous, struct({', '.join(SESSIONS.columns)})))")
     since = timed_sessions(versions).groupBy("user_id").agg(F.min("session_datetime").alias("changed_from"))
     reached = (
-        timed_conversions(salted_join(commit.read(CONVERSIONS), since, "user_id", by="conv_id"))
+        timed_conversions(salted_join(commit.read(CONVERSIONS, near=since), since, "user_id", by="conv_id"))
         .where("changed_from <= conv_datetime")
         .selectExpr(*CONVERSIONS.columns, "true AS is_stale")
     )
@@ -129,13 +130,14 @@ def affected_conversions(commit: Commit, written: Mapping[Table, DataFrame]) ->
 
 
 @dataclass
-class ReportRefresh(TableStreamJob):
+class ReportRefresh(StreamJob):
     """Stores the credit in a stream of scorer responses, and refreshes the report after each batch."""
 
     cost_mode: CostMode = CostMode.ONCE
 
     name = "report_refresh"
     logs = (RESPONSES,)
+    looks_up = (*INPUT_TABLES, CREDIT)
 
     def prepare(self, commit: Commit) -> None:
         commit.create(*INPUT_TABLES, CREDIT)
@@ -156,14 +158,16 @@ class ReportRefresh(TableStreamJob):
 
     def _credit_entries(self, commit: Commit, credit: DataFrame, session_ids: DataFrame | None = None) -> DataFrame:
         """Entries that add the current credit rows to the report, and cancel the outdated ones."""
-        signed = [f"IF(is_current, {name}, -{name}) AS {name}" for name in ("ihc", "ihc_revenue")]
-        entries = with_revenue(credit, commit.read(CONVERSIONS)).selectExpr(*CREDIT.key, *signed, "0 AS charges")
+        priced = with_revenue(credit, commit.read(CONVERSIONS, near=credit))
+        entries = priced.selectExpr(*CREDIT.key, "ihc", "ihc_revenue", "NOT is_current AS is_removed", "0 AS charges")
         if CostMode(self.cost_mode) is CostMode.PER_CREDIT:
             charges = F.expr("greatest(count_if(is_current), 1) - greatest(count_if(NOT is_current), 1) AS charges")
             entries = entries.unionByName(credit.groupBy("session_id").agg(charges), allowMissingColumns=True)
+            entries = entries.fillna({"ihc": 0.0, "ihc_revenue": 0.0, "is_removed": False})
         sessions = with_cost(*(commit.read(table, among=session_ids) for table in (SESSIONS, COSTS)))
+        charged = "IF(charges = 0, 0, coalesce(cost, 0) * charges) AS cost"
         return with_session(entries, sessions).selectExpr(
-            "channel_name", "event_date AS date", "coalesce(cost, 0) * charges AS cost", "ihc", "ihc_revenue"
+            "channel_name", "event_date AS date", charged, "ihc", "ihc_revenue", "is_removed"
         )
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from touchcredit.functions.times import clock_seconds, hours_between, valid_moment
-from touchcredit.operators.feeds import ON_TIME_HOURS, Standard, accepted
+from touchcredit.functions.times import hours_between, valid_moment
+from touchcredit.operators.feeds import Standard, accepted
 from touchcredit.operators.journeys import timed_sessions, with_last_order
+from touchcredit.operators.skew import HotPairs
 from touchcredit.plans.merges import merge_feeds
-from touchcredit.sources.store import Commit
-from touchcredit.streaming.base import StreamJob, TableStreamJob
+from touchcredit.session import concurrently
+from touchcredit.sources.store import Commit, Snapshot
+from touchcredit.streaming.base import StreamJob
 from touchcredit.tables import CLOCKS, CONVERSION_FEED, CONVERSIONS, FEED_TARGETS, SESSION_FEED, SESSIONS, Table
 
 OPEN_JOURNEYS = Table(
@@ -44,6 +46,15 @@ RECENT_TOUCHES = Table(
 )
 
 
+def _on_time_table(name: str, delivery_id: str, *columns: str) -> Table:
+    types = {delivery_id: "bigint", **dict.fromkeys(["user_id", *columns], "string"), "day": "date"}
+    return Table(name, types | {f"{name}_at": "timestamp_ntz"}, key=(delivery_id, "day"), lookups=("day",))
+
+
+VISITED = _on_time_table("visited", "session_delivery_id", "session_id", "channel_name")
+ORDERED = _on_time_table("ordered", "conversion_delivery_id", "conv_id")
+
+
 def open_journeys(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per user who has sessions after their latest order, summarising those sessions."""
     return (
@@ -60,7 +71,7 @@ def open_journeys(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-class OpenJourneys(TableStreamJob):
+class OpenJourneys(StreamJob):
     """Keeps the audience of undecided visitors current.
 
     A corrected order can reopen sessions and a corrected session can change hands, so the users of
@@ -69,6 +80,7 @@ class OpenJourneys(TableStreamJob):
 
     name = "open_journeys"
     logs = (SESSION_FEED, CONVERSION_FEED)
+    looks_up = (SESSIONS, CONVERSIONS)
 
     def prepare(self, commit: Commit) -> None:
         commit.create(SESSIONS, CONVERSIONS)
@@ -90,63 +102,56 @@ class OpenJourneys(TableStreamJob):
 class RecentTouches(StreamJob):
     """Pairs each order with its buyer's sessions of the preceding hours, whichever arrives first.
 
-    Only on-time deliveries count, which lets a watermark bound the join's state. Each log's files
-    must land in order of arrival, to within `disorder_hours`. A user's sessions are spread over
-    `salts` state keys so that no task holds all of a busy one. Neither that nor `state_partitions`,
-    by default one per core, can change once the job has a checkpoint.
+    Only on-time deliveries count. They are kept in tables by the day on which they happened, and a batch
+    is joined to the neighbouring days of the other table, so files may land in any order and at any time.
     """
 
     lookback_hours: int = 24
-    disorder_hours: int = 6
-    salts: int = 16
-    state_partitions: int | None = None
 
     name = "recent_touches"
     logs = (SESSION_FEED, CONVERSION_FEED)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        # State is never coalesced, so the shuffle setting that suits batch jobs is far too high for it.
-        spark, setting = self.store.spark, "spark.sql.shuffle.partitions"
-        for_batch = spark.conf.get(setting)
-        spark.conf.set(setting, self.state_partitions or spark.sparkContext.defaultParallelism)
-        try:
-            return super().start(every)
-        finally:
-            spark.conf.set(setting, for_batch)
-
-    def writer(self) -> DataStreamWriter:
-        sessions = self._on_time(SESSION_FEED, "session_id", "channel_name")
-        orders = self._on_time(CONVERSION_FEED, "conv_id")
-        sessions = sessions.withColumn("salt", F.expr(f"pmod(hash(delivery_id), {self.salts})"))
-        orders = orders.withColumn("salt", F.expr(f"explode(sequence(0, {self.salts - 1}))"))
-        # The bounds on `instant` only let Spark drop old state. They leave room for a change of the
-        # clocks, which Spark applies when it subtracts whole days from a zoned timestamp.
-        match = f"""s.user_id = o.user_id AND s.salt = o.salt
-            AND s.instant >= o.instant - INTERVAL {self.lookback_hours + 2} HOURS AND s.instant <= o.instant
-            AND o.moment - s.moment <= INTERVAL {self.lookback_hours} HOURS"""
-        pairs = orders.alias("o").join(sessions.alias("s"), F.expr(match))
-        touches = pairs.withColumns(
-            {
-                "conversion_delivery_id": F.col("o.delivery_id"),
-                "session_delivery_id": F.col("s.delivery_id"),
-                "time_to_conv": hours_between("s.moment", "o.moment"),
-            }
+    def prepare(self, commit: Commit) -> None:
+        commit.create(VISITED, ORDERED, RECENT_TOUCHES)
+
+    def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
+        def insert(feed: Table, table: Table) -> DataFrame:
+            moment = valid_moment(*CLOCKS[FEED_TARGETS[feed]])
+            on_time = accepted(deliveries[feed], feed, Standard.ON_TIME).withColumnRenamed("delivery_id", table.key[0])
+            dated = on_time.withColumns({f"{table.name}_at": moment, "day": moment.cast("date")})
+            return commit.insert_new(table, dated.select(*table.columns).distinct())
+
+        visits, orders = concurrently(
+            commit.spark, partial(insert, SESSION_FEED, VISITED), partial(insert, CONVERSION_FEED, ORDERED)
         )
-        return touches.select(*RECENT_TOUCHES.columns).writeStream.format("parquet").option("path", self._folder)
+        for_new_orders = self._pairs(self._around(commit, VISITED, orders, -self._days), orders)
+        for_old_orders = self._pairs(visits, self._around(commit.before, ORDERED, visits, self._days))
+        commit.append(RECENT_TOUCHES, for_new_orders.union(for_old_orders))
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.schema(RECENT_TOUCHES.schema).parquet(self._folder)
+        return self.store.read(RECENT_TOUCHES)
 
     @property
-    def _folder(self) -> str:
-        return f"{self.store.root}/{RECENT_TOUCHES.name}"
+    def _days(self) -> int:
+        return math.ceil(self.lookback_hours / 24)
 
-    def _on_time(self, feed: Table, *columns: str) -> DataFrame:
-        """The feed's on-time deliveries, each once. `instant` is `moment` in the form a watermark needs."""
+    def _pairs(self, visits: DataFrame, orders: DataFrame) -> DataFrame:
+        orders = _spread(orders, -self._days)
+        busy = HotPairs.find(visits, orders, "user_id", "day")
         return (
-            accepted(self.stream(feed), feed, Standard.ON_TIME)
-            .select("delivery_id", "user_id", *columns, valid_moment(*CLOCKS[FEED_TARGETS[feed]]).alias("moment"))
-            .withColumn("instant", F.timestamp_seconds(clock_seconds("moment")))
-            .withWatermark("instant", f"{ON_TIME_HOURS + self.disorder_hours} hours")
-            .dropDuplicates(["delivery_id", "instant"])
+            busy.join(visits, orders, VISITED.key[0], ORDERED.key[0])
+            .where(f"visited_at BETWEEN ordered_at - INTERVAL {self.lookback_hours} HOURS AND ordered_at")
+            .withColumn("time_to_conv", hours_between("visited_at", "ordered_at"))
+            .select(*RECENT_TOUCHES.columns)
         )
+
+    @staticmethod
+    def _around(tables: Snapshot, table: Table, batch: DataFrame, reach: int) -> DataFrame:
+        """The table's rows of the batch's days and of those up to `reach` days on."""
+        days = _spread(batch.select("day"), reach).distinct()
+        return tables.read(table, near=days).where(F.col("day").isin([day for (day,) in days.collect()]))
+
+
+def _spread(rows: DataFrame, reach: int) -> DataFrame:
+    """Each row once for its own `day` and for each up to `reach` days later, or earlier if that is negative."""
+    return rows.withColumn("day", F.expr(f"explode(transform(sequence(0, {reach}), days -> date_add(day, days)))"))

@@ -21,7 +21,11 @@ from touchcredit.tables import Table
 class StreamJob(ABC):
     """Reads the files of its `logs` as they land below `inbox`, and keeps its results in `store`.
 
-    Progress is checkpointed in the store too, so a job resumes from those two locations alone.
+    Its state is the store's tables, because corrections and late rows can come at any time. Progress is
+    checkpointed in the store too, so a job resumes from those two locations alone.
+
+    Each micro-batch is one commit. Spark can hand over a batch again after a crash, so `apply` must
+    do nothing for deliveries that the tables already reflect, as it must for redelivered rows.
     """
 
     store: Store
@@ -30,10 +34,16 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     logs: ClassVar[tuple[Table, ...]]
+    # The tables that may be large from the start and in which batches look up rows.
+    looks_up: ClassVar[tuple[Table, ...]] = ()
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The streaming query, without its trigger and checkpoint."""
+    def prepare(self, commit: Commit) -> None:
+        """Set up the job's tables from what the store holds. Called once, when the job first starts."""
+
+    @abstractmethod
+    def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
+        """Bring the tables up to date with one batch of each log."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -52,26 +62,12 @@ class StreamJob(ABC):
         """Process everything that has landed, and stop."""
         self.start().awaitTermination()
 
-
-class TableStreamJob(StreamJob):
-    """A job whose state is the store's tables, because corrections can come at any time.
-
-    Each micro-batch is one commit. Spark can hand over a batch again after a crash, so `apply` must
-    do nothing for deliveries that the tables already reflect, as it must for redelivered rows.
-    """
-
-    @abstractmethod
-    def prepare(self, commit: Commit) -> None:
-        """Set up the job's tables from what the store holds. Called once, when the job first starts."""
-
-    @abstractmethod
-    def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
-        """Bring the tables up to date with one batch of each log."""
-
     def writer(self) -> DataStreamWriter:
+        """The streaming query, without its trigger and checkpoint."""
         with self.store.commit() as commit:
             if f"stream.{self.name}" not in commit.notes:
                 self.prepare(commit)
+                commit.arrange_for_lookups(*self.looks_up)
                 commit.notes[f"stream.{self.name}"] = "prepared"
         # One query over all logs, so that the tables have a single writer.
         streams = [self.stream(log).withColumn("log", F.lit(log.name)) for log in self.logs]

@@ -7,22 +7,30 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sums
 from touchcredit.operators.journeys import with_cost
 from touchcredit.sources.store import Commit, Snapshot
 from touchcredit.tables import COSTS, SESSIONS, Table
 
-EXACT = "decimal(38, 18)"
-LARGEST_EXACT_AMOUNT = 1e12
+# An amount is booked as a decimal number of units. Its unit is the power of 1e12 that puts that number
+# between 0.001 and a billion, where this type holds all its digits. Infinities and NaN are their own units.
+EXACT = "decimal(38, 20)"
+IS_FINITE = "abs({0}) < double('inf')"
+UNIT = f"""CASE
+    WHEN {{0}} = 0 THEN 1D
+    WHEN {IS_FINITE} THEN pow(1e12D, greatest(floor((log10(abs({{0}})) + 3) / 12), -25))
+    ELSE {{0}}
+END"""
 
 
 @dataclass(frozen=True)
 class Totals:
     """Per key, the number of `sessions`, further `counts`, and sums of fractional `amounts`.
 
-    Amounts are summed as decimals, so taking one back leaves no rounding residue. Absurdly large
-    ones would overflow and stop the stream for good, so they are summed apart, in floating point.
+    A key has a row for each unit in use. Taking an amount back therefore restores exactly what was there
+    before, however large or absurd the amount was.
     """
 
     name: str
@@ -32,38 +40,42 @@ class Totals:
 
     @cached_property
     def table(self) -> Table:
-        types = {**self.keys, **dict.fromkeys(["sessions", *self.counts], "bigint")}
-        for name in self.amounts:
-            types |= {name: EXACT, f"{name}_outliers": "double"}
-        return Table(self.name, types, key=tuple(self.keys))
+        figures = dict.fromkeys(["sessions", *self.counts], "bigint") | dict.fromkeys(self.amounts, EXACT)
+        return Table(self.name, {**self.keys, "unit": "double", **figures}, key=(*self.keys, "unit"))
 
     def adjust(self, commit: Commit, added: Sequence[DataFrame], removed: Sequence[DataFrame] = ()) -> None:
-        """Book the `added` entries and take back the `removed`. A key left without sessions loses its row.
+        """Book the `added` entries and take back the `removed`, and any that are marked `is_removed`.
 
         Entries have the key columns and any of the others.
         """
-        bookings = [self._booked(entries, "+") for entries in added]
-        bookings += [self._booked(entries, "-") for entries in removed]
+        marked = [*added, *(entries.withColumn("is_removed", F.lit(True)) for entries in removed)]
+        bookings = list(map(self._booked, marked))
         if commit.may_have_rows(self.table):
             bookings.append(commit.read(self.table))
-        summed = sums(*(name for name in self.table.columns if name not in self.keys))
-        balances = reduce(DataFrame.unionByName, bookings).groupBy(*self.keys).agg(*summed)
-        commit.overwrite(self.table, balances.where("sessions > 0"))
+        figures = ["sessions", *self.counts, *self.amounts]
+        balances = reduce(DataFrame.unionByName, bookings).groupBy(*self.table.key).agg(*sums(*figures))
+        commit.overwrite(self.table, balances.where(" OR ".join(f"{name} <> 0" for name in figures)))
 
     def read(self, tables: Snapshot) -> DataFrame:
-        amounts = [f"CAST({name} AS DOUBLE) + {name}_outliers AS {name}" for name in self.amounts]
-        return tables.read(self.table).selectExpr(*self.keys, "sessions", *self.counts, *amounts)
-
-    def _booked(self, entries: DataFrame, sign: str) -> DataFrame:
-        def signed(name: str) -> str:
-            return f"{sign}{name}" if name in entries.columns else "0"
-
-        values = [f"CAST({signed(name)} AS BIGINT) AS {name}" for name in ("sessions", *self.counts)]
+        """One row for each key that has sessions."""
+        amounts = [F.expr(f"sum(IF({name} = 0, 0D, double({name}) * unit)) AS {name}") for name in self.amounts]
+        totals = tables.read(self.table).groupBy(*self.keys).agg(*sums("sessions", *self.counts), *amounts)
+        return totals.where("sessions > 0")
+
+    def _booked(self, entries: DataFrame) -> DataFrame:
+        """A row for each entry and unit that it uses. Counts go with unit 1."""
+        given, counts = set(entries.columns), ["sessions", *self.counts]
+        defaults = {"is_removed": False} | dict.fromkeys(counts, 0) | dict.fromkeys(self.amounts, 0.0)
+        entries = entries.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in given})
+        units = {f"{name}_unit": F.expr(UNIT.format(name)) for name in self.amounts}
+        spread = entries.withColumns(units).withColumn("unit", F.explode(F.array_distinct(F.array(F.lit(1.0), *units))))
+
+        sign = "IF(is_removed, -1, 1)"
+        values = [f"CAST(IF(unit = 1, {sign} * {name}, 0) AS BIGINT) AS {name}" for name in counts]
         for name in self.amounts:
-            fits = f"abs({signed(name)}) <= {LARGEST_EXACT_AMOUNT}D"
-            values.append(f"CAST(IF({fits}, {signed(name)}, 0) AS {EXACT}) AS {name}")
-            values.append(f"IF({fits}, 0D, {signed(name)}) AS {name}_outliers")
-        return entries.selectExpr(*self.keys, *values)
+            number = f"IF({IS_FINITE.format(name)}, {name} / unit, 1)"
+            values.append(f"CAST(IF(unit = {name}_unit, {sign} * {number}, 0) AS {EXACT}) AS {name}")
+        return spread.selectExpr(*self.table.key, *values)
 
 
 def spend_entries(tables: Snapshot, written: Mapping[Table, DataFrame] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from touchcredit.operators.feeds import Standard, accepted, null_columns, restor
 from touchcredit.operators.journeys import timed_sessions
 from touchcredit.plans.merges import merge_feeds, quarantine
 from touchcredit.sources.store import Commit
-from touchcredit.streaming.base import TableStreamJob
+from touchcredit.streaming.base import StreamJob
 from touchcredit.streaming.totals import Totals, spend_entries
 from touchcredit.tables import COST_FEED, COSTS, QUARANTINE, SESSION_FEED, SESSIONS, Table
 
@@ -32,10 +32,11 @@ COUNTED_SESSIONS = Table(
         **dict.fromkeys(["sessions", *ENGAGEMENT], "int"),
     },
     key=("session_id",),
+    lookups=("session_id",),
 )
 
 
-class SessionIngest(TableStreamJob):
+class SessionIngest(StreamJob):
     """Lands every session delivery exactly once, in a clean table or in the quarantine.
 
     Repeats are recognised from the tables, so no watermark limits how far apart they may come. They
@@ -66,7 +67,7 @@ class SessionIngest(TableStreamJob):
         )
 
 
-class ChannelSpend(TableStreamJob):
+class ChannelSpend(StreamJob):
     """Keeps spend per channel and day from sessions and costs that arrive in any order.
 
     A cost waits in its table until its session comes, and a correction takes back what the older
@@ -75,6 +76,7 @@ class ChannelSpend(TableStreamJob):
 
     name = "channel_spend"
     logs = (SESSION_FEED, COST_FEED)
+    looks_up = (SESSIONS, COSTS)
 
     def prepare(self, commit: Commit) -> None:
         commit.create(SESSIONS, COSTS)
@@ -88,7 +90,7 @@ class ChannelSpend(TableStreamJob):
         return SPEND_TOTALS.read(self.store.snapshot())
 
 
-class HourlyTraffic(TableStreamJob):
+class HourlyTraffic(StreamJob):
     """Counts sessions and engagement per channel and hour, each session as it first arrived on time.
 
     Late, future-dated and broken deliveries go to the quarantine. The current hours are stored like

@@ -30,7 +30,8 @@ class Table:
     """A table's columns with their SQL types. Columns not listed as `nullable` are NOT NULL.
 
     `provenance` columns record how a stored row came about, such as its delivery. They are
-    optional on write and hidden on read unless asked for.
+    optional on write and hidden on read unless asked for. `lookups` are the columns by which jobs
+    fetch a few rows, and by which a large stored table is therefore partitioned.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     key: tuple[str, ...]
     nullable: tuple[str, ...] = ()
     provenance: Mapping[str, str] = field(default_factory=dict)
+    lookups: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +66,7 @@ SESSIONS = Table(
     },
     key=("session_id",),
     provenance={"delivery_id": "bigint"},
+    lookups=("session_id", "user_id"),
 )
 CONVERSIONS = Table(
     "conversions",
@@ -76,6 +79,7 @@ CONVERSIONS = Table(
     },
     key=("conv_id",),
     provenance={"delivery_id": "bigint"},
+    lookups=("conv_id", "user_id"),
 )
 COSTS = Table(
     "session_costs",
@@ -83,6 +87,7 @@ COSTS = Table(
     key=("session_id",),
     nullable=("cost",),
     provenance={"delivery_id": "bigint"},
+    lookups=("session_id",),
 )
 CREDIT = Table(
     "attribution_customer_journey",
@@ -92,10 +97,12 @@ CREDIT = Table(
         # The element of a scorer's response that gave the row.
         "response_id": "bigint",
         "position": "int",
-        # The report row on which a streaming job booked it.
+        # The report row on which the built-in model booked it, and the revenue that a run booked there.
         "channel_name": "string",
         "date": "string",
+        "ihc_revenue": "double",
     },
+    lookups=("conv_id", "session_id"),
 )
 REPORT = Table(
     "channel_reporting",
@@ -140,6 +147,7 @@ QUARANTINE = Table(
     "quarantined_deliveries",
     {"feed": "string", "delivery_id": "bigint", "reason": "string", "delivery": "string"},
     key=("feed", "delivery_id"),
+    lookups=("delivery_id",),
 )
 REJECTED_RESPONSES = Table(
     "rejected_responses",
@@ -149,8 +157,9 @@ REJECTED_RESPONSES = Table(
 )
 FAILED_BATCHES = Table(
     "failed_batches",
-    {"batch_id": "bigint", "records": "int", "attempts": "int", "error": "string"},
+    {"batch_id": "bigint", "records": "int", "attempts": "int", "error": "string", "body": "string"},
     key=("batch_id",),
+    nullable=("body",),
 )
 REFUSED_CREDIT = Table(
     "refused_credit",

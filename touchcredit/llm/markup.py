@@ -137,7 +137,8 @@ class _Reader:
         words = _naming_words(attributes) if attributes else set()
         if tag == "main":
             return max(outer, MAIN)
-        if outer >= MAIN and (tag == "header" or "header" in words):
+        heads_content = tag == "header" or ("header" in words and (outer == ARTICLE or words & MAIN_WORDS))
+        if outer >= MAIN and heads_content and words & FURNITURE_WORDS <= {"header"} and "" not in words:
             return outer
         if tag in FURNITURE_TAGS or "" in words or not FURNITURE_WORDS.isdisjoint(words):
             return FURNITURE

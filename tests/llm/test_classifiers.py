@@ -78,7 +78,8 @@ def test_a_toxic_passage_is_found_anywhere_and_in_new_spellings():
 
 def test_the_sample_is_bounded_whole_and_ignores_odd_labels(spark):
     docs = texts(spark, [(n, prose(n, 10)) for n in range(50)] * 2 + [(None, "no id")])
-    labels = small_frame(spark, [(n, n % 2, None) for n in range(40)] + [(None, 1, 1), (41, 7, 7), (0, 1, None)], LABELS)
+    odd = [(None, 1, 1), (41, 7, 7), (0, 1, None)]
+    labels = small_frame(spark, [(n, n % 2, None) for n in range(40)] + odd, LABELS)
     everything = labelled_sample(docs, labels, "quality", SampleBounds())
     assert dict(zip(*everything.select(["text", "label"]).to_pydict().values())) == {
         prose(n, 10): int(n % 2 or not n) for n in range(40)
@@ -98,7 +99,8 @@ def test_every_odd_row_gets_a_score(spark, classifier, labels):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "accuracy"), [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.93)]
+    ("query", "label", "accuracy"),
+    [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.93)],
 )
 def test_held_out_accuracy(spark, large, query, label, accuracy):
     scored = query(spark, large).join(queries.read(spark, large, "labels"), "doc_id").toPandas()
@@ -111,5 +113,6 @@ def test_held_out_accuracy(spark, large, query, label, accuracy):
 def test_scores_owe_nothing_to_held_out_labels_language_or_source(spark, small, tmp_path, query):
     flipped = {name: F.when(is_held_out(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
     docs = queries.read(spark, small, "documents").withColumns({"lang": F.lit("xx"), "source": F.lit("other")})
-    altered = folder_of(tmp_path, documents=docs.repartition(3), labels=queries.read(spark, small, "labels").withColumns(flipped))
+    labels = queries.read(spark, small, "labels").withColumns(flipped)
+    altered = folder_of(tmp_path, documents=docs.repartition(3), labels=labels)
     assert_same_rows(query(spark, altered), query(spark, small), tolerance=1e-4)

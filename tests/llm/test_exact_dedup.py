@@ -24,7 +24,7 @@ def test_the_summary_keeps_every_frequent_digest_within_its_error_bound():
 
 
 def test_only_verified_heavy_hitters_are_broadcast(spark):
-    digests = spark.range(3000).selectExpr("CAST(string(IF(id % 3 = 0, -1, id DIV 2)) AS BINARY) AS digest", "id AS entry")
+    digests = spark.range(3000).selectExpr("binary(string(IF(id % 3 = 0, -1, id DIV 2))) AS digest", "id AS entry")
     assert frequent_winners(digests, counters=8).collect() == [(b"-1", 2997, 1000)]
 
 

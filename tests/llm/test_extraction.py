@@ -28,8 +28,8 @@ def test_suffix_intervals_equal_brute_force(depth):
     ("page", "expected"),
     [
         ("<p>a <b>bo</b>ld\n\t&amp;lt; &#x41;&eacute;<p>1 < 2<br>three", ["a bold &lt; Aé", "1 < 2", "three"]),
-        ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c --><p title='a>b'>text<!-- open", ["text"]),
-        ("<header>site</header><article><header><h1>Title</h1></header>body<footer>f</footer></article>x", ["Title", "body"]),
+        ("<title>t</title><script>'</p>'</script><style>p{}</style><!--<p>c--><p title='a>b'>text<!-- open", ["text"]),
+        ("<header>s</header><article><header><h1>Title</header>body<footer>f</footer></article>x", ["Title", "body"]),
         ("<main>text<div id=comments><article>first!</article></div><form><label>Name</form></main>", ["text"]),
         ("<div class='page has-sidebar'><div class=post-body>text</div><div class=sideBar>more</div></div>", ["text"]),
         ("<div><a href=/>Home</a> <a href=/a>About us</a></div><p>see <a href=x>this</a> page", ["see this page"]),
@@ -63,7 +63,7 @@ def test_an_unmarked_template_is_removed_however_its_host_is_split(spark, bin_by
 def test_inside_articles_only_sitewide_text_is_template(spark):
     quote, plea = prose(500, 60), prose(501, 10)
     bodies = [[prose(n, 30), *[quote] * (n % 3 == 0)] for n in range(30)]
-    rows = [(n, "http://a.test/", f"<article><p>{'<p>'.join(body)}<p>{plea}</article>") for n, body in enumerate(bodies)]
+    rows = [(n, "http://a.test/", f"<article>{'<p>'.join(body)}<p>{plea}</article>") for n, body in enumerate(bodies)]
     rows += [(n, "http://b.test/", f"<aside>{n}</aside><article>{quote}</article>") for n in range(30, 40)]
     expected = enumerate(map("\n".join, bodies + [[quote]] * 10))
     assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
@@ -72,7 +72,8 @@ def test_inside_articles_only_sitewide_text_is_template(spark):
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_odd_pages(spark, count):
     long = prose(0, 200_000)
-    cases = [(1, "http://a.test/", None, ""), (2, None, "", ""), (None, None, "<p>a<p>b", "a\nb"), (3, "?", "<p>a<p>c", "a\nc")]
+    cases = [(1, "http://a.test/", None, ""), (2, None, "", ""), (None, None, "<p>a<p>b", "a\nb")]
+    cases += [(3, "?", "<p>a<p>c", "a\nc")]
     cases += [(4, "http://a.test/", "twice", "twice")] * 2 + [(5, "http://a.test/", f"<p>{long}", long)]
     extracted = extract_main_text(pages(spark, [case[:3] for case in cases[:count]]))
     assert_same_rows(extracted.select("page_id", "url", "text"), [(*case[:2], case[3]) for case in cases[:count]])

@@ -24,7 +24,8 @@ def corpus():
     rng = random.Random(4)
     tiny = [" ".join(rng.choices("ab", k=rng.randrange(1, 9))) for _ in range(50)]
     everything = near + chain + quoting + tie + tiny
-    return [*zip(rng.sample(range(1000), len(everything)), everything), *ODD_TEXTS, (9010, edited(ODD_TEXTS[-1][1], 0, 99))]
+    long_copy = (9010, edited(ODD_TEXTS[-1][1], 0, 99))
+    return [*zip(rng.sample(range(1000), len(everything)), everything), *ODD_TEXTS, long_copy]
 
 
 def brute_force(rows, similarity):
@@ -50,7 +51,8 @@ def brute_force(rows, similarity):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_groups_equal_brute_force_when_families_span_many_tiles(spark):
     rows, similarity = corpus(), Similarity(4, 85)
-    assert_same_rows(similarity_groups(texts(spark, rows), similarity, bin_shingles=3000), brute_force(rows, similarity))
+    groups = similarity_groups(texts(spark, rows), similarity, bin_shingles=3000)
+    assert_same_rows(groups, brute_force(rows, similarity))
 
 
 def test_groups_equal_brute_force_with_a_low_threshold_and_a_poor_order(spark):
@@ -69,14 +71,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_prefixes_are_lengthened_only_where_that_saves_candidates(spark):
     def shared(*entries):
-        return [{"shingle": 0, "level": level, "others": others} for level, others in entries]
+        return [{"level": level, "others": others} for level, others in entries]
 
     rows = [
         ("many candidates", 100, shared(*[(1, 50)] * 3, (2, 50), (3, 50))),
         ("costly extension", 100, shared(*[(1, 1)] * 3, (2, 9000), (3, 9000))),
         ("no partner", 100, shared((1, 50))),
     ]
-    sets = small_frame(spark, rows, "name string, size long, shared array<struct<shingle: long, level: int, others: long>>")
+    sets = small_frame(spark, rows, "name string, size long, shared array<struct<level: int, others: long>>")
     chosen = choose_matches(sets, Similarity(max_matches=3)).select("name", "matches")
     assert dict(chosen.collect()) == {"many candidates": 3, "costly extension": 1}
 

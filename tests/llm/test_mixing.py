@@ -25,7 +25,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, supplies, expected)
     supplies = supplies | {"books en c": 9000, "spam en d": 9000}
     leaves = small_frame(spark, [(path.split(), n) for path, n in supplies.items()], "leaf array<string>, supply long")
     recipe = Recipe({("web",): 2, ("spam",): 0, ("*", "en"): 7, ("web", "en"): 3}, tokens=1200)
-    assert {" ".join(leaf): quota for leaf, quota in leaf_quotas(leaves, recipe).collect()} == dict(zip(supplies, expected))
+    quotas = {" ".join(leaf): quota for leaf, quota in leaf_quotas(leaves, recipe).collect()}
+    assert quotas == dict(zip(supplies, expected))
 
 
 def test_each_leaf_takes_the_shortest_prefix_of_its_seeded_epochs_that_meets_its_quota(spark):
@@ -35,7 +36,7 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_seeded_epochs_that_meets_its
     recipe = Recipe(levels=LEVELS, tokens=5000, max_epochs=3, seed=4)
     chosen = mix(docs, recipe).collect()
 
-    draws = (F.shiftrightunsigned(F.xxhash64(F.lit(4), F.lit(n).cast("long"), F.xxhash64("doc_id", "text")), 2) for n in range(3))
+    draws = (F.expr(f"shiftrightunsigned(xxhash64(4, {epoch}L, xxhash64(doc_id, text)), 2)") for epoch in range(3))
     drawn, expected = docs.withColumn("draws", F.array(*draws)).collect(), []
     quotas = {row.source: row.leaf_quota for row in chosen}
     for source, quota in quotas.items():
@@ -54,7 +55,9 @@ def test_a_budget_beyond_the_corpus_takes_every_odd_row_in_each_epoch(spark):
     assert_same_rows(chosen.select("doc_id", "text", "epoch"), [(*row, epoch) for row in ODD_TEXTS for epoch in (0, 1)])
 
 
-@pytest.mark.parametrize("settings", [{"weights": {("a",): -1}}, {"weights": {(): 1}}, {"max_epochs": 0}, {"share": -1}])
+@pytest.mark.parametrize(
+    "settings", [{"weights": {("a",): -1}}, {"weights": {(): 1}}, {"max_epochs": 0}, {"share": -1}]
+)
 def test_senseless_recipes_are_refused(settings):
     with pytest.raises(ValueError):
         Recipe(**settings)

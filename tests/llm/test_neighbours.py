@@ -36,7 +36,8 @@ def test_cells_are_visited_once_each_by_summed_distance():
 
 def test_recall_holds_for_unmeasured_queries_with_a_third_of_the_rows_in_one_cell(spark):
     rng = np.random.default_rng(1)
-    points = (rng.normal(size=(30, 9))[rng.integers(30, size=3000)] + rng.normal(0, 0.4, (3000, 9))) * rng.uniform(1, 2, (3000, 1))
+    points = rng.normal(size=(30, 9))[rng.integers(30, size=3000)] + rng.normal(0, 0.4, (3000, 9))
+    points *= rng.uniform(1, 2, (3000, 1))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     index = MultiIndex.build(vectors(spark, rows), fit_rows=1000, shard_rows=250)

@@ -15,7 +15,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small, tmp_p
     toxic, clean = ({row.doc_id: row.text for row in labelled.where(f"toxic = {n}").collect()} for n in (1, 0))
     fresh = " ".join(reversed(next(text for text in clean.values() if len(text) > 2000).split()))
     planted = [(20_001, fresh), (20_002, fresh), (20_003, edited(fresh, 0, 2)), *ODD_TEXTS]
-    docs = with_clashing_columns(given.union(small_frame(spark, [(*row, None, None, None) for row in planted], DOCUMENT)))
+    added = small_frame(spark, [(*row, None, None, None) for row in planted], DOCUMENT)
+    docs = with_clashing_columns(given.union(added))
 
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
@@ -37,5 +38,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small, tmp_p
 @pytest.mark.parametrize("rows", [[], [(1, "Hello world", None, None, None)]])
 def test_a_run_without_labels(spark, tmp_path, rows):
     labels = small_frame(spark, [], "doc_id long, quality int, toxic int")
-    result = corpus_pipeline.run(spark, folder_of(tmp_path, documents=small_frame(spark, rows, DOCUMENT), labels=labels))
+    folder = folder_of(tmp_path, documents=small_frame(spark, rows, DOCUMENT), labels=labels)
+    result = corpus_pipeline.run(spark, folder)
     assert result.collect() == [(1, 2, [15496, 995], hashlib.sha256(b"Hello world").hexdigest())] * len(rows)

@@ -32,10 +32,11 @@ def brute_force(doc_id, text):
 
 def test_spans_equal_brute_force(spark, small, tmp_path):
     rng = random.Random(0)
-    pieces = ["Token", "secret", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "TEST01", "0123456789abcdef", "😀", " ", "\n"]
+    pieces = ["Token", "secret", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "TEST01", "0123456789abcdef", *"😀 \n"]
     noise = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(600)]
     tricky = ["token=secret = abcdefghij", "password=12345678", "password=1234567", f"{'f' * 32} " * 20_000]
-    rows = [*enumerate(noise + tricky), *ODD_TEXTS, *queries.read(spark, small, "documents").select("doc_id", "text").collect()]
+    given = queries.read(spark, small, "documents").select("doc_id", "text").collect()
+    rows = [*enumerate(noise + tricky), *ODD_TEXTS, *given]
     found = queries.secret_spans(spark, folder_of(tmp_path, documents=texts(spark, map(tuple, rows))))
     assert_same_rows(found.drop("spans"), [brute_force(*row) for row in rows])
 
@@ -56,7 +57,8 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     def scan(rules, rows):
         ledger = BlobLedger(spark, str(tmp_path / "ledger"), rules)
         found = ledger.scan(small_frame(spark, rows, HISTORY)).orderBy("path", "version").collect()
-        return [[span.kind for span in row.findings] for row in found], sum(len(e.scanned) for e in ledger.entries().collect())
+        scans = sum(len(entry.scanned) for entry in ledger.entries().collect())
+        return [[span.kind for span in row.findings] for row in found], scans
 
     leak = "password = not-a-real-one"
     history = [("a", 1, leak), ("a", 2, "cleaned up"), ("b", 1, leak)]

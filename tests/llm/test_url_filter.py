@@ -54,7 +54,7 @@ def test_a_block_reaches_all_aliases_except_those_explicitly_allowed(spark, caps
     hops = [(f"http://short.test/{n}", f"/{n + 1}") for n in range(5)] + [("http://short.test/5", "http://bad.test/z")]
     judged = judge_urls(
         pages(spark, [(number, url, html) for number, (url, html, _) in enumerate(cases)]),
-        rule_table(spark, allow=["trusted.test/"], block=["bad.test/", "trusted.test/"]),
+        rule_table(spark, allow=["trusted.test/"]).union(rule_table(spark, block=["bad.test/", "trusted.test/"])),
         small_frame(spark, [*hops, (None, None)], "url string, target string"),
     )
     rows = sorted(judged.collect())
@@ -76,7 +76,8 @@ def test_relative_targets_are_resolved(spark):
         "https://e.test": "https://e.test",
     }
     targets = small_frame(spark, [(target,) for target in expected], "target string")
-    assert dict(targets.select("target", resolve(F.lit("http://a.test/b/c?q=1"), F.col("target"))).collect()) == expected
+    resolved = targets.select("target", resolve(F.lit("http://a.test/b/c?q=1"), F.col("target")))
+    assert dict(resolved.collect()) == expected
 
 
 def test_no_pages_and_no_rules(spark):

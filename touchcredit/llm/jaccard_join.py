@@ -86,7 +86,7 @@ def _groups(docs: DataFrame, similarity: Similarity, bin_shingles: int, counters
         found = set_aside(tiles.applyInArrow(lambda members: link_tile(members, order), LINKS_SCHEMA))
 
         placed = _with_components(nodes, found, set_aside)
-        rows = salted_join(signed.select("doc_id", "locator", "digest", "size", "node"), placed, "digest", "left", by="node")
+        rows = salted_join(signed.drop("prefix", "crowd"), placed, "digest", "left", by="node")
         return checkpoint(
             rows.select(
                 "doc_id",
@@ -163,7 +163,7 @@ def _tiles(
 
     turns = visits.groupBy("tile_bin").agg(F.ceil(F.sum(weight) / bin_shingles).alias("turns"))
     turns = broadcast_if_small(turns, bins.count)
-    away = visits.join(turns, "tile_bin").select("node", "tile_bin", F.pmod(F.hash("node"), F.col("turns")).alias("turn"))
+    away = visits.join(turns, "tile_bin").selectExpr("node", "tile_bin", "pmod(hash(node), turns) AS turn")
     homes = binned.select("node", F.col("bin").alias("tile_bin")).join(turns, "tile_bin", "left").fillna({"turns": 1})
     at_home = homes.select("node", "tile_bin", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
     seats = away.withColumn("is_resident", F.lit(False)).union(at_home.withColumn("is_resident", F.lit(True)))

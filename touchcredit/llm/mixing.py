@@ -115,7 +115,8 @@ def leaf_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth in depths:
         capacity = (F.sum("supply") * float(recipe.max_epochs)).alias("capacity")
         nodes = usable.groupBy(F.slice("leaf", 1, depth).alias("node")).agg(capacity)
-        nodes = nodes.withColumns({"parent": F.slice("node", 1, depth - 1), "weight": recipe.weight(F.col("node"), depth)})
+        weight = recipe.weight(F.col("node"), depth)
+        nodes = nodes.withColumns({"parent": F.slice("node", 1, depth - 1), "weight": weight})
         if quotas is None:
             quotas = _divide(nodes.withColumn("budget", F.lit(float(budget))))
         else:

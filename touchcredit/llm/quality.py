@@ -126,7 +126,8 @@ class QualityClassifier:
         observed = statistics if len(statistics) else np.zeros((1, STATISTICS))
         centres, scales = observed.mean(axis=0), observed.std(axis=0) + 0.02
         rows = _features(words, (statistics - centres) / scales, buckets)
-        return cls(FactorisationMachine.fit(rows, sample["label"].to_numpy(), FEATURES), centres, scales, tuple(metadata))
+        machine = FactorisationMachine.fit(rows, sample["label"].to_numpy(), FEATURES)
+        return cls(machine, centres, scales, tuple(metadata))
 
     def score(self) -> Column:
         """The probability that column `text` is of good quality."""

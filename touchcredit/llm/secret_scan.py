@@ -84,8 +84,8 @@ class BlobLedger:
         and then as the rules are. Every row is answered, also repeated ones and those with null keys.
         A null text is empty and has no findings, and texts of any length are scanned whole.
         """
-        text = text_or_empty()
-        contents = versions.select(F.struct(*keys).alias("key"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
+        contents = versions.select(F.struct(*keys).alias("key"), text_or_empty().alias("text"))
+        contents = contents.withColumn("blob", F.unhex(F.sha2("text", 256)))
         addressed = checkpoint(contents.drop("text"))
         self._scan_unseen(addressed.select("blob").distinct(), contents.drop("key"))
         answered = salted_join(addressed, checkpoint(self._findings()), "blob", "left", by="key")

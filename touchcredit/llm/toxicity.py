@@ -68,7 +68,9 @@ class Spellings(NamedTuple):
         eight_bytes = np.ndarray(len(letters) - 7, ">u8", letters, strides=1)
 
         counts = widths + len(STEM_BYTES)
-        word_starts, steps = np.repeat(offsets_of(widths)[:-1], counts), ranges(np.full(len(counts), -len(STEM_BYTES)), counts)
+        word_starts = np.repeat(offsets_of(widths)[:-1], counts)
+        # Negative steps stand for the stems.
+        steps = ranges(np.full(len(counts), -len(STEM_BYTES)), counts)
         wanted = np.array([GRAM_BYTES, *STEM_BYTES])[np.minimum(steps, 0)]
         steps = np.maximum(steps, 0)
         lengths = np.minimum(wanted, np.repeat(widths + 1, counts) - steps)
@@ -140,7 +142,7 @@ class ToxicityClassifier:
             holders[label][buckets] += np.minimum(votes, MAX_VOTES)
         base_rate = len(toxic) / (len(toxic) + len(clean))
         model = cls(network, embeddings, _evidence(*holders, base_rate))
-        # A training text sees only the evidence of the others, as a new text will.
+        # A training text sees the evidence less a vote of its own, since a new text won't have voted.
         left_out = [_evidence(*np.maximum(holders - own, 0), base_rate) for own in np.eye(2, dtype=np.int32)[..., None]]
 
         # One unit of each direction starts out following the evidence, so the first worst windows aren't arbitrary.

@@ -36,14 +36,15 @@ def labelled_sample(
 
     Null ids and other labels are ignored. An id with both labels counts as 1, and equal texts count once.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    drawn = known.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
-    chosen = F.broadcast(drawn.orderBy("draw").limit(bounds.rows))
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where("label IN (0, 1)")
+    by_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = F.broadcast(by_id.orderBy(F.xxhash64("doc_id")).limit(bounds.rows))
     rows = docs.select("doc_id", text_or_empty().alias("text"), *inputs).join(chosen, "doc_id").drop("doc_id")
-    others = [name for name in rows.columns if name not in ("draw", "text")]
-    once = rows.where(F.length("text") <= bounds.characters).groupBy("text").agg(F.min(F.struct("draw", *others)).alias("row"))
-    sample = checkpoint(once.select("text", "row.*").withColumn("draw", F.xxhash64("text")))
+    by_text = rows.where(F.length("text") <= bounds.characters).groupBy("text")
+    once = by_text.agg(F.min(F.struct(*rows.drop("text").columns)).alias("row"))
+    sample = checkpoint(once.select("text", "row.*", F.xxhash64("text").alias("draw")))
 
     sizes = sample.select("draw", F.length("text").alias("size")).orderBy("draw").take(bounds.rows)
-    fitting = [row.draw for row, total in zip(sizes, accumulate(row.size for row in sizes)) if total <= bounds.characters]
+    totals = accumulate(row.size for row in sizes)
+    fitting = [row.draw for row, total in zip(sizes, totals) if total <= bounds.characters]
     return sample.where(F.col("draw") <= fitting[-1] if fitting else F.lit(False)).toArrow().sort_by("draw")

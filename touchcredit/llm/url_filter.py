@@ -25,12 +25,9 @@ TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|gclid|fbclid)="
 
 def rule_table(spark: SparkSession, allow: Sequence[str] = (), block: Sequence[str] = ()) -> DataFrame:
     """A short list of rules such as `example.org/news/` as rows of `rule` and `verdict`. Read long ones from files."""
-    one_row = spark.range(1, numPartitions=1)
-    allowed, blocked = (
-        one_row.select(F.explode(F.lit(list(rules)).cast("array<string>")).alias("rule"), F.lit(verdict).alias("verdict"))
-        for rules, verdict in ((allow, ALLOW), (block, BLOCK))
-    )
-    return allowed.union(blocked)
+    listed = F.explode(F.lit([*allow, *block]).cast("array<string>")).alias("rule")
+    verdict = F.when(F.col("rule").isin(list(allow)), ALLOW).otherwise(BLOCK)
+    return spark.range(1, numPartitions=1).select(listed).withColumn("verdict", verdict)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -53,9 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     urls = linked.select("url").union(links.select(F.explode(F.array("url", "target")))).dropna().distinct()
     roots = connected_components(links.select(alias_key(F.col("url")), alias_key(F.col("target"))))
     nodes = _with_best_rule(urls, rules).withColumn("node", alias_key(F.col("url"))).where(F.isnotnull("node"))
-    members = checkpoint(
-        nodes.join(roots, "node", "left").select("url", "rule", "verdict", F.coalesce("root", "node").alias("component"))
-    )
+    rooted = salted_join(checkpoint(nodes), roots, "node", "left", by="url")
+    members = checkpoint(rooted.select("url", "rule", "verdict", F.coalesce("root", "node").alias("component")))
     blocked = members.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("url").alias("alias"))
     decided = salted_join(members, checkpoint(blocked), "component", "left", by="url")
 
@@ -138,6 +134,7 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
     parts = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     fits = (F.col("domain") == F.col("rule_host")) & F.col("path").startswith(F.col("rule_path"))
-    fitting = parts.withColumn("domain", F.explode(F.array_distinct(domains))).join(broadcast_if_small(parsed, count), fits)
+    by_domain = parts.withColumn("domain", F.explode(F.array_distinct(domains)))
+    fitting = by_domain.join(broadcast_if_small(parsed, count), fits)
     best = F.max(F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")).alias("best")
     return urls.join(fitting.groupBy("url").agg(best).select("url", "best.rule", "best.verdict"), "url", "left")

@@ -5,8 +5,8 @@ gets among its children by weight. A child that has too few tokens takes all it
 share the rest, so a shortage reaches a parent's siblings only if the whole parent is short.
 
 A leaf spends its quota on whole epochs of its documents and then on the start of one more, in a seeded
-order. That start is found from sums over slices of the order, so a huge leaf is never sorted by one
-task, and texts are picked where they lie.
+order. That start is found from sums over slices of the order, so no task sorts more than about the square
+root of a leaf's documents, and texts are picked where they lie.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from touchcredit.llm.columns import text_or_empty, whole_row, word_count
 from touchcredit.operators.skew import broadcast_if_small
 from touchcredit.sources.scratch import checkpoint
 
-ROWS_PER_SLICE = 4096
 DRAW_BITS = 62
 ADDED_COLUMNS = ("epoch", "n_tokens", "leaf_quota")
 
@@ -89,7 +88,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
             "leaf_quota",
             F.expr("leaf_quota div supply").alias("whole_epochs"),
             F.expr("leaf_quota % supply").alias("remainder"),
-            F.expr(f"{1 << DRAW_BITS} div (documents div {ROWS_PER_SLICE} + 1)").alias("slice_width"),
+            F.expr(f"{1 << DRAW_BITS} div ceil(sqrt(documents))").alias("slice_width"),
         )
     )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "whole_epochs", "identity"), 64 - DRAW_BITS)

@@ -34,11 +34,11 @@ RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double, sample_reca
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding` in doubles, without null ids and vectors that are null, zero or not all finite.
+    """`vec_id` and `embedding`, without null ids and vectors that are null, zero or not all finite.
 
     Rows that share an id count once, with the greatest of their vectors.
     """
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    vectors = rows.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -174,7 +174,7 @@ class MultiIndex:
         blocks = queries.count() // self.layout.shard_rows + 1
         visits = queries.mapInArrow(
             partial(_visits, codebooks=self.codebooks, layout=self.layout, depth=depth),
-            "query_id long, query array<double>, shard long, cells array<int>",
+            f"query_id long, query {dict(queries.dtypes)['embedding']}, shard long, cells array<int>",
         ).withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
         entries = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         together = visits.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
@@ -241,7 +241,7 @@ def _sample(vectors: DataFrame, size: int) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

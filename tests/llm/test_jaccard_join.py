@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_matches_statement, edited, prose, texts
-from touchcredit.llm import queries
+from touchcredit.llm import jaccard_join, queries
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.jaccard_join import choose_matches, drop_near_duplicates, similarity_groups
 from touchcredit.llm.shingles import Similarity
@@ -55,6 +55,25 @@ def test_groups_equal_brute_force_when_families_span_many_tiles(spark):
     assert_same_rows(groups, brute_force(rows, similarity))
 
 
+def test_components_alone_equal_brute_force(spark):
+    rows, similarity = corpus(), Similarity(4, 85)
+    groups = similarity_groups(texts(spark, rows), similarity, count_links=False, bin_shingles=1500)
+    assert_same_rows(groups, [row[:3] for row in brute_force(rows, similarity)])
+
+
+def test_a_huge_family_of_near_copies_is_connected_in_linear_work(spark, monkeypatch):
+    seated, link_tile = spark.sparkContext.accumulator(0), jaccard_join.link_tile
+
+    def counting(members, order):
+        seated.add(len(members))
+        return link_tile(members, order)
+
+    monkeypatch.setattr(jaccard_join, "link_tile", counting)
+    docs = texts(spark, [(number, edited(prose(1, 200), number, 1)) for number in range(1500)])
+    assert [row.doc_id for row in drop_near_duplicates(docs, bin_shingles=10_000).collect()] == [0]
+    assert seated.value < 3 * 1500
+
+
 def test_groups_equal_brute_force_with_a_low_threshold_and_a_poor_order(spark):
     rows, similarity = corpus(), Similarity(2, 50, max_matches=3)
     assert_same_rows(similarity_groups(texts(spark, rows), similarity, counters=256), brute_force(rows, similarity))

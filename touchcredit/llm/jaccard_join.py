@@ -10,6 +10,9 @@ shingle by which those prefixes are lengthened (Wang, Li and Feng, "Can We Beat
    holds enough of its prefix, so shingles are joined to bins and never to other documents.
 4. Tiles of one bin and a bounded number of visitors are verified, and their components are connected.
 
+Counting links takes a look at every pair of different near copies. Components alone don't: a family that
+spans several bins is first connected by a few scouts, and nodes of one component then stay at home.
+
 Texts are split at ASCII white space after lower-casing A-Z, and read whole. One that is null or has no
 words links with nothing. Rows with null or repeated ids are documents like any other, and an empty
 table gives an empty result. Shingles are compared by 64-bit hashes.
@@ -33,24 +36,32 @@ from touchcredit.sources.scratch import checkpoint, scratch_tables
 BIN_SHINGLES = 1 << 19
 # What a set costs a tile besides its shingles, which bounds the number of short ones in a bin.
 SET_OVERHEAD = 128
+SCOUTS_PER_BIN = 4
+
+SetAside = Callable[[DataFrame], DataFrame]
 
 
 def similarity_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), bin_shingles: int = BIN_SHINGLES, counters: int = COUNTERS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
+    bin_shingles: int = BIN_SHINGLES,
+    counters: int = COUNTERS,
 ) -> DataFrame:
-    """For each row of `doc_id` and `text`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """For each row of `doc_id` and `text`: `doc_id`, `n_shingles`, `component_id` and, if wanted, `n_links`.
 
     The component is named by the smallest id that links lead to. More `counters` tell rare shingles
     from common ones better, which saves candidates in a large corpus.
     """
-    return _groups(docs, similarity, bin_shingles, counters).drop("locator", "keeper")
+    groups = _groups(docs, similarity, count_links, bin_shingles, counters).drop("locator", "keeper")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), bin_shingles: int = BIN_SHINGLES, counters: int = COUNTERS
 ) -> DataFrame:
     """Of each component the row with the smallest id, with all its columns. Rows equal in id and text stay once."""
-    groups = _groups(docs, similarity, bin_shingles, counters)
+    groups = _groups(docs, similarity, False, bin_shingles, counters)
     stays = F.col("locator") == F.col("keeper")
     going, staying, different = groups.agg(
         F.count_if(~stays), F.count_if(stays), F.count_distinct(F.when(stays, F.col("locator")))
@@ -69,7 +80,7 @@ def _locator() -> Column:
     return F.unhex(F.md5(content)).alias("locator")
 
 
-def _groups(docs: DataFrame, similarity: Similarity, bin_shingles: int, counters: int) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool, bin_shingles: int, counters: int) -> DataFrame:
     texts = docs.select("doc_id", _locator(), text_or_empty().alias("text"))
     order = ShingleOrder.fit(texts, similarity, counters)
     with scratch_tables(docs.sparkSession) as set_aside:
@@ -82,8 +93,7 @@ def _groups(docs: DataFrame, similarity: Similarity, bin_shingles: int, counters
         shared = _shared_prefixes(signed.join(nodes, "node", "left_semi"), similarity)
         sets = nodes.select("node", "size", "copies", "first.locator")
         candidates = set_aside(choose_matches(sets.join(shared, "node"), similarity))
-        tiles = _tiles(candidates, texts, bin_shingles, set_aside).groupBy("tile_bin", "turn")
-        found = set_aside(tiles.applyInArrow(lambda members: link_tile(members, order), LINKS_SCHEMA))
+        found = _Verification(candidates, texts, order, bin_shingles, set_aside).run(count_links)
 
         placed = _with_components(nodes, found, set_aside)
         rows = salted_join(signed.drop("prefix", "crowd"), placed, "digest", "left", by="node")
@@ -143,37 +153,76 @@ def choose_matches(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return possible.withColumn("matches", F.array_min(F.transform(choices, cost))["matches"])
 
 
-def _tiles(
-    candidates: DataFrame, texts: DataFrame, bin_shingles: int, set_aside: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The candidates' texts, once for each tile that needs them. A bin receives its visitors in turns."""
-    weight = F.col("size") + SET_OVERHEAD
-    bins = Bins.plan(candidates, "family", weight, bin_shingles)
-    # Of two nodes in different bins the one of lower rank travels, so a large family never calls on a stray.
-    rank = F.floor(F.log2("members")) * bins.count + F.col("bin")
-    families = candidates.groupBy("family").agg(F.count("*").alias("members"))
-    binned = bins.deal(salted_join(candidates, families, "family", by="node"), F.xxhash64("node"))
-    binned = set_aside(binned.withColumn("rank", rank))
-    postings = binned.select("node", "size", "bin", "rank", "matches", F.inline("shared"))
-    holders = postings.groupBy("shingle", F.col("bin").alias("tile_bin"))
-    index = set_aside(holders.agg(F.min("level").alias("held_at"), F.max("rank").alias("top_rank")))
-    met = salted_join(postings.where("level <= matches"), index, "shingle", by="node")
-    hits = met.where("tile_bin <> bin AND rank < top_rank AND held_at <= matches")
-    visits = set_aside(hits.groupBy("node", "size", "matches", "tile_bin").count().where("count >= matches"))
-
-    turns = visits.groupBy("tile_bin").agg(F.ceil(F.sum(weight) / bin_shingles).alias("turns"))
-    turns = broadcast_if_small(turns, bins.count)
-    away = visits.join(turns, "tile_bin").selectExpr("node", "tile_bin", "pmod(hash(node), turns) AS turn")
-    homes = binned.select("node", F.col("bin").alias("tile_bin")).join(turns, "tile_bin", "left").fillna({"turns": 1})
-    at_home = homes.select("node", "tile_bin", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
-    seats = away.withColumn("is_resident", F.lit(False)).union(at_home.withColumn("is_resident", F.lit(True)))
-
-    wanted = broadcast_if_small(binned.select("locator", "node", "family", "rank", "copies", "matches"), binned.count())
-    members = texts.join(wanted, "locator").drop("doc_id", "locator").dropDuplicates(["node"])
-    return members.join(seats, "node").withColumn("is_probe", ~F.col("is_resident") | (F.col("turn") == 0))
-
-
-def _with_components(nodes: DataFrame, found: DataFrame, set_aside: Callable[[DataFrame], DataFrame]) -> DataFrame:
+class _Verification:
+    """Deals the candidates into bins and brings together, in tiles, those that may link."""
+
+    def __init__(
+        self, candidates: DataFrame, texts: DataFrame, order: ShingleOrder, bin_shingles: int, set_aside: SetAside
+    ):
+        self._order, self._capacity, self._set_aside = order, bin_shingles, set_aside
+        self._bins = Bins.plan(candidates, "family", F.col("size") + SET_OVERHEAD, bin_shingles)
+        self._binned = set_aside(self._bins.deal(candidates, F.xxhash64("node")))
+        wanted = broadcast_if_small(candidates.select("locator", "node"), candidates.count())
+        self._texts = texts.join(wanted, "locator").select("node", "text").dropDuplicates(["node"])
+
+    def run(self, count_links: bool) -> DataFrame:
+        """Rows as `link_tile` gives them, from all pairs or else from enough of them for the components."""
+        if count_links or self._bins.split.isEmpty():
+            ranked = self._ranked(self._binned, group="family", tie="bin")
+            return self._link(ranked, self._visits(ranked, _postings(ranked)))
+
+        scouted = self._scout()
+        grouped = self._binned.join(connected_components(scouted.select("node", "anchor")), "node", "left")
+        ranked = self._ranked(self._set_aside(grouped.withColumn("root", F.coalesce("root", "node"))), "root", "root")
+        postings = _postings(ranked)
+        highest = postings.groupBy("shingle").agg(F.max("rank").alias("highest"))
+        outranked = salted_join(postings, highest, "shingle", by="node").where("rank < highest")
+        return scouted.union(self._link(ranked, self._visits(ranked, self._set_aside(outranked))))
+
+    def _ranked(self, binned: DataFrame, group: str, tie: str) -> DataFrame:
+        """Add `rank`. Of two nodes in different bins the lower one travels, so a large group never calls on a stray."""
+        sizes = binned.groupBy(group).agg(F.floor(F.log2(F.count("*"))).alias("heft"))
+        sized = salted_join(binned, sizes, group, by="node")
+        return self._set_aside(sized.withColumn("rank", F.struct("heft", F.col(tie).alias("tie"))))
+
+    def _scout(self) -> DataFrame:
+        """The links within each bin of the split families, and from a few of its nodes to their family's last bin."""
+        split = self._binned.where("parts > 1").withColumn("rank", F.expr("struct(0L AS heft, bin AS tie)"))
+        place = F.row_number().over(Window.partitionBy("family", "bin").orderBy(F.desc(F.size("shared")), "node"))
+        scouts = split.withColumn("place", place).where(F.col("place") <= SCOUTS_PER_BIN)
+        sent = scouts.withColumn("tile_bin", F.max("bin").over(Window.partitionBy("family"))).where("tile_bin > bin")
+        return self._link(split, self._set_aside(sent.select("node", "size", "tile_bin")))
+
+    def _visits(self, ranked: DataFrame, asking: DataFrame) -> DataFrame:
+        """Each `node` with every other `tile_bin` in which higher ranks hold enough of its prefix."""
+        holders = _postings(ranked).groupBy("shingle", F.col("bin").alias("tile_bin"))
+        index = self._set_aside(holders.agg(F.min("level").alias("held_at"), F.max("rank").alias("top_rank")))
+        met = salted_join(asking.where("level <= matches"), index, "shingle", by="node")
+        hits = met.where("tile_bin <> bin AND rank < top_rank AND held_at <= matches")
+        return self._set_aside(hits.groupBy("node", "size", "matches", "tile_bin").count().where("count >= matches"))
+
+    def _link(self, ranked: DataFrame, visits: DataFrame) -> DataFrame:
+        """Verify every bin against itself and against its visitors, whom it receives in turns."""
+        load = F.sum(F.col("size") + SET_OVERHEAD) / self._capacity
+        turns = broadcast_if_small(visits.groupBy("tile_bin").agg(F.ceil(load).alias("turns")), self._bins.count)
+        away = visits.join(turns, "tile_bin").selectExpr(
+            "node", "tile_bin", "pmod(hash(node), turns) AS turn", "false AS is_resident"
+        )
+        homes = ranked.selectExpr("node", "bin AS tile_bin").join(turns, "tile_bin", "left")
+        seats = away.union(homes.selectExpr("node", "tile_bin", "explode(sequence(0, coalesce(turns, 1) - 1))", "true"))
+
+        members = ranked.select("node", "family", "rank.*", "copies", "matches").join(self._texts, "node")
+        tiles = members.join(seats, "node").withColumn("is_probe", F.expr("NOT is_resident OR turn = 0"))
+        order = self._order
+        linked = tiles.groupBy("tile_bin", "turn").applyInArrow(lambda tile: link_tile(tile, order), LINKS_SCHEMA)
+        return self._set_aside(linked)
+
+
+def _postings(ranked: DataFrame) -> DataFrame:
+    return ranked.select("node", "size", "bin", "rank", "matches", F.inline("shared"))
+
+
+def _with_components(nodes: DataFrame, found: DataFrame, set_aside: SetAside) -> DataFrame:
     """For each set's `digest`, the `first` document of its component and the `links` of each of its copies."""
     roots = connected_components(found.select("node", "anchor"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")

@@ -22,9 +22,10 @@ def link_tile(members: pa.Table, order: ShingleOrder) -> pa.Table:
     compatible sizes are verified. Links are counted and merged at once, so no pair leaves the task.
     """
     members = members.sort_by("node")
-    nodes, copies, matches, families, ranks, is_resident, is_probe = (
-        members[name].to_numpy() for name in ("node", "copies", "matches", "family", "rank", "is_resident", "is_probe")
+    nodes, copies, matches, families, is_resident, is_probe = (
+        members[name].to_numpy() for name in ("node", "copies", "matches", "family", "is_resident", "is_probe")
     )
+    ranks = members["heft"].to_numpy() * len(nodes) + np.unique(members["tie"].to_numpy(), return_inverse=True)[1]
     similarity, sets = order.similarity, _Sets(members, order)
     sizes, percent = sets.sizes, similarity.percent
     probing, indexed = similarity.prefix_length(sizes, matches), similarity.prefix_length(sizes, similarity.max_matches)

@@ -83,8 +83,8 @@ def _solve_blocks(chain: DataFrame, blocks: list[tuple[int, int]]) -> Iterator[D
 def _bypass(chain: DataFrame, block: tuple[int, int]) -> DataFrame:
     """The chain as it looks to someone who can't see the block's channels."""
     leaves, enters = F.col("source").between(*block), F.col("target").between(*block)
-    within = chain.where(leaves & enters).groupBy().applyInArrow(_later_visits, "source long, target long, value double")
-    exits = chain.where(leaves & ~enters)
+    inner, exits = chain.where(leaves & enters), chain.where(leaves & ~enters)
+    within = inner.groupBy().applyInArrow(_later_visits, "source long, target long, value double")
     onward = _add_up(exits.union(_products(within, exits)))
     return checkpoint(_add_up(chain.where(~leaves & ~enters).union(_products(chain.where(~leaves & enters), onward))))
 

@@ -70,7 +70,7 @@ class _Point(NamedTuple):
 def _evaluate(examples: DataFrame, coefficients: np.ndarray, ridge: np.ndarray) -> _Point:
     """One pass over the examples."""
     size, coupled = len(coefficients), min(len(coefficients), COUPLED_FEATURES)
-    parts = examples.mapInArrow(partial(_partial_sums, coefficients, coupled), "slot long, value double")
+    parts = examples.mapInArrow(partial(_task_sums, coefficients, coupled), "slot long, value double")
     fetched = parts.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     sums = np.bincount(fetched["slot"].to_numpy(), fetched["value"].to_numpy(), 1 + 2 * size + coupled**2)
     (loss,), gradient, own, joint = np.split(sums, [1, 1 + size, 1 + 2 * size])
@@ -78,7 +78,7 @@ def _evaluate(examples: DataFrame, coefficients: np.ndarray, ridge: np.ndarray)
     return _Point(coefficients, loss + ridge @ coefficients**2 / 2, gradient + ridge * coefficients, own + ridge, joint)
 
 
-def _partial_sums(coefficients: np.ndarray, coupled: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_sums(coefficients: np.ndarray, coupled: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's loss, gradient and two curvatures, laid end to end, without the zeros."""
     size = len(coefficients)
     sums = np.zeros(1 + 2 * size + coupled**2)

@@ -40,6 +40,7 @@ CHANNEL_FEATURES = {
     "channel_names": "array(channel_name, concat(channel_name, '*'))",
 }
 CHANNEL_SLOTS = 256
+MEAN_ENCODING = {"targetType": "continuous", "smoothing": 10, "handleInvalid": "keep"}
 
 
 def fit_surrogate(sessions: DataFrame, conversions: DataFrame, credit: DataFrame) -> PipelineModel | None:
@@ -55,9 +56,7 @@ def fit_surrogate(sessions: DataFrame, conversions: DataFrame, credit: DataFrame
         PolynomialExpansion(degree=2, inputCol="traits", outputCol="terms"),
         VectorSizeHint(inputCol="terms", size=len(TRAITS) * (len(TRAITS) + 3) // 2, handleInvalid="optimistic"),
         HashingTF(inputCol="channel_names", outputCol="channel_slots", numFeatures=CHANNEL_SLOTS),
-        TargetEncoder(
-            inputCol="channel_code", outputCol="channel_mean", targetType="continuous", smoothing=10, handleInvalid="keep"
-        ),
+        TargetEncoder(inputCol="channel_code", outputCol="channel_mean", **MEAN_ENCODING),
         VectorAssembler(inputCols=["terms", "channel_slots", "channel_mean"], outputCol="features"),
         LinearRegression(solver="normal", weightCol="equal_share", regParam=1e-4),
     ]

@@ -63,7 +63,9 @@ def _in_id_order(lengths: DataFrame) -> DataFrame:
     )
 
 
-def assign_batches(numbered: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, whole_journeys: bool = False) -> DataFrame:
+def assign_batches(
+    numbered: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, whole_journeys: bool = False
+) -> DataFrame:
     """Add `batch_id`, from 1, to numbered touches. Every batch but the last is full, which can split a journey.
 
     A scorer that gets a journey in two pieces may give each a whole order. With `whole_journeys`, only

@@ -127,7 +127,8 @@ class HotPairs:
         )
         if grids is None:
             return cls.none(*columns)
-        return cls(*(HotKeys(columns, grids.selectExpr("_hot_key", f"{side} AS _salts")) for side in ("across", "down")))
+        across, down = (grids.selectExpr("_hot_key", f"{side} AS _salts") for side in ("across", "down"))
+        return cls(HotKeys(columns, across), HotKeys(columns, down))
 
     def join(self, left: DataFrame, right: DataFrame, left_by: str, right_by: str) -> DataFrame:
         """The inner join. The two named columns tell each side's rows apart."""

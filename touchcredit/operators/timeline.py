@@ -43,7 +43,9 @@ def hot_users(sessions: DataFrame, conversions: DataFrame) -> HotKeys:
     return HotKeys.find(sessions.unionByName(conversions, allowMissingColumns=True), "user_id")
 
 
-def journey_lengths(sessions: DataFrame, conversions: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
+def journey_lengths(
+    sessions: DataFrame, conversions: DataFrame, *columns: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Every conversion's `user_id`, its number of `touches`, which may be 0, and its named columns."""
     counted = timeline(sessions, conversions, *columns, hot=hot).measure(touches=SESSIONS_SO_FAR)
     return counted.rows().where("is_order").selectExpr("id AS conv_id", "user_id", "touches", *columns)

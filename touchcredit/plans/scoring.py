@@ -141,7 +141,7 @@ def _partly_answered(answers: DataFrame) -> DataFrame:
 
 
 def _unless_half_replacing(commit: Commit, fresh: DataFrame, partial: DataFrame) -> DataFrame:
-    """Leave out the `partial` journeys that have stored credit. For one that has none, a part is better than nothing."""
+    """Leave out the `partial` journeys that have stored credit. For the others a part is better than nothing."""
     if not commit.may_have_rows(CREDIT) or (partial := checkpoint(partial)).isEmpty():
         return fresh
     protected = checkpoint(commit.read(CREDIT, among=partial).select("conv_id").distinct())

@@ -156,7 +156,8 @@ def _unpack(tables: Sequence[Table], chunks: Iterator[pa.RecordBatch]) -> Iterat
         for table, found in _contents(file, database, tables):
             yield pa.RecordBatch.from_pylist([found], schema)
             if set(table.columns) <= set(found["columns"]):
-                yield from (pa.RecordBatch.from_pylist([{table.name: rows}], schema) for rows in _fetch(database, table))
+                for rows in _fetch(database, table):
+                    yield pa.RecordBatch.from_pylist([{table.name: rows}], schema)
 
 
 def _read_parts(table: Table, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

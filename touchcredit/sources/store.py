@@ -220,7 +220,8 @@ class Commit(Snapshot):
         for columns, hiding in _by_hidden_columns(folded).items():
             self._hide(table, self._scan(table, hiding).select(*columns), self._buckets(table, columns, hiding))
         if holding:
-            self._stack(table, self._write(table, self._merged(table, folded), len(self.layers[table.name]), buckets)[0])
+            layer, _ = self._write(table, self._merged(table, folded), len(self.layers[table.name]), buckets)
+            self._stack(table, layer)
 
     def arrange_for_lookups(self, *tables: Table) -> None:
         """Rewrite, partitioned, those of the tables that are large enough for it and aren't yet."""
@@ -298,8 +299,8 @@ class Commit(Snapshot):
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         rows.write.parquet(path, partitionBy=list(partitions) or None)
-        written = self.spark.read.schema(ddl(types)).parquet(path)
-        return Layer(folder, not written.isEmpty(), size=FileSystem(self.spark, path).size(path), buckets=buckets), written
+        written, size = self.spark.read.schema(ddl(types)).parquet(path), FileSystem(self.spark, path).size(path)
+        return Layer(folder, not written.isEmpty(), size=size, buckets=buckets), written
 
 
 def _bucket_name(column: str) -> str:

@@ -99,7 +99,7 @@ def test_prefixes_are_lengthened_only_where_that_saves_candidates(spark):
     ]
     sets = small_frame(spark, rows, "name string, size long, shared array<struct<level: int, others: long>>")
     chosen = choose_matches(sets, Similarity(max_matches=3)).select("name", "matches")
-    assert dict(chosen.collect()) == {"many candidates": 3, "costly extension": 1}
+    assert dict(chosen.collect()) == {"many candidates": 4, "costly extension": 1}
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):

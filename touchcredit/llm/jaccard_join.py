@@ -29,7 +29,7 @@ from touchcredit.llm.bins import Bins
 from touchcredit.llm.columns import text_or_empty, whole_row
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.jaccard_tiles import LINKS_SCHEMA, link_tile
-from touchcredit.llm.shingles import COUNTERS, SIGNATURE_SCHEMA, ShingleOrder, Similarity
+from touchcredit.llm.shingles import COUNTERS, SHINGLES_PER_MATCH, SIGNATURE_SCHEMA, ShingleOrder, Similarity
 from touchcredit.operators.skew import broadcast_if_small, salted_join
 from touchcredit.sources.scratch import checkpoint, scratch_tables
 
@@ -148,7 +148,10 @@ def choose_matches(sets: DataFrame, similarity: Similarity) -> DataFrame:
         estimate = postings(matches) + F.col("size") * F.least(postings(1), F.floor(postings(matches) / matches))
         return F.struct(estimate.alias("cost"), matches.alias("matches"))
 
-    choices = F.sequence(F.lit(1), F.least(F.lit(similarity.max_matches), F.col("size") - _spare(similarity)))
+    # The choices double, up to what even the smallest possible partner's prefix is long enough for.
+    smallest = F.col("size") - _spare(similarity)
+    most = F.least(similarity.max_matches + F.floor(smallest / SHINGLES_PER_MATCH), smallest)
+    choices = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(most))), lambda n: F.least(F.pow(2, n).cast("long"), most))
     possible = sets.where(F.forall(choices, lambda matches: F.size(within(matches)) >= matches))
     return possible.withColumn("matches", F.array_min(F.transform(choices, cost))["matches"])
 

@@ -28,7 +28,7 @@ def link_tile(members: pa.Table, order: ShingleOrder) -> pa.Table:
     ranks = members["heft"].to_numpy() * len(nodes) + np.unique(members["tie"].to_numpy(), return_inverse=True)[1]
     similarity, sets = order.similarity, _Sets(members, order)
     sizes, percent = sets.sizes, similarity.percent
-    probing, indexed = similarity.prefix_length(sizes, matches), similarity.prefix_length(sizes, similarity.max_matches)
+    probing, indexed = similarity.prefix_length(sizes, matches), similarity.prefix_length(sizes)
 
     residents = np.flatnonzero(is_resident)
     holders, shingles = sets.heads(residents, indexed)

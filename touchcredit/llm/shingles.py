@@ -16,6 +16,8 @@ from touchcredit.llm.arrays import Words, as_lists, distinct, offsets_of, text_s
 
 COUNTERS = 1 << 20
 COUNTER_SLICES = 256
+# Long texts share some shingles by chance, so they can be asked for one more match per this many.
+SHINGLES_PER_MATCH = 50
 SIGNATURE_SCHEMA = "digest binary, size long, prefix array<long>, crowd array<long>"
 
 
@@ -35,7 +37,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 class Similarity:
     """Sets of `width`-word shingles link if they have `percent` of their union in common.
 
-    A document can be asked for up to `max_matches` shared prefix shingles, which affects only the speed.
+    A short text can be asked for up to `max_matches` shared prefix shingles, which affects only the speed.
     """
 
     width: int = 5
@@ -46,8 +48,10 @@ class Similarity:
         if self.width < 1 or self.max_matches < 1 or not 0 < self.percent <= 100:
             raise ValueError("width and max_matches must be positive, and percent from 1 to 100")
 
-    def prefix_length(self, size: int | np.ndarray, matches: int | np.ndarray) -> int | np.ndarray:
-        """Linked sets have `matches` shingles in common among this many of their first ones."""
+    def prefix_length(self, size: np.ndarray, matches: np.ndarray | None = None) -> np.ndarray:
+        """Linked sets have `matches` shingles in common among this many of their first ones. By default the most."""
+        if matches is None:
+            matches = self.max_matches + size // SHINGLES_PER_MATCH
         return np.minimum(size * (100 - self.percent) // 100 + matches, size)
 
 
@@ -81,7 +85,7 @@ class ShingleOrder:
         for batch in text_slices(batches):
             sets = list(self.sets(batch["text"]))
             sizes = np.array([len(shingles) for shingles in sets])
-            lengths = similarity.prefix_length(sizes, similarity.max_matches)
+            lengths = similarity.prefix_length(sizes)
             prefixes = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths)])
             excess = self.counts[prefixes % len(self.counts)].astype(np.int64) - noise
             signatures = {

@@ -90,7 +90,8 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool, bin_shin
         equal_sets = signed.where("size > 0").groupBy("digest", "size")
         nodes = set_aside(equal_sets.agg(F.min("node").alias("node"), F.count("*").alias("copies"), first))
 
-        shared = _shared_prefixes(signed.join(nodes, "node", "left_semi"), similarity)
+        folded = set_aside(signed.select("node").join(nodes, "node", "left_anti"))
+        shared = _shared_prefixes(signed.join(broadcast_if_small(folded, folded.count()), "node", "anti"), similarity)
         sets = nodes.select("node", "size", "copies", "first.locator")
         candidates = set_aside(choose_matches(sets.join(shared, "node"), similarity))
         found = _Verification(candidates, texts, order, bin_shingles, set_aside).run(count_links)

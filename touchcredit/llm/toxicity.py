@@ -29,6 +29,7 @@ from touchcredit.llm.arrays import (
     run_sums,
     sigmoid,
     text_cuts,
+    window_hashes,
 )
 from touchcredit.llm.columns import text_or_empty
 from touchcredit.llm.recurrent import Adam, AttentiveGru
@@ -127,19 +128,14 @@ class ToxicityClassifier:
         random, words = np.random.default_rng(seed), Words.of(texts)
         network = AttentiveGru.initial(INPUT_SIZE, hidden, random)
         embeddings = random.normal(0, 0.01, (EMBEDDING_SIZE, EMBEDDING_BUCKETS)).astype(np.float32)
-        clean, toxic = (np.flatnonzero((labels == label) & (words.per_text > 0)) for label in (0, 1))
+        examples = _without_near_copies(words, labels)
+        clean, toxic = (examples[labels[examples] == label] for label in (0, 1))
         if not len(clean) or not len(toxic):
             network.output[:], network.bias[:] = 0, 4 if len(toxic) else -4
             return cls(network, embeddings, np.zeros(EVIDENCE_BUCKETS, np.uint8))
 
         spellings, word_starts = Spellings.of(words.vocabulary), offsets_of(words.per_text)
-        gram_starts, holders = offsets_of(spellings.grams_per_word), np.zeros((2, EVIDENCE_BUCKETS), np.int32)
-        _, firsts, same_word = np.unique(spellings.words, return_index=True, return_inverse=True)
-        plainest = firsts[same_word]
-        for label, start, end in zip(labels, word_starts, word_starts[1:]):
-            used = spellings.take(distinct(plainest[words.codes[start:end]]), gram_starts)
-            buckets, votes = np.unique(np.concatenate([used.words, used.grams]), return_counts=True)
-            holders[label][buckets] += np.minimum(votes, MAX_VOTES)
+        gram_starts, holders = offsets_of(spellings.grams_per_word), _votes(words, spellings, labels, examples)
         base_rate = len(toxic) / (len(toxic) + len(clean))
         model = cls(network, embeddings, _evidence(*holders, base_rate))
         # A training text sees the evidence less a vote of its own, since a new text won't have voted.
@@ -211,6 +207,30 @@ class ToxicityClassifier:
         self.embeddings[:, touched] -= 0.1 * gradient / np.sqrt(squares[touched])
 
 
+def _without_near_copies(words: Words, labels: np.ndarray) -> np.ndarray:
+    """The texts with words, one of each family. Copies of a toxic text would make all its rare words look toxic."""
+    phrases, starts, seen, kept = window_hashes(words.codes, 3), offsets_of(words.per_text), (set(), set()), []
+    for text in np.flatnonzero(words.per_text):
+        sketch = set(distinct(phrases[starts[text] : starts[text + 1]])[:16].tolist())
+        if len(sketch & seen[labels[text]]) < 0.6 * len(sketch):
+            kept.append(text)
+        seen[labels[text]].update(sketch)
+    return np.array(kept, np.int64)
+
+
+def _votes(words: Words, spellings: Spellings, labels: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """For each label and bucket, the votes of the examples."""
+    word_starts, gram_starts = offsets_of(words.per_text), offsets_of(spellings.grams_per_word)
+    _, firsts, same_word = np.unique(spellings.words, return_index=True, return_inverse=True)
+    holders = np.zeros((2, EVIDENCE_BUCKETS), np.int32)
+    for text in examples:
+        codes = words.codes[word_starts[text] : word_starts[text + 1]]
+        used = spellings.take(firsts[distinct(same_word[codes])], gram_starts)
+        buckets, votes = np.unique(np.concatenate([used.words, used.grams]), return_counts=True)
+        holders[labels[text], buckets] += np.minimum(votes, MAX_VOTES)
+    return holders
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(33)).astype(np.int32) & (EVIDENCE_BUCKETS - 1)
 

@@ -35,10 +35,11 @@ def test_suffix_intervals_equal_brute_force(depth):
         ("<div><a href=/>Home</a> <a href=/a>About us</a></div><p>see <a href=x>this</a> page", ["see this page"]),
         ("<p>shown <span hidden>not</span>here<div style='display: none'>no</div>", ["shown here"]),
         ("<main><div class=site-header>s</div><p class=post-header>Title<p class=ad-header>buy</main>", ["Title"]),
+        ("<div id=a><h1>Title</h1><p>one<p>two</div><div id=a>on</div><div id=b>reply", ["Title", "one", "two", "on"]),
         ("<form><nav>menu</nav><article><ul><li>one<li>two</ul></article></form>", ["one", "two"]),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + "; </i></table><a href='cut", ["deep \ufffd"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_gives_blocks_and_marks_furniture(page, expected):
     assert [block.text for block in read_blocks(page) if block.region != FURNITURE] == expected

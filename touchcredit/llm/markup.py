@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
@@ -63,7 +64,7 @@ def read_blocks(page: str) -> list[Block]:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
-    reader.end_block()
+    reader.finish()
 
     sizes = Counter()
     for text, region in reader.blocks:
@@ -72,7 +73,25 @@ def read_blocks(page: str) -> list[Block]:
     for least, size in ((ARTICLE, sizes[ARTICLE]), (MAIN, sizes[ARTICLE] + sizes[MAIN])):
         if size and (size >= enough or reader.headline_region >= least):
             return [Block(text, ARTICLE if region >= least else FURNITURE) for text, region in reader.blocks]
-    return [Block(text, min(region, UNMARKED)) for text, region in reader.blocks]
+    body = _around_headline(reader)
+    return [
+        Block(text, min(region, UNMARKED) if place in body else FURNITURE)
+        for place, (text, region) in enumerate(reader.blocks)
+    ]
+
+
+def _around_headline(reader: _Reader) -> range:
+    """The blocks of the innermost element around the headline that holds most of the page's text."""
+    before = [0, *accumulate(len(text) * (region != FURNITURE) for text, region in reader.blocks)]
+    holds_most = (span for span in reader.around_headline if 2 * (before[span.stop] - before[span.start]) > before[-1])
+    return next((span for span in holds_most if len(span) > 2), range(len(reader.blocks)))
+
+
+class _Element(NamedTuple):
+    tag: str
+    attributes: str
+    region: int
+    first_block: int
 
 
 class _Reader:
@@ -81,14 +100,18 @@ class _Reader:
     def __init__(self) -> None:
         self.blocks: list[tuple[str, int]] = []
         self.headline_region = FURNITURE
-        self._stack = [("", UNMARKED)]
+        # The blocks of each element around the first headline, innermost first, with those of its like that follow.
+        self.around_headline: list[range] = []
+        self._headline_depth: int | None = None
+        self._last_around: tuple[int, str, str] | None = None
+        self._stack = [_Element("", "", UNMARKED, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._region = FURNITURE
 
     def add_text(self, text: str) -> None:
-        region = self._stack[-1][1]
+        region = self._stack[-1].region
         if region == FURNITURE and self._region != FURNITURE:
             return
         if region != FURNITURE and self._region == FURNITURE:
@@ -109,7 +132,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         if tag not in INLINE_TAGS:
             self.end_block()
-            parent = self._stack[-1][0]
+            parent = self._stack[-1].tag
             if (parent == "p" and tag != "br") or (parent == tag and tag in ("li", "td", "th", "tr", "dd", "dt")):
                 self.close(parent)
         elif tag == "a":
@@ -119,7 +142,9 @@ class _Reader:
         region = self._region_of(tag, attributes)
         if tag == "h1":
             self.headline_region = max(self.headline_region, region)
-        self._stack.append((tag, region))
+            if self._headline_depth is None and region != FURNITURE:
+                self._headline_depth = len(self._stack)
+        self._stack.append(_Element(tag, attributes, region, len(self.blocks)))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -127,11 +152,26 @@ class _Reader:
             self.end_block()
         closed = None
         while self._open[tag] and closed != tag:
-            closed, _ = self._stack.pop()
-            self._open[closed] -= 1
+            closed = self._pop()
+
+    def finish(self) -> None:
+        self.end_block()
+        while len(self._stack) > 1:
+            self._pop()
+
+    def _pop(self) -> str:
+        tag, attributes, _, first_block = self._stack.pop()
+        self._open[tag] -= 1
+        kind = (len(self._stack), tag, attributes)
+        if len(self._stack) < (self._headline_depth or 0):
+            self._headline_depth, self._last_around = len(self._stack), kind
+            self.around_headline.append(range(first_block, len(self.blocks)))
+        elif kind == self._last_around:
+            self.around_headline[-1] = range(self.around_headline[-1].start, len(self.blocks))
+        return tag
 
     def _region_of(self, tag: str, attributes: str) -> int:
-        outer = self._stack[-1][1]
+        outer = self._stack[-1].region
         if tag in ("html", "body"):
             return UNMARKED
         words = _naming_words(attributes) if attributes else set()
@@ -144,8 +184,8 @@ class _Reader:
             return FURNITURE
         if outer == FURNITURE:
             # Some sites wrap the whole page in one form.
-            wrapped = tag == "article" and next(name for name, region in self._stack if region == FURNITURE) == "form"
-            return ARTICLE if wrapped else FURNITURE
+            furniture = (element.tag for element in self._stack if element.region == FURNITURE)
+            return ARTICLE if tag == "article" and next(furniture) == "form" else FURNITURE
         if tag == "article":
             return ARTICLE
         holds_blocks = tag not in INLINE_TAGS and tag not in HEADINGS and tag != "p"

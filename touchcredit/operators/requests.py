@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.journeys import NUMBERING, busy_users, journeys
+from touchcredit.operators.journeys import JOURNEY_KEY, NUMBERING, busy_users, journeys, touches
 from touchcredit.operators.ordered import OrderedGroups, running_total
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.timeline import journey_lengths
@@ -41,7 +41,8 @@ def numbered_touches(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     Only the conversions are sorted for this. A touch adds its position to the touches before its journey.
     """
     busy = busy_users(sessions, conversions)
-    placed = _in_id_order(journey_lengths(sessions, conversions, *CLOCKS[CONVERSIONS], hot=busy.left))
+    by_journey = touches(sessions, conversions, busy).groupBy(*JOURNEY_KEY, *CLOCKS[CONVERSIONS])
+    placed = _in_id_order(by_journey.agg(F.count("*").alias("touches")))
     return (
         journeys(sessions, placed, "channel_name", *FLAGS, "touches", "touches_before", busy=busy)
         .measure(position=running_total("1"))
@@ -86,18 +87,20 @@ def encode_requests(
 
     `pieces` lists the journeys of which the batch has only some `records`, with their whole `length`.
     """
-    entry = f"struct(record_number, conv_id, length, struct({', '.join(RECORD_FIELDS)}) AS record)"
+    entry = f"struct(record_number, length, struct({', '.join(RECORD_FIELDS)}) AS record)"
     body = F.concat(
         F.lit('{"customer_journeys": '),
         F.to_json("batch.record", {"ignoreNullFields": "false"}),
         F.lit(f', "redistribution_parameter": {encode_rules(rules)}}}'),
     )
-    piece = "struct(e.conv_id, size(batch) - size(array_remove(batch.conv_id, e.conv_id)) AS records, e.length)"
+    of_others = "size(array_remove(batch.record.conversion_id, e.record.conversion_id))"
+    piece = f"struct(e.record.conversion_id AS conv_id, size(batch) - {of_others} AS records, e.length)"
     outermost = f"array_distinct(transform(array(element_at(batch, 1), element_at(batch, -1)), e -> {piece}))"
     # A batch's records come from all over, so gathering them before the shuffle would gain nothing.
     return (
         assign_batches(numbered, batch_size, whole_journeys)
         .repartition("batch_id")
+        .sortWithinPartitions("record_number")
         .groupBy("batch_id")
         .agg(F.expr(f"sort_array(collect_list({entry})) AS batch"))
         .withColumn("body", body)

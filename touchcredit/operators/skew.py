@@ -156,7 +156,8 @@ def _salts_for(tasks: Column) -> Column:
 
 def _settled(keys: DataFrame) -> DataFrame | None:
     """The keys computed once, so that all uses agree, and broadcast if they are few. None if there are none."""
-    fetched = keys.take(MAX_BROADCAST_ROWS + 1)
+    # An ordered take reads all partitions in one job, where a plain one tries a few at a time.
+    fetched = keys.orderBy("_hot_key").take(MAX_BROADCAST_ROWS + 1)
     if len(fetched) > MAX_BROADCAST_ROWS:
         return checkpoint(keys)
     return F.broadcast(small_frame(keys.sparkSession, fetched, keys.schema.toDDL())) if fetched else None

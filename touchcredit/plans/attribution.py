@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from touchcredit.functions.times import DateRange
@@ -12,6 +14,7 @@ from touchcredit.operators.scorers import ScoringService
 from touchcredit.operators.skew import salted_join
 from touchcredit.plans.reporting import export_report, update_report
 from touchcredit.plans.scoring import rewrite_credit, score_journeys, store_answers, store_failed_batches
+from touchcredit.session import concurrently
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit, Store
 from touchcredit.tables import CONVERSIONS, CREDIT, INPUT_TABLES, REPORT, SESSIONS
@@ -37,11 +40,12 @@ def run_attribution(
         commit.create(*INPUT_TABLES)
         stored = commit.read(CONVERSIONS)
         conversions = dates.select(stored)
-        written = score_conversions(commit, conversions, scorer, everything=conversions is stored)
+        score = partial(score_conversions, commit, conversions, scorer, everything=conversions is stored)
         if isinstance(scorer, PhaseModel) and cost_mode == CostMode.ONCE:
-            fresh = written.where("ihc_revenue IS NOT NULL")
-            commit.upsert(REPORT, plus_placed_credit(_report_without(commit, conversions), fresh))
+            written, rest = concurrently(store.spark, score, lambda: checkpoint(_report_without(commit, conversions)))
+            commit.upsert(REPORT, plus_placed_credit(rest, written.where("ihc_revenue IS NOT NULL")))
         else:
+            score()
             update_report(commit, cost_mode)
     return export_report(store, output)
 
@@ -67,8 +71,9 @@ def score_conversions(
     if isinstance(scorer, ScoringService):
         run = commit.notes[RUNS_NOTE] = str(int(commit.notes.get(RUNS_NOTE, 0)) + 1)
         outcomes = score_journeys(sessions, conversions, scorer, f"{commit.root}/answers/run-{run}")
-        store_failed_batches(commit, outcomes)
-        return store_answers(commit, conversions, outcomes, everything)
+        store_credit = partial(store_answers, commit, conversions, outcomes, everything)
+        written, _ = concurrently(commit.spark, store_credit, partial(store_failed_batches, commit, outcomes))
+        return written
     fresh = scorer.placed_credit(sessions, conversions)
     if commit.may_have_rows(CREDIT):
         if everything:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from touchcredit.operators.responses import USABLE, credit_elements, newest_per_
 from touchcredit.operators.scorers import ScoringService
 from touchcredit.operators.skew import broadcast_if_small, salted_join
 from touchcredit.plans.journeys import validate_journeys
+from touchcredit.session import concurrently
 from touchcredit.sources.archive import append_answer_lines, read_answer_lines, read_response_arrays
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.scratch import checkpoint, in_portions
@@ -27,8 +28,9 @@ def score_journeys(
     sessions: DataFrame, conversions: DataFrame, service: ScoringService, archive: str | None = None
 ) -> DataFrame:
     """Validate and build the journeys, and pass them to `score_touches`."""
-    validate_journeys(sessions, conversions)
-    return score_touches(numbered_touches(sessions, conversions), service, archive)
+    steps = (partial(step, sessions, conversions) for step in (validate_journeys, numbered_touches))
+    _, numbered = concurrently(sessions.sparkSession, *steps)
+    return score_touches(numbered, service, archive)
 
 
 def score_touches(numbered: DataFrame, service: ScoringService, archive: str | None = None) -> DataFrame:
@@ -140,9 +142,9 @@ def _partly_answered(answers: DataFrame) -> DataFrame:
     return pieces.agg(F.expr("sum(records) <> max(length) AS is_partial")).where("is_partial").select("conv_id")
 
 
-def _unless_half_replacing(commit: Commit, fresh: DataFrame, partial: DataFrame) -> DataFrame:
-    """Leave out the `partial` journeys that have stored credit. For the others a part is better than nothing."""
-    if not commit.may_have_rows(CREDIT) or (partial := checkpoint(partial)).isEmpty():
+def _unless_half_replacing(commit: Commit, fresh: DataFrame, broken: DataFrame) -> DataFrame:
+    """Leave out the `broken` journeys that have stored credit. For the others a part is better than nothing."""
+    if not commit.may_have_rows(CREDIT) or (broken := checkpoint(broken)).isEmpty():
         return fresh
-    protected = checkpoint(commit.read(CREDIT, among=partial).select("conv_id").distinct())
+    protected = checkpoint(commit.read(CREDIT, among=broken).select("conv_id").distinct())
     return fresh.join(broadcast_if_small(protected, protected.count()), "conv_id", "left_anti")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.session import concurrently
 from touchcredit.sources.inputs import read_files, table_path
 from touchcredit.sources.scratch import checkpoint, new_folder
 from touchcredit.sources.sqlite import read_databases
@@ -57,13 +58,16 @@ def load_files(store: Store, folder: str, *tables: Table, file_format: str = "pa
 
     Parquet is used where it lies; other formats are converted.
     """
+
+    def load(table: Table) -> None:
+        path = table_path(folder, table, file_format)
+        if file_format == "parquet":
+            commit.attach(table, path)
+        else:
+            commit.overwrite(table, read_files(store.spark, path, table, file_format))
+
     with store.commit() as commit:
-        for table in tables:
-            path = table_path(folder, table, file_format)
-            if file_format == "parquet":
-                commit.attach(table, path)
-            else:
-                commit.overwrite(table, read_files(store.spark, path, table, file_format))
+        concurrently(store.spark, *(partial(load, table) for table in tables))
 
 
 def load_databases(store: Store, path: str) -> None:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchcredit.session import concurrently
 from touchcredit.tables import Table, ddl, require_columns
 
 # RFC 4180 quoting, with text taken exactly as it stands.
@@ -63,7 +65,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, folder, table) for table in tables]
+    return concurrently(spark, *(partial(read_table, spark, folder, table) for table in tables))
 
 
 def read_stream(spark: SparkSession, inbox: str, log: Table, max_files: int | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ from touchcredit.tables import SchemaError, Table, ddl, require_columns
 # Stored with every row of a change: the place of its folder in the table's list.
 LAYER = "_layer"
 MAX_LAYERS = 12
+# A write of no rows leaves one file with only a schema, which is far smaller than this.
+SURELY_ROWS_BYTES = 16 << 10
 
 PARTITION_BYTES_SETTING = "spark.touchcredit.partitionBytes"
 DEFAULT_PARTITION_BYTES = 32 << 20
@@ -78,7 +80,8 @@ class Snapshot:
     ) -> DataFrame:
         """The table's rows, or only those that match a row of `among` in all of its columns.
 
-        `near` only skips partitions without such a match, for callers that go on to join anyway.
+        `near` only skips partitions without such a match. The caller must go on to join on its columns, since
+        other rows, even replaced ones, can come along.
         """
         if not self.has(table):
             raise SchemaError(f"the store at {self.root} lacks table {table.name}")
@@ -300,7 +303,7 @@ class Commit(Snapshot):
         path = f"{self.root}/{folder}"
         rows.write.parquet(path, partitionBy=list(partitions) or None)
         written, size = self.spark.read.schema(ddl(types)).parquet(path), FileSystem(self.spark, path).size(path)
-        return Layer(folder, not written.isEmpty(), size=size, buckets=buckets), written
+        return Layer(folder, size > SURELY_ROWS_BYTES or not written.isEmpty(), size=size, buckets=buckets), written
 
 
 def _bucket_name(column: str) -> str:

@@ -162,8 +162,9 @@ class ReportRefresh(StreamJob):
         entries = priced.selectExpr(*CREDIT.key, "ihc", "ihc_revenue", "NOT is_current AS is_removed", "0 AS charges")
         if CostMode(self.cost_mode) is CostMode.PER_CREDIT:
             charges = F.expr("greatest(count_if(is_current), 1) - greatest(count_if(NOT is_current), 1) AS charges")
-            entries = entries.unionByName(credit.groupBy("session_id").agg(charges), allowMissingColumns=True)
-            entries = entries.fillna({"ihc": 0.0, "ihc_revenue": 0.0, "is_removed": False})
+            nothing_else = {"ihc": F.lit(0.0), "ihc_revenue": F.lit(0.0), "is_removed": F.lit(False)}
+            repeats = credit.groupBy("session_id").agg(charges).withColumns(nothing_else)
+            entries = entries.unionByName(repeats, allowMissingColumns=True)
         sessions = with_cost(*(commit.read(table, among=session_ids) for table in (SESSIONS, COSTS)))
         charged = "IF(charges = 0, 0, coalesce(cost, 0) * charges) AS cost"
         return with_session(entries, sessions).selectExpr(

@@ -36,7 +36,7 @@ from touchcredit.llm.recurrent import Adam, AttentiveGru
 from touchcredit.llm.training import SampleBounds, labelled_sample
 
 WINDOW_WORDS, WINDOW_STRIDE = 96, 72
-WINDOWS_PER_STEP = 512
+WINDOWS_PER_STEP, SPELLED_BYTES = 512, 1 << 16
 # The length of the n-grams from every byte of a word, and further lengths from its start.
 GRAM_BYTES, STEM_BYTES = 5, (4, 6, 7, 8)
 EVIDENCE_BUCKETS, EMBEDDING_BUCKETS = 1 << 21, 1 << 16
@@ -62,6 +62,11 @@ class Spellings(NamedTuple):
     @classmethod
     def of(cls, vocabulary: pa.Array) -> Spellings:
         """Case and surrounding punctuation don't count. N-grams include the blanks around a word and end there."""
+        parts = [cls._of_few(vocabulary[cut]) for cut in text_cuts(vocabulary, SPELLED_BYTES)]
+        return cls(*map(np.concatenate, zip(*parts))) if parts else cls._of_few(vocabulary)
+
+    @classmethod
+    def _of_few(cls, vocabulary: pa.Array) -> Spellings:
         plain = pc.ascii_trim(pc.utf8_lower(vocabulary), punctuation)
         widths = pc.binary_length(plain).to_numpy() + 1
         line = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), pa.scalar(" ", plain.type))
@@ -209,9 +214,10 @@ class ToxicityClassifier:
 
 def _without_near_copies(words: Words, labels: np.ndarray) -> np.ndarray:
     """The texts with words, one of each family. Copies of a toxic text would make all its rare words look toxic."""
-    phrases, starts, seen, kept = window_hashes(words.codes, 3), offsets_of(words.per_text), (set(), set()), []
+    starts, seen, kept = offsets_of(words.per_text), (set(), set()), []
     for text in np.flatnonzero(words.per_text):
-        sketch = set(distinct(phrases[starts[text] : starts[text + 1]])[:16].tolist())
+        phrases = window_hashes(words.codes[starts[text] : starts[text + 1]], 3)
+        sketch = set(distinct(phrases)[:16].tolist())
         if len(sketch & seen[labels[text]]) < 0.6 * len(sketch):
             kept.append(text)
         seen[labels[text]].update(sketch)

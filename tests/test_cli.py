@@ -9,6 +9,7 @@ import pytest
 from tests.builders import DAY, SHOP, answer, delivery, response, session, write_rows, write_tables
 from tests.comparison import assert_same_rows
 from touchcredit.cli import main
+from touchcredit.sources.journey_files import current_folder
 from touchcredit.sources.store import Store
 from touchcredit.streaming.traffic import CLEAN_DELIVERIES
 from touchcredit.tables import COST_FEED, COSTS, CREDIT, RESPONSES, SESSION_FEED
@@ -64,7 +65,8 @@ def test_the_stages_as_commands_of_their_own(spark, command, store, tmp_path):
     command("journeys", "--output", tmp_path / "journeys")
     command("score", "--scorer", "last-touch", "--batch-size", 2, "--output", tmp_path / "answers")
     command("daily", "monday", "--scorer", "last-touch", "--until", "setup", "--output", tmp_path / "report.csv")
-    assert [row.session_id for row in spark.read.parquet(f"{tmp_path}/journeys").collect()] == ["s1", "s2", "s3"]
+    exported = spark.read.parquet(current_folder(spark, f"{tmp_path}/journeys"))
+    assert [row.session_id for row in exported.collect()] == ["s1", "s2", "s3"]
     assert spark.read.json(f"{tmp_path}/answers").count() == 2
     assert store.snapshot().notes == {"daily.setup": "monday"}
 
@@ -74,6 +76,14 @@ def test_the_stages_as_commands_of_their_own(spark, command, store, tmp_path):
     assert_same_rows(store.read(CREDIT), [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s3", 0.5)])
 
 
+def test_users_are_rescored_and_later_erased(command, store, capsys):
+    command("rescore", "--scorer", "last-touch")
+    assert store.read(CREDIT).count() == 3
+    command("erase", "--cutoff", "2025-01-01")
+    assert store.read(CREDIT).isEmpty() and store.read(COSTS).isEmpty()
+    assert f"{store.root}/answers/run-1" in capsys.readouterr().out.splitlines()
+
+
 def test_bad_options_end_with_a_message(command, tmp_path):
     with pytest.raises(SystemExit, match="error: 'soon' is not a real day"):
         command("run", "--start-date", "soon", "--output", tmp_path / "report.csv")

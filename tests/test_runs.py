@@ -83,7 +83,7 @@ def test_credit_outside_the_range_or_of_failed_batches_stays(store, output):
     fill(store, {**SHOP, CONVERSIONS: [*SHOP[CONVERSIONS], order("later", day="2024-02-01")], CREDIT: stored})
     run_attribution(store, ScoringService(scorer, batch_size=2, retry_delay=0), output, DAY, DAY)
     assert_same_rows(store.read(CREDIT), [*stored, ("c2", "s3", 1.0)])
-    assert store.read(FAILED_BATCHES).collect() == [(1, 2, 3, "ConnectionError: refused", None)]
+    assert store.read(FAILED_BATCHES).collect() == [(1, 2, 3, "no_answer", None, "ConnectionError: refused", None)]
 
 
 @pytest.mark.parametrize("job", ["run", "daily", "backfill", "restore"])
@@ -105,7 +105,8 @@ def test_a_journey_with_a_refused_piece_keeps_all_its_stored_credit(store, outpu
             scoring.restore_answer_lines(commit, f"{tmp_path}/answers")
     assert_same_rows(store.read(CREDIT), [*stored, ("c2", "s3", 1.0)])
     if job != "restore":
-        assert store.read(FAILED_BATCHES).collect() == [(2, 1, 1, "bad_status 500", '{"statusCode": 500}')]
+        refusal = (2, 1, 1, "bad_status", 200, "bad_status 500", '{"statusCode": 500}')
+        assert store.read(FAILED_BATCHES).collect() == [refusal]
 
 
 def test_a_rerun_in_which_every_fourth_batch_fails_loses_nothing(store, small, output):

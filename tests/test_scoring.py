@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows, sql_rows
 from touchcredit.operators.phases import DEFAULT_RULES, Direction, Rule
 from touchcredit.operators.requests import decode_rules, encode_requests, encode_rules, numbered_touches
 from touchcredit.operators.responses import decode_responses
-from touchcredit.operators.scorers import HttpScorer, ScoringRequest, ScoringService, last_touch_scorer
+from touchcredit.operators.scorers import HttpScorer, Reply, ScoringRequest, ScoringService, last_touch_scorer
 from touchcredit.plans.scoring import credit_from_answers, score_touches
 from touchcredit.queries.catalog import QUERIES, sql_statement
 from touchcredit.sources.archive import read_answer_lines
@@ -80,7 +80,7 @@ def test_retries_wait_between_attempts_only(monkeypatch, failures, attempts, ans
     waits = []
     monkeypatch.setattr(time, "sleep", waits.append)
     outcome = ScoringService(scorer).answer(1, "{}")
-    assert outcome == ((attempts, "{}", None) if answered else (attempts, None, "TimeoutError: too slow"))
+    assert outcome == (Reply(attempts, 200, "{}") if answered else Reply(attempts, error="TimeoutError: too slow"))
     assert waits == [5] * (attempts - 1)
 
 
@@ -111,11 +111,12 @@ def test_each_batch_is_sent_once_with_the_services_settings(spark, shop_touches)
 
     def echo(request):
         calls.add(1)
-        return f"{request.api_key} {request.conv_type_id} {list(json.loads(request.body)['redistribution_parameter'])}"
+        phases = list(json.loads(request.body)["redistribution_parameter"])
+        return f"{request.api_key == KEY} {request.api_key} {request.conv_type_id} {phases}"
 
     rules = {"holder": Rule(Direction.ANY, 0, ("Paid",))}
     outcomes = score_touches(shop_touches, ScoringService(echo, KEY, "orders", batch_size=1, rules=rules))
-    assert [row.body for row in outcomes.collect()] == [f"{KEY} orders ['holder']"] * 3
+    assert [row.body for row in outcomes.collect()] == ["True *** orders ['holder']"] * 3
     assert calls.value == 3
 
 
@@ -139,7 +140,7 @@ def test_the_http_scorer_posts_the_body_and_retries_errors(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     service = ScoringService(HttpScorer(URL), KEY, "shop orders", retry_delay=0)
-    assert service.answer(1, '"é"') == (3, answer(), None)
+    assert service.answer(1, '"é"') == Reply(3, 200, answer())
     assert posts == [("POST", f"{URL}?conv_type_id=shop+orders", '"é"'.encode(), {"X-api-key": KEY}, 30)] * 3
 
 
@@ -149,7 +150,7 @@ def test_the_reason_for_a_refusal_is_reported_without_the_key(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     outcome = ScoringService(HttpScorer(URL), KEY, max_attempts=1).answer(1, "{}")
-    assert outcome == (1, None, "ConnectionError: HTTP Error 400: Bad Request: *** has expired")
+    assert outcome == Reply(1, 400, error="HttpRefusal: status 400: *** has expired", refusal="*** has expired")
 
 
 def test_one_task_keeps_several_requests_in_flight(shop_touches):

@@ -17,9 +17,11 @@ from touchcredit.operators.scorers import HttpScorer, ScoringService, last_touch
 from touchcredit.plans import credit
 from touchcredit.plans.attribution import backfill_credit, run_attribution
 from touchcredit.plans.daily import STAGES, DailyRun
-from touchcredit.plans.journeys import log_journey_stats, validated_journeys
+from touchcredit.plans.journeys import export_journeys, log_journey_stats
 from touchcredit.plans.merges import merge_feeds
 from touchcredit.plans.reporting import export_report, update_report
+from touchcredit.plans.rescoring import rescore_journeys
+from touchcredit.plans.retention import erase_inactive_users, folders_to_expire
 from touchcredit.plans.scoring import restore_answer_lines, restore_response_arrays, score_journeys
 from touchcredit.plans.setup import SetupError, load_databases, load_files, set_up
 from touchcredit.queries.catalog import QUERIES
@@ -80,12 +82,11 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def journeys(spark: SparkSession, options: Namespace) -> None:
-    """Log the journeys' statistics, and optionally write the journeys in order as Parquet."""
+    """Log the journeys' statistics, and optionally export the journeys in order as Parquet."""
     sessions, conversions, costs = map(Store(spark, options.store).snapshot().read, INPUT_TABLES)
     log_journey_stats(sessions, conversions, options.start_date, options.end_date)
     if options.output:
-        built = validated_journeys(sessions, conversions, costs, options.start_date, options.end_date)
-        built.orderBy("conv_id", "position").write.parquet(options.output)
+        export_journeys(sessions, conversions, costs, options.output, options.start_date, options.end_date)
 
 
 def score(spark: SparkSession, options: Namespace) -> None:
@@ -111,6 +112,11 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     backfill_credit(Store(spark, options.store), _scorer(options))
 
 
+def rescore(spark: SparkSession, options: Namespace) -> None:
+    """Send all journeys to a scorer, and replace the credit of those that it answers whole. A rerun resumes."""
+    rescore_journeys(Store(spark, options.store), _service(options))
+
+
 def responses(spark: SparkSession, options: Namespace) -> None:
     """Store the credit in a Parquet log of scorer responses."""
     with Store(spark, options.store).commit() as commit:
@@ -160,6 +166,14 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Delete inactive users from the tables, and list the folders that must be expired to be rid of them."""
+    store = Store(spark, options.store)
+    erase_inactive_users(store, options.cutoff).show(truncate=False)
+    for folder in folders_to_expire(store):
+        print(folder)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a report or a trial of a job on a folder of Parquet tables."""
     result = QUERIES[options.name](spark, options.source)
@@ -242,10 +256,11 @@ def build_parser() -> ArgumentParser:
     command(merge, store=store, source="Parquet file or folder").add_argument("feed", choices=FEEDS)
 
     options = command(journeys, store=store)
-    options.add_argument("--output", help="new folder for the journeys")
+    options.add_argument("--output", help="location of the export to write or replace")
     _add_dates(options)
     _add_scoring(command(score, store=store, output="folder for the answers"), model=False, service=True)
     _add_scoring(command(backfill, store=store), model=True, service=True)
+    _add_scoring(command(rescore, store=store), model=False, service=True)
 
     options = command(run, store=store, output=csv_file)
     _add_dates(options)
@@ -265,6 +280,7 @@ def build_parser() -> ArgumentParser:
     _add_cost_mode(command(report, store=store, output=csv_file))
     command(dump, store=store, output="folder for the SQLite files")
     command(compact, store=store)
+    command(erase, store=store, cutoff="users stay if they were seen on this day, as yyyy-MM-dd, or later")
 
     options = command(stream, store=store, source="inbox with one folder of Parquet files per log")
     options.add_argument("job", choices=STREAM_JOBS)

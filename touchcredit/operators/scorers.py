@@ -11,6 +11,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.requests import DEFAULT_BATCH_SIZE
 
+HTTP_OK = 200
 MAX_ERROR_LENGTH = 2000
 
 
@@ -33,13 +35,34 @@ class ScoringRequest:
     api_key: str = field(repr=False)
 
 
+class HttpRefusal(ConnectionError):
+    """The service replied, but with an error `status` or a `body` that is no answer."""
+
+    def __init__(self, status: int, body: str):
+        super().__init__(f"status {status}: {body}")
+        self.status, self.body = status, body
+
+
+class Reply(NamedTuple):
+    """How a batch fared: the answer's `body`, or else the last `error` and the body of any `refusal`."""
+
+    attempts: int
+    http_status: int | None = None
+    body: str | None = None
+    error: str | None = None
+    refusal: str | None = None
+
+
+REPLY_SCHEMA = "attempts int, http_status int, body string, error string, refusal string"
+REPLY_TYPE = pa.struct(zip(Reply._fields, [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]))
+
 # A scorer returns the raw JSON answer to a request, or raises if the attempt fails.
 Scorer = Callable[[ScoringRequest], str]
 
 
 @dataclass(frozen=True)
 class HttpScorer:
-    """Posts requests to a scoring service. An error status fails with the service's reason, as does non-JSON."""
+    """Posts requests to a scoring service. An error status is an `HttpRefusal`, as is a body that isn't JSON."""
 
     url: str
     timeout: float = 30
@@ -62,8 +85,11 @@ class HttpScorer:
                 answer = reply.read().decode()
         except urllib.error.HTTPError as refusal:
             with refusal:
-                raise ConnectionError(f"{refusal}: {refusal.read().decode(errors='replace')}") from refusal
-        json.loads(answer)
+                raise HttpRefusal(refusal.code, refusal.read().decode(errors="replace")) from refusal
+        try:
+            json.loads(answer)
+        except ValueError as problem:
+            raise HttpRefusal(HTTP_OK, answer) from problem
         return answer
 
 
@@ -112,37 +138,45 @@ class ScoringService:
         return F.md5(F.concat(F.lit(json.dumps([name, self.conv_type_id])), "body")).alias("request")
 
     def send(self, requests: DataFrame) -> DataFrame:
-        """Each request with its `attempts` and, in place of its own `body`, the answer's or else the last `error`.
+        """Each request with the fields of its `Reply` in place of its own `body`.
 
         Each evaluation of the result calls the scorer, so store it before using it. Spark repeats
         the calls of a task that it has to run again.
         """
         if self.tasks:
             requests = requests.repartition(self.tasks, "batch_id")
-        schema = f"{requests.drop('body').schema.toDDL()}, attempts int, body string, error string"
-        return requests.mapInArrow(self._answer_all, schema)
+        return requests.mapInArrow(self._answer_all, f"{requests.drop('body').schema.toDDL()}, {REPLY_SCHEMA}")
 
-    def answer(self, batch_id: int, body: str) -> tuple[int, str | None, str | None]:
-        """Try one batch until it is answered or given up. Returns attempts, answer and error."""
+    def answer(self, batch_id: int, body: str) -> Reply:
+        """Try one batch until it is answered or given up. The key is masked wherever the service echoes it."""
         for attempt in range(1, self.max_attempts + 1):
             if attempt > 1:
                 time.sleep(self.retry_delay)
             try:
                 answer = self.scorer(ScoringRequest(batch_id, attempt, self.conv_type_id, body, self.api_key))
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
+                if not isinstance(answer, str):
+                    raise TypeError(f"the scorer returned {type(answer).__name__} instead of text")
+            except Exception as raised:
+                failure = raised
             else:
-                if isinstance(answer, str):
-                    return attempt, answer, None
-                error = f"the scorer returned {type(answer).__name__} instead of text"
-        error = error.replace(self.api_key, "***") if self.api_key else error
-        return self.max_attempts, None, error[:MAX_ERROR_LENGTH]
+                # A key that is also part of the data can't be masked without damaging ids.
+                return Reply(attempt, HTTP_OK, answer if self.api_key in body else self._masked(answer))
+        error = self._masked(f"{type(failure).__name__}: {failure}")[:MAX_ERROR_LENGTH]
+        if isinstance(failure, HttpRefusal):
+            return Reply(self.max_attempts, failure.status, error=error, refusal=self._masked(failure.body))
+        return Reply(self.max_attempts, error=error)
+
+    def _masked(self, text: str) -> str:
+        """The text without the key, as it stands or as JSON or a URL would spell it."""
+        in_json, in_url = json.dumps(self.api_key)[1:-1], urllib.parse.quote(self.api_key, safe="")
+        for spelling in filter(None, (self.api_key, in_json, in_json.replace("/", r"\/"), in_url)):
+            text = text.replace(spelling, "***")
+        return text
 
     def _answer_all(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcome = pa.struct({"attempts": pa.int32(), "body": pa.string(), "error": pa.string()})
         with ThreadPoolExecutor(self.max_parallel // self.tasks if self.tasks else self.threads) as pool:
             for chunk in chunks:
                 answers = pool.map(self.answer, chunk["batch_id"].to_pylist(), chunk["body"].to_pylist())
                 asked = chunk.drop_columns("body")
-                columns = [*asked.columns, *pa.array(list(answers), outcome).flatten()]
-                yield pa.record_batch(columns, names=[*asked.column_names, *outcome.names])
+                columns = [*asked.columns, *pa.array(list(answers), REPLY_TYPE).flatten()]
+                yield pa.record_batch(columns, names=[*asked.column_names, *Reply._fields])

@@ -13,14 +13,12 @@ from touchcredit.operators.report import CostMode, channel_report, plus_placed_c
 from touchcredit.operators.scorers import ScoringService
 from touchcredit.operators.skew import salted_join
 from touchcredit.plans.reporting import export_report, update_report
-from touchcredit.plans.scoring import rewrite_credit, score_journeys, store_answers, store_failed_batches
+from touchcredit.plans.scoring import open_run, rewrite_credit, score_journeys, store_answers, store_failed_batches
 from touchcredit.session import concurrently
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.sources.store import Commit, Store
 from touchcredit.tables import CONVERSIONS, CREDIT, INPUT_TABLES, REPORT, SESSIONS
 
-RUNS_NOTE = "scoring.runs"
-
 
 def run_attribution(
     store: Store,
@@ -69,8 +67,7 @@ def score_conversions(
     """
     sessions = commit.read(SESSIONS)
     if isinstance(scorer, ScoringService):
-        run = commit.notes[RUNS_NOTE] = str(int(commit.notes.get(RUNS_NOTE, 0)) + 1)
-        outcomes = score_journeys(sessions, conversions, scorer, f"{commit.root}/answers/run-{run}")
+        outcomes = score_journeys(sessions, conversions, scorer, open_run(commit))
         store_credit = partial(store_answers, commit, conversions, outcomes, everything)
         written, _ = concurrently(commit.spark, store_credit, partial(store_failed_batches, commit, outcomes))
         return written

@@ -13,6 +13,7 @@ from touchcredit.operators.scorers import ScoringService
 from touchcredit.plans.journeys import validate_journeys
 from touchcredit.plans.reporting import update_report
 from touchcredit.plans.scoring import archived_answers, score_touches, store_answers, store_failed_batches
+from touchcredit.sources.archive import ANSWERS_FOLDER
 from touchcredit.sources.report_csv import write_report_csv
 from touchcredit.sources.store import Commit, Store
 from touchcredit.tables import CONVERSIONS, FLAGS, REPORT, SESSIONS, STORED_TABLES, Table
@@ -84,7 +85,7 @@ class DailyRun:
         sessions, conversions = commit.read(SESSIONS), commit.read(CONVERSIONS)
         validate_journeys(sessions, conversions)
         commit.overwrite(TOUCHES, numbered_touches(sessions, conversions))
-        commit.notes[ARCHIVE_NOTE] = f"answers/{self.run_id}-{uuid4().hex[:12]}"
+        commit.notes[ARCHIVE_NOTE] = f"{ANSWERS_FOLDER}/{self.run_id}-{uuid4().hex[:12]}"
 
     def _score(self, commit: Commit) -> None:
         archive = f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}"

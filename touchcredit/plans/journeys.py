@@ -1,4 +1,4 @@
-"""Validating, building and summarising the journeys of a run."""
+"""Validating, building, exporting and summarising the journeys of a run."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from touchcredit.functions.times import DateRange
 from touchcredit.operators.journeys import build_journeys, touches
 from touchcredit.operators.quality import REQUIRED_JOURNEY_COLUMNS, report_nulls
 from touchcredit.operators.timeline import journey_stats
+from touchcredit.sources.journey_files import read_journey_files, write_journey_files
 from touchcredit.sources.scratch import checkpoint
 from touchcredit.tables import CONVERSIONS, SESSIONS, require_columns
 
@@ -46,6 +47,19 @@ def validated_journeys(
     return build_journeys(sessions, conversions, costs)
 
 
+def export_journeys(
+    sessions: DataFrame,
+    conversions: DataFrame,
+    costs: DataFrame,
+    output: str,
+    start_date: str | None = None,
+    end_date: str | None = None,
+) -> DataFrame:
+    """Replace the export at `output` with the journeys in range, in order, and return its rows as read back."""
+    write_journey_files(validated_journeys(sessions, conversions, costs, start_date, end_date), output)
+    return read_journey_files(sessions.sparkSession, output)
+
+
 def log_journey_stats(
     sessions: DataFrame, conversions: DataFrame, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:

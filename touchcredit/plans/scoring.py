@@ -11,18 +11,30 @@ from pyspark.sql import functions as F
 from touchcredit.operators.journeys import touches, with_has_journey
 from touchcredit.operators.requests import encode_requests, numbered_touches
 from touchcredit.operators.responses import USABLE, credit_elements, newest_per_pair, parse_bodies
-from touchcredit.operators.scorers import ScoringService
+from touchcredit.operators.scorers import HTTP_OK, ScoringService
 from touchcredit.operators.skew import broadcast_if_small, salted_join
 from touchcredit.plans.journeys import validate_journeys
 from touchcredit.session import concurrently
-from touchcredit.sources.archive import append_answer_lines, read_answer_lines, read_response_arrays
+from touchcredit.sources.archive import ANSWERS_FOLDER, append_answer_lines, read_answer_lines, read_response_arrays
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.scratch import checkpoint, in_portions
-from touchcredit.sources.store import Commit
+from touchcredit.sources.store import Commit, Snapshot
 from touchcredit.tables import CONVERSIONS, CREDIT, FAILED_BATCHES, SESSIONS
 
 log = logging.getLogger(__name__)
 
+RUNS_NOTE = "scoring.runs"
+
+
+def open_run(commit: Commit) -> str:
+    """Count a scoring run and name the folder for its answers. A run that never commits leaves it to the next."""
+    commit.notes[RUNS_NOTE] = str(int(commit.notes.get(RUNS_NOTE, 0)) + 1)
+    return latest_archive(commit)
+
+
+def latest_archive(snapshot: Snapshot) -> str:
+    return f"{snapshot.root}/{ANSWERS_FOLDER}/run-{snapshot.notes[RUNS_NOTE]}"
+
 
 def score_journeys(
     sessions: DataFrame, conversions: DataFrame, service: ScoringService, archive: str | None = None
@@ -44,7 +56,7 @@ def score_touches(numbered: DataFrame, service: ScoringService, archive: str | N
     requests = encode_requests(numbered, service.batch_size, service.rules, service.whole_journeys)
     requests, waves = requests.select("batch_id", "records", "pieces", service.request_digest(), "body"), []
     if archive and FileSystem(spark, archive).exists(archive):
-        requests, archived = checkpoint(requests), archived_answers(spark, archive).where(USABLE)
+        requests, archived = checkpoint(requests), archived_answers(spark, archive, skip_damaged=True).where(USABLE)
         waves.append(checkpoint(requests.drop("body").join(archived.drop("batch_id", "records", "pieces"), "request")))
         requests = requests.join(waves[0].select("request"), "request", "left_anti")
 
@@ -72,16 +84,25 @@ def _report(outcomes: DataFrame) -> int:
     return answered
 
 
-def archived_answers(spark: SparkSession, archive: str) -> DataFrame:
+def archived_answers(spark: SparkSession, archive: str, skip_damaged: bool = False) -> DataFrame:
     """The parsed answers of an archive, with at most one of each outcome per request."""
-    parsed = parse_bodies(read_answer_lines(spark, archive))
+    parsed = parse_bodies(read_answer_lines(spark, archive, skip_damaged))
     return checkpoint(parsed.dropDuplicates(["batch_id", "request", "outcome"]))
 
 
 def store_failed_batches(commit: Commit, outcomes: DataFrame) -> None:
-    """Make this run's batches without a usable answer, with reason and body, the `failed_batches` table."""
-    reason = F.expr("coalesce(error, concat_ws(' ', outcome, status_code))")
-    failed = outcomes.where(f"NOT {USABLE}").withColumn("error", reason)
+    """Make this run's batches without a usable answer the `failed_batches` table.
+
+    Their `outcome` is `http_error` for an error status, `no_answer` if nothing came, or else the body's fault.
+    """
+    refused = f"IF(http_status = {HTTP_OK}, 'not_json', 'http_error')"
+    failed = outcomes.where(f"NOT {USABLE}").withColumns(
+        {
+            "outcome": F.expr(f"IF(refusal IS NULL, outcome, {refused})"),
+            "error": F.expr("coalesce(error, concat_ws(' ', outcome, status_code))"),
+            "body": F.coalesce("body", "refusal"),
+        }
+    )
     if commit.may_have_rows(FAILED_BATCHES) or failed.count():
         commit.overwrite(FAILED_BATCHES, failed)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.functions.times import DateRange, hours_between
 from touchcredit.operators import timeline
 from touchcredit.operators.journeys import touches, with_cost
-from touchcredit.plans.journeys import log_journey_stats, validated_journeys
+from touchcredit.plans import journeys
 from touchcredit.sources.inputs import read_table, read_tables
+from touchcredit.sources.scratch import new_folder
 from touchcredit.tables import CONVERSIONS, COSTS, INPUT_TABLES, SESSIONS
 
 
@@ -35,14 +36,24 @@ def build_journeys(
     spark: SparkSession, folder: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
     """Every order's validated journey, with each touch's position, cost and time to conversion."""
-    return validated_journeys(*read_tables(spark, folder, *INPUT_TABLES), start_date, end_date)
+    return journeys.validated_journeys(*read_tables(spark, folder, *INPUT_TABLES), start_date, end_date)
+
+
+def export_journeys(
+    spark: SparkSession, folder: str, start_date: str | None = None, end_date: str | None = None
+) -> DataFrame:
+    """Write all journeys to sorted files, and list each touch with the place where it is found there."""
+    inputs, output = read_tables(spark, folder, *INPUT_TABLES), new_folder(spark, "export")
+    place = ("file_position", "conv_id", "session_id", "position")
+    details = ("user_id", "channel_name", "session_datetime", "revenue", "cost", "time_to_conv")
+    return journeys.export_journeys(*inputs, output, start_date, end_date).select(*place, *details)
 
 
 def journey_stats(
     spark: SparkSession, folder: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
     """The counts, channels, date range and revenue of all journeys, in one row."""
-    return log_journey_stats(*read_tables(spark, folder, SESSIONS, CONVERSIONS), start_date, end_date)
+    return journeys.log_journey_stats(*read_tables(spark, folder, SESSIONS, CONVERSIONS), start_date, end_date)
 
 
 def won_and_lost_paths(spark: SparkSession, folder: str) -> DataFrame:

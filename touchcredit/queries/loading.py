@@ -1,11 +1,11 @@
-"""Reading, setting up and merging into the input tables."""
+"""Reading, setting up, merging into and deleting from the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import feeds
-from touchcredit.plans import merges, typed_inputs
+from touchcredit.plans import merges, retention, typed_inputs
 from touchcredit.plans.setup import describe_tables, set_up, trial_store
 from touchcredit.sources.inputs import read_table, read_tables
 from touchcredit.sources.scratch import new_folder
@@ -77,3 +77,8 @@ def restate_costs(spark: SparkSession, folder: str) -> DataFrame:
 def journeys_to_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """The stored orders whose journeys the session feed would change."""
     return feeds.journeys_to_rescore(*read_tables(spark, folder, SESSION_FEED, SESSIONS, CONVERSIONS))
+
+
+def erase_inactive_users(spark: SparkSession, folder: str, cutoff: str = "2024-02-01") -> DataFrame:
+    """What each table loses and keeps when the users not seen since `cutoff` are deleted."""
+    return retention.erase_inactive_users(trial_store(spark, folder, *retention.AMOUNTS), cutoff)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.sources.files import FileSystem
 from touchcredit.tables import ddl
 
+# Where in a store the runs keep their archives.
+ANSWERS_FOLDER = "answers"
 ANSWER_LINE = {
     "batch_id": "bigint",
     "attempts": "int",
@@ -31,11 +33,14 @@ def append_answer_lines(answers: DataFrame, folder: str) -> None:
     answers.select(*ANSWER_LINE).write.json(folder, mode="append")
 
 
-def read_answer_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers archived in a folder; none if no batch was answered and so there is no folder."""
+def read_answer_lines(spark: SparkSession, folder: str, skip_damaged: bool = False) -> DataFrame:
+    """The answers archived in a folder; none if no batch was answered and so there is no folder.
+
+    A line that is only half written is an error, unless such lines are to be skipped.
+    """
     if not FileSystem(spark, folder).exists(folder):
         return spark.createDataFrame([], ddl(ANSWER_LINE))
-    return spark.read.json(folder, schema=ddl(ANSWER_LINE), mode="FAILFAST")
+    return spark.read.json(folder, schema=ddl(ANSWER_LINE), mode="DROPMALFORMED" if skip_damaged else "FAILFAST")
 
 
 def write_response_arrays(responses: DataFrame, folder: str) -> None:

@@ -51,9 +51,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that appears complete or not at all. Fails if the name is taken."""
-        if self.exists(path):
+    def publish_text(self, path: str, text: str, *, replace: bool = False) -> None:
+        """Create a file that appears complete or not at all. Unless asked to replace it, fails if the name is taken."""
+        if not replace and self.exists(path):
             raise FileExistsError(path)
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._files.create(self._path(draft), False)
@@ -61,7 +61,7 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+        self.rename(draft, path, replace=replace)
 
     def rename(self, source: str, target: str, *, replace: bool = False) -> None:
         """Give a file its final name in one step, taking the place of another only if asked to."""

@@ -175,6 +175,12 @@ class Commit(Snapshot):
             self._start_over(table, layer)
         return written
 
+    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, partitioned as it is now, so that it needs none of its earlier folders."""
+        layer, written = self._write(table, rows, 0, self.layers[table.name][0].buckets)
+        self._start_over(table, layer)
+        return written
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
         return self._add(table, rows, hides_by=[])

@@ -157,9 +157,17 @@ REJECTED_RESPONSES = Table(
 )
 FAILED_BATCHES = Table(
     "failed_batches",
-    {"batch_id": "bigint", "records": "int", "attempts": "int", "error": "string", "body": "string"},
+    {
+        "batch_id": "bigint",
+        "records": "int",
+        "attempts": "int",
+        "outcome": "string",
+        "http_status": "int",
+        "error": "string",
+        "body": "string",
+    },
     key=("batch_id",),
-    nullable=("body",),
+    nullable=("http_status", "body"),
 )
 REFUSED_CREDIT = Table(
     "refused_credit",

@@ -45,6 +45,37 @@ def test_markup_gives_blocks_and_marks_furniture(page, expected):
     assert [block.text for block in read_blocks(page) if block.region != FURNITURE] == expected
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='layout sidebar-right'><article>{}</article><div class=sidebar>more</div></div>",
+        "<div class=nav-push><div class=side-by-side><div class=post>{}</div><div id=comments>hi</div></div></div>",
+        "<body><header>Site<nav>menu</nav><article>{}</article><footer>legal</footer></body>",
+        "<div class='post comments-open'>{}</div>",
+        "<article class=social-story>{}<div class=share>like</div></article>",
+        "<form><div id=menu>menu</div><div id=content>{}<form>Name</form></div></form>",
+    ],
+)
+def test_an_article_survives_a_frame_that_looks_like_furniture(frame):
+    page = frame.format("<header><h1>Title</h1></header><p>First part<h2 id=related-work>Related work</h2>")
+    kept = [block.text for block in read_blocks(page) if block.region != FURNITURE]
+    assert kept == ["Title", "First part", "Related work"]
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<aside><article><h1>Teaser</h1>Read on</article></aside>", []),
+        ("<div class=main-header><h1>Site</h1><p>Our motto</div>", []),
+        ("<div hidden><article><h1>Draft</h1>Not yet</article></div>", []),
+        ("<section id=comments><article><h4>A reader</h4>A long reply</article></section>", []),
+        ("<article><h1>Own</h1></article><div class=related><article><h1>A far longer teaser</article></div>", ["Own"]),
+    ],
+)
+def test_furniture_with_a_headline_or_an_article_of_its_own_still_goes(page, expected):
+    assert [block.text for block in read_blocks(page) if block.region != FURNITURE] == expected
+
+
 @pytest.mark.parametrize("bin_bytes", [BIN_BYTES, 20_000])
 def test_an_unmarked_template_is_removed_however_its_host_is_split(spark, bin_bytes):
     notice, rows, expected = prose(-1, 15), [], []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -43,8 +44,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as `has-sidebar` describe what is around the content, not the element itself.
-DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|category|tag)[-_]")
+# Class names such as `has-sidebar` and `comments-open` describe what is around the content, not the element itself.
+DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|category|tag)[-_]|[-_](?:open|closed|enabled|disabled)$")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -56,15 +57,9 @@ class Block(NamedTuple):
 
 def read_blocks(page: str) -> list[Block]:
     """The blocks in page order, each `FURNITURE`, `ARTICLE` or, if the page doesn't mark its article, `UNMARKED`."""
-    reader = _Reader()
-    for text, _, closing, tag, attributes in TOKEN.findall(page):
-        if text:
-            reader.add_text(text)
-        elif closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.finish()
+    reader = _read(page)
+    if reader.headline_region < MAIN and (frames := _frames(reader)):
+        reader = _read(page, frames)
 
     sizes = Counter()
     for text, region in reader.blocks:
@@ -80,6 +75,29 @@ def read_blocks(page: str) -> list[Block]:
     ]
 
 
+def _read(page: str, frames: Container[int] = ()) -> _Reader:
+    reader = _Reader(frames)
+    for text, _, closing, tag, attributes in TOKEN.findall(page):
+        if text:
+            reader.add_text(text)
+        elif closing:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), attributes)
+    reader.finish()
+    return reader
+
+
+def _frames(reader: _Reader) -> set[int]:
+    """The elements that only look like furniture: they hold a marked article's headline and much of the page's text.
+
+    Such are a layout named `sidebar-right`, a form around the whole page, and a header that is never closed.
+    """
+    before = [0, *accumulate(len(text) for text, _ in reader.blocks)]
+    enough = MIN_ARTICLE_SHARE * before[-1]
+    return {number for number, span in reader.doubtful.items() if before[span.stop] - before[span.start] > enough}
+
+
 def _around_headline(reader: _Reader) -> range:
     """The blocks of the innermost element around the headline that holds most of the page's text."""
     before = [0, *accumulate(len(text) * (region != FURNITURE) for text, region in reader.blocks)]
@@ -92,16 +110,22 @@ class _Element(NamedTuple):
     attributes: str
     region: int
     first_block: int
+    number: int = 0
+    # The depth of the innermost element, down to this one, that is named as content yet counts as furniture.
+    buried_depth: int = 0
 
 
 class _Reader:
-    """Follows the open elements and gathers text between block boundaries."""
+    """Follows the open elements and gathers text between block boundaries. Those numbered in `frames` hide nothing."""
 
-    def __init__(self) -> None:
+    def __init__(self, frames: Container[int]) -> None:
         self.blocks: list[tuple[str, int]] = []
         self.headline_region = FURNITURE
         # The blocks of each element around the first headline, innermost first, with those of its like that follow.
         self.around_headline: list[range] = []
+        # The blocks of each piece of furniture, by its number, that lies around content with a headline.
+        self.doubtful: dict[int, range] = {}
+        self._frames, self._elements, self._doubtful_depth = frames, 0, 0
         self._headline_depth: int | None = None
         self._last_around: tuple[int, str, str] | None = None
         self._stack = [_Element("", "", UNMARKED, 0)]
@@ -139,12 +163,20 @@ class _Reader:
             self.close(tag)
         if tag in VOID_TAGS or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        region = self._region_of(tag, attributes)
+        self._elements += 1
+        words = _naming_words(tag, attributes) if attributes else set()
+        if self._elements in self._frames:
+            region = self._region_of("div" if tag in FURNITURE_TAGS else tag, words - FURNITURE_WORDS)
+        else:
+            region = self._region_of(tag, words)
+        is_buried = region == FURNITURE and _names_content(tag, words)
+        buried_depth = len(self._stack) if is_buried else self._stack[-1].buried_depth
         if tag == "h1":
+            self._doubtful_depth = max(self._doubtful_depth, buried_depth)
             self.headline_region = max(self.headline_region, region)
             if self._headline_depth is None and region != FURNITURE:
                 self._headline_depth = len(self._stack)
-        self._stack.append(_Element(tag, attributes, region, len(self.blocks)))
+        self._stack.append(_Element(tag, attributes, region, len(self.blocks), self._elements, buried_depth))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -152,16 +184,21 @@ class _Reader:
             self.end_block()
         closed = None
         while self._open[tag] and closed != tag:
-            closed = self._pop()
+            closed = self._pop(tag)
 
     def finish(self) -> None:
         self.end_block()
         while len(self._stack) > 1:
             self._pop()
 
-    def _pop(self) -> str:
-        tag, attributes, _, first_block = self._stack.pop()
+    def _pop(self, closing: str = "") -> str:
+        tag, attributes, region, first_block, number, _ = self._stack.pop()
         self._open[tag] -= 1
+        if len(self._stack) == self._doubtful_depth:
+            self._doubtful_depth -= 1
+            is_certain = tag == closing and tag in FURNITURE_TAGS and tag != "form"
+            if region == FURNITURE and not is_certain:
+                self.doubtful[number] = range(first_block, len(self.blocks))
         kind = (len(self._stack), tag, attributes)
         if len(self._stack) < (self._headline_depth or 0):
             self._headline_depth, self._last_around = len(self._stack), kind
@@ -170,11 +207,10 @@ class _Reader:
             self.around_headline[-1] = range(self.around_headline[-1].start, len(self.blocks))
         return tag
 
-    def _region_of(self, tag: str, attributes: str) -> int:
+    def _region_of(self, tag: str, words: set[str]) -> int:
         outer = self._stack[-1].region
         if tag in ("html", "body"):
             return UNMARKED
-        words = _naming_words(attributes) if attributes else set()
         if tag == "main":
             return max(outer, MAIN)
         heads_content = tag == "header" or ("header" in words and (outer == ARTICLE or words & MAIN_WORDS))
@@ -188,16 +224,24 @@ class _Reader:
             return ARTICLE if tag == "article" and next(furniture) == "form" else FURNITURE
         if tag == "article":
             return ARTICLE
-        holds_blocks = tag not in INLINE_TAGS and tag not in HEADINGS and tag != "p"
-        return max(outer, MAIN) if holds_blocks and not MAIN_WORDS.isdisjoint(words) else outer
+        return max(outer, MAIN) if _names_content(tag, words) else outer
+
+
+def _names_content(tag: str, words: set[str]) -> bool:
+    if MAIN_WORDS.isdisjoint(words) or not FURNITURE_WORDS.isdisjoint(words):
+        return tag == "article"
+    return tag not in INLINE_TAGS and tag not in HEADINGS and tag not in FURNITURE_TAGS and tag != "p"
+
 
+def _naming_words(tag: str, attributes: str) -> set[str]:
+    """The words of an element's classes, id and role, and the empty word if it is hidden.
 
-def _naming_words(attributes: str) -> set[str]:
-    """The words of an element's classes, id and role, and the empty word if it is hidden."""
+    A heading's id is left out, since it spells the heading's own text, as in `related-work`.
+    """
     words = set()
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in HEADINGS):
             labels = (label for label in value.strip("\"'").split() if not DESCRIBES_LAYOUT.search(label))
             words.update(word.lower() for label in labels for word in NAME_WORD.findall(label))
         elif name == "hidden" or (name == "style" and INVISIBLE.search(value)):

@@ -1,8 +1,33 @@
-from tests.llm.corpus import folder_of, texts
+"""The credentials and addresses in these tests are made up."""
+
+from tests.llm.corpus import folder_of, pages, texts
 from touchcredit.llm.__main__ import main
+from touchcredit.llm.url_filter import rule_table
+from touchcredit.sources.inputs import small_frame
 
 
 def test_a_job_writes_its_result(spark, tmp_path):
     source = folder_of(tmp_path, documents=texts(spark, [(1, "same"), (2, "SAME")]))
     main(["exact_duplicates", "--source", source, "--output", f"{tmp_path}/result"])
     assert sorted(row[:2] for row in spark.read.parquet(f"{tmp_path}/result").collect()) == [(1, 2), (2, 2)]
+
+
+def test_a_ledger_carries_over_from_run_to_run(spark, tmp_path):
+    rows = [(1, "password=not-a-real-one"), (2, "nothing here")]
+    for day in (1, 2):
+        source = folder_of(tmp_path / f"day{day}", documents=texts(spark, rows[:day]))
+        main(["secret_spans", "--source", source, "--ledger", f"{tmp_path}/ledger", "--output", f"{source}/result"])
+    assert sorted(row[:2] for row in spark.read.parquet(f"{source}/result").collect()) == [(1, 1), (2, 0)]
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 2
+
+
+def test_rules_and_redirects_come_from_tables(spark, tmp_path):
+    source = folder_of(
+        tmp_path,
+        pages=pages(spark, [(1, "http://short.test/a", None), (2, "http://short.test/b", None)]),
+        rules=rule_table(spark, block=["bad.test/"]),
+        redirects=small_frame(spark, [("http://short.test/a", "http://bad.test/a")], "url string, target string"),
+    )
+    tables = ["--rules", f"{source}/rules.parquet", "--redirects", f"{source}/redirects.parquet"]
+    main(["url_verdicts", "--source", source, *tables, "--output", f"{source}/result"])
+    assert [row.verdict for row in sorted(spark.read.parquet(f"{source}/result").collect())] == ["block", "allow"]

@@ -20,6 +20,14 @@ JOBS = (
     queries.source_mixture,
     queries.token_round_trip,
 )
+# The further paths that some jobs take.
+PATHS = {
+    queries.url_verdicts: {
+        "rules": "Parquet table of rule and verdict, in place of the standard rules",
+        "redirects": "Parquet table of url and target, as the crawler saw them",
+    },
+    queries.secret_spans: {"ledger": "folder that remembers scans from run to run; by default a new one"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,9 +37,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
         command.add_argument("--source", required=True, help="folder of <table>.parquet")
         command.add_argument("--output", help="new folder for the result; by default its first rows are shown")
+        for name, meaning in PATHS.get(job, {}).items():
+            command.add_argument(f"--{name}", help=meaning)
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)
-    result = options.job(get_session(), options.source)
+    paths = {name: getattr(options, name) for name in PATHS.get(options.job, ())}
+    result = options.job(get_session(), options.source, **paths)
     if options.output:
         result.write.parquet(options.output)
     else:

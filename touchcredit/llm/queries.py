@@ -76,8 +76,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, from a first scan into a new ledger."""
+def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Where each document holds secrets. With the ledger of earlier runs, only what is new to it is scanned."""
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
@@ -85,9 +85,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    ledger = BlobLedger(spark, new_folder(spark, "ledger"))
+    blobs = BlobLedger(spark, ledger or new_folder(spark, "ledger"))
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return ledger.scan(read(spark, folder, "documents"), keys=["doc_id"]).select(
+    return blobs.scan(read(spark, folder, "documents"), keys=["doc_id"]).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -136,6 +136,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select("doc_id", *RECIPE.levels, "epoch", "n_tokens", "leaf_quota")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, folder: str, rules: str | None = None, redirects: str | None = None) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or as an alias of a blocked address."""
-    return judge_urls(read(spark, folder, "pages"), rule_table(spark, ALLOWED_URLS, BLOCKED_URLS))
+    listed = spark.read.parquet(rules) if rules else rule_table(spark, ALLOWED_URLS, BLOCKED_URLS)
+    return judge_urls(read(spark, folder, "pages"), listed, spark.read.parquet(redirects) if redirects else None)

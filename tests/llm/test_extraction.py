@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import pages, prose
 from touchcredit.llm import queries
-from touchcredit.llm.extraction import BIN_BYTES, extract_main_text, repeated_suffixes
+from touchcredit.llm.extraction import BIN_BYTES, Template, extract_main_text, repeated_suffixes
 from touchcredit.llm.markup import FURNITURE, read_blocks
 
 
@@ -92,6 +92,24 @@ def test_an_unmarked_template_is_removed_however_its_host_is_split(spark, bin_by
     assert_same_rows(extracted.select("page_id", "text"), [*expected, (999, notice)])
 
 
+@pytest.mark.parametrize("wall", ["<div>Please sign in</div>", "<div data-visit={}>Please sign in</div>"])
+def test_thousands_of_copies_do_not_hide_the_template_of_a_few_pages(spark, wall):
+    notice, articles = prose(500, 15), [prose(n, 30) for n in range(10)]
+    bodies = [f"<div>{article}</div>" + f"<div>{notice}</div>" * (n < 3) for n, article in enumerate(articles)]
+    bodies += [wall.format(n) for n in range(4000)]
+    given = pages(spark, [(n, f"http://a.test/{n}", body) for n, body in enumerate(bodies)])
+    whole, split = (extract_main_text(given, bin_bytes=size).collect() for size in (BIN_BYTES, 12_000))
+    assert_same_rows(split, whole)
+    assert_same_rows([(row.page_id, row.text) for row in split], enumerate(articles + ["Please sign in"] * 4000))
+
+
+def test_a_template_is_found_when_no_two_of_its_pages_share_a_bin(spark):
+    articles = [prose(n, 30) for n in range(300)]
+    rows = [(n, "http://a.test/", f"<p>{article}<p>{prose(1000 + n // 3, 12)}") for n, article in enumerate(articles)]
+    extracted = extract_main_text(pages(spark, rows), Template(share=0.01), bin_bytes=12_000)
+    assert_same_rows(extracted.select("page_id", "text"), enumerate(articles))
+
+
 def test_inside_articles_only_sitewide_text_is_template(spark):
     quote, plea = prose(500, 60), prose(501, 10)
     bodies = [[prose(n, 30), *[quote] * (n % 3 == 0)] for n in range(30)]

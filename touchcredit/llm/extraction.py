@@ -6,13 +6,14 @@ repeat, such as reader comments or the menu of a host with one page, is then rem
 
 A large host spans several bins. Whatever is on a share of all its pages is on that share of the pages of
 some bin, so the bins' suffix arrays nominate substrings, and these are then counted over the whole host.
+Those two steps use only as many bins as the host's distinct pages fill; copies are spread further, for removal.
 Nominating, counting and removing all read one shuffle of the pages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -44,6 +45,8 @@ from touchcredit.llm.markup import ARTICLE, FURNITURE, read_blocks
 BIN_BYTES = 4 << 20
 # A bin gets about this many pages however long they are, so that a template repeats within it.
 MIN_BIN_PAGES = 40
+# A host, the number of bins that hold its distinct pages, and the number that hold any of its rows.
+HOST_COLUMNS = ("host", "parts", "row_parts")
 
 
 @dataclass(frozen=True)
@@ -73,20 +76,18 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
     """
     name, html = url_host(F.col("url").cast("string")), text_or_empty("html")
     host = F.xxhash64(name, F.when(name == "", html)).alias("host")
-    raw = pages.select("page_id", F.col("url").cast("string"), host, html.alias("text"))
+    weight = F.least(F.octet_length(html) + 256, F.lit(bin_bytes // MIN_BIN_PAGES)).cast("long").alias("weight")
+    raw = pages.select("page_id", F.col("url").cast("string"), host, weight, html.alias("text"))
     identity = raw.select("page_id", "url").schema.toDDL()
-    bins = Bins.plan(raw, "host", F.least(F.octet_length("text") + 256, F.lit(bin_bytes // MIN_BIN_PAGES)), bin_bytes)
-    parsed = raw.mapInArrow(
-        _parse, f"{identity}, host long, blocks array<string>, regions array<byte>, draw long, is_witness boolean"
-    )
-    by_bin = bins.deal(parsed, F.col("draw")).repartition("bin").groupBy("bin")
+    bins = Bins.plan(raw, "host", F.col("weight"), bin_bytes)
+    by_bin = _dealt(raw, bins, bin_bytes).repartition("bin").groupBy("bin")
 
-    nominees = by_bin.applyInArrow(lambda held: _nominate(held, template), "host long, parts long, window long")
+    nominee = "host long, parts long, row_parts long, window long"
+    nominees = by_bin.applyInArrow(lambda held: _nominate(held, template), nominee)
     tallies = by_bin.cogroup(bins.to_all_parts(nominees.distinct()).groupBy("bin")).applyInArrow(
-        lambda held, windows: _tally(held, windows, template.min_words),
-        "host long, parts long, window long, pages long, host_pages long",
+        lambda held, windows: _tally(held, windows, template.min_words), f"{nominee}, pages long, host_pages long"
     )
-    repeated = bins.to_all_parts(_template_windows(tallies, template))
+    repeated = bins.to_all_parts(_template_windows(tallies, template).withColumnRenamed("row_parts", "parts"))
     return by_bin.cogroup(repeated.groupBy("bin")).applyInArrow(
         lambda held, windows: _remove(held, windows, template.min_words),
         f"{identity}, text string, n_template_words long, n_marked_words long",
@@ -169,6 +170,25 @@ class _Stream:
         return texts
 
 
+def _dealt(raw: DataFrame, bins: Bins, bin_bytes: int) -> DataFrame:
+    """Parsed pages with their `bin`. Witnesses fill the first bins of their host, and copies go to any of them.
+
+    Copies can differ in their markup, so a host of several bins is parsed once more to weigh its distinct pages.
+    """
+    witnesses = _parsed(raw.join(bins.split, "host", "left_semi")).where("is_witness")
+    contents = witnesses.groupBy("host", "draw").agg(F.max("weight").alias("weight"))
+    first_bins = replace(Bins.plan(contents, "host", F.col("weight"), bin_bytes), count=bins.count)
+    spread = bins.deal(_parsed(raw), F.col("draw")).withColumnsRenamed({"parts": "row_parts", "bin": "row_bin"})
+    chosen = F.when(F.col("is_witness"), F.col("bin")).otherwise(F.col("row_bin"))
+    return first_bins.deal(spread, F.col("draw")).withColumn("bin", chosen).drop("row_bin", "weight")
+
+
+def _parsed(raw: DataFrame) -> DataFrame:
+    carried = raw.select("page_id", "url", "host", "weight").schema.toDDL()
+    parsed = "blocks array<string>, regions array<byte>, draw long, is_witness boolean"
+    return raw.mapInArrow(_parse, f"{carried}, {parsed}")
+
+
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages as blocks. A task's first copy of a page is a witness and meets its like; the others are scattered."""
     copies: dict[int, int] = {}
@@ -185,7 +205,7 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "draw": draws,
             "is_witness": witnesses,
         }
-        yield pa.record_batch({name: batch[name] for name in ("page_id", "url", "host")} | columns)
+        yield pa.record_batch({name: batch[name] for name in ("page_id", "url", "host", "weight")} | columns)
 
 
 def _distinct_pages(pages: pa.Table) -> pa.Table:
@@ -203,16 +223,21 @@ def _distinct_counts(groups: np.ndarray, pages: np.ndarray, group_count: int) ->
 
 
 def _nominate(pages: pa.Table, template: Template) -> pa.Table:
-    """The windows that repeat on the template's share of their host's pages in this bin."""
+    """The windows that are on the template's share of their host's pages in this bin.
+
+    Where a single page makes up that share and the host has other bins, any of its windows may repeat there.
+    """
     pages = _distinct_pages(pages)
     stream = _Stream(pages, template.min_words)
     suffixes, intervals = repeated_suffixes(stream.tokens(), template.min_words)
     examples = suffixes[first_of_runs(intervals)]
     spread = _distinct_counts(intervals, stream.page_at[suffixes], len(examples))
-    host_pages = _pages_of(stream.hosts[stream.page_at[examples]], stream.hosts)
-    frequent = examples[spread >= np.maximum(np.floor(template.share * host_pages), 2)]
-    owners = pages.select(["host", "parts"]).take(stream.page_at[frequent])
-    return owners.append_column("window", pa.array(stream.fingerprints()[frequent]))
+    host_pages = _pages_of(stream.hosts, stream.hosts)
+    frequent = examples[spread >= np.maximum(np.floor(template.share * host_pages[stream.page_at[examples]]), 2)]
+    suffices_alone = (pages["parts"].to_numpy() > 1) & (1 / host_pages >= template.share)
+    starts = np.concatenate([frequent, stream.window_starts[suffices_alone[stream.page_at[stream.window_starts]]]])
+    owners = pages.select(HOST_COLUMNS).take(stream.page_at[starts])
+    return owners.append_column("window", pa.array(stream.fingerprints()[starts]))
 
 
 def _tally(pages: pa.Table, windows: pa.Table, width: int) -> pa.Table:
@@ -223,14 +248,15 @@ def _tally(pages: pa.Table, windows: pa.Table, width: int) -> pa.Table:
         "pages": _distinct_counts(which, stream.page_at[positions], len(windows)),
         "host_pages": _pages_of(windows["host"].to_numpy(), stream.hosts),
     }
-    return pa.table({name: windows[name] for name in ("host", "parts", "window")} | counts)
+    return pa.table({name: windows[name] for name in (*HOST_COLUMNS, "window")} | counts)
 
 
 def _template_windows(tallies: DataFrame, template: Template) -> DataFrame:
     pages, host_pages = F.sum("pages"), F.sum("host_pages")
-    repeated = (pages / host_pages >= template.share) & (pages >= F.least(host_pages, F.lit(template.min_pages)))
+    enough = F.greatest(F.least(host_pages, F.lit(template.min_pages)), F.lit(2))
+    repeated = (pages / host_pages >= template.share) & (pages >= enough)
     sitewide = (pages / host_pages >= template.article_share) & (pages >= template.article_min_pages)
-    judged = tallies.groupBy("host", "parts", "window").agg(repeated.alias("repeated"), sitewide.alias("sitewide"))
+    judged = tallies.groupBy("host", "row_parts", "window").agg(repeated.alias("repeated"), sitewide.alias("sitewide"))
     return judged.where("repeated").drop("repeated")
 
 

@@ -119,6 +119,24 @@ def test_inside_articles_only_sitewide_text_is_template(spark):
     assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>"])
+def test_a_short_run_goes_only_with_template_on_both_sides(spark, frame):
+    notice, plea, rows, expected = prose(500, 12), prose(501, 9), [], []
+    for n in range(12):
+        body, before, after = prose(n, 30), f"Match{n} was won{n}.", f"Team{n} went home{n}."
+        blocks = [f"{before} {notice}", f"{notice} {after}", f"{before} {notice} day{n} {plea} {after}"]
+        blocks.append(f"{body} end{n} {notice} {after}")
+        rows.append((n, "http://a.test/", frame.format("<p>".join(blocks))))
+        expected.append((n, "\n".join([before, after, f"{before} {after}", f"{body} end{n} {after}"])))
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
+def test_pages_that_differ_only_in_a_short_run_keep_their_shared_body(spark):
+    bodies = [f"{prose(500, 40)} version{n}" if n < 3 else prose(n, 30) for n in range(12)]
+    rows = [(n, "http://a.test/", f"<div>{body}</div>") for n, body in enumerate(bodies)]
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), enumerate(bodies))
+
+
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_odd_pages(spark, count):
     long = prose(0, 200_000)

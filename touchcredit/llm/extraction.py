@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -158,17 +158,26 @@ class _Stream:
         return covered[self.word_positions]
 
     def unique_runs(self, covered: np.ndarray) -> np.ndarray:
-        """Each block without its covered words. Short runs among those are a template's slots and go too."""
+        """Each block without its covered words. A short run with those on both sides is a slot and goes too."""
         texts = self.blocks.to_numpy(zero_copy_only=False).copy()
         lost, offsets = run_sums(covered.astype(np.int64), self.words.per_text), offsets_of(self.words.per_text)
-        emptied = (lost > 0) & (self.words.per_text - lost < self.width)
+        emptied = (lost > 0) & (lost == self.words.per_text)
         texts[emptied] = ""
         for block in np.flatnonzero((lost > 0) & ~emptied):
             marked = zip(covered[offsets[block] : offsets[block + 1]].tolist(), texts[block].split(" "))
-            runs = ([word for _, word in run] for is_covered, run in groupby(marked, itemgetter(0)) if not is_covered)
-            texts[block] = " ".join(" ".join(run) for run in runs if len(run) >= self.width)
+            runs = [[word for _, word in run if not is_covered] for is_covered, run in groupby(marked, itemgetter(0))]
+            kept = [runs[0], *(run for run in runs[1:-1] if len(run) >= self.width), runs[-1]]
+            texts[block] = " ".join(chain.from_iterable(kept))
         return texts
 
+    def has_own_text(self, covered: np.ndarray) -> np.ndarray:
+        """Marks the blocks with no covered word, or with `width` uncovered words in a row."""
+        marks = np.zeros(len(self.page_at), np.int64)
+        marks[self.word_positions] = covered
+        before = offsets_of(marks)
+        clear = self.window_starts[before[self.window_starts + self.width] == before[self.window_starts]]
+        return np.diff(np.searchsorted(clear, self.separators), prepend=0) > 0
+
 
 def _dealt(raw: DataFrame, bins: Bins, bin_bytes: int) -> DataFrame:
     """Parsed pages with their `bin`. Witnesses fill the first bins of their host, and copies go to any of them.
@@ -270,7 +279,8 @@ def _remove(pages: pa.Table, windows: pa.Table, width: int) -> pa.Table:
     in_article, in_body = np.repeat(regions == ARTICLE, sizes), regions != FURNITURE
 
     covered = np.where(in_article, sitewide, repeated)
-    is_copy = run_sums(((stream.unique_runs(covered) != "") & in_body).astype(np.int64), per_page) == 0
+    # A few words of its own, such as a date, must not cost a copy its body.
+    is_copy = run_sums((stream.has_own_text(covered) & in_body).astype(np.int64), per_page) == 0
     of_copy = np.repeat(np.repeat(is_copy, per_page) & in_body, sizes)
     covered = np.where(of_copy, sitewide & ~in_article, covered)
 

@@ -53,6 +53,16 @@ def test_further_rules_add_their_kinds(spark, tmp_path):
     assert {row.path: row.findings for row in found} == {kind: [(kind, 2, 2 + len(s))] for kind, s in samples.items()}
 
 
+def test_credentials_in_an_address_are_found_at_any_length(spark, tmp_path):
+    # Made-up users and passwords: one letter, repeated.
+    logins = [f"://{'u' * user}:{'x' * password}@" for user, password in [(4, 257), (257, 3), (200_000, 200_000)]]
+    harmless = ["://user:xx@", f"://user:{'x' * 200_000}/", "://u:x" * 50_000]
+    rows = [("a", n, f"https{part}host.test") for n, part in enumerate(logins + harmless)]
+    found = BlobLedger(spark, str(tmp_path / "ledger")).scan(small_frame(spark, rows, HISTORY)).orderBy("version")
+    expected = [[("url_password", 5, 5 + len(login))] for login in logins] + [[]] * len(harmless)
+    assert [row.findings for row in found.collect()] == expected
+
+
 def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     def scan(rules, rows):
         ledger = BlobLedger(spark, str(tmp_path / "ledger"), rules)

@@ -56,7 +56,7 @@ STANDARD_RULES = (
     *BASE_RULES,
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]+-----)?"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("url_password", r"://[^\s:/@]{1,256}:[^\s:/@]{3,256}@"),
+    SecretRule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
     SecretRule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
 )
 

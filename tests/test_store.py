@@ -141,3 +141,22 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"}), "job").startswith("hdfs:///shared/job-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         new_folder(cluster({}), "job")
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_lookup_of_many_ids_leaves_the_other_rows_at_the_scan(spark, store):
+    rows = [(f"s{number}", 0.5) for number in range(2000)]
+    ids = frame(spark, COSTS, rows[::10]).select("session_id")
+    found = fill(store, {COSTS: rows}).snapshot().read(COSTS, near=ids).collect()
+    assert set(rows[::10]) <= set(found) and len(found) < 220
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("words", [1, 16])
+def test_a_lookup_is_exact_however_full_its_filter(spark, store, monkeypatch, words):
+    monkeypatch.setattr("touchcredit.operators.narrowing.FILTER_WORDS", words)
+    rows = [(f"s{number}", 0.5) for number in range(2000)]
+    with fill(store, {COSTS: rows}).commit() as commit:
+        commit.upsert(COSTS, frame(spark, COSTS, [("s0", 7.0), ("s1", 7.0)]))
+    ids = frame(spark, COSTS, [*rows[::10], rows[0], (None, 0.0), ("unknown", 0.0)]).select("session_id")
+    assert_same_rows(store.snapshot().read(COSTS, among=ids), [("s0", 7.0), *rows[10::10]])

@@ -39,6 +39,11 @@ def task_rows(rows: DataFrame) -> int:
     return max(int(number) * 1024 ** " kmgtp".index(unit) // ROW_BYTES_IN_MEMORY, 1)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which takes no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark `rows` for broadcast if their known `count` allows it, else leave them to a shuffle."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
@@ -56,7 +61,7 @@ class HotKeys:
         """The keys with more rows than one task's share. This runs the plan of `rows`."""
         limit = task_rows(rows)
         # Rows that differ take at least a byte each, so so few bytes can't hold a hot key.
-        if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+        if estimated_bytes(rows) <= limit:
             return cls(columns)
         rate = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
         counts = rows.select(*columns).sample(rate, seed=0).groupBy(F.xxhash64(*columns).alias("_hot_key")).count()

@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.operators.narrowing import possible_matches
 from touchcredit.operators.skew import HotKeys
 from touchcredit.sources.files import FileSystem
 from touchcredit.sources.inputs import read_files
@@ -80,8 +81,8 @@ class Snapshot:
     ) -> DataFrame:
         """The table's rows, or only those that match a row of `among` in all of its columns.
 
-        `near` only skips partitions without such a match. The caller must go on to join on its columns, since
-        other rows, even replaced ones, can come along.
+        `near` only skips most rows without such a match in the table's lookup columns, without shuffling them. The
+        caller must go on to join on those columns, since other rows, even replaced ones, can come along.
         """
         if not self.has(table):
             raise SchemaError(f"the store at {self.root} lacks table {table.name}")
@@ -109,6 +110,9 @@ class Snapshot:
 
         known = set(() if near is None else near.columns)
         rows = scanned = self._scan(table, [layer for layer in layers if layer.holds_rows] or layers[:1], known, wanted)
+        sought = [name for name in table.lookups if name in known] if among is None else among.columns
+        if sought:
+            rows = possible_matches(rows, near.select(*sought))
         if among is not None:
             rows = sift(rows, among, among.columns, "left_semi", "true")
         for columns, hiding in _by_hidden_columns(layers).items():
@@ -232,11 +236,12 @@ class Commit(Snapshot):
             layer, _ = self._write(table, self._merged(table, folded), len(self.layers[table.name]), buckets)
             self._stack(table, layer)
 
-    def arrange_for_lookups(self, *tables: Table) -> None:
-        """Rewrite, partitioned, those of the tables that are large enough for it and aren't yet."""
+    def arrange_for_lookups(self, *tables: Table, ids: int = 1) -> None:
+        """Rewrite, partitioned, those tables that aren't yet and in which a lookup of so many `ids` would skip some."""
         for table in tables:
             layers = self.layers[table.name]
-            if self._buckets(table, table.columns, layers) and not layers[0].buckets:
+            parts = min(self._buckets(table, table.columns, layers).values(), default=0)
+            if 0 < ids < parts and not layers[0].buckets:
                 self.fold(table)
 
     def tidy(self) -> None:
@@ -307,7 +312,7 @@ class Commit(Snapshot):
             rows = rows.withColumns(partitions).hint("rebalance", *partitions)
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
-        rows.write.parquet(path, partitionBy=list(partitions) or None)
+        rows.write.parquet(path, partitionBy=list(partitions) or None, compression="zstd")
         written, size = self.spark.read.schema(ddl(types)).parquet(path), FileSystem(self.spark, path).size(path)
         return Layer(folder, size > SURELY_ROWS_BYTES or not written.isEmpty(), size=size, buckets=buckets), written
 

@@ -72,7 +72,7 @@ class IncrementalAttribution(StreamJob):
     def prepare(self, commit: Commit) -> None:
         commit.create(*INPUT_TABLES)
         conversions = commit.read(CONVERSIONS)
-        credit = commit.overwrite(CREDIT, self._score(commit.read(SESSIONS), conversions))
+        credit = commit.overwrite(CREDIT, self._score(commit.read(SESSIONS, near=conversions), conversions))
         _start_report(commit, [spend_entries(commit), with_revenue(credit, conversions)])
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:

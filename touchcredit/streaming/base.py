@@ -34,7 +34,8 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     logs: ClassVar[tuple[Table, ...]]
-    # The tables that may be large from the start and in which batches look up rows.
+    # The tables that may be large from the start and in which batches look up rows. They are partitioned
+    # only after a batch that is small enough to gain from it.
     looks_up: ClassVar[tuple[Table, ...]] = ()
 
     @abstractmethod
@@ -67,7 +68,6 @@ class StreamJob(ABC):
         with self.store.commit() as commit:
             if f"stream.{self.name}" not in commit.notes:
                 self.prepare(commit)
-                commit.arrange_for_lookups(*self.looks_up)
                 commit.notes[f"stream.{self.name}"] = "prepared"
         # One query over all logs, so that the tables have a single writer.
         streams = [self.stream(log).withColumn("log", F.lit(log.name)) for log in self.logs]
@@ -80,5 +80,7 @@ class StreamJob(ABC):
             deliveries = {log: batch.where(F.col("log") == log.name).select(*log.columns) for log in self.logs}
             with self.store.commit() as commit:
                 self.apply(commit, deliveries)
+                if self.looks_up:
+                    commit.arrange_for_lookups(*self.looks_up, ids=batch.count())
         finally:
             batch.unpersist()

@@ -196,3 +196,10 @@ def awkward_tables(seed: int) -> dict:
         COST_FEED: feed([new_cost(rng.randrange(300, 540)) for _ in range(200)]),
     }
     return {table: rng.sample(rows, len(rows)) for table, rows in tables.items()}
+
+
+def long_journey(touches=100):
+    """The input tables of one order with many sessions, and its credit by last touch."""
+    ids = [f"s{number:04d}" for number in range(touches)]
+    tables = {SESSIONS: list(map(session, ids)), CONVERSIONS: [order("c1")], COSTS: []}
+    return tables, [("c1", session_id, float(session_id == ids[-1])) for session_id in ids]

@@ -1,8 +1,12 @@
+import gc
 import os
+import time
+from concurrent.futures import Future
 
 import pytest
 
 from tests.builders import awkward_tables, write_tables
+from touchcredit.operators.scorers import ScoringService, last_touch_scorer
 from touchcredit.operators.skew import TASK_ROWS_SETTING
 from touchcredit.session import get_session
 from touchcredit.sources.store import Store
@@ -60,6 +64,19 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def frugal_service():
+    """Scores by last touch in one task, but fails while its worker holds more than a few requests."""
+
+    def scorer(request):
+        if request.batch_id % 10 == 0:
+            time.sleep(0.05)
+            assert sum(type(held) is Future for held in gc.get_objects()) < 20
+        return last_touch_scorer(request)
+
+    return ScoringService(scorer, batch_size=1, max_attempts=1, max_parallel=2, threads=2)
+
+
 @pytest.fixture(scope="session")
 def small():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

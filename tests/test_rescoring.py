@@ -6,7 +6,7 @@ from urllib.parse import quote
 
 import pytest
 
-from tests.builders import SHOP, answer, fill, session
+from tests.builders import SHOP, answer, fill, long_journey, session
 from tests.comparison import assert_same_rows
 from touchcredit.operators.scorers import HttpRefusal, ScoringService, last_touch_scorer
 from touchcredit.plans import rescoring
@@ -86,3 +86,9 @@ def test_a_resumed_run_reuses_only_whole_answers_to_the_same_requests(spark, sto
     rescore_journeys(store, service)
     assert calls.value == 3 + resent
     assert_same_rows(store.read(CREDIT), LAST_TOUCH_CREDIT)
+
+
+def test_a_worker_holds_only_a_few_requests_of_a_large_wave(store, frugal_service):
+    tables, credit = long_journey()
+    rescore_journeys(fill(store, tables), frugal_service)
+    assert_same_rows(store.read(CREDIT), credit)

@@ -8,13 +8,12 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
@@ -22,6 +21,8 @@ from touchcredit.operators.requests import DEFAULT_BATCH_SIZE
 
 HTTP_OK = 200
 MAX_ERROR_LENGTH = 2000
+# A task reads this many requests ahead for each of its threads, so that none waits for work.
+REQUESTS_PER_THREAD = 2
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,6 @@ class Reply(NamedTuple):
 
 
 REPLY_SCHEMA = "attempts int, http_status int, body string, error string, refusal string"
-REPLY_TYPE = pa.struct(zip(Reply._fields, [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]))
 
 # A scorer returns the raw JSON answer to a request, or raises if the attempt fails.
 Scorer = Callable[[ScoringRequest], str]
@@ -145,7 +145,9 @@ class ScoringService:
         """
         if self.tasks:
             requests = requests.repartition(self.tasks, "batch_id")
-        return requests.mapInArrow(self._answer_all, f"{requests.drop('body').schema.toDDL()}, {REPLY_SCHEMA}")
+        # Rows reach Python a few megabytes at a time, where an Arrow batch would hold thousands of large bodies.
+        replies = requests.rdd.mapPartitions(self._answer_all)
+        return replies.toDF(f"{requests.drop('body').schema.toDDL()}, {REPLY_SCHEMA}")
 
     def answer(self, batch_id: int, body: str) -> Reply:
         """Try one batch until it is answered or given up. The key is masked wherever the service echoes it."""
@@ -173,10 +175,18 @@ class ScoringService:
             text = text.replace(spelling, "***")
         return text
 
-    def _answer_all(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(self.max_parallel // self.tasks if self.tasks else self.threads) as pool:
-            for chunk in chunks:
-                answers = pool.map(self.answer, chunk["batch_id"].to_pylist(), chunk["body"].to_pylist())
-                asked = chunk.drop_columns("body")
-                columns = [*asked.columns, *pa.array(list(answers), REPLY_TYPE).flatten()]
-                yield pa.record_batch(columns, names=[*asked.column_names, *Reply._fields])
+    def _answer_all(self, requests: Iterable[Row]) -> Iterator[tuple]:
+        """The replies as they come in. Only a few requests are held at a time, and a slow one holds up no other."""
+
+        def replied(request: dict) -> tuple:
+            reply = self.answer(request["batch_id"], request.pop("body"))
+            return (*request.values(), *reply)
+
+        threads, pending = self.max_parallel // self.tasks if self.tasks else self.threads, set()
+        with ThreadPoolExecutor(threads) as pool:
+            for request in requests:
+                pending.add(pool.submit(replied, request.asDict()))
+                if len(pending) >= REQUESTS_PER_THREAD * threads:
+                    finished, pending = wait(pending, return_when=FIRST_COMPLETED)
+                    yield from (call.result() for call in finished)
+            yield from (call.result() for call in pending)

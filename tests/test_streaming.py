@@ -27,6 +27,7 @@ from touchcredit.operators.report import CostMode, channel_report
 from touchcredit.plans.setup import load_files
 from touchcredit.queries.catalog import sql_statement
 from touchcredit.queries.streams import stream_incremental_attribution
+from touchcredit.sources.store import PARTITION_BYTES_SETTING
 from touchcredit.streaming.attribution import IncrementalAttribution, ReportRefresh
 from touchcredit.streaming.audiences import OpenJourneys, RecentTouches
 from touchcredit.streaming.traffic import ChannelSpend, HourlyTraffic, SessionIngest
@@ -97,6 +98,19 @@ def test_a_refreshed_report_starts_from_the_stored_credit(store, inbox, land, aw
     assert_same_rows(job.result(), channel_report(*map(store.read, (*INPUT_TABLES, CREDIT)), cost_mode))
 
 
+def test_tables_are_partitioned_only_for_batches_that_gain_from_it(store, inbox, land, configure):
+    job = ReportRefresh(fill(store, SHOP), inbox)
+    configure({PARTITION_BYTES_SETTING: str(store.snapshot().size(SESSIONS) // 5)})
+    given = store.snapshot().layers[SESSIONS.name]
+    land(job, {RESPONSES: [response(number, answer(("c1", "s1", number))) for number in range(50)]}).catch_up()
+    assert store.snapshot().layers[SESSIONS.name] == given
+
+    for number in (50, 51):
+        land(job, {RESPONSES: [response(number, answer(("c2", "s3", number)))]}).catch_up()
+        assert store.snapshot().layers[SESSIONS.name][0].buckets
+    assert_same_rows(job.result(), channel_report(*map(store.read, (*INPUT_TABLES, CREDIT))))
+
+
 def test_two_jobs_cannot_keep_the_same_report(store, inbox, land):
     land(ReportRefresh(store, inbox), {}).writer()
     with pytest.raises(RuntimeError, match="another streaming job"):

@@ -54,6 +54,12 @@ def test_the_report_shuffles_each_input_once(spark, small, plan_of):
     assert "user_id" not in plan
 
 
+def test_the_rollup_keeps_no_entry_per_user_and_cell(spark, small, plan_of):
+    plan = plan_of(QUERIES["report_rollup"](spark, small))
+    by_user = [keys for keys in re.findall(r"Aggregate\(keys?=(.*)", plan) if "user_id" in keys]
+    assert by_user and all("grain" not in keys and "functions=[]" in keys for keys in by_user)
+
+
 def test_fresh_credit_reaches_the_report_without_a_shuffle_of_touches(spark, small, plan_of):
     sessions, conversions, costs = read_tables(spark, small, *INPUT_TABLES)
     plan = plan_of(plus_placed_credit(spend_report(sessions, costs), PhaseModel().placed_credit(sessions, conversions)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import credited_revenue, ratio, return_on_ad_spend, sums
@@ -24,30 +24,64 @@ PERIODS = """explode(map(
     'month', coalesce(left(CAST(day AS STRING), 7), 'unknown'),
     'all', 'all'
 )) AS (grain, period)"""
+CELL = ("grain", "period", "channel_name", "is_total")
 
 
 def report_rollup(sessions: DataFrame, conversions: DataFrame, costs: DataFrame, credit: DataFrame) -> DataFrame:
     """The report by week, by month and for all time, per channel and in total, with exact user counts.
 
-    Each session counts in six cells. It is copied to them only after its user's rows have been
-    brought together, so the copies are never shuffled.
+    Each session counts in six cells. Amounts are copied to them only once they are summed by channel and day.
     """
-    measures = ("sessions", *AMOUNTS)
-    cell = ("grain", "period", "channel_name", "is_total")
-    user_days = (
+    measures, day = ("sessions", *AMOUNTS), valid_day("event_date").alias("day")
+    days = (
         session_amounts(sessions, conversions, costs, credit)
-        .groupBy("user_id", "channel_name", valid_day("event_date").alias("day"))
+        .groupBy("channel_name", "event_date")
         .agg(F.count("*").alias("sessions"), *sums(*AMOUNTS))
-        .repartition("user_id")
     )
     return with_ratios(
-        user_days.selectExpr("*", PERIODS)
+        _in_cells(days.select("*", day))
+        .select(*CELL, *measures)
+        .unionByName(_users_by_cell(sessions.select("user_id", "channel_name", day)), allowMissingColumns=True)
+        .groupBy(*CELL)
+        .agg(*sums("sessions", "users", *AMOUNTS))
+    )
+
+
+def _users_by_cell(visits: DataFrame) -> DataFrame:
+    """Rows that add up to each cell's distinct `users`: the visits whose predecessor isn't in the same period.
+
+    That takes a sort, where grouping would keep an entry in memory for every user in every cell. The busiest
+    user has one row per channel and day in it.
+    """
+
+    def grains_opened(*group: str) -> Column:
+        # The struct tells a predecessor without a real day from none at all.
+        before = F.lag(F.struct("day")).over(Window.partitionBy(*group).orderBy("day"))
+        moved = {grain: ~F.trunc("day", grain).eqNullSafe(F.trunc(before["day"], grain)) for grain in ("week", "month")}
+        opened = {grain: before.isNull() | has_moved for grain, has_moved in moved.items()} | {"all": before.isNull()}
+        return F.struct(*(is_first.alias(grain) for grain, is_first in opened.items()))
+
+    arrivals = (
+        visits.distinct()
+        .withColumn("in_total", grains_opened("user_id"))
+        .withColumn("in_channel", grains_opened("user_id", "channel_name"))
+        .groupBy("channel_name", "day", "in_total", "in_channel")
+        .count()
+    )
+    return (
+        _in_cells(arrivals)
+        .withColumn("opens", F.expr("IF(is_total, in_total, in_channel)"))
+        .where("CASE grain WHEN 'week' THEN opens.week WHEN 'month' THEN opens.month ELSE opens.all END")
+        .select(*CELL, F.col("count").alias("users"))
+    )
+
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Each row in each period of its `day`, once for its channel and once for the total."""
+    return (
+        rows.selectExpr("*", PERIODS)
         .selectExpr("*", "explode(array(false, true)) AS is_total")
         .withColumn("channel_name", F.expr("IF(is_total, 'all', channel_name)"))
-        .groupBy("user_id", *cell)
-        .agg(*sums(*measures))
-        .groupBy(*cell)
-        .agg(*sums("sessions"), F.count("*").alias("users"), *sums(*AMOUNTS))
     )
 
 

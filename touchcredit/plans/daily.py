@@ -89,7 +89,8 @@ class DailyRun:
 
     def _score(self, commit: Commit) -> None:
         archive = f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}"
-        store_failed_batches(commit, score_touches(commit.read(TOUCHES), self.service, archive))
+        # Every day adds the answers for all journeys, and compressed they take a fraction of the room.
+        store_failed_batches(commit, score_touches(commit.read(TOUCHES), self.service, archive, compression="gzip"))
 
     def _store_credit(self, commit: Commit) -> None:
         answers = archived_answers(commit.spark, f"{commit.root}/{commit.notes[ARCHIVE_NOTE]}")

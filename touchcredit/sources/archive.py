@@ -28,19 +28,20 @@ RESPONSE_OBJECT_SCHEMA = """
 """
 
 
-def append_answer_lines(answers: DataFrame, folder: str) -> None:
+def append_answer_lines(answers: DataFrame, folder: str, compression: str | None = None) -> None:
     """Add one JSON line per answered batch to a folder, with what was asked. Bodies are kept letter for letter."""
-    answers.select(*ANSWER_LINE).write.json(folder, mode="append")
+    answers.select(*ANSWER_LINE).write.json(folder, mode="append", compression=compression)
 
 
 def read_answer_lines(spark: SparkSession, folder: str, skip_damaged: bool = False) -> DataFrame:
     """The answers archived in a folder; none if no batch was answered and so there is no folder.
 
-    A line that is only half written is an error, unless such lines are to be skipped.
+    A line or a compressed file that is only half written is an error, unless such damage is to be skipped.
     """
     if not FileSystem(spark, folder).exists(folder):
         return spark.createDataFrame([], ddl(ANSWER_LINE))
-    return spark.read.json(folder, schema=ddl(ANSWER_LINE), mode="DROPMALFORMED" if skip_damaged else "FAILFAST")
+    options = {"mode": "DROPMALFORMED", "ignoreCorruptFiles": "true"} if skip_damaged else {"mode": "FAILFAST"}
+    return spark.read.options(**options).json(folder, schema=ddl(ANSWER_LINE))
 
 
 def write_response_arrays(responses: DataFrame, folder: str) -> None:

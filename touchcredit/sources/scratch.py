@@ -65,7 +65,7 @@ def in_portions(rows: DataFrame, rows_per_file: int, files_per_portion: int) ->
     spark, parent = rows.sparkSession, shared_folder(rows.sparkSession)
     files = FileSystem(spark, parent)
     with files.temporary_folder(parent) as folder:
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows", compression="zstd")
         parts = [f"{folder}/rows/{name}" for name in files.names(f"{folder}/rows") if name.startswith("part-")]
         starts = range(0, max(len(parts), 1), files_per_portion)
         yield (spark.read.schema(rows.schema).parquet(*parts[start : start + files_per_portion]) for start in starts)

@@ -9,7 +9,7 @@ import urllib.request
 
 import pytest
 
-from tests.builders import SHOP, answer, frame, order, response, session
+from tests.builders import SHOP, answer, frame, long_journey, order, response, session
 from tests.comparison import assert_same_rows, sql_rows
 from touchcredit.operators.phases import DEFAULT_RULES, Direction, Rule
 from touchcredit.operators.requests import decode_rules, encode_requests, encode_rules, numbered_touches
@@ -164,6 +164,12 @@ def test_one_task_keeps_several_requests_in_flight(shop_touches):
     assert [row.outcome for row in score_touches(shop_touches, service).collect()] == ["usable"] * 3
 
 
+def test_scoring_without_an_archive_holds_only_a_few_requests(spark, frugal_service):
+    tables, credit = long_journey()
+    numbered = numbered_touches(*(frame(spark, table, tables[table]) for table in (SESSIONS, CONVERSIONS)))
+    assert_same_rows(credit_from_answers(score_touches(numbered, frugal_service)).select(*CREDIT.columns), credit)
+
+
 def test_senseless_service_settings_are_refused():
     with pytest.raises(ValueError):
         ScoringService(last_touch_scorer, batch_size=0)

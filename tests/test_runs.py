@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import DAY, SHOP, fill, frame, order, session
+from tests.builders import DAY, SHOP, fill, frame, long_journey, order, session
 from tests.comparison import assert_same_rows
 from touchcredit.operators.phases import PhaseModel
 from touchcredit.operators.report import CostMode, channel_report
@@ -162,6 +162,12 @@ def test_a_backfill_sends_incomplete_journeys_whole_and_then_nothing(store, mete
     assert (records.value, store.snapshot().number) == (2, number)
 
 
+def test_a_backfill_holds_only_a_few_requests_at_a_time(store, frugal_service):
+    tables, credit = long_journey()
+    backfill_credit(fill(store, {**tables, CREDIT: credit[:1]}), frugal_service)
+    assert_same_rows(store.read(CREDIT), credit)
+
+
 def test_a_daily_run_resumes_after_every_stage_without_scoring_twice(spark, store, output, metered):
     service, records = metered
     fill(store, SHOP)

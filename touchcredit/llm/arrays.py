@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -79,6 +81,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for cut in text_cuts(batch["text"], limit):
             yield batch[cut]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep the peak of every step."""
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates through the C library, and only glibc has to be asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -22,7 +22,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.arrays import as_lists, cuts, first_of_runs, list_lengths, offsets_of, run_sums, text_slices
+from touchcredit.llm.arrays import (
+    as_lists,
+    cuts,
+    first_of_runs,
+    list_lengths,
+    offsets_of,
+    release_memory,
+    run_sums,
+    text_slices,
+)
 from touchcredit.llm.columns import text_or_empty
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,16 +85,25 @@ class BytePairCodec:
         return _texts(docs).mapInArrow(lambda batches: self._decode(self._encode(batches)), schema)
 
     def _encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(self._pattern).findall
         for batch in text_slices(batches, REPLAY_BYTES):
-            numbers = defaultdict(count().__next__)
-            texts = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in batch["text"]]
-            word_tokens = self._replay(pa.array(list(numbers), pa.string()).cast(pa.binary()))
-            word_counts = np.array([len(words) for words in texts])
-            for cut in cuts(word_counts, ITEMS_PER_BATCH):
-                tokens = word_tokens.take(np.concatenate(texts[cut]))
-                ids = as_lists(tokens.flatten(), run_sums(list_lengths(tokens), word_counts[cut]))
-                yield pa.record_batch({"doc_id": batch["doc_id"][cut], "token_ids": ids})
+            yield from self._encode_share(batch)
+
+    def _encode_share(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, texts = self._split(batch["text"])
+        release_memory()
+        word_tokens = self._replay(words)
+        release_memory()
+        word_counts = np.array([len(text) for text in texts])
+        for cut in cuts(word_counts, ITEMS_PER_BATCH):
+            tokens = word_tokens.take(np.concatenate(texts[cut]))
+            ids = as_lists(tokens.flatten(), run_sums(list_lengths(tokens), word_counts[cut]))
+            yield pa.record_batch({"doc_id": batch["doc_id"][cut], "token_ids": ids})
+
+    def _split(self, texts: pa.Array) -> tuple[pa.BinaryArray, list[np.ndarray]]:
+        """The distinct words, and each text as numbers into them."""
+        split, numbers = regex.compile(self._pattern).findall, defaultdict(count().__next__)
+        numbered = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
+        return pa.array(list(numbers), pa.string()).cast(pa.binary()), numbered
 
     def _decode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +145,8 @@ class BytePairCodec:
         spelled = pc.if_else(whole.is_valid(), b"?", words)
         widths = pc.binary_length(spelled).to_numpy() + 1
         gaps = offsets_of(widths)
-        symbols = self._byte_ids[np.frombuffer(b" ".join([b"", *spelled.to_pylist(), b""]) or b" ", np.uint8)]
+        line = pc.binary_join(as_lists(spelled, np.array([len(spelled)])), b" ")[0].as_py()
+        symbols = self._byte_ids[np.frombuffer(b" " + line + b" ", np.uint8)[: gaps[-1] + 1]]
         symbols[gaps] = NONE
         symbols[gaps[:-1][whole.is_valid().to_numpy(zero_copy_only=False)] + 1] = whole.drop_null().to_numpy()
         return symbols, widths

@@ -26,6 +26,7 @@ from touchcredit.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    release_memory,
     run_sums,
     sigmoid,
     text_cuts,
@@ -172,7 +173,9 @@ class ToxicityClassifier:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(self.score_texts(texts))
+            scores = pa.array(self.score_texts(texts))
+            release_memory()
+            return scores
 
         return toxicity(text_or_empty())
 

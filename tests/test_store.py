@@ -160,3 +160,20 @@ def test_a_lookup_is_exact_however_full_its_filter(spark, store, monkeypatch, wo
         commit.upsert(COSTS, frame(spark, COSTS, [("s0", 7.0), ("s1", 7.0)]))
     ids = frame(spark, COSTS, [*rows[::10], rows[0], (None, 0.0), ("unknown", 0.0)]).select("session_id")
     assert_same_rows(store.snapshot().read(COSTS, among=ids), [("s0", 7.0), *rows[10::10]])
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_lookup_leaves_the_keys_of_other_upserts_at_the_scan(spark, store, monkeypatch):
+    def counting(own, other, columns, how, condition):
+        joined[how] = other.count()
+        return filter_by(own, other, columns, how, condition)
+
+    pairs = [(f"c{number}", f"s{number}") for number in range(2000)]
+    with fill(store, {CREDIT: [(*pair, 0.5) for pair in pairs]}).commit() as commit:
+        commit.upsert(CREDIT, frame(spark, CREDIT, [(*pair, 1.0) for pair in pairs]))
+    joined, filter_by = {}, layering._filter_by
+    monkeypatch.setattr(layering, "_filter_by", counting)
+
+    sought = [(*pair, 1.0) for pair in pairs[::10]]
+    assert_same_rows(store.snapshot().read(CREDIT, among=frame(spark, CREDIT, sought).select("session_id")), sought)
+    assert joined["left_anti"] < 220

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -28,12 +29,14 @@ from touchcredit.plans.setup import load_files
 from touchcredit.queries.catalog import sql_statement
 from touchcredit.queries.streams import stream_incremental_attribution
 from touchcredit.sources.store import PARTITION_BYTES_SETTING
-from touchcredit.streaming.attribution import IncrementalAttribution, ReportRefresh
+from touchcredit.streaming.attribution import IncrementalAttribution, ReportRefresh, move_report
 from touchcredit.streaming.audiences import OpenJourneys, RecentTouches
+from touchcredit.streaming.totals import spend_entries
 from touchcredit.streaming.traffic import ChannelSpend, HourlyTraffic, SessionIngest
 from touchcredit.tables import (
     CONVERSION_FEED,
     COST_FEED,
+    COSTS,
     CREDIT,
     INPUT_TABLES,
     QUARANTINE,
@@ -111,6 +114,32 @@ def test_tables_are_partitioned_only_for_batches_that_gain_from_it(store, inbox,
     assert_same_rows(job.result(), channel_report(*map(store.read, (*INPUT_TABLES, CREDIT))))
 
 
+def test_a_batch_books_only_the_credit_that_it_changes(store, inbox, land, monkeypatch):
+    def recording(commit, added):
+        booked.extend(row for entries in added for row in entries.select("cost", "ihc", "is_removed").collect())
+        move_report(commit, added)
+
+    booked, stored = [], [(f"c{number}", "s1", 0.5) for number in range(50)]
+    job = ReportRefresh(fill(store, {**SHOP, CREDIT: stored}), inbox, cost_mode=CostMode.PER_CREDIT)
+    land(job, {RESPONSES: [response(1, answer(("c1", "s1", 0.1), ("c50", "s1", 0.2), ("c2", "s3", 0.3)))]}).writer()
+    monkeypatch.setattr("touchcredit.streaming.attribution.move_report", recording)
+    job.catch_up()
+
+    written = [(0.0, 0.1, False), (0.0, 0.2, False), (0.0, 0.3, False)]
+    assert sorted(booked) == [*written, (0.0, 0.5, True), (10.0, 0.0, False)]
+    assert_same_rows(job.result(), channel_report(*map(store.read, (*INPUT_TABLES, CREDIT)), CostMode.PER_CREDIT))
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_the_first_sum_of_spend_is_split_by_the_size_of_the_tables(store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [f"s{number}" for number in range(5000)]
+    fill(store, {SESSIONS: list(map(session, ids)), COSTS: [(session_id, 1.0) for session_id in ids[::2]]})
+    entries = spend_entries(store.snapshot()).selectExpr("spark_partition_id() AS task", "cost").collect()
+    assert Counter(entry.cost for entry in entries) == {0.0: 2500, 1.0: 2500}
+    assert max(Counter(entry.task for entry in entries).values()) < 750
+
+
 def test_two_jobs_cannot_keep_the_same_report(store, inbox, land):
     land(ReportRefresh(store, inbox), {}).writer()
     with pytest.raises(RuntimeError, match="another streaming job"):

@@ -27,14 +27,16 @@ class CostMode(StrEnum):
     PER_CREDIT = "per_credit"
 
 
-def with_conversion(credit: DataFrame, conversions: DataFrame, how: str = "inner") -> DataFrame:
+def with_conversion(
+    credit: DataFrame, conversions: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add its conversion's columns to each credit row, however long the journey."""
-    return salted_join(credit, conversions, "conv_id", how, by="session_id")
+    return salted_join(credit, conversions, "conv_id", how, by="session_id", hot=hot)
 
 
-def with_session(credit: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
+def with_session(credit: DataFrame, sessions: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """Add its session's columns to each credit row, however many journeys hold the session."""
-    return salted_join(credit, sessions, "session_id", how, by="conv_id")
+    return salted_join(credit, sessions, "session_id", how, by="conv_id", hot=hot)
 
 
 def with_session_and_conversion(
@@ -45,9 +47,9 @@ def with_session_and_conversion(
     return salted_join(joined, conversions, "conv_id", how, by="session_id", hot=long_journeys)
 
 
-def with_revenue(credit: DataFrame, conversions: DataFrame) -> DataFrame:
+def with_revenue(credit: DataFrame, conversions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add `revenue`, null for an unknown conversion, and `ihc_revenue`, which is then 0."""
-    priced = with_conversion(credit, conversions.select("conv_id", "revenue"), "left")
+    priced = with_conversion(credit, conversions.select("conv_id", "revenue"), "left", hot)
     return priced.withColumn("ihc_revenue", credited_revenue())
 
 

@@ -117,6 +117,8 @@ class Snapshot:
             rows = sift(rows, among, among.columns, "left_semi", "true")
         for columns, hiding in _by_hidden_columns(layers).items():
             keys = self._scan(table, hiding, known & set(columns), wanted)
+            if shared := [name for name in sought if name in columns]:
+                keys = possible_matches(keys, near.select(*shared))
             rows = sift(rows, keys, columns, "left_anti", f"other.{LAYER} > coalesce(own.{LAYER}, 0)")
         return rows
 

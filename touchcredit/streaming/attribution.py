@@ -17,7 +17,7 @@ from touchcredit.operators.feeds import with_previous
 from touchcredit.operators.journeys import timed_conversions, timed_sessions, with_cost
 from touchcredit.operators.phases import PhaseModel
 from touchcredit.operators.report import AMOUNTS, CostMode, with_conversion, with_revenue, with_session
-from touchcredit.operators.skew import salted_join
+from touchcredit.operators.skew import HotKeys, salted_join
 from touchcredit.plans.credit import upsert_newer_pairs
 from touchcredit.plans.merges import NEEDS_SCORING, merge_feeds
 from touchcredit.sources.scratch import scratch_tables
@@ -143,35 +143,48 @@ class ReportRefresh(StreamJob):
         commit.create(*INPUT_TABLES, CREDIT)
         entries = [spend_entries(commit)]
         if commit.may_have_rows(CREDIT):
-            entries.append(self._credit_entries(commit, commit.read(CREDIT).selectExpr("*", "true AS is_current")))
+            stored = commit.read(CREDIT)
+            entries.append(self._credit_entries(commit, stored, replaced=stored.limit(0), earlier=stored.limit(0)))
         _start_report(commit, entries)
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
-        credited = upsert_newer_pairs(commit, deliveries[RESPONSES]).select("session_id")
-        current = commit.read(CREDIT, among=credited).selectExpr("*", "true AS is_current")
-        outdated = commit.before.read(CREDIT, among=credited).selectExpr("*", "false AS is_current")
+        written = upsert_newer_pairs(commit, deliveries[RESPONSES]).select(*CREDIT.columns)
         with scratch_tables(commit.spark) as set_aside:
-            move_report(commit, [self._credit_entries(commit, set_aside(current.unionByName(outdated)), credited)])
+            replaced = earlier = written.limit(0)
+            if commit.before.may_have_rows(CREDIT):
+                replaced = set_aside(commit.before.read(CREDIT, among=written.select(*CREDIT.key)))
+                earlier = commit.before.read(CREDIT, among=written.select("session_id"))
+            move_report(commit, [self._credit_entries(commit, written, replaced, earlier)])
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
 
-    def _credit_entries(self, commit: Commit, credit: DataFrame, session_ids: DataFrame | None = None) -> DataFrame:
-        """Entries that add the current credit rows to the report, and cancel the outdated ones."""
-        priced = with_revenue(credit, commit.read(CONVERSIONS, near=credit))
-        entries = priced.selectExpr(*CREDIT.key, "ihc", "ihc_revenue", "NOT is_current AS is_removed", "0 AS charges")
+    def _credit_entries(self, commit: Commit, written: DataFrame, replaced: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Entries that add the `written` credit rows to the report, and cancel those that they `replaced`.
+
+        `earlier` is all credit that their sessions had before. It is only counted, and never booked again.
+        """
+        changes = written.selectExpr("*", "false AS is_removed").union(replaced.selectExpr("*", "true AS is_removed"))
+        priced = with_revenue(changes, commit.read(CONVERSIONS, near=written), HotKeys.find(written, "conv_id"))
+        entries = priced.selectExpr(*CREDIT.key, "ihc", "ihc_revenue", "is_removed", "0 AS charges")
         if CostMode(self.cost_mode) is CostMode.PER_CREDIT:
-            charges = F.expr("greatest(count_if(is_current), 1) - greatest(count_if(NOT is_current), 1) AS charges")
             nothing_else = {"ihc": F.lit(0.0), "ihc_revenue": F.lit(0.0), "is_removed": F.lit(False)}
-            repeats = credit.groupBy("session_id").agg(charges).withColumns(nothing_else)
+            repeats = _further_charges(changes, earlier).withColumns(nothing_else)
             entries = entries.unionByName(repeats, allowMissingColumns=True)
-        sessions = with_cost(*(commit.read(table, among=session_ids) for table in (SESSIONS, COSTS)))
+        sessions = with_cost(*(commit.read(table, among=written.select("session_id")) for table in (SESSIONS, COSTS)))
         charged = "IF(charges = 0, 0, coalesce(cost, 0) * charges) AS cost"
-        return with_session(entries, sessions).selectExpr(
+        return with_session(entries, sessions, hot=HotKeys.find(written, "session_id")).selectExpr(
             "channel_name", "event_date AS date", charged, "ihc", "ihc_revenue", "is_removed"
         )
 
 
+def _further_charges(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The sessions whose cost counts more often after the changes to their credit, and how many `charges` more."""
+    gained = changes.selectExpr("session_id", "0 AS had", "IF(is_removed, -1, 1) AS gained")
+    counts = gained.union(earlier.selectExpr("session_id", "1 AS had", "0 AS gained")).groupBy("session_id")
+    return counts.agg(F.expr("greatest(sum(had + gained), 1) - greatest(sum(had), 1) AS charges")).where("charges <> 0")
+
+
 def _start_report(commit: Commit, entries: Sequence[DataFrame]) -> None:
     if commit.has(REPORT_TOTALS.table):
         raise RuntimeError(f"another streaming job already keeps the report of the store at {commit.root}")

@@ -30,7 +30,7 @@ def replay(job: StreamJob, folder: str, waves: int = 3) -> DataFrame:
             rows = rows.where(f"{_arrival(log)} > TIMESTAMP_NTZ '{start}'")
         if end:
             rows = rows.where(f"{_arrival(log)} <= TIMESTAMP_NTZ '{end}'")
-        rows.write.mode("append").parquet(f"{job.inbox}/{log.name}")
+        rows.write.mode("append").parquet(f"{job.inbox}/{log.name}", compression="zstd")
 
     for bounds in pairwise([None, *cuts[:-1], None]):
         concurrently(job.store.spark, *(partial(land, log, *bounds) for log in job.logs))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import sums
 from touchcredit.operators.journeys import with_cost
+from touchcredit.operators.narrowing import ROW_BYTES_STORED
+from touchcredit.operators.skew import task_rows
 from touchcredit.sources.store import Commit, Snapshot
 from touchcredit.tables import COSTS, SESSIONS, Table
 
@@ -80,13 +82,24 @@ class Totals:
 
 def spend_entries(tables: Snapshot, written: Mapping[Table, DataFrame] | None = None) -> DataFrame:
     """One entry per session for its channel and date: for all, or for those of just `written` rows."""
-    ids = None
     if written:
         ids = written[SESSIONS].select("session_id").union(written[COSTS].select("session_id"))
-    return with_cost(tables.read(SESSIONS, among=ids), tables.read(COSTS, among=ids)).selectExpr(
+        priced = with_cost(tables.read(SESSIONS, among=ids), tables.read(COSTS, among=ids))
+    else:
+        priced = _all_with_cost(tables)
+    return priced.selectExpr(
         "channel_name",
         "event_date AS date",
         "1 AS sessions",
         "IF(cost IS NULL, 0, 1) AS priced_sessions",
         "coalesce(cost, 0) AS cost",
     )
+
+
+def _all_with_cost(tables: Snapshot) -> DataFrame:
+    """Every session with its cost. Large tables are joined in more partitions, so that their sorts fit in memory."""
+    sides = [tables.read(SESSIONS), tables.read(COSTS)]
+    tasks = (tables.size(SESSIONS) + tables.size(COSTS)) // (task_rows(sides[0]) * ROW_BYTES_STORED)
+    if tasks > int(tables.spark.conf.get("spark.sql.shuffle.partitions")):
+        sides = [rows.repartition(tasks, "session_id") for rows in sides]
+    return with_cost(*sides)

@@ -4,12 +4,13 @@ import time
 from concurrent.futures import Future
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import awkward_tables, write_tables
 from touchcredit.operators.scorers import ScoringService, last_touch_scorer
 from touchcredit.operators.skew import TASK_ROWS_SETTING
 from touchcredit.session import get_session
-from touchcredit.sources.store import Store
+from touchcredit.sources.store import Snapshot, Store
 
 # These make a few dozen rows count as a hot key, so that small inputs take the paths of huge ones.
 TINY_TASKS = {
@@ -64,6 +65,25 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def count_reads(spark, monkeypatch):
+    """Starts counting the rows that Spark reads from the given stored tables, in one accumulator each."""
+    counts, scan = {}, Snapshot._scan
+
+    def counting(snapshot, table, *arguments):
+        rows, count = scan(snapshot, table, *arguments), counts.get(table.name)
+        if count is None:
+            return rows
+        return rows.where(F.udf(lambda: count.add(1) or True, "boolean").asNondeterministic()())
+
+    def start(*tables):
+        counts.update({table.name: spark.sparkContext.accumulator(0) for table in tables})
+        return [counts[table.name] for table in tables]
+
+    monkeypatch.setattr(Snapshot, "_scan", counting)
+    return start
+
+
 @pytest.fixture
 def frugal_service():
     """Scores by last touch in one task, but fails while its worker holds more than a few requests."""

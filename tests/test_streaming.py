@@ -25,6 +25,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from touchcredit.operators.report import CostMode, channel_report
+from touchcredit.operators.skew import TASK_ROWS_SETTING
 from touchcredit.plans.setup import load_files
 from touchcredit.queries.catalog import sql_statement
 from touchcredit.queries.streams import stream_incremental_attribution
@@ -35,6 +36,7 @@ from touchcredit.streaming.totals import spend_entries
 from touchcredit.streaming.traffic import ChannelSpend, HourlyTraffic, SessionIngest
 from touchcredit.tables import (
     CONVERSION_FEED,
+    CONVERSIONS,
     COST_FEED,
     COSTS,
     CREDIT,
@@ -183,6 +185,46 @@ def test_only_affected_journeys_are_rescored_and_emptied_days_go(spark, store, i
     assert_same_rows(job.result(), [history, *current, ("Late", DAY, 0.0, 0.0, 0.0)])
 
 
+def test_stored_tables_are_scanned_once_for_each_lookup(store, inbox, land, configure, count_reads):
+    configure({TASK_ROWS_SETTING: "15"})
+    size = 2000
+    tables = {
+        SESSIONS: [session(f"s{number}", f"u{number}") for number in range(size)],
+        CONVERSIONS: [order(f"c{number}", f"u{number}") for number in range(size)],
+        COSTS: [(f"s{number}", 1.0) for number in range(size)],
+    }
+    job = IncrementalAttribution(fill(store, tables), inbox)
+    (sessions,) = count_reads(SESSIONS)
+    land(job, {SESSION_FEED: [delivery(1, session("s1", channel="Video"))]}).writer()
+    assert sessions.value == 2 * size
+
+    reads = count_reads(SESSIONS, COSTS, CREDIT)
+    job.catch_up()
+    # Sessions and costs are searched for newer versions and for the rows replaced, and sessions also by buyer.
+    assert [rows.value // size for rows in reads] == [3, 2, 1]
+    assert_same_rows(job.result(), [("Paid", DAY, 1999.0, 1999.0, 199900.0), ("Video", DAY, 1.0, 1.0, 100.0)])
+
+
+def test_corrections_take_back_repeated_and_incomplete_stored_rows(store, inbox, land, tmp_path):
+    tables = {
+        SESSIONS: [session("s1"), *[session("twice", "u2"), session("nobody", None)] * 2, session(None, "u2")],
+        CONVERSIONS: [order("c1"), order("c2", None)],
+        COSTS: [("s1", None), ("twice", 1.0), ("twice", 1.0), ("nobody", 2.0), ("early", 4.0), (None, 64.0)],
+    }
+    load_files(store, write_tables(tmp_path / "given", tables), *INPUT_TABLES)
+    corrections = {
+        SESSION_FEED: [
+            delivery(1, session("twice", "u2", channel="Video")),
+            delivery(2, session("early", "u3", channel="Late")),
+        ],
+        COST_FEED: [delivery(1, ("nobody", 8.0)), delivery(2, ("s1", 0.5)), delivery(3, ("unknown", 32.0))],
+    }
+    job = land(IncrementalAttribution(store, inbox), corrections)
+    job.catch_up()
+    expected = [("Paid", DAY, 16.5, 1.0, 100.0), ("Video", DAY, 2.0, 0.0, 0.0), ("Late", DAY, 4.0, 0.0, 0.0)]
+    assert_same_rows(job.result(), expected)
+
+
 @pytest.mark.parametrize("step", ["apply", "commit_batch"])
 def test_a_crash_before_or_after_the_commit_loses_and_repeats_nothing(store, inbox, land, monkeypatch, step):
     job = land(

@@ -6,7 +6,7 @@ it by what the batch changes, so the job must be the only one that writes to the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,10 @@ from touchcredit.operators.report import AMOUNTS, CostMode, with_conversion, wit
 from touchcredit.operators.skew import HotKeys, salted_join
 from touchcredit.plans.credit import upsert_newer_pairs
 from touchcredit.plans.merges import NEEDS_SCORING, merge_feeds
-from touchcredit.sources.scratch import scratch_tables
+from touchcredit.sources.scratch import checkpoint, scratch_tables
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import StreamJob
-from touchcredit.streaming.totals import Totals, spend_entries
+from touchcredit.streaming.totals import Totals, before_and_after, spend_entries
 from touchcredit.tables import (
     CONVERSIONS,
     COSTS,
@@ -72,25 +72,28 @@ class IncrementalAttribution(StreamJob):
     def prepare(self, commit: Commit) -> None:
         commit.create(*INPUT_TABLES)
         conversions = commit.read(CONVERSIONS)
-        credit = commit.overwrite(CREDIT, self._score(commit.read(SESSIONS, near=conversions), conversions))
+        sessions = checkpoint(commit.read(SESSIONS, near=conversions))
+        credit = commit.overwrite(CREDIT, self._score(sessions, conversions))
         _start_report(commit, [spend_entries(commit), with_revenue(credit, conversions)])
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         written = merge_feeds(commit, deliveries)
+        # What a lookup finds is set aside, since every further use of it would scan the stored table again.
         with scratch_tables(commit.spark) as set_aside:
-            orders = set_aside(affected_conversions(commit, written))
+            before, after = before_and_after(commit, written, set_aside)
+            orders = set_aside(affected_conversions(commit, written, before[SESSIONS], set_aside))
             stale = orders.where("is_stale")
             commit.retract(CREDIT, stale.select("conv_id"))
-            sessions = set_aside(commit.read(SESSIONS, among=stale.select("user_id").distinct()))
+            sessions = set_aside(commit.read(SESSIONS, near=stale.select("user_id")))
             fresh = with_revenue(commit.append(CREDIT, self._score(sessions, stale)), orders)
 
-            stored = with_conversion(commit.before.read(CREDIT, near=orders, provenance=True), orders)
+            stored = with_conversion(set_aside(commit.before.read(CREDIT, near=orders, provenance=True)), orders)
             as_booked = stored.withColumn("ihc_revenue", credited_revenue(revenue="previous_revenue"))
             revalued = stored.where("NOT is_stale").withColumn("ihc_revenue", credited_revenue())
             move_report(
                 commit,
-                added=[spend_entries(commit, written), fresh, revalued],
-                removed=[spend_entries(commit.before, written), as_booked],
+                added=[spend_entries(after), fresh, revalued],
+                removed=[spend_entries(before), as_booked],
             )
 
     def result(self) -> DataFrame:
@@ -100,25 +103,33 @@ class IncrementalAttribution(StreamJob):
         return self.model.score(sessions, conversions).with_columns(date="to_date(session_datetime)").rows()
 
 
-def affected_conversions(commit: Commit, written: Mapping[Table, DataFrame]) -> DataFrame:
+def affected_conversions(
+    commit: Commit,
+    written: Mapping[Table, DataFrame],
+    old_sessions: DataFrame,
+    set_aside: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The orders that the written rows concern, with their `previous_revenue`.
 
     An order `is_stale`, and must be scored again, if it is new, has moved, or follows either version
-    of a changed session.
+    of a changed session. `old_sessions` must include all rows that the written sessions replaced.
     """
 
-    def changes(table: Table) -> DataFrame:
-        replaced = commit.before.read(table, among=written[table].select(*table.key))
+    def changes(table: Table, replaced: DataFrame) -> DataFrame:
         return with_previous(written[table], replaced, table).where("change <> 'kept'")
 
-    versions = changes(SESSIONS).selectExpr(f"inline(array(previous, struct({', '.join(SESSIONS.columns)})))")
-    since = timed_sessions(versions).groupBy("user_id").agg(F.min("session_datetime").alias("changed_from"))
+    both = f"inline(array(previous, struct({', '.join(SESSIONS.columns)})))"
+    versions = timed_sessions(changes(SESSIONS, old_sessions).selectExpr(both))
+    since = set_aside(versions.groupBy("user_id").agg(F.min("session_datetime").alias("changed_from")))
     reached = (
-        timed_conversions(salted_join(commit.read(CONVERSIONS, near=since), since, "user_id", by="conv_id"))
+        timed_conversions(salted_join(set_aside(commit.read(CONVERSIONS, near=since)), since, "user_id", by="conv_id"))
         .where("changed_from <= conv_datetime")
         .selectExpr(*CONVERSIONS.columns, "true AS is_stale")
     )
-    corrected = changes(CONVERSIONS).selectExpr(*CONVERSIONS.columns, f"{NEEDS_SCORING} AS is_stale", "previous")
+    old_orders = commit.before.read(CONVERSIONS, among=written[CONVERSIONS].select("conv_id"))
+    corrected = changes(CONVERSIONS, old_orders).selectExpr(
+        *CONVERSIONS.columns, f"{NEEDS_SCORING} AS is_stale", "previous"
+    )
     return (
         reached.unionByName(corrected, allowMissingColumns=True)
         .groupBy(*CONVERSIONS.columns)

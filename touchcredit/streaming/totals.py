@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -80,13 +80,25 @@ class Totals:
         return spread.selectExpr(*self.table.key, *values)
 
 
-def spend_entries(tables: Snapshot, written: Mapping[Table, DataFrame] | None = None) -> DataFrame:
-    """One entry per session for its channel and date: for all, or for those of just `written` rows."""
-    if written:
-        ids = written[SESSIONS].select("session_id").union(written[COSTS].select("session_id"))
-        priced = with_cost(tables.read(SESSIONS, among=ids), tables.read(COSTS, among=ids))
-    else:
-        priced = _all_with_cost(tables)
+def before_and_after(
+    commit: Commit, written: Mapping[Table, DataFrame], set_aside: Callable[[DataFrame], DataFrame]
+) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
+    """The sessions and costs with a session id that was just `written` to either table, as they were and as they are.
+
+    Each table is searched once, since an upsert only puts its rows in place of those with their key.
+    """
+    ids = written[SESSIONS].select("session_id").union(written[COSTS].select("session_id"))
+    before, after = {}, {}
+    for table in (SESSIONS, COSTS):
+        before[table] = set_aside(commit.before.read(table, among=ids))
+        untouched = before[table].join(written[table], "session_id", "left_anti")
+        after[table] = untouched.unionByName(written[table].select(*table.columns))
+    return before, after
+
+
+def spend_entries(tables: Snapshot | Mapping[Table, DataFrame]) -> DataFrame:
+    """One entry per session for its channel and date, from the whole stored tables or from some of their rows."""
+    priced = _all_with_cost(tables) if isinstance(tables, Snapshot) else with_cost(tables[SESSIONS], tables[COSTS])
     return priced.selectExpr(
         "channel_name",
         "event_date AS date",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from touchcredit.operators.feeds import Standard, accepted, null_columns, restore_quarantined
 from touchcredit.operators.journeys import timed_sessions
 from touchcredit.plans.merges import merge_feeds, quarantine
+from touchcredit.sources.scratch import scratch_tables
 from touchcredit.sources.store import Commit
 from touchcredit.streaming.base import StreamJob
-from touchcredit.streaming.totals import Totals, spend_entries
+from touchcredit.streaming.totals import Totals, before_and_after, spend_entries
 from touchcredit.tables import COST_FEED, COSTS, QUARANTINE, SESSION_FEED, SESSIONS, Table
 
 CLEAN_DELIVERIES = Table(
@@ -84,7 +85,9 @@ class ChannelSpend(StreamJob):
 
     def apply(self, commit: Commit, deliveries: Mapping[Table, DataFrame]) -> None:
         written = merge_feeds(commit, deliveries)
-        SPEND_TOTALS.adjust(commit, [spend_entries(commit, written)], [spend_entries(commit.before, written)])
+        with scratch_tables(commit.spark) as set_aside:
+            before, after = before_and_after(commit, written, set_aside)
+            SPEND_TOTALS.adjust(commit, [spend_entries(after)], [spend_entries(before)])
 
     def result(self) -> DataFrame:
         return SPEND_TOTALS.read(self.store.snapshot())

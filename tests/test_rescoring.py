@@ -6,12 +6,14 @@ from urllib.parse import quote
 
 import pytest
 
-from tests.builders import SHOP, answer, fill, long_journey, session
+from tests.builders import SHOP, answer, fill, frame, long_journey, order, session
 from tests.comparison import assert_same_rows
+from touchcredit.operators.requests import numbered_touches
 from touchcredit.operators.scorers import HttpRefusal, ScoringService, last_touch_scorer
+from touchcredit.operators.timeline import journey_lengths
 from touchcredit.plans import rescoring
 from touchcredit.plans.rescoring import rescore_journeys, with_stored_credit
-from touchcredit.tables import CREDIT, FAILED_BATCHES, SESSIONS
+from touchcredit.tables import CONVERSIONS, CREDIT, FAILED_BATCHES, SESSIONS
 
 KEY = "made/up+for+this+test"
 LAST_TOUCH_CREDIT = [("c1", "s1", 0.0), ("c1", "s2", 1.0), ("c2", "s3", 1.0)]
@@ -88,6 +90,35 @@ def test_a_resumed_run_reuses_only_whole_answers_to_the_same_requests(spark, sto
     assert_same_rows(store.read(CREDIT), LAST_TOUCH_CREDIT)
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_counting_and_numbering_touches_each_scan_the_sessions_once(store, count_reads):
+    tables, credit = long_journey()
+    tables[SESSIONS] += [session(f"visit{number}", f"visitor{number}") for number in range(1000)]
+    fill(store, tables)
+    (reads,) = count_reads(SESSIONS)
+    sessions, conversions = store.read(SESSIONS), store.read(CONVERSIONS)
+
+    assert journey_lengths(sessions, conversions).collect() == [("c1", "u1", len(credit))]
+    assert reads.value == len(tables[SESSIONS])
+    numbered = numbered_touches(sessions, conversions).select("record_number", "session_id")
+    assert_same_rows(numbered, list(enumerate((session_id for _, session_id, _ in credit), 1)))
+    assert reads.value == 2 * len(tables[SESSIONS])
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_touches_keep_repeated_sessions_and_skip_those_without_a_user_or_time(spark):
+    visits = [session(f"visit{number}", f"visitor{number}") for number in range(100)]
+    odd = [session("s1"), session("s1"), session(None, channel=None), session("s2", None), session("s3", time=None)]
+    sessions = frame(spark, SESSIONS, visits + odd)
+    conversions = frame(spark, CONVERSIONS, [order("c1"), order("c2", None), order("c3", time=None)])
+
+    assert_same_rows(journey_lengths(sessions, conversions), [("c1", "u1", 3), ("c2", None, 0), ("c3", "u1", 0)])
+    numbered = numbered_touches(sessions, conversions).select("record_number", "session_id", "channel_name", "length")
+    assert_same_rows(numbered, [(1, None, None, 3), (2, "s1", "Paid", 3), (3, "s1", "Paid", 3)])
+    for step in (journey_lengths, numbered_touches):
+        assert step(sessions, conversions.limit(0)).collect() == []
+
+
 def test_a_worker_holds_only_a_few_requests_of_a_large_wave(store, frugal_service):
     tables, credit = long_journey()
     rescore_journeys(fill(store, tables), frugal_service)

resume_scoring: read the buyers' sessions once per step

Symptom: Counting the touches, and numbering them for each scoring run, scanned all sessions again and again, including those of visitors who never order.
Evidence: On 2 million sessions the event log shows 11 scans of that table. The hot-user search, the journey counts and the busy and ordinary joins each read it, and each run built the same filter of buyers three times.
Fix: numbered_touches and journey_lengths first narrow the sessions to buyers and to the columns they need, checkpoint them, and make their passes over those rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2170 -> 1760 s, shuffle 6.57 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 6361 -> 6084 s, shuffle 37.84 -> 34.90 GB, spill 0.00 -> 0.00 GB, read 34.53 -> 17.52 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1717 -> 1783 s, shuffle 6.88 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.columns import keep_valid
 from touchcredit.functions.times import hours_between, valid_moment
+from touchcredit.operators.narrowing import possible_matches
 from touchcredit.operators.ordered import OrderedGroups, running_total, total
 from touchcredit.operators.skew import HotKeys, HotPairs, salted_join
-from touchcredit.tables import CONVERSIONS, FLAGS, SESSIONS
+from touchcredit.sources.scratch import checkpoint
+from touchcredit.tables import CLOCKS, CONVERSIONS, FLAGS, SESSIONS
 
 # The user is part of the key so that work on journeys reuses the shuffle of the join.
 JOURNEY_KEY = ("user_id", "conv_id")
@@ -59,6 +61,15 @@ def with_has_journey(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
     return joined.withColumn("has_journey", has_journey).drop("first_visit")
 
 
+def buyers_sessions(sessions: DataFrame, conversions: DataFrame, *columns: str) -> DataFrame:
+    """The sessions of users with an order, and some others, with their ids, their times and the columns named.
+
+    They are read once, so that work which passes over them several times doesn't scan all sessions for each.
+    """
+    narrowed = possible_matches(sessions, conversions.select("user_id"))
+    return checkpoint(narrowed.select("session_id", "user_id", *CLOCKS[SESSIONS], *columns))
+
+
 def busy_users(sessions: DataFrame, conversions: DataFrame) -> HotPairs:
     """The users whose sessions times orders are too many touches for one task."""
     return HotPairs.find(sessions, conversions, "user_id")

@@ -8,8 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.operators.journeys import JOURNEY_KEY, NUMBERING, busy_users, journeys, touches
-from touchcredit.operators.narrowing import possible_matches
+from touchcredit.operators.journeys import JOURNEY_KEY, NUMBERING, busy_users, buyers_sessions, journeys, touches
 from touchcredit.operators.ordered import OrderedGroups, running_total
 from touchcredit.operators.phases import DEFAULT_RULES, Rule
 from touchcredit.operators.timeline import journey_lengths
@@ -41,8 +40,8 @@ def numbered_touches(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
     Only the conversions are sorted for this. A touch adds its position to the touches before its journey.
     """
+    sessions = buyers_sessions(sessions, conversions, "channel_name", *FLAGS)
     busy = busy_users(sessions, conversions)
-    sessions = possible_matches(sessions, conversions.select("user_id"))
     by_journey = touches(sessions, conversions, busy).groupBy(*JOURNEY_KEY, *CLOCKS[CONVERSIONS])
     placed = _in_id_order(by_journey.agg(F.count("*").alias("touches")))
     return (

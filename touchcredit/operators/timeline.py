@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.metrics import ratio, sum_or_zero
 from touchcredit.functions.times import hours_between, valid_moment
-from touchcredit.operators.journeys import timed_sessions
+from touchcredit.operators.journeys import buyers_sessions, timed_sessions
 from touchcredit.operators.ordered import OrderedGroups, Span, following, least, previous, running_total, total
 from touchcredit.operators.skew import HotKeys
 
@@ -45,7 +45,7 @@ def hot_users(sessions: DataFrame, conversions: DataFrame) -> HotKeys:
 
 def journey_lengths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Every conversion's `user_id` and its number of `touches`, which may be 0."""
-    counted = timeline(sessions, conversions).measure(touches=SESSIONS_SO_FAR)
+    counted = timeline(buyers_sessions(sessions, conversions), conversions).measure(touches=SESSIONS_SO_FAR)
     return counted.rows().where("is_order").selectExpr("id AS conv_id", "user_id", "touches")
 
 

@@ -4,13 +4,15 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tests.builders import fill, frame, long_journey, session
+from tests.builders import SHOP, fill, frame, long_journey, order, session, write_tables
 from tests.comparison import assert_same_rows
 from touchcredit.operators import requests
 from touchcredit.operators.scorers import ScoringService, last_touch_scorer
 from touchcredit.plans.daily import DailyRun
-from touchcredit.plans.scoring import credit_from_answers, score_touches
+from touchcredit.plans.scoring import credit_from_answers, score_journeys, score_touches, store_answers
+from touchcredit.plans.setup import load_files
 from touchcredit.tables import CONVERSIONS, CREDIT, SESSIONS
 
 SERVICE = ScoringService(last_touch_scorer, batch_size=10, max_parallel=1)
@@ -35,6 +37,45 @@ def test_a_daily_run_moves_only_buyers_sessions_and_compresses_its_answers(store
     assert len(archived.splitlines()) == 10
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_replacing_all_credit_scans_it_once_and_no_sessions(store, count_reads):
+    numbers = range(1000)
+    tables = {
+        SESSIONS: [session(f"s{number}", f"u{number}") for number in numbers],
+        CONVERSIONS: [*(order(f"c{number}", f"u{number}") for number in numbers), order("no_journey", "stranger")],
+        CREDIT: [(f"c{number}", "gone", 1.0) for number in numbers],
+    }
+    fill(store, tables)
+    answers = score_journeys(store.read(SESSIONS), store.read(CONVERSIONS), SERVICE)
+    reads = count_reads(SESSIONS, CREDIT)
+    with store.commit() as commit:
+        store_answers(commit, commit.read(CONVERSIONS), answers, everything=True)
+
+    assert [rows.value for rows in reads] == [0, len(numbers)]
+    assert_same_rows(store.read(CREDIT), [(f"c{number}", f"s{number}", 1.0) for number in numbers])
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_unreplaced_credit_goes_only_if_its_order_has_no_journey(spark, store, tmp_path):
+    emptied = [order("twice", "stranger")] * 2 + [order("no_user", None), order("no_time", time=None)]
+    staying = [("c2", "s3", 0.5)] * 2 + [("retired", f"s{number}", 0.01) for number in range(100)]
+    tables = {
+        SESSIONS: [*SHOP[SESSIONS], session("s4", None)],
+        CONVERSIONS: SHOP[CONVERSIONS] + emptied,
+        CREDIT: [*staying, ("c1", "gone", 1.0), *((conv_id, "s1", 1.0) for conv_id, *_ in emptied)],
+    }
+    load_files(store, write_tables(tmp_path / "given", tables), *tables)
+    conversions = store.read(CONVERSIONS)
+    answers = score_journeys(store.read(SESSIONS), conversions.where("conv_id = 'c1'"), SERVICE)
+    with store.commit() as commit:
+        store_answers(commit, conversions, answers, everything=True)
+    assert_same_rows(store.read(CREDIT), [*staying, ("c1", "s1", 0.0), ("c1", "s2", 1.0)])
+
+    nameless = frame(spark, CONVERSIONS, [order(None, "stranger")])
+    with pytest.raises(SparkRuntimeException, match="no null in conv_id"), store.commit() as commit:
+        store_answers(commit, conversions.union(nameless), answers, everything=True)
+
+
 def test_answers_cut_off_a_compressed_archive_are_asked_for_again(spark, tmp_path):
     tables, credit = long_journey()
     numbered = requests.numbered_touches(*(frame(spark, table, tables[table]) for table in (SESSIONS, CONVERSIONS)))
